@@ -25,12 +25,19 @@ def constant_array(values: Sequence, element_type: str = "bigint") -> Column:
 
 
 def count_at_most(ascending: Sequence, value: Column, element_type: str = "bigint") -> Column:
-    """How many of the ``ascending`` constants are at most ``value``; 0 for a null value."""
+    """How many of the ``ascending`` constants are at most ``value``; 0 for a null value.
+
+    Unlike a ``Bucketizer``, this binary search also takes 64-bit hashes and arrays.
+    """
     constants = constant_array(ascending, element_type)
     strides = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
 
-    def advance(found: Column, stride: Column) -> Column:
-        reached = F.get(constants, found + stride - 1) <= value
-        return F.when(reached, found + stride).otherwise(found)
+    def search(sought: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            reached = F.get(constants, found + stride - 1) <= sought
+            return F.when(reached, found + stride).otherwise(found)
+
+        return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
 
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+    # As the argument of a lambda, the value is computed once rather than at every stride.
+    return F.transform(F.array(value), search)[0]

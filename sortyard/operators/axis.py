@@ -1,15 +1,27 @@
-"""A sorted list of batch ids or times that the rows of a large table are placed on."""
+"""A sorted list of batch ids or times that the rows of a large table are placed on.
+
+Many jobs ask which batch, map version or refresh was in force for each of billions of rows. As a
+join on an inequality that would be a nested loop. On an axis it is a binary search::
+
+    refreshes = axis_of(notifications, "received_at")
+    placed = refreshes.locate(requests, position=F.col("requested_at"))
+    refreshes.point_at(placed, last_refresh=F.col("position"))
+"""
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
+from collections import Counter
 from functools import cached_property
+from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from sortyard.functions.numbers import constant_array, count_at_most
+from sortyard.functions.numbers import constant_array
 from sortyard.limits import INLINE_POINTS
 from sortyard.operators.asof import asof_join
 from sortyard.operators.joins import lookup_join
@@ -17,6 +29,9 @@ from sortyard.operators.ordered import annotate, row_number, running_sum
 from sortyard.operators.skew import as_integer
 from sortyard.session import checkpointed
 
+# Bucketizer compares doubles, which tell all integers below this apart.
+_EXACT_IN_DOUBLE = 2**53
+
 
 class Axis(ABC):
     """Ascending points, integers or timestamps, with positions from 1 to ``size``."""
@@ -39,17 +54,17 @@ def axis_of(rows: DataFrame, column: str, *, distinct: bool = True) -> Axis:
     """The axis of the non-null values of ``column``.
 
     Calendars of batches, map versions and refreshes are short even when the logs are huge. Up to
-    ``INLINE_POINTS`` points become a constant that tasks search without any shuffle or join.
-    A longer axis stays distributed.
+    ``INLINE_POINTS`` points become the splits of a ``Bucketizer``, which needs no shuffle or join.
+    Any other axis stays distributed, and rows are placed on it by an as-of join.
     """
     points = rows.select(F.col(column).alias("_point")).dropna()
     if distinct:
         points = points.distinct()
     limit = INLINE_POINTS.of(rows.sparkSession)
-    head = points.limit(limit + 1).agg(F.collect_list(as_integer(points, "_point"))).first()[0]
-    if len(head) > limit:
+    head = sorted(row[0] for row in points.select(as_integer(points, "_point")).take(limit + 1))
+    if len(head) > limit or any(abs(point) >= _EXACT_IN_DOUBLE for point in head):
         return _DistributedAxis(checkpointed(points))
-    return _InlineAxis(sorted(head), isinstance(rows.schema[column].dataType, TimestampType))
+    return _InlineAxis(head, isinstance(rows.schema[column].dataType, TimestampType))
 
 
 class _InlineAxis(Axis):
@@ -59,15 +74,20 @@ class _InlineAxis(Axis):
         self._is_time = is_time
 
     def locate(self, rows: DataFrame, **values: Column) -> DataFrame:
-        return rows.withColumns({name: self._position(value) for name, value in values.items()})
+        copies = Counter(self._points)
+        # The extra split above all points keeps an empty axis valid.
+        splits = [-math.inf, *copies, _EXACT_IN_DOUBLE, math.inf]
+        positions = constant_array([0, *accumulate(copies.values()), self.size])
+        search = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
+        position = F.zeroifnull(F.get(positions, F.col("_bucket").cast("int")))
+        for name, value in values.items():
+            numbers = rows.withColumn("_value", F.unix_micros(value) if self._is_time else value)
+            rows = search.transform(numbers).withColumn(name, position).drop("_value", "_bucket")
+        return rows
 
     def point_at(self, rows: DataFrame, **positions: Column) -> DataFrame:
         return rows.withColumns({name: self._point(at) for name, at in positions.items()})
 
-    def _position(self, value: Column) -> Column:
-        number = F.unix_micros(value) if self._is_time else value
-        return count_at_most(self._points, number).cast("bigint")
-
     def _point(self, position: Column) -> Column:
         number = F.get(constant_array(self._points), (position - 1).cast("int"))
         return F.timestamp_micros(number) if self._is_time else number

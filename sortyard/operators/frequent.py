@@ -6,17 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.operators.joins import lookup_join
-from sortyard.session import checkpointed
+from sortyard.session import checkpointed, parallelism
+
+# With this many counters per reportable value, a sketch errs by under half the threshold.
+_COUNTERS_PER_VALUE = 8
 
 
 def heavy_hitters(rows: DataFrame, column: str, one_in: int) -> DataFrame:
-    """The values in at least one of every ``one_in`` rows (5,000 at most), with their ``count``.
+    """The non-null values in at least one of every ``one_in`` rows, with their exact ``count``.
 
-    A Misra-Gries summary of ``2 * one_in`` counters names candidates and cannot miss a heavy
-    value. Only those are then counted, so the long tail of rare values is never shuffled.
+    A value that is heavy overall is heavy in at least one share of the input. So each share is
+    reduced to a frequent-items sketch of fixed size, which names its candidates, and only those
+    are then counted. The long tail of rare values is never shuffled.
     """
     values = rows.select(column)
-    summary = values.freqItems([column], support=1 / (2 * one_in))
-    candidates = checkpointed(summary.select(F.explode(summary.columns[0]).alias(column)))
+    share = F.spark_partition_id() % parallelism(rows.sparkSession)
+    sizes = (F.lit(2 * one_in), F.lit(_COUNTERS_PER_VALUE * one_in))
+    candidates = checkpointed(
+        values.groupBy(share)
+        .agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k", F.col(column), *sizes).alias("top"),
+        )
+        .select("rows", F.inline("top"))
+        .where(F.col("count") * one_in >= F.col("rows"))
+        .select(F.col("item").alias(column))
+        .distinct()
+    )
     counts = lookup_join(values, candidates, [column], "left_semi").groupBy(column).count()
     return counts.where(F.col("count") * one_in >= values.count())

@@ -130,35 +130,39 @@ class KeyOrder:
         all_fit = longest is not None and longest <= SLICE_ROWS.of(rows.sparkSession)
         self._cuts = [] if all_fit else sample_cuts(rows, keys, order)
 
-    def slice_of(self, rows: DataFrame) -> Column:
-        """The number of the slice that each row falls in, or null if its key is not cut."""
-        point = sort_point(rows, self._keys, self._order)
-        number = count_at_most(self._cuts, point, "array<bigint>")
-        if not self._keys:
-            return number
-        return F.when(key_hash(self._keys).isin(sorted({cut[0] for cut in self._cuts})), number)
-
     def annotate(self, rows: DataFrame, /, **columns: WindowColumn) -> DataFrame:
         """Add the named window columns to ``rows``."""
         window = Window.partitionBy(*self._keys, _SLICE)
-        sliced = rows.withColumn(_SLICE, self.slice_of(rows))
-        result = sliced.withColumns(
-            {name: column.local(window, self._order) for name, column in columns.items()}
-        )
+        local = {name: column.local(window, self._order) for name, column in columns.items()}
+        result = self.with_slices(rows).withColumns(local)
         carried = dict.fromkeys(columns, F.lit(None))
         if self._cuts:
             # One row per slice of a cut key, so the size is bounded by the number of cuts.
-            carries = F.broadcast(self._carries(sliced, columns))
+            carries = F.broadcast(self._carries(rows, columns))
             result = result.join(carries, F.struct(*self._keys, _SLICE) == F.col("_to"), "left")
             carried = {name: F.col("_carry")[name] for name in columns}
         return result.withColumns(
             {name: column.combine(F.col(name), carried[name]) for name, column in columns.items()}
         ).drop(_SLICE, "_to", "_carry")
 
-    def _carries(self, sliced: DataFrame, columns: dict[str, WindowColumn]) -> DataFrame:
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of the row's slice, which is 0 if its key is not cut."""
+        if not self._cuts and self._keys:
+            return rows.withColumn(_SLICE, F.lit(0))
+        point = sort_point(rows, self._keys, self._order)
+        number = count_at_most(self._cuts, point, "array<bigint>")
+        return rows.withColumn(_SLICE, F.when(self._is_cut(), number).otherwise(0))
+
+    def _is_cut(self) -> Column:
+        if not self._keys:
+            return F.lit(True)
+        return key_hash(self._keys).isin(sorted({cut[0] for cut in self._cuts}))
+
+    def _carries(self, rows: DataFrame, columns: dict[str, WindowColumn]) -> DataFrame:
+        # A filter on the key alone passes through earlier windows, down to the scan.
         summaries = (
-            sliced.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self._keys, _SLICE)
+            self.with_slices(rows.where(self._is_cut()))
+            .groupBy(_SLICE, *self._keys)
             .agg(*(column.summary(self._order).alias(name) for name, column in columns.items()))
         )
         slices = Window.partitionBy(*self._keys)

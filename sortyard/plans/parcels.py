@@ -17,7 +17,7 @@ from sortyard.operators.ordered import (
     row_number,
     running_max,
 )
-from sortyard.plans.state import PARCEL, UPDATE_ORDER, Batch, is_aged, state_rows
+from sortyard.plans.state import PARCEL, UPDATE_ORDER, Batch, batch_winners, is_aged
 from sortyard.rules import DEFAULT_RETENTION, Retention
 
 # The order in which a parcel's updates happened, whatever batch brought them.
@@ -49,13 +49,11 @@ def depot_stays(updates: DataFrame) -> DataFrame:
 
 def overwrites_by_older_events(updates: DataFrame) -> DataFrame:
     """Where a batch replaced a parcel's state with an event older than the one it had."""
-    order = KeyOrder(updates, PARCEL, UPDATE_ORDER)
-    winners = order.annotate(state_rows(updates), next_job=following("job_ref")).where(
-        ~F.col("job_ref").eqNullSafe(F.col("next_job"))
-    )
-    replaced = F.col("replaced")
+    batches = updates.select("job_ref").distinct().count()
+    order = KeyOrder(updates, PARCEL, ["job_ref"], longest=batches)
+    winner, replaced = F.struct("job_ref", "updated_at", "numeration"), F.col("replaced")
     return (
-        order.annotate(winners, replaced=previous(F.struct("job_ref", "updated_at", "numeration")))
+        order.annotate(batch_winners(updates), replaced=previous(winner))
         .where(F.col("updated_at") < replaced["updated_at"])
         .select(
             *PARCEL,

@@ -57,15 +57,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """``rows`` with exactly the columns of ``schema``; those that they lack are null."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(schema)
-        ]
-    )
+    return rows.to(StructType.fromDDL(schema))
 
 
 class _Table:

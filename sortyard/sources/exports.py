@@ -30,7 +30,7 @@ def write_rows(rows: DataFrame, folder: str) -> None:
 
 def read_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read the files of ``write_rows``. A damaged line is an error."""
-    return spark.read.schema(schema).options(**_LOSSLESS, mode="FAILFAST").json(folder)
+    return spark.read.json(folder, schema, mode="FAILFAST")
 
 
 def write_feed_changes(records: DataFrame, folder: str, zone: str = FEED_ZONE) -> None:

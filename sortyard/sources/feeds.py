@@ -41,7 +41,9 @@ class Feed(Protocol):
 
 def timed_records(records: DataFrame) -> DataFrame:
     """Feed records with their time text read as ``updated_at``, null where it is unreadable."""
-    return records.withColumn("updated_at", parse_iso(F.col("updated_text"))).drop("updated_text")
+    # Catalyst would copy the parser into every later filter on the time, but not past a generator.
+    parsed_once = F.explode(F.array(parse_iso(F.col("updated_text"))))
+    return records.withColumn("updated_at", parsed_once).drop("updated_text")
 
 
 def records_between(records: DataFrame, start: Column, end: Column) -> DataFrame:

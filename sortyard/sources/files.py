@@ -8,6 +8,6 @@ from pyspark.sql import SparkSession
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a glob ``pattern``, in ascending order."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
     found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in found or ())
