@@ -1,19 +1,29 @@
-"""Landing fetched changes in the raw log: validated first, whole or not at all, and only once."""
+"""Landing fetched changes in the raw log: validated first, whole or not at all, and only once.
+
+The unit that lands as a whole is a job, a single response or a bulk load. Every unit gets an
+outcome, which is recorded in the store with the reason if it did not land.
+"""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.operators.joins import lookup_join
+from sortyard.plans.feed import bulk_load_rows
+from sortyard.plans.validation import with_job_check
 from sortyard.plans.windows import job_windows
 from sortyard.session import checkpointed
-from sortyard.sources.feeds import BAD_WINDOW, Feed
-from sortyard.sources.responses import UPDATE_COLUMNS, Delivery, response_delivery
+from sortyard.sources.feeds import Feed
+from sortyard.sources.responses import FETCH_FAILURES, Delivery, record_flaw, response_delivery
 from sortyard.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
+# The statuses of an outcome. Only a unit that has failed is worth another try.
 LANDED = "landed"
 EMPTY = "empty"
 REJECTED = "rejected"
@@ -23,42 +33,66 @@ FAILED = "failed"
 def assess(delivery: Delivery, unit: str = "job_ref") -> DataFrame:
     """The ``status``, ``reason`` and ``row_count`` of each unit of a delivery.
 
-    A unit has failed if the source gave no usable answer, which is worth another try. It is
-    rejected if even one of its records lacks a field or has one that cannot be read.
+    A unit has failed if the source gave no usable answer. It is rejected if it was not fit to be
+    fetched, or if even one of its records lacks a field or has one that cannot be read.
     """
-    flaw = F.coalesce(*(F.when(F.col(name).isNull(), f"bad_{name}") for name in UPDATE_COLUMNS))
     received = delivery.records.groupBy(unit).agg(
-        F.count("*").alias("row_count"), F.min(flaw).alias("flaw")
+        F.count("*").alias("row_count"), F.min(record_flaw()).alias("flaw")
     )
+    reason = F.coalesce("failure", "flaw")
     status = (
-        F.when(F.col("failure") != BAD_WINDOW, FAILED)
-        .when(F.coalesce("failure", "flaw").isNotNull(), REJECTED)
-        .when(F.col("row_count").isNull(), EMPTY)
+        F.when(F.col("failure").isin(*FETCH_FAILURES), FAILED)
+        .when(reason.isNotNull(), REJECTED)
+        .when(F.isnull("row_count"), EMPTY)
         .otherwise(LANDED)
     )
     return delivery.units.join(received, unit, "left").select(
         unit,
         status.alias("status"),
-        F.coalesce("failure", "flaw").alias("reason"),
+        reason.alias("reason"),
         F.zeroifnull("row_count").alias("row_count"),
     )
 
 
+def log_outcomes(outcomes: DataFrame, units: str) -> set[str]:
+    """Log how many ``units`` ended with each status and reason; return the statuses that occur."""
+    tally = outcomes.groupBy("status", "reason").count().collect()
+    for status, reason, count in tally:
+        if reason is None:
+            logger.info("%d %s %s", count, units, status)
+        else:
+            logger.warning("%d %s %s: %s", count, units, status, reason)
+    return {row.status for row in tally}
+
+
 def land_jobs(store: Store, delivery: Delivery, now: datetime) -> DataFrame:
     """Append the valid jobs of a delivery to the raw log; record and return every job's outcome."""
-    return store.outcomes.upsert(_land(store, delivery, "job_ref", now))
+    return store.outcomes.upsert(_land(store, delivery, "job_ref", "jobs", now))
 
 
 def land_responses(store: Store, responses: DataFrame, now: datetime) -> DataFrame:
     """Land each response not seen before on its own; record and return their outcomes."""
-    delivery = response_delivery(store.response_outcomes.unseen(responses, "response_id"))
-    return store.response_outcomes.append(_land(store, delivery, "response_id", now))
+    new = store.response_outcomes.unseen(responses.distinct(), "response_id")
+    outcomes = _land(store, response_delivery(new), "response_id", "responses", now)
+    return store.response_outcomes.append(outcomes)
+
+
+def land_bulk_loads(store: Store, loads: DataFrame, now: datetime) -> DataFrame:
+    """Land each bulk load that is complete and belongs to an ingest job; return the outcomes."""
+    failure = F.when(~F.col("has_ingest_job"), "unknown_job").alias("failure")
+    delivery = Delivery(
+        units=with_job_check(loads, store.jobs.read()).select("load_id", failure),
+        records=bulk_load_rows(loads).withColumn("fetch_id", F.col("job_ref")),
+    )
+    return store.load_outcomes.upsert(_land(store, delivery, "load_id", "bulk loads", now))
 
 
 def report_failures(store: Store, delivery: Delivery) -> DataFrame:
     """Record and return the jobs that the source gave no answer for, without landing the others."""
     unanswered = delivery.units.where(F.col("failure").isNotNull())
-    return store.outcomes.upsert(assess(Delivery(unanswered, delivery.records.limit(0))))
+    outcomes = store.outcomes.upsert(assess(Delivery(unanswered, delivery.records.limit(0))))
+    log_outcomes(outcomes, "jobs")
+    return outcomes
 
 
 def fetch_open_jobs(store: Store, feed: Feed, now: datetime) -> DataFrame:
@@ -70,11 +104,13 @@ def fetch_open_jobs(store: Store, feed: Feed, now: datetime) -> DataFrame:
     return land_jobs(store, feed.fetch(windows), now)
 
 
-def _land(store: Store, delivery: Delivery, unit: str, now: datetime) -> DataFrame:
+def _land(store: Store, delivery: Delivery, unit: str, units: str, now: datetime) -> DataFrame:
     outcomes = checkpointed(assess(delivery, unit))
+    log_outcomes(outcomes, units)
     # The log itself says what has landed, in case a run stopped before recording the outcomes.
     new = store.updates.own.unseen(outcomes.where(F.col("status") == LANDED).select(unit), unit)
     if not new.isEmpty():
         rows = lookup_join(delivery.records, new, [unit], "left_semi")
-        store.updates.append(rows.orderBy("job_ref", "fetch_id", "pos"), now=now)
+        # Raw ids break ties between updates, so they must follow the order of the source.
+        store.updates.append(rows.orderBy("job_ref", "fetch_id", unit, "pos"), now=now)
     return outcomes

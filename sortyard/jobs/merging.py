@@ -1,42 +1,80 @@
-"""Merging landed batches into the parcel state, and writing its snapshots."""
+"""Merging landed batches into the parcel state, and writing its snapshots.
+
+The state holds every parcel's last known update. A snapshot is the part of it that is active after
+a batch. Keeping the two apart lets a scanned parcel come back without re-reading old snapshots.
+"""
 
 from __future__ import annotations
 
+import logging
+import re
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.operators.joins import lookup_join
+from sortyard.jobs.landing import EMPTY
 from sortyard.operators.latest import high_water_mark, latest_per_key, value_range
 from sortyard.plans import state
 from sortyard.rules import DEFAULT_RETENTION, Retention
 from sortyard.session import checkpointed
 from sortyard.sources.store import Store
 
-SNAPSHOT_LABEL = "snapshot"
+logger = logging.getLogger(__name__)
+
+_SNAPSHOT_LABEL = re.compile(r"snapshot-(?P<job_ref>-?\d+)-(?P<version>.*)")
+
+
+class Snapshot(NamedTuple):
+    """The active parcels after batch ``job_ref``, one row each.
+
+    A late batch or other settings can give the same batch another snapshot, with a new ``version``.
+    """
+
+    rows: DataFrame
+    job_ref: int | None
+    version: str
+
+
+def newest_snapshot(store: Store) -> Snapshot:
+    """The snapshot written last or, before the first, the newest that the store started with."""
+    for commit in reversed(store.snapshots.own.commits()):
+        if label := _SNAPSHOT_LABEL.fullmatch(commit.label):
+            rows = store.snapshots.own.read([commit])
+            return Snapshot(rows, int(label["job_ref"]), label["version"])
+    job_ref = store.snapshots.last_inherited_job
+    return Snapshot(state.last_stored(store.snapshots.version(job_ref)), job_ref, "inherited")
+
+
+def write_snapshot(
+    store: Store, parcels: DataFrame, job_ref: int, version: str, now: datetime
+) -> DataFrame:
+    """Append ``parcels`` as the snapshot of batch ``job_ref``, once for each ``version``."""
+    rows = parcels.drop("id").withColumnRenamed("job_ref", "source_job")
+    label = f"snapshot-{job_ref}-{version}"
+    return store.snapshots.append(rows.withColumn("job_ref", F.lit(job_ref)), label, now)
 
 
 def pending_batches(store: Store) -> DataFrame:
-    """The batches with raw rows that are not in the state yet, and the range of those rows' ids.
+    """The fetched batches that are not in the state yet, and the range of their raw ids.
 
-    Batches up to the newest snapshot that the store started with count as merged.
+    A batch that came back empty is pending too: it carries the state forward to its own time,
+    which keeps the routes fresh through a quiet night.
     """
-    updates, merged = store.updates.read(), store.merged_batches.read()
-    if (newest := high_water_mark(store.snapshots.inherited(), "job_ref")) is not None:
-        updates = updates.where(F.col("job_ref") > newest)
-    if (settled := high_water_mark(merged, "settled_id")) is not None:
-        updates = updates.where(F.col("id") > settled)
-    batches = updates.groupBy("job_ref").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    landed = _unsettled_rows(store).groupBy("job_ref")
+    with_rows = landed.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    empty = store.outcomes.read().where(F.col("status") == EMPTY)
+    batches = with_rows.unionByName(
+        empty.select("job_ref", F.lit(0).alias("last_id")), allowMissingColumns=True
     )
+    merged = store.merged_batches.read()
     return checkpointed(batches.join(merged, ["job_ref", "last_id"], "left_anti"))
 
 
 def known_state(store: Store) -> DataFrame:
     """Each parcel's last known state as it would be with all pending batches merged."""
-    pending = _rows_to_merge(store, pending_batches(store))
-    return _winners(store.state.read().unionByName(pending))
+    return _winners(store.state.read().unionByName(_state_changes(store, _unsettled_rows(store))))
 
 
 def merge_batches(
@@ -48,10 +86,11 @@ def merge_batches(
 ) -> DataFrame:
     """Merge the pending batches, or those up to job ``through``, and return the new snapshot.
 
-    The result is that of merging them one by one, oldest first, but takes a single pass. The
-    state is written first, then the snapshot, and only then are the batches recorded as merged.
-    A batch that landed after a newer one corrects the state and gives that newer snapshot anew.
-    Without a ``retention``, the snapshot holds every known parcel.
+    State and snapshot are those of merging the batches one by one, oldest first, but take a single
+    pass. The state is written first, then the snapshot, and only then are the batches recorded as
+    merged, so a stopped run is finished by the next. A batch that landed after a newer one corrects
+    the state and gives that newer snapshot anew. Without a ``retention``, the snapshot holds every
+    known parcel.
     """
     return _merge(store, pending_batches(store), through, now, retention)
 
@@ -65,24 +104,18 @@ def merge_next_batch(
     return _merge(store, pending, oldest, now, retention)
 
 
-def write_snapshot(
-    store: Store, parcels: DataFrame, job_ref: int, version: str, now: datetime
-) -> DataFrame:
-    """Append ``parcels`` as the snapshot of batch ``job_ref``, once for each ``version``."""
-    rows = parcels.drop("id").withColumns({"source_job": F.col("job_ref"), "job_ref": F.lit(job_ref)})
-    return store.snapshots.append(rows, f"{SNAPSHOT_LABEL}-{job_ref}-{version}", now)
-
-
 def repair_late_batches(store: Store) -> DataFrame:
     """Correct the parcels whose last update is in a batch that landed after a newer one.
 
     A merge that only follows the newest batch never sees such rows. If the store has no state
     yet, it first gets the state that such a merge leaves. Returns the corrected parcels, each
-    with its ``true_state`` and the ``old_state`` that this replaces.
+    with its ``true_state`` and the ``old_state`` that this replaces. Repairing the same log again
+    writes nothing.
     """
     parcels = checkpointed(state.state_with_and_without_late_rows(store.updates.read()))
     if not store.state.commits():
-        store.state.upsert(parcels.dropna(subset="old_state").select("serial_number", "old_state.*"))
+        in_order = parcels.where(F.col("old_state").isNotNull())
+        store.state.upsert(in_order.select("serial_number", "old_state.*"))
     corrected = parcels.where(~F.col("true_state").eqNullSafe(F.col("old_state")))
     label = f"repair-{store.updates.last_id()}"
     store.state.upsert(corrected.select("serial_number", "true_state.*"), label)
@@ -93,39 +126,62 @@ def _winners(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, state.PARCEL, state.UPDATE_ORDER)
 
 
-def _rows_to_merge(store: Store, batches: DataFrame) -> DataFrame:
-    first_id, _ = value_range(batches, "first_id") or (None, None)
-    recent = store.updates.read().where(F.col("id") >= first_id)
-    rows = state.state_rows(lookup_join(recent, batches, ["job_ref"], "left_semi"))
-    if store.state.commits():
+def _unsettled_rows(store: Store) -> DataFrame:
+    """The end of the raw log that holds all unmerged rows. Both filters skip whole files.
+
+    Batches up to the newest snapshot that the store started with count as merged.
+    """
+    updates = store.updates.read()
+    if (newest := store.snapshots.last_inherited_job) is not None:
+        updates = updates.where(F.col("job_ref") > newest)
+    if (settled := store.merged_batches.greatest("settled_id")) is not None:
+        updates = updates.where(F.col("id") > settled)
+    return updates
+
+
+def _state_changes(store: Store, updates: DataFrame) -> DataFrame:
+    """``updates`` as state rows. The first merge also takes in the inherited snapshots."""
+    rows = state.state_rows(updates)
+    if store.merged_batches.commits():
         return rows
     return rows.unionByName(state.last_stored(store.snapshots.inherited()))
 
 
 def _merge(
-    store: Store, pending: DataFrame, through: int | None, now: datetime, retention: Retention | None
+    store: Store,
+    pending: DataFrame,
+    through: int | None,
+    now: datetime,
+    retention: Retention | None,
 ) -> DataFrame:
-    is_due = F.lit(True) if through is None else F.col("job_ref") <= through
-    first_left = F.min(F.when(~is_due, F.col("first_id")))
-    newest, last_id, settled_id = pending.agg(
-        F.max(F.when(is_due, F.col("job_ref"))),
-        F.max(F.when(is_due, F.col("last_id"))),
-        F.coalesce(first_left - 1, F.max("last_id")),
+    job_ref, first_id, last_id = map(F.col, ("job_ref", "first_id", "last_id"))
+    is_due = F.lit(True) if through is None else job_ref <= through
+    due = pending.agg(
+        F.min(F.when(is_due, job_ref)).alias("first_job"),
+        F.max(F.when(is_due, job_ref)).alias("last_job"),
+        F.min(F.when(is_due, first_id)).alias("first_id"),
+        F.max(F.when(is_due, last_id)).alias("last_id"),
+        F.coalesce(F.min(F.when(~is_due, first_id)) - 1, F.max(last_id)).alias("settled_id"),
     ).first()
-    if newest is None:
-        return store.snapshots.own.read().limit(0)
+    if due.last_job is None:
+        return store.snapshots.own.read([])
 
-    due = pending.where(is_due)
-    label = f"batch-{newest}-row-{last_id}"
-    store.state.upsert(_winners(_rows_to_merge(store, due)), label)
+    label = f"batch-{due.last_job}-row-{due.last_id}"
+    updates = store.updates.read().where(
+        job_ref.between(due.first_job, due.last_job)
+        & F.col("id").between(due.first_id, due.last_id)
+    )
+    store.state.upsert(_winners(_state_changes(store, updates)), label)
 
-    merged_before = high_water_mark(store.merged_batches.read(), "job_ref")
-    head = newest if merged_before is None else max(newest, merged_before)
+    earlier = (store.merged_batches.greatest("job_ref"), store.snapshots.last_inherited_job)
+    head = max(job for job in (due.last_job, *earlier) if job is not None)
     parcels = store.state.read()
     if retention is not None:
         batch = state.Batch(head, state.queue_time(store.jobs.read(), head) or now)
         parcels = state.active_parcels(parcels, store.scans.read(), batch, retention)
     snapshot = write_snapshot(store, parcels, head, label, now)
 
-    store.merged_batches.append(due.withColumn("settled_id", F.lit(settled_id)), label)
+    merged = pending.where(is_due).withColumn("settled_id", F.lit(due.settled_id))
+    store.merged_batches.append(merged, label)
+    logger.info("Merged batches %d to %d into snapshot %d", due.first_job, due.last_job, head)
     return snapshot

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import MILLISECOND, epoch_micros, from_epoch_micros, instant, truncate
+from sortyard.operators.latest import high_water_mark
 from sortyard.plans import windows
-from sortyard.schemas import INGEST_JOB, MAP_FIELDS, MAP_JOB
+from sortyard.schemas import MAP_JOB
 from sortyard.session import checkpointed
 from sortyard.sources.store import Store
 
@@ -18,6 +19,11 @@ class RecoveryNeeded(RuntimeError):
     """The job table does not say where ingest ended, so someone must choose a backfill."""
 
 
+def next_job_id(store: Store) -> int:
+    """The id of the next job. Ingest jobs and map versions share one sequence."""
+    return (high_water_mark(store.jobs.read(), "id") or 0) + 1
+
+
 def queue_range(
     store: Store, start: datetime, end: datetime, now: datetime, purpose: str = "range"
 ) -> DataFrame:
@@ -27,7 +33,7 @@ def queue_range(
     """
     start, end = truncate(start, MILLISECOND), truncate(end, MILLISECOND)
     span = store.spark.range(1, numPartitions=1).select(
-        F.lit(store.jobs.last_id() + 1).alias("id"),
+        F.lit(next_job_id(store)).alias("id"),
         instant(start).alias("date_from"),
         instant(end).alias("date_to"),
     )
@@ -41,37 +47,51 @@ def queue_requests(store: Store, requests: DataFrame) -> DataFrame:
     A request that already has jobs is skipped. Those that ask for nothing valid are recorded in
     ``store.refused_requests`` with the reason.
     """
-    work = checkpointed(store.jobs.own.unseen(windows.requested_work(requests), "request_id"))
+    work = windows.requested_work(requests.distinct())
+    work = checkpointed(store.jobs.own.unseen(work, "request_id"))
     is_refused = F.col("reason").isNotNull()
     store.refused_requests.upsert(work.where(is_refused))
-    numbered = windows.numbered_windows(work.where(~is_refused), store.jobs.last_id() + 1)
+    numbered = windows.numbered_windows(
+        work.where(~is_refused),
+        ["requested_at", "request_id"],
+        next_job_id(store),
+        cut=F.col("is_backfill"),
+    )
     jobs = windows.as_job_rows(numbered).withColumnRenamed("requested_at", "created_at")
     return store.jobs.append(jobs)
 
 
-def queue_map(store: Store, entries: DataFrame, now: datetime, label: str = "") -> DataFrame:
-    """Queue a route map version, given as ``numeration`` and ``port`` in the order of ``id``.
+def queue_gaps(store: Store, now: datetime) -> DataFrame:
+    """Queue the hours that no loaded window covers, and return the new jobs.
 
-    By the job table's format, the whole version becomes the payload of a single job.
+    Windows queued in this store count as loaded: either they were fetched, perhaps to no avail,
+    or they are still open and will be. So no gap is ever queued twice.
     """
-    listed = F.sort_array(F.collect_list(F.struct("id", F.struct(*MAP_FIELDS).alias("entry"))))
-    job = entries.agg(
-        F.lit(store.jobs.last_id() + 1).alias("id"),
-        F.lit(MAP_JOB).alias("job_type"),
-        F.to_json(listed["entry"]).alias("payload"),
+    own_jobs = store.jobs.own.read().select(F.col("id").alias("job_ref"))
+    spans = windows.coverage(
+        store.jobs.read(), store.updates.read(), store.snapshots.read(), own_jobs
     )
+    gaps = spans.where(F.col("loaded_windows") == 0).select(
+        "span_from", F.col("span_from").alias("date_from"), F.col("span_to").alias("date_to")
+    )
+    numbered = windows.numbered_windows(checkpointed(gaps), ["span_from"], next_job_id(store))
+    return store.jobs.append(windows.as_job_rows(numbered), now=now)
+
+
+def queue_map(store: Store, route_map: DataFrame, now: datetime, label: str = "") -> DataFrame:
+    """Queue a route map version, given as one row with its JSON ``payload``; return the job."""
+    job = route_map.withColumns({"id": F.lit(next_job_id(store)), "job_type": F.lit(MAP_JOB)})
     return store.jobs.append(job, label, now)
 
 
 def has_ingest_jobs(store: Store) -> bool:
     """Whether any ingest job was ever queued."""
-    return not store.jobs.read().where(F.col("job_type") == INGEST_JOB).isEmpty()
+    return not windows.ingest_jobs(store.jobs.read()).isEmpty()
 
 
 def resume_point(store: Store) -> datetime:
     """Where ingest ended: the end of the window queued last, whether or not it was fetched."""
-    last = F.max_by(F.unix_micros("date_to"), "job_ref")
-    end = windows.job_windows(store.jobs.read()).agg(last).first()[0]
+    end = high_water_mark(windows.last_window_end(store.jobs.read()), F.unix_micros("date_to"))
     if end is None:
         raise RecoveryNeeded("the last ingest job is missing or has no readable dateTo")
     return from_epoch_micros(end)

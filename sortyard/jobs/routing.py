@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from enum import StrEnum
 from typing import NamedTuple
@@ -10,70 +11,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant
-from sortyard.jobs.landing import LANDED, REJECTED
-from sortyard.jobs.merging import SNAPSHOT_LABEL, known_state
+from sortyard.jobs.landing import LANDED, REJECTED, log_outcomes
+from sortyard.jobs.merging import Snapshot, known_state, newest_snapshot
 from sortyard.operators.axis import axis_of
 from sortyard.operators.latest import high_water_mark
 from sortyard.plans import maps, routes
-from sortyard.plans.audits import routed_versions
 from sortyard.plans.state import batch_winners
 from sortyard.session import checkpointed
 from sortyard.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 class Scope(StrEnum):
     """Which parcels are served."""
 
-    # Every parcel that any snapshot held. One whose code is no longer mapped keeps its old port.
+    # Every parcel ever merged. One whose code is no longer mapped keeps its old port.
     HISTORY = "history"
     # Only the parcels of the newest snapshot that the newest map routes.
     ACTIVE = "active"
 
 
-class Inputs(NamedTuple):
-    """The newest snapshot and map version of a store, and a label that names the pair."""
+class _Derivation(NamedTuple):
+    """What routes are derived from. Equal inputs give an equal label, which is written once."""
 
-    snapshot: DataFrame
-    state_job: int | None
+    snapshot: Snapshot
     map_job: int | None
-    label: str
-
+    scope: Scope
 
-def newest_inputs(store: Store) -> Inputs:
-    """What a derivation would read now."""
-    labels = [commit.label for commit in store.snapshots.own.commits()]
-    written = [label for label in labels if label.startswith(SNAPSHOT_LABEL)]
-    rows = store.snapshots.own.written(written[-1]) if written else store.snapshots.inherited()
-    state_job = high_water_mark(rows, "job_ref")
-    map_job = high_water_mark(store.maps.read(), "job_ref")
-    label = f"state-{state_job}-{len(written)}-map-{map_job}"
-    return Inputs(rows.where(F.col("job_ref") == state_job), state_job, map_job, label)
+    @property
+    def label(self) -> str:
+        state = f"{self.snapshot.job_ref}-{self.snapshot.version}"
+        return f"{self.scope}-map-{self.map_job}-state-{state}"
 
 
 def store_pending_maps(store: Store, now: datetime, through: int | None = None) -> DataFrame:
     """Validate the queued map versions, or those up to job ``through``, and store the good ones.
 
-    One bad entry rejects its whole version. Records and returns the outcome of each version.
+    One bad entry rejects its whole version. Earlier versions stay readable, and none is stored
+    twice. Records and returns the outcome of each version, with the reason for a rejection.
     """
     rejected = store.outcomes.read().where(F.col("status") == REJECTED)
     versions = maps.pending_versions(store.jobs.read(), store.maps.read())
     if through is not None:
         versions = versions.where(F.col("job_ref") <= through)
-    versions = checkpointed(versions.join(rejected, "job_ref", "left_anti"))
     is_good = F.col("reason").isNull()
-    pending, good = versions.agg(F.count("*"), F.count_if(is_good)).first()
-    if not pending:
-        return rejected.limit(0)
-    # Outcomes go first: a version stays pending, and is taken up again, until its rows are stored.
-    outcomes = store.outcomes.upsert(
-        versions.withColumns(
+    versions = checkpointed(
+        versions.join(rejected, "job_ref", "left_anti").withColumns(
             {
                 "status": F.when(is_good, LANDED).otherwise(REJECTED),
                 "row_count": F.zeroifnull(F.array_size("entries")),
             }
         )
     )
-    if good:
+    statuses = log_outcomes(versions, "map versions")
+    if not statuses:
+        return rejected.limit(0)
+    # Outcomes go first: a version stays pending, and is taken up again, until its rows are stored.
+    outcomes = store.outcomes.upsert(versions)
+    if LANDED in statuses:
         entries = maps.version_entries(versions.where(is_good))
         store.maps.append(entries.orderBy("job_ref", "pos"), now=now)
     return outcomes
@@ -81,7 +77,7 @@ def store_pending_maps(store: Store, now: datetime, through: int | None = None)
 
 def derive_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) -> DataFrame:
     """Append every candidate port of every parcel to the route log, once per pair of versions."""
-    return _derive(store, newest_inputs(store), now, scope)
+    return _log_candidates(store, _next_derivation(store, scope), now)
 
 
 def served_routes(store: Store) -> DataFrame:
@@ -97,28 +93,28 @@ def refresh_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) ->
     The derivation is logged first, then the routes are published, and last the refresh is
     recorded. Until then the routes count as behind, so a run that was stopped is finished.
     """
-    inputs = newest_inputs(store)
-    label = f"{inputs.label}-{scope}"
-    if not _is_behind(store, inputs, label):
+    derivation = _next_derivation(store, scope)
+    if not _is_behind(store, derivation):
         return store.routes.read().limit(0)
-    state_job, map_job = F.lit(inputs.state_job), F.lit(inputs.map_job)
-    derived = _derive(store, inputs, now, scope).where("is_served")
+    state_job, map_job = F.lit(derivation.snapshot.job_ref), F.lit(derivation.map_job)
+    derived = _log_candidates(store, derivation, now).where("is_served")
     derived = derived.withColumn("derivation", F.greatest(state_job, map_job))
     if scope is Scope.ACTIVE:
-        published = store.routes.replace(derived, label)
+        published = store.routes.replace(derived, derivation.label)
     else:
-        published = _upsert_routes(store, derived, label)
+        published = _upsert_routes(store, derived, derivation.label)
     refresh = store.spark.range(1, numPartitions=1).withColumns(
         {"state_job": state_job, "map_job": map_job, "refreshed_at": instant(now)}
     )
-    store.refreshes.append(refresh, label)
+    store.refreshes.append(refresh, derivation.label)
+    logger.info("Published routes %s", derivation.label)
     return published
 
 
 def reroute_known_parcels(store: Store) -> DataFrame:
     """Route every parcel ever landed by the newest map at once, without waiting for a merge."""
     map_job = high_water_mark(store.maps.read(), "job_ref")
-    routed = routes.route(known_state(store), _entries(store, map_job))
+    routed = routes.route(known_state(store), store.maps.version(map_job))
     label = f"row-{store.updates.last_id()}-map-{map_job}"
     return _upsert_routes(store, routed.withColumn("derivation", F.col("map_job")), label)
 
@@ -136,35 +132,46 @@ def rebuild_routes(store: Store) -> DataFrame:
     return served.withColumn("is_leftover", is_leftover)
 
 
-def _entries(store: Store, map_job: int | None) -> DataFrame:
-    return store.maps.read().where(F.col("job_ref") == map_job)
+def _next_derivation(store: Store, scope: Scope) -> _Derivation:
+    return _Derivation(newest_snapshot(store), high_water_mark(store.maps.read(), "job_ref"), scope)
+
 
+def _parcels_to_route(store: Store, derivation: _Derivation) -> DataFrame:
+    """The parcels in scope, with the ``id`` of their snapshot row if the snapshot shows them."""
+    snapshot = derivation.snapshot
+    if derivation.scope is Scope.ACTIVE:
+        return snapshot.rows
+    if not store.merged_batches.commits():
+        return routes.last_inserted(store.snapshots.read())
+    # The state stands in for all earlier snapshots, whose size grows with every batch.
+    known = store.state.read().drop("id").withColumn("job_ref", F.lit(snapshot.job_ref))
+    return known.join(snapshot.rows.select("serial_number", "id"), "serial_number", "left")
 
-def _derive(store: Store, inputs: Inputs, now: datetime, scope: Scope) -> DataFrame:
-    parcels = inputs.snapshot
-    if scope is Scope.HISTORY:
-        parcels = routes.last_inserted(store.snapshots.read())
-    candidates = routes.route_candidates(parcels, _entries(store, inputs.map_job))
+
+def _log_candidates(store: Store, derivation: _Derivation, now: datetime) -> DataFrame:
+    parcels, entries = _parcels_to_route(store, derivation), store.maps.version(derivation.map_job)
     # Ids follow this order, which makes the served entry each parcel's last row in the log.
-    in_map_order = candidates.sortWithinPartitions("acc_ref", "sortmap_ref")
-    return store.route_log.append(in_map_order, f"{inputs.label}-{scope}", now)
+    candidates = routes.route_candidates(parcels, entries).sortWithinPartitions(
+        "serial_number", "sortmap_ref"
+    )
+    return store.route_log.append(candidates, derivation.label, now)
 
 
-def _is_behind(store: Store, inputs: Inputs, label: str) -> bool:
-    if store.refreshes.commits():
-        return store.refreshes.written(label) is None
+def _is_behind(store: Store, derivation: _Derivation) -> bool:
+    if store.refreshes.commits() or not store.route_log.has_inherited:
+        return store.refreshes.written(derivation.label) is None
     route_log = store.route_log.inherited()
     for ref, log, newest in (
-        ("sortmap_ref", store.maps, inputs.map_job),
-        ("acc_ref", store.snapshots, inputs.state_job),
+        ("sortmap_ref", store.maps, derivation.map_job),
+        ("acc_ref", store.snapshots, derivation.snapshot.job_ref),
     ):
-        routed = high_water_mark(routed_versions(route_log, ref, log.read()), "job_ref")
+        routed = high_water_mark(routes.routed_versions(route_log, ref, log.read()), "job_ref")
         if routed is None or newest > routed:
             return True
     return False
 
 
 def _upsert_routes(store: Store, new_routes: DataFrame, label: str) -> DataFrame:
-    if not store.routes.commits() and not store.route_log.inherited().isEmpty():
+    if store.route_log.has_inherited and not store.routes.commits():
         store.routes.upsert(served_routes(store), "from-route-log")
     return store.routes.upsert(new_routes, label)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortyard.functions.times import DAY, HOUR, MILLISECOND, as_utc, epoch_micros, micros, truncate
+from sortyard.functions.times import DAY, HOUR, MILLISECOND, as_utc, truncate
 from sortyard.jobs import landing, merging, queueing, routing
 from sortyard.plans import state
 from sortyard.rules import DEFAULT_RETENTION, STARTUP_LOOKBACK, Retention
@@ -22,6 +23,20 @@ def ingest_previous_hour(store: Store, feed: Feed, now: datetime) -> DataFrame:
     return _ingest(store, feed, queueing.queue_range(store, end - HOUR, end, now, "hourly"), now)
 
 
+def ingest_range(
+    store: Store, feed: Feed, start: datetime, end: datetime, now: datetime
+) -> DataFrame:
+    """Queue, fetch and land the hours from ``start`` to ``end``. Returns their jobs."""
+    if as_utc(start) >= as_utc(end):
+        raise ValueError("the range must start before it ends")
+    return _ingest(store, feed, queueing.queue_range(store, start, end, now), now)
+
+
+def fill_gaps(store: Store, feed: Feed, now: datetime) -> DataFrame:
+    """Queue, fetch and land the hours that were skipped or never loaded. Returns their jobs."""
+    return _ingest(store, feed, queueing.queue_gaps(store, now), now)
+
+
 def catch_up(store: Store, feed: Feed, now: datetime) -> DataFrame:
     """After a stop, queue, fetch and land the hours since ingest ended. Returns their jobs.
 
@@ -34,7 +49,14 @@ def catch_up(store: Store, feed: Feed, now: datetime) -> DataFrame:
     return _ingest(store, feed, missed, now)
 
 
-def backfill(store: Store, feed: Feed, days: int, offset_days: int, now: datetime) -> DataFrame:
+def backfill(
+    store: Store,
+    feed: Feed,
+    days: int,
+    offset_days: int,
+    now: datetime,
+    retention: Retention = DEFAULT_RETENTION,
+) -> DataFrame:
     """Ingest ``days`` that end ``offset_days`` before ``now`` and merge them. Returns the jobs.
 
     The new batches have the greatest ids, so what they bring replaces a parcel's state even when
@@ -45,17 +67,17 @@ def backfill(store: Store, feed: Feed, days: int, offset_days: int, now: datetim
     end = as_utc(now) - max(offset_days, 0) * DAY
     queued = queueing.queue_range(store, end - days * DAY, end, now, "backfill")
     jobs = _ingest(store, feed, queued, now)
-    merging.merge_batches(store, now)
+    merging.merge_batches(store, now, retention=retention)
     return jobs
 
 
-def cold_start(store: Store, feed: Feed, entries: DataFrame, now: datetime) -> DataFrame:
-    """Set up an empty store with the route map ``entries`` and the last hours of the feed.
+def cold_start(store: Store, feed: Feed, route_map: DataFrame, now: datetime) -> DataFrame:
+    """Set up an empty store with the payload of a ``route_map`` and the last hours of the feed.
 
     Returns the first served routes. On a store that has run before, this only finishes open work.
     """
     store.create()
-    queueing.queue_map(store, entries, now, "first-map")
+    queueing.queue_map(store, route_map, now, "first-map")
     if not queueing.has_ingest_jobs(store):
         queueing.queue_range(store, as_utc(now) - STARTUP_LOOKBACK, now, now, "start")
     landing.fetch_open_jobs(store, feed, now)
@@ -95,6 +117,8 @@ def route_parcels(
 ) -> DataFrame:
     """Find the port of every active parcel from the raw log alone, and return those routes.
 
+    A rerun on the same inputs writes nothing, or only what a stopped run left unwritten.
+
     Args:
         spark: the session to run on.
         input_dir: a data folder with the raw log, the job table, the scans and the route maps.
@@ -103,21 +127,24 @@ def route_parcels(
         retention: how long a scan hides a parcel, and how old a parcel may get.
     """
     store = Store(spark, output_dir, input_dir, ("ingest_raw", "job_queue", "scan_log", "sort_map"))
-    updates = store.updates.read()
+    updates, scans = store.updates.read(), store.scans.read()
     batch = state.newest_batch(updates, store.jobs.read(), as_of)
-    durations = "-".join(str(micros(span)) for span in (retention.scan_window, retention.max_age))
-    settings = f"batch-{batch.job_ref}-at-{epoch_micros(batch.as_of)}-keep-{durations}"
-    earlier = store.snapshots.own.commits()
-    if not earlier or not earlier[-1].label.endswith(settings):
-        known = state.last_updates(updates)
-        active = state.active_parcels(known, store.scans.read(), batch, retention)
-        version = f"{len(earlier)}-{settings}"
+    # The logs only grow, so their size tells whether an earlier run saw the same rows.
+    inputs = _digest(batch, retention, updates.select().union(scans.select()).count())
+    if not merging.newest_snapshot(store).version.endswith(inputs):
+        active = state.active_parcels(state.last_updates(updates), scans, batch, retention)
+        version = f"run-{len(store.snapshots.own.commits()) + 1}-{inputs}"
         merging.write_snapshot(store, active, batch.job_ref, version, batch.as_of)
     routing.refresh_routes(store, batch.as_of, routing.Scope.ACTIVE)
     return routing.served_routes(store)
 
 
+def _digest(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
 def _ingest(store: Store, feed: Feed, jobs: DataFrame, now: datetime) -> DataFrame:
+    """Fetch all open windows, earlier failures included, and give ``jobs`` with their outcomes."""
     landing.fetch_open_jobs(store, feed, now)
     windows = jobs.select(F.col("id").alias("job_ref"), "date_from", "date_to", "window_type")
     return windows.join(store.outcomes.read(), "job_ref", "left")

@@ -33,7 +33,8 @@ def answer_lookups(store: Store, requests: DataFrame, routes: DataFrame) -> Data
     The requests must carry ``is_stale``, as from ``plans.lookups.with_freshness``.
     """
     _log_last_hits(store)
-    new = store.answers.unseen(requests, "request_id")
+    distinct = requests.select("request_id", "barcode", "requested_at", "is_stale").distinct()
+    new = store.answers.unseen(distinct, "request_id")
     label = f"lookups-{len(store.answers.commits()) + 1}"
     answers = store.answers.append(lookups.answer(new, routes, like=requests), label)
     _log_last_hits(store)

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant, shift
-from sortyard.operators.joins import lookup_join, salted_join
-from sortyard.operators.latest import earliest_per_key
-from sortyard.plans.parcels import EVENT_ORDER
+from sortyard.operators.joins import lookup_join
+from sortyard.plans.parcels import first_updates, with_first_scan
 from sortyard.plans.state import PARCEL
 from sortyard.rules import DEFAULT_RETENTION
 from sortyard.session import checkpointed
@@ -40,12 +39,8 @@ def ghost_risk(
     The model is additive in log-odds and uses only a parcel's first update: the smoothed ghost
     rate of its depot, plus a correction for its barcode format from one regularised Newton step.
     """
-    rows = updates.select(*PARCEL, *EVENT_ORDER, _DEPOT)
-    parcels = checkpointed(
-        earliest_per_key(rows, PARCEL, EVENT_ORDER).select(
-            *PARCEL, F.col("updated_at").alias("first_seen"), _DEPOT
-        )
-    ).withColumn("format", barcode_format("serial_number"))
+    parcels = checkpointed(first_updates(updates))
+    parcels = parcels.withColumn("format", barcode_format("serial_number"))
     is_early = F.col("first_seen") < instant(train_before)
     cells = _training_cells(parcels.where(is_early), scans, train_before, horizon)
 
@@ -69,11 +64,9 @@ def _training_cells(
 ) -> DataFrame:
     """How many ``parcels``, and how many ``ghosts``, each depot and barcode format had."""
     relevant = scans.where(F.col("created_at") < shift(instant(train_before), horizon))
-    in_time = F.col("created_at").between(F.col("first_seen"), shift("first_seen", horizon))
-    arrivals = salted_join(relevant, parcels, PARCEL, "left_semi", where=in_time)
-    arrived = arrivals.groupBy(*PARCEL).agg(F.lit(True).alias("arrived"))
+    in_time = F.col("first_scan") <= shift("first_seen", horizon)
     return checkpointed(
-        parcels.join(arrived, "serial_number", "left")
+        with_first_scan(parcels, relevant)
         .groupBy(_DEPOT, "format")
-        .agg(F.count("*").alias("parcels"), F.count_if(F.isnull("arrived")).alias("ghosts"))
+        .agg(F.count("*").alias("parcels"), (F.count("*") - F.count_if(in_time)).alias("ghosts"))
     )

@@ -66,6 +66,10 @@ def _running(
     )
 
 
+def _add(own: Column, carried: Column) -> Column:
+    return F.zeroifnull(own) + F.zeroifnull(carried)
+
+
 def previous(value: Column | str) -> WindowColumn:
     """``value`` in the row before; null in a key's first row."""
     return _neighbour(value, F.lag, F.max_by)
@@ -78,7 +82,12 @@ def following(value: Column | str) -> WindowColumn:
 
 def running_sum(value: Column | str) -> WindowColumn:
     """The sum of ``value`` up to and including this row; nulls count as 0."""
-    return _running(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+    return _running(value, F.sum, _add)
+
+
+def remaining_sum(value: Column | str) -> WindowColumn:
+    """The sum of ``value`` from this row to the key's last; nulls count as 0."""
+    return _running(value, F.sum, _add, F.desc)
 
 
 def running_max(value: Column | str) -> WindowColumn:

@@ -68,6 +68,16 @@ def range_join(points: DataFrame, ranges: DataFrame, at: str, start: str, end: s
     return lookup_join(cells.locate(points, _cell=F.col(at)), covered, ["_cell"]).drop("_cell")
 
 
+def with_range_count(
+    points: DataFrame, ranges: DataFrame, at: str, start: str, end: str, name: str
+) -> DataFrame:
+    """Add, under ``name``, how many closed ranges hold each point: those begun less those ended."""
+    ranges = checkpointed(ranges.where(F.col(start) <= F.col(end)).select(start, end))
+    starts, ends = (axis_of(ranges, bound, distinct=False) for bound in (start, end))
+    placed = ends.locate(starts.locate(points, _begun=F.col(at)), _ended=shift(at, -MICROSECOND))
+    return placed.select(*points.columns, (F.col("_begun") - F.col("_ended")).alias(name))
+
+
 def range_totals(
     points: DataFrame, ranges: DataFrame, at: str, key: str, start: str, end: str
 ) -> DataFrame:

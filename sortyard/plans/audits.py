@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.times import instant
 from sortyard.operators.asof import asof_join
 from sortyard.operators.ordered import annotate, row_number, running_max, running_sum
 from sortyard.operators.ranks import count_finished_predecessors
+from sortyard.plans.lookups import is_stale
+from sortyard.plans.routes import routed_versions
 from sortyard.plans.state import with_lateness
+from sortyard.plans.windows import last_window_end
 from sortyard.rules import CODE_LENGTH
 from sortyard.schemas import INGEST_JOB, MAP_JOB
 from sortyard.session import checkpointed
@@ -48,13 +53,6 @@ def backlog(jobs: DataFrame, snapshots: DataFrame, maps: DataFrame, updates: Dat
     )
 
 
-def routed_versions(route_log: DataFrame, ref: str, inputs: DataFrame) -> DataFrame:
-    """The versions of ``inputs`` whose rows the log names in ``ref``, and when it first did."""
-    named = route_log.groupBy(F.col(ref).alias("id")).agg(F.min("created_at").alias("at"))
-    versions = named.join(inputs.select("id", "job_ref"), "id")
-    return versions.groupBy("job_ref").agg(F.min("at").alias("at"))
-
-
 def status_at_arrival(
     jobs: DataFrame, snapshots: DataFrame, maps: DataFrame, route_log: DataFrame
 ) -> DataFrame:
@@ -96,12 +94,7 @@ def status_at_arrival(
     )
     finished = count_finished_predecessors(queue, "position", "completed_at", "created_at", size)
     pending = F.col("position") - 1 - F.col("finished")
-    state_job, map_job, routed_state_job, routed_map_job = map(F.col, _MARKS)
-    status = (
-        F.when(pending > 0, "pending")
-        .when((state_job > routed_state_job) | (map_job > routed_map_job), "behind")
-        .otherwise("current")
-    )
+    status = F.when(pending > 0, "pending").when(_is_behind(), "behind").otherwise("current")
     return (
         seen.join(finished, "position")
         .withColumns({mark: F.zeroifnull(mark) for mark in _MARKS})
@@ -115,6 +108,50 @@ def status_at_arrival(
     )
 
 
+def store_status(
+    jobs: DataFrame,
+    updates: DataFrame,
+    snapshots: DataFrame,
+    maps: DataFrame,
+    route_log: DataFrame,
+    refreshes: DataFrame,
+    as_of: datetime,
+) -> DataFrame:
+    """One row that tells how far each stage has got, for a health check.
+
+    The ``status`` names the first stage that lags: ``unmerged`` if a batch has landed after the
+    newest snapshot, ``behind`` if state or map is newer than the routes, ``stale`` if lookups are
+    refused at ``as_of``, else ``serving``.
+    """
+
+    def newest(rows: DataFrame) -> Column:
+        return F.zeroifnull(rows.agg(F.max("job_ref")).scalar())
+
+    past_refreshes = refreshes.where(F.col("refreshed_at") <= instant(as_of))
+    marks = last_window_end(jobs).select(
+        newest(jobs.withColumnRenamed("id", "job_ref")).alias("last_job"),
+        F.col("date_to").alias("resume_point"),
+        newest(updates).alias("landed_job"),
+        newest(snapshots).alias("state_job"),
+        newest(maps).alias("map_job"),
+        newest(routed_versions(route_log, "acc_ref", snapshots)).alias("routed_state_job"),
+        newest(routed_versions(route_log, "sortmap_ref", maps)).alias("routed_map_job"),
+        past_refreshes.agg(F.max("refreshed_at")).scalar().alias("last_refresh"),
+    )
+    status = (
+        F.when(F.col("landed_job") > F.col("state_job"), "unmerged")
+        .when(_is_behind(), "behind")
+        .when(is_stale(F.col("last_refresh"), instant(as_of)), "stale")
+        .otherwise("serving")
+    )
+    return marks.withColumn("status", status)
+
+
+def _is_behind() -> Column:
+    state_job, map_job, routed_state_job, routed_map_job = map(F.col, _MARKS)
+    return (state_job > routed_state_job) | (map_job > routed_map_job)
+
+
 def _check(name: str, groups: DataFrame, failing: Column) -> DataFrame:
     """One report row from ``groups``, which stand for ``count`` rows, ``failing`` of them bad."""
     return groups.agg(
@@ -134,11 +171,11 @@ def _repeat_check(name: str, rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _parent_check(name: str, children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Children must equal some parent, column by column. Equal children are counted first."""
+    """Children that name a parent must equal it in every column. Equal ones are counted first."""
     keys = children.columns
     found = parents.toDF(*keys).withColumn("found", F.lit(True))
     groups = children.groupBy(*keys).count().join(found, keys, "left")
-    return _check(name, groups, F.when(F.col("found").isNull(), F.col("count")))
+    return _check(name, groups, F.when(F.isnotnull(keys[0]) & F.isnull("found"), F.col("count")))
 
 
 def integrity_report(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sortyard.functions.payloads import is_json_array, json_objects
 from sortyard.functions.text import depot_code
-from sortyard.functions.times import format_iso, parse_iso
-from sortyard.operators.ranges import range_totals
+from sortyard.functions.times import MILLISECOND, floor_to, format_iso, parse_iso
+from sortyard.operators.joins import salted_join
+from sortyard.operators.ranges import range_totals, with_range_count
+from sortyard.plans.windows import job_windows, loaded_jobs
 from sortyard.rules import FEED_ZONE
 from sortyard.schemas import FEED_FIELDS
 from sortyard.sources.feeds import timed_records
@@ -17,6 +19,7 @@ from sortyard.sources.responses import (
     HTTP_ERROR,
     NO_ANSWER,
     UPDATE_COLUMNS,
+    record_flaw,
     response_failure,
 )
 
@@ -131,3 +134,28 @@ def range_request_results(requests: DataFrame, records: DataFrame) -> DataFrame:
     return ranges.join(totals, "request_id", "left").select(
         "request_id", "status", F.zeroifnull("points").alias("record_count"), "first_at", "last_at"
     )
+
+
+def unlanded_records(records: DataFrame, updates: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The records of the source whose content is not in the raw log, each with the ``cause``.
+
+    The cause tells who can help. An ``invalid`` record lacks a field or a readable time, and only
+    the source can fix it. If it is ``never_queued``, or its windows are ``never_loaded``, filling
+    the gaps brings it in. If a loaded window ``missed`` it, the source published it too late.
+    """
+    timed = timed_records(records)
+    windows = job_windows(jobs)
+    loaded = windows.join(loaded_jobs(updates), "job_ref", "left_semi")
+    landed = updates.select(*UPDATE_COLUMNS).withColumn(
+        "updated_at", floor_to("updated_at", MILLISECOND)
+    )
+    missing = salted_join(timed, landed.distinct(), UPDATE_COLUMNS, "left_anti")
+    for name, ranges in (("queued", windows), ("loaded", loaded)):
+        missing = with_range_count(missing, ranges, "updated_at", "date_from", "date_to", name)
+    cause = (
+        F.when(record_flaw().isNotNull(), "invalid")
+        .when(F.col("queued") == 0, "never_queued")
+        .when(F.col("loaded") == 0, "never_loaded")
+        .otherwise("missed")
+    )
+    return missing.select("record_id", "serial_number", "updated_at", cause.alias("cause"))

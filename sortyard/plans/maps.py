@@ -29,6 +29,15 @@ def served_ports(maps: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["map_job", "numeration"], ["id"]).drop("id")
 
 
+def as_payload(entries: DataFrame) -> DataFrame:
+    """One row with the JSON ``payload`` that publishes a stored version again.
+
+    The version was expanded from one such payload, so it is known to fit a single row.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("id", F.struct(*MAP_FIELDS).alias("entry"))))
+    return entries.agg(F.to_json(listed["entry"]).alias("payload"))
+
+
 def pending_versions(jobs: DataFrame, maps: DataFrame) -> DataFrame:
     """Each map job without stored rows: its parsed ``entries`` and any ``reason`` to reject it."""
     payload, entries = F.col("payload"), F.col("entries")

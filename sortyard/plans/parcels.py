@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import DAY, instant, shift, whole_units
-from sortyard.operators.latest import latest_per_key
+from sortyard.operators.joins import salted_join
+from sortyard.operators.latest import earliest_per_key, latest_per_key
 from sortyard.operators.ordered import (
     KeyOrder,
     following,
@@ -24,6 +25,24 @@ from sortyard.rules import DEFAULT_RETENTION, Retention
 EVENT_ORDER = ("updated_at", "id")
 
 
+def first_updates(updates: DataFrame) -> DataFrame:
+    """When each parcel was ``first_seen`` in event time, and at which depot."""
+    rows = updates.select(*PARCEL, *EVENT_ORDER, "logistics_point_id")
+    firsts = earliest_per_key(rows, PARCEL, EVENT_ORDER)
+    return firsts.drop("id").withColumnRenamed("updated_at", "first_seen")
+
+
+def with_first_scan(parcels: DataFrame, scans: DataFrame) -> DataFrame:
+    """Add ``first_scan``: each parcel's earliest scan from its ``first_seen`` on, if it has one."""
+    is_after = F.col("created_at") >= F.col("first_seen")
+    arrivals = (
+        salted_join(scans, parcels, PARCEL, "left_semi", where=is_after)
+        .groupBy(*PARCEL)
+        .agg(F.min("created_at").alias("first_scan"))
+    )
+    return parcels.join(arrivals, "serial_number", "left")
+
+
 def depot_stays(updates: DataFrame) -> DataFrame:
     """Each parcel's successive stays at one depot, as validity periods in event time."""
     order = KeyOrder(updates, PARCEL, EVENT_ORDER)

@@ -53,9 +53,14 @@ def request_violations(requests: DataFrame) -> DataFrame:
     return violations(counted, "api_requests", "request_id", rules)
 
 
-def load_violations(loads: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Bulk loads that belong to no ingest job."""
+def with_job_check(loads: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each bulk load's ``load_id`` with ``has_ingest_job``: whether it names an ingest job."""
     job_types = jobs.select(F.col("id").alias("job_ref"), "job_type")
     typed = lookup_join(loads.select("load_id", "job_ref"), job_types, ["job_ref"], "left")
-    rules = {"unknown_job": F.col("job_type") == INGEST_JOB}
-    return violations(typed, "bulk_loads", "load_id", rules)
+    return typed.select("load_id", F.col("job_type").eqNullSafe(INGEST_JOB).alias("has_ingest_job"))
+
+
+def load_violations(loads: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Bulk loads that belong to no ingest job."""
+    rules = {"unknown_job": F.col("has_ingest_job")}
+    return violations(with_job_check(loads, jobs), "bulk_loads", "load_id", rules)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,14 @@ from sortyard.schemas import INGEST_JOB, WINDOW_FIELDS
 from sortyard.session import checkpointed
 
 
+def ingest_jobs(jobs: DataFrame) -> DataFrame:
+    """The rows of the job table that ask for a window of the feed."""
+    return jobs.where(F.col("job_type") == INGEST_JOB)
+
+
 def _payloads(jobs: DataFrame) -> DataFrame:
-    return jobs.where(F.col("job_type") == INGEST_JOB).select(
-        "id", "payload", json_object("payload", WINDOW_FIELDS).alias("window")
-    )
+    window = json_object("payload", WINDOW_FIELDS).alias("window")
+    return ingest_jobs(jobs).select("id", "payload", window)
 
 
 def job_windows(jobs: DataFrame) -> DataFrame:
@@ -41,6 +46,11 @@ def job_windows(jobs: DataFrame) -> DataFrame:
     )
 
 
+def last_window_end(jobs: DataFrame) -> DataFrame:
+    """One row with the ``date_to`` of the ingest job queued last, or null if it has none."""
+    return job_windows(jobs).agg(F.max_by("date_to", "job_ref").alias("date_to"))
+
+
 def worker_messages(jobs: DataFrame, zone: str = FEED_ZONE) -> DataFrame:
     """Each ingest job as a worker receives it, with its bounds as the source wants them."""
     window = F.col("window")
@@ -130,36 +140,36 @@ def hourly_windows(ranges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def numbered_windows(work: DataFrame, first_id: int) -> DataFrame:
-    """The windows of accepted requests, with gapless ids in the order of the requests.
+def numbered_windows(
+    ranges: DataFrame, order: Sequence[str], first_id: int, cut: Column | bool = True
+) -> DataFrame:
+    """The windows of ``ranges``, with gapless ids that follow ``order`` and then time.
 
-    A backfill is cut into hours; any other range stays as given. The number of windows is known
-    before cutting, so only the requests have to be sorted, not their windows.
+    A range is cut into hours where ``cut`` holds, and otherwise stays as given. The number of
+    windows is known before cutting, so only the ranges have to be sorted, not their windows.
     """
-    is_backfill = F.col("is_backfill")
-    count = F.when(is_backfill, hours_touched(F.col("date_from"), F.col("date_to"))).otherwise(1)
-    origin = ["requested_at", "request_id"]
-    ranges = checkpointed(
-        annotate(work, [], origin, through=running_sum(count)).select(
-            (F.col("through") - count + first_id).alias("id"),
-            *origin,
-            "date_from",
-            "date_to",
-            is_backfill,
-        )
-    )
-    whole = ranges.where(~is_backfill).drop("is_backfill")
-    cut = hourly_windows(ranges.where(is_backfill), keep=origin)
-    return cut.unionByName(whole, allowMissingColumns=True)
+    is_cut = F.col("is_cut")
+    count = F.when(is_cut, hours_touched(F.col("date_from"), F.col("date_to"))).otherwise(1)
+    counted = annotate(ranges.withColumn("is_cut", F.lit(cut)), [], order, end=running_sum(count))
+    first_ids = (F.col("end") - count + first_id).alias("id")
+    numbered = checkpointed(counted.select(first_ids, *order, "date_from", "date_to", is_cut))
+    whole = numbered.where(~is_cut).drop("is_cut")
+    pieces = hourly_windows(numbered.where(is_cut), keep=order)
+    return pieces.unionByName(whole, allowMissingColumns=True)
+
+
+def loaded_jobs(*results: DataFrame) -> DataFrame:
+    """The distinct ``job_ref`` of the jobs that have rows in any of ``results``."""
+    return reduce(DataFrame.union, (rows.select("job_ref") for rows in results)).distinct()
 
 
-def coverage(jobs: DataFrame, updates: DataFrame, snapshots: DataFrame) -> DataFrame:
+def coverage(jobs: DataFrame, *results: DataFrame) -> DataFrame:
     """Cut time into stretches by how many queued, and how many loaded, windows cover them.
 
-    Here a window holds its start but not its end. A stretch with no window is a gap, and one with
-    several is fetched more than once.
+    A window is loaded if its job has rows in any of ``results``. Here it holds its start but not
+    its end. A stretch with no window is a gap, and one with several is fetched more than once.
     """
-    loaded = updates.select("job_ref").union(snapshots.select("job_ref")).distinct()
+    loaded = loaded_jobs(*results)
     step = F.col("step")
     changes = checkpointed(
         job_windows(jobs)

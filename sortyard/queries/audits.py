@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.plans import audits, feed, validation, windows
+from sortyard.plans.lookups import announced_refreshes
+from sortyard.queries.defaults import NOW
 from sortyard.sources.tables import read_table, read_tables
 
+_LINKED_TABLES = ("job_queue", "ingest_raw", "ingest_acc", "sort_map", "derived_cache")
+
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that a feed record, an API request or a bulk load breaks."""
@@ -44,7 +50,16 @@ def derivation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken links, repeated keys, short codes and rows written out of order."""
-    tables = read_tables(
-        spark, data_dir, "job_queue", "ingest_raw", "ingest_acc", "sort_map", "derived_cache"
-    )
-    return audits.integrity_report(*tables)
+    return audits.integrity_report(*read_tables(spark, data_dir, *_LINKED_TABLES))
+
+
+def store_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """A health check: where ingest would resume, each stage's newest job, and what lags."""
+    *logs, notifications = read_tables(spark, data_dir, *_LINKED_TABLES, "notifications")
+    return audits.store_status(*logs, announced_refreshes(notifications), now)
+
+
+def unlanded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the source with the raw log: every record that has not landed, and why."""
+    tables = read_tables(spark, data_dir, "feed_records", "ingest_raw", "job_queue")
+    return feed.unlanded_records(*tables)

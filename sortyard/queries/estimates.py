@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.jobs.serving import export_barcode_filter
-from sortyard.models import anomalies, ghost_risk, next_depot, port_load
+from sortyard.models import anomalies, ghost_risk, next_depot, port_load, waiting
 from sortyard.operators.bloom import probe_filter
 from sortyard.operators.frequent import heavy_hitters
 from sortyard.plans import sketches
+from sortyard.plans.state import newest_batch
 from sortyard.queries.defaults import FORECAST_START, GHOST_TRAINING_END, MOVE_TRAINING_END
 from sortyard.session import scratch_folder
 from sortyard.sources.tables import read_table, read_tables
@@ -45,6 +46,12 @@ def approx_routable_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_filter(barcodes, "barcode", summary, "maybe_routable")
 
 
+def scan_waiting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per depot, the share of announced parcels that is still unscanned after each day."""
+    updates, jobs, scans = read_tables(spark, data_dir, "ingest_raw", "job_queue", "scan_log")
+    return waiting.waiting_curve(updates, scans, newest_batch(updates, jobs).as_of)
+
+
 def predict_ghost_parcels(
     spark: SparkSession, data_dir: str, train_before: datetime = GHOST_TRAINING_END
 ) -> DataFrame:

@@ -82,6 +82,14 @@ def ingest_feed_batches(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return store.updates.own.read().select("job_ref", "fetch_id", pos, *UPDATE_COLUMNS)
 
 
+def raw_append(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Append the complete bulk loads of known jobs to the raw log, and read their rows back."""
+    store = scratch_store(spark, data_dir, "job_queue")
+    landing.land_bulk_loads(store, read_table(spark, data_dir, "bulk_loads"), now)
+    pos = F.col("pos").cast("int")
+    return store.updates.own.read().select("load_id", pos, "job_ref", *UPDATE_COLUMNS)
+
+
 def hourly_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Queue, fetch and land the previous full hour, and read that batch back in source order."""
     store = scratch_store(spark, data_dir, "job_queue")
@@ -115,6 +123,12 @@ def restart_catchup(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     )
 
 
+def fill_coverage_gaps(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Ingest the hours that were skipped or never loaded, and tell how each of them fared."""
+    store = scratch_store(spark, data_dir, "job_queue", "ingest_raw", "ingest_acc")
+    return runs.fill_gaps(store, TableFeed(read_table(spark, data_dir, "feed_records")), now)
+
+
 def backfill_days(
     spark: SparkSession, data_dir: str, days: int = 30, offset_days: int = 1, now: datetime = NOW
 ) -> DataFrame:

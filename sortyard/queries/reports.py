@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.operators.paths import hop_counts
-from sortyard.plans import depots, lookups, parcels, ports
+from sortyard.plans import depots, lookups, misreads, parcels, ports
 from sortyard.plans.state import newest_batch
 from sortyard.sources.tables import read_table, read_tables
 
@@ -47,6 +47,11 @@ def misrouted_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.misrouted(*read_tables(spark, data_dir, "scan_log", "ingest_raw", "sort_map"))
 
 
+def misread_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unknown barcode that scanners asked for, with the known one that was probably meant."""
+    return misreads.likely_barcodes(*read_tables(spark, data_dir, "lookup_requests", "ingest_raw"))
+
+
 def port_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's daily scans, distinct parcels, busiest hour and share of the day."""
     return ports.daily_throughput(read_table(spark, data_dir, "scan_log"))

@@ -26,7 +26,8 @@ def cold_start(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataF
     """Start an empty store with the newest map and the feed's last two hours; give its routes."""
     store = scratch_store(spark, data_dir)
     records, entries = read_tables(spark, data_dir, "feed_records", "sort_map")
-    served = runs.cold_start(store, TableFeed(records), maps.newest_version(entries), now)
+    route_map = maps.as_payload(maps.newest_version(entries))
+    served = runs.cold_start(store, TableFeed(records), route_map, now)
     parcels = store.state.read().select("serial_number", "job_ref", "numeration")
     return parcels.join(served.select("serial_number", "port"), "serial_number")
 

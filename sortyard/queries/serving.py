@@ -19,7 +19,7 @@ from sortyard.plans.maps import newest_version
 from sortyard.plans.routes import logged_routes
 from sortyard.queries.defaults import EXPORT_TIMES, FEED_RANGE_FROM, FEED_RANGE_TO
 from sortyard.schemas import STORE_TABLES
-from sortyard.session import scratch_folder
+from sortyard.session import scratch_folder, side_by_side
 from sortyard.sources.commits import no_rows
 from sortyard.sources.store import scratch_store
 from sortyard.sources.tables import read_table, read_tables
@@ -87,11 +87,11 @@ def routes_export(
 def table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump each stored table to JSON, and describe what reading the files back gives."""
     folder = scratch_folder(spark, "tables")
-    profiles = [
-        table_profile(name, serving.export_table(spark, data_dir, name, f"{folder}/{name}"))
-        for name in STORE_TABLES
-    ]
-    return reduce(DataFrame.union, profiles)
+
+    def exported(name: str) -> DataFrame:
+        return table_profile(name, serving.export_table(spark, data_dir, name, f"{folder}/{name}"))
+
+    return reduce(DataFrame.union, side_by_side(spark, exported, STORE_TABLES))
 
 
 def serve_feed_range(

@@ -89,5 +89,5 @@ def stream_port_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_routing_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sorter as one stream; give each parcel's state, served port and hits."""
     store = scratch_store(spark, data_dir, "ingest_raw", "ingest_acc", "sort_map", "scan_log")
-    inputs = ("job_queue", "feed_responses", "lookup_requests")
-    return RoutingService(*(stream_table(spark, data_dir, name) for name in inputs), store).run()
+    streams = (stream_table(spark, data_dir, name) for name in RoutingService.INPUTS)
+    return RoutingService(*streams, store).run()

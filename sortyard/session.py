@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -16,7 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams checkpoint and compile the same steps in every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -59,3 +65,10 @@ def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a stage should spread its work."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, job: Callable, inputs: Collection) -> list:
+    """Run ``job`` on a few independent inputs at once, so that small ones do not idle a cluster."""
+    with ThreadPoolExecutor(max(len(inputs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
+        return [run.result() for run in running]

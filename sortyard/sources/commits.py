@@ -13,11 +13,11 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sortyard.operators.latest import latest_per_key, value_range
+from sortyard.operators.latest import high_water_mark, latest_per_key, value_range
 from sortyard.sources.files import matching_paths
 
 _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)_(?P<kind>part|full)_(?P<label>[^_/]*)_\w+)/")
@@ -72,15 +72,19 @@ class _Table:
 
     def written(self, label: str) -> DataFrame | None:
         """The rows that were written under ``label``, or None if there was no such write."""
-        paths = [commit.path for commit in self.commits() if label and commit.label == label]
+        return self._written(self.commits(), label)
+
+    def _written(self, commits: Sequence[Commit], label: str) -> DataFrame | None:
+        paths = [commit.path for commit in commits if label and commit.label == label]
         return read_parquet(self.spark, self.schema, paths) if paths else None
 
     def _write(self, rows: DataFrame, label: str, kind: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9-]*", label):
             raise ValueError(f"a label may hold only letters, digits and hyphens: {label!r}")
-        if (done := self.written(label)) is not None:
+        commits = self.commits()
+        if (done := self._written(commits, label)) is not None:
             return done
-        number = max((commit.number for commit in self.commits()), default=0) + 1
+        number = commits[-1].number + 1 if commits else 1
         folder = f"{self.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:12]}"
         writer = self._stored(rows, number).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
@@ -93,26 +97,32 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows."""
 
-    def read(self) -> DataFrame:
-        """All rows committed so far. Later writes do not change the returned DataFrame."""
-        return read_parquet(self.spark, self.schema, [commit.path for commit in self.commits()])
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of some ``commits``, by default all so far. Later writes do not change them."""
+        chosen = self.commits() if commits is None else commits
+        return read_parquet(self.spark, self.schema, [commit.path for commit in chosen])
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, unless ``label`` was written before, and return what is stored for it."""
         return self._write(rows, label, "part")
 
+    def greatest(self, column: Column | str) -> int | None:
+        """The greatest value of an integer column, or None if there are no rows."""
+        commits = self.commits()
+        return high_water_mark(self.read(commits), column) if commits else None
+
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The distinct ``rows`` whose integer ``key`` this table does not hold yet.
+        """Those of ``rows``, one per integer ``key``, whose key this table does not hold yet.
 
         Only files whose keys overlap the range of the new ones are read, which for ascending keys
         is a small part of the table.
         """
-        distinct = rows.distinct()
-        if not self.commits():
-            return distinct
+        commits = self.commits()
+        if not commits:
+            return rows
         first, last = value_range(rows, key) or (0, -1)
-        known = self.read().where(F.col(key).between(first, last)).select(key).distinct()
-        return distinct.join(known, key, "left_anti")
+        known = self.read(commits).where(F.col(key).between(first, last)).select(key).distinct()
+        return rows.join(known, key, "left_anti")
 
 
 class KeyedTable(_Table):

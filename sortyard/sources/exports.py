@@ -1,4 +1,4 @@
-"""JSON files for consumers outside Spark. Each writer refuses a folder that already exists."""
+"""JSON files exchanged with systems outside Spark. Writers refuse a folder that already exists."""
 
 from __future__ import annotations
 
@@ -67,3 +67,11 @@ def read_route_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files of ``write_route_objects`` as ``serial_number`` and ``port``."""
     members = F.from_json("value", "map<string, int>", {"mode": "FAILFAST"})
     return spark.read.text(folder).select(F.explode(members).alias("serial_number", "port"))
+
+
+def read_route_map(spark: SparkSession, path: str) -> DataFrame:
+    """A route map file, unvalidated, as one row with its ``payload``."""
+    files = spark.read.text(path, wholetext=True).toDF("payload")
+    if files.count() != 1:
+        raise ValueError(f"a route map must be one file that is not empty: {path}")
+    return files

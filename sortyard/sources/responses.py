@@ -17,6 +17,7 @@ from sortyard.session import checkpointed
 NO_ANSWER = "no_answer"
 HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
+FETCH_FAILURES = (NO_ANSWER, HTTP_ERROR, BAD_BODY)
 
 # The raw log's names for the feed's fields. None of them may be null in a landed row.
 UPDATE_COLUMNS = ("serial_number", "logistics_point_id", "logistics_point_name", "updated_at")
@@ -35,6 +36,11 @@ class Delivery(NamedTuple):
     records: DataFrame
 
 
+def record_flaw() -> Column:
+    """Why the record in this row may not land: its first field that is missing or unreadable."""
+    return F.coalesce(*(F.when(F.isnull(name), f"bad_{name}") for name in UPDATE_COLUMNS))
+
+
 def response_failure() -> Column:
     """Why the response in this row is of no use, or null if it is usable."""
     status = F.col("http_status")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from sortyard.functions.times import instant
 from sortyard.operators.latest import high_water_mark
 from sortyard.schemas import STORE_TABLES
-from sortyard.session import scratch_folder
+from sortyard.session import scratch_folder, side_by_side
 from sortyard.sources.commits import AppendTable, KeyedTable, read_parquet
 from sortyard.sources.tables import delivered_paths, table_paths
 
 # Columns that jobs add to the rows they append, to say where each row came from.
 _PROVENANCE = {
     "job_queue": ", request_id bigint, date_from timestamp, date_to timestamp, window_type string",
-    "ingest_raw": ", fetch_id bigint, response_id bigint, pos bigint",
+    "ingest_raw": ", fetch_id bigint, response_id bigint, load_id bigint, pos bigint",
     "ingest_acc": ", source_job bigint",
     "sort_map": "",
     "derived_cache": ", numeration string, state_job bigint, map_job bigint, is_served boolean",
@@ -31,10 +32,12 @@ class Log:
 
     Attributes:
         own: the appended rows alone, with their provenance columns.
+        has_inherited: whether the log continues a table that was there before.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, inherited: Sequence[str]) -> None:
         self.own = AppendTable(spark, f"{root}/{name}", STORE_TABLES[name] + _PROVENANCE[name])
+        self.has_inherited = bool(inherited)
         self._spark = spark
         self._schema = STORE_TABLES[name]
         self._inherited = list(inherited)
@@ -47,8 +50,17 @@ class Log:
         """The rows that were there before the first job ran."""
         return self._read(self._inherited)
 
+    def version(self, job_ref: int | None) -> DataFrame:
+        """The rows of one batch, snapshot or map version; other versions' files are skipped."""
+        return self.read().where(F.col("job_ref") == job_ref)
+
+    @cached_property
+    def last_inherited_job(self) -> int | None:
+        """The greatest ``job_ref`` among the inherited rows, if there are any."""
+        return high_water_mark(self.inherited(), "job_ref") if self.has_inherited else None
+
     def last_id(self) -> int:
-        """The greatest id in use, or 0. Ids only grow, so the newest write usually tells."""
+        """The last id that was given out, or 0. Only the newest write with rows is read."""
         newest_first = [[commit.path] for commit in reversed(self.own.commits())]
         for paths in filter(None, [*newest_first, self._inherited]):
             if (found := high_water_mark(self._read(paths), "id")) is not None:
@@ -61,7 +73,7 @@ class Log:
         Rows without an ``id`` get one above all others. These ids have gaps, but ascend in the
         order of ``rows`` and need no shuffle. ``now`` becomes ``created_at``, if given.
         """
-        if (done := self.own.written(label)) is not None:
+        if label and (done := self.own.written(label)) is not None:
             return done
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.monotonically_increasing_id() + self.last_id() + 1)
@@ -133,6 +145,14 @@ class Store:
             f"{root}/response_outcomes",
             "response_id bigint, status string, reason string, row_count bigint",
         )
+        # The same for bulk loads.
+        self.load_outcomes = KeyedTable(
+            spark,
+            f"{root}/load_outcomes",
+            "load_id bigint, status string, reason string, row_count bigint",
+            keys=["load_id"],
+        )
+        # The requests that queued no job, and why.
         self.refused_requests = KeyedTable(
             spark, f"{root}/refused_requests", "request_id bigint, reason string", ["request_id"]
         )
@@ -140,9 +160,11 @@ class Store:
         self.merged_batches = AppendTable(
             spark, f"{root}/merged_batches", "job_ref bigint, last_id bigint, settled_id bigint"
         )
+        # When routes were published, and from which snapshot and map version.
         self.refreshes = AppendTable(
             spark, f"{root}/refreshes", "state_job bigint, map_job bigint, refreshed_at timestamp"
         )
+        # Every lookup that was answered, hit or not.
         self.answers = AppendTable(
             spark,
             f"{root}/answers",
@@ -151,9 +173,9 @@ class Store:
 
     def create(self) -> None:
         """Write the six logs' schemas, so that they can be read before any job has run."""
-        for log in (self.jobs, self.updates, self.snapshots, self.maps, self.route_log, self.scans):
-            if not log.own.commits():
-                log.own.append(log.own.read(), "created")
+        logs = (self.jobs, self.updates, self.snapshots, self.maps, self.route_log, self.scans)
+        missing = [log.own for log in logs if not log.own.commits()]
+        side_by_side(self.spark, lambda table: table.append(table.read([]), "created"), missing)
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *base_tables: str) -> Store:

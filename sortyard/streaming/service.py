@@ -37,6 +37,9 @@ class RoutingService(StreamJob):
 
     name = "routing-service"
 
+    # The tables that the three input streams are read from.
+    INPUTS = ("job_queue", "feed_responses", "lookup_requests")
+
     def __init__(
         self,
         jobs: DataFrame,
