@@ -18,6 +18,7 @@ def asof_join(
     keys: Sequence[str],
     at: Column,
     event_at: Column,
+    /,
     *,
     forward: bool = False,
     **columns: WindowColumn,

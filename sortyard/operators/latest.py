@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """Keep the row with the greatest ``order`` of each key, plus any named ``aggregates``.
 

@@ -1,4 +1,4 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark sessions and the data folders that the tests share."""
 
 from __future__ import annotations
 
@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from sortyard.limits import BROADCAST_BYTES, INLINE_POINTS, SLICE_ROWS
 from sortyard.session import build_session
-from tests.support.frames import session_settings
 from tests.support.odd_tables import write_odd_tables
+from tests.support.sessions import TIGHT_LIMITS, session_with
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +27,18 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def tight_spark(spark):
+    """A session in which small tables take the plans meant for huge ones."""
+    return session_with(spark, TIGHT_LIMITS)
+
+
+@pytest.fixture(params=["spark", "tight_spark"])
+def either_spark(request):
+    """Runs a test with the usual plans, and again with those for huge tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def example_data() -> Path:
     """The folder that holds the example tables at each scale."""
@@ -37,17 +48,4 @@ def example_data() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A data folder of small tables in which nearly every row is a corner case."""
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
-
-
-@pytest.fixture
-def tight_limits(spark):
-    """Limits so low that small tables take the plans meant for huge ones."""
-    settings = {
-        SLICE_ROWS.setting: 12,
-        BROADCAST_BYTES.setting: 0,
-        INLINE_POINTS.setting: 1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with session_settings(spark, settings):
-        yield
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -62,11 +62,18 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in values), strict=True))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple], *columns: str) -> None:
+def records_of(result: DataFrame) -> list[SimpleNamespace]:
+    """The rows of a result with their columns as attributes, and times in UTC."""
+    return [SimpleNamespace(**row) for row in result.toArrow().to_pylist()]
+
+
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], *columns: str) -> None:
+    """``result``, or the named ``columns`` of it, has the ``expected`` rows in any order."""
     found, wanted = rows_of(result, *columns), Counter(expected)
     extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, such as {extra[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 
@@ -85,18 +92,3 @@ def assert_as_stated(result: DataFrame, name: str, data_dir: str | Path) -> None
     assert found.column_names == stated.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in stated.schema.types]
     assert_rows(found, rows_of(stated).elements())
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

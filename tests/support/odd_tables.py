@@ -73,7 +73,7 @@ class _Maker:
             {"numeration": self.pick([*NAMES, 202]), "port": self.pick([0, 1, "2", 3, -4])}
             for _ in range(9)
         ]
-        flaws = [{"port": 1}, {"numeration": "1", "port": 2**31}, {"numeration": "1", "port": 1.5}, 7]
+        flaws = [7, {"port": 1}, *({"numeration": "1", "port": port} for port in (2**31, 1.5))]
         return self.pick([entries, entries, [*entries, self.pick(flaws)], [], {"entries": entries}])
 
     def body(self) -> str | None:
@@ -96,7 +96,7 @@ class _Maker:
         return json.dumps(elements, ensure_ascii=self.chance(0.5), indent=self.pick([None, 1]))
 
 
-def odd_tables(seed: int) -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     pick, time = make.pick, make.time
 
@@ -203,5 +203,5 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
-def write_odd_tables(folder: Path, seed: int) -> str:
+def write_odd_tables(folder: Path, seed: int = 1) -> str:
     return write_tables(folder, **odd_tables(seed))
