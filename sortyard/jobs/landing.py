@@ -59,9 +59,9 @@ def log_outcomes(outcomes: DataFrame, units: str) -> set[str]:
     tally = outcomes.groupBy("status", "reason").count().collect()
     for status, reason, count in tally:
         if reason is None:
-            logger.info("%d %s %s", count, units, status)
+            logger.info("%s %s: %d", status.capitalize(), units, count)
         else:
-            logger.warning("%d %s %s: %s", count, units, status, reason)
+            logger.warning("%s %s (%s): %d", status.capitalize(), units, reason, count)
     return {row.status for row in tally}
 
 

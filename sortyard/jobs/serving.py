@@ -35,7 +35,10 @@ def answer_lookups(store: Store, requests: DataFrame, routes: DataFrame) -> Data
     _log_last_hits(store)
     distinct = requests.select("request_id", "barcode", "requested_at", "is_stale").distinct()
     new = store.answers.unseen(distinct, "request_id")
-    label = f"lookups-{len(store.answers.commits()) + 1}"
+    earlier = store.answers.commits()
+    if earlier and new.isEmpty():
+        return store.answers.read([])
+    label = f"lookups-{len(earlier) + 1}"
     answers = store.answers.append(lookups.answer(new, routes, like=requests), label)
     _log_last_hits(store)
     return answers

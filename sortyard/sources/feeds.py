@@ -143,7 +143,10 @@ def http_request(url: str, headers: Mapping[str, str]) -> Request:
 
     def request(date_from: str, date_to: str, timeout: float) -> tuple[int, str]:
         query = urllib.parse.urlencode({"dateFrom": date_from, "dateTo": date_to})
-        call = urllib.request.Request(prefix + query, headers=sent_headers)
+        call = urllib.request.Request(prefix + query)
+        for name, value in sent_headers.items():
+            # Credentials must not follow a redirect to another host.
+            call.add_unredirected_header(name, value)
         try:
             with urllib.request.urlopen(call, timeout=timeout) as response:
                 return response.status, response.read().decode()

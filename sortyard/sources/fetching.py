@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import queue
 import threading
 import time
@@ -21,6 +22,8 @@ from sortyard.session import checkpointed, parallelism
 from sortyard.sources.commits import conform
 from sortyard.sources.responses import response_failure
 
+logger = logging.getLogger(__name__)
+
 # Called on an executor with both bounds as text and a timeout in seconds. Gives a status and body.
 Request = Callable[[str, str, float], tuple[int, str]]
 
@@ -67,15 +70,14 @@ def ask_windows(
         format_iso("date_from", policy.zone).alias("local_from"),
         format_iso("date_to", policy.zone).alias("local_to"),
     )
-    waits = (timedelta(0), *policy.delays)
     waves = []
-    for attempt, wait in enumerate(waits, start=1):
-        time.sleep(wait.total_seconds())
+    for attempt, delay in enumerate((*policy.delays, None), start=1):
         wave = checkpointed(unanswered.repartition(tasks, "job_ref").mapInPandas(ask, _ANSWER))
         waves.append(wave.withColumn("attempt", F.lit(attempt)))
         unanswered = wave.where(response_failure().isNotNull()).select(_WINDOW)
-        if unanswered.isEmpty():
+        if delay is None or unanswered.isEmpty():
             break
+        _wait(delay)
     attempts = reduce(DataFrame.unionByName, waves).withColumns(
         {
             "response_id": F.xxhash64("job_ref", "attempt", "started"),
@@ -86,6 +88,11 @@ def ask_windows(
     return conform(attempts, schema_of("feed_responses"))
 
 
+def _wait(delay: timedelta) -> None:
+    logger.warning("Some windows are unanswered; asking again in %s", delay)
+    time.sleep(delay.total_seconds())
+
+
 def _asker(request: Request, timeout: float) -> Callable:
     # Nested functions are shipped by value, so executors need not have this package installed.
     def answer(local_from: str, local_to: str) -> tuple[int | None, str | None]:
@@ -106,10 +113,10 @@ def _asker(request: Request, timeout: float) -> Callable:
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for job_ref, local_from, local_to in batch.itertuples(index=False):
+            for window in batch.itertuples(index=False):
                 started = time.time()
-                status, body = answer(local_from, local_to)
-                elapsed = int((time.time() - started) * 1000)
-                yield pd.DataFrame([(job_ref, local_from, local_to, started, elapsed, status, body)])
+                status, body = answer(window.local_from, window.local_to)
+                elapsed_ms = int((time.time() - started) * 1000)
+                yield pd.DataFrame([(*window, started, elapsed_ms, status, body)])
 
     return ask
