@@ -19,6 +19,6 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for module in (ingest, state, routing, serving, audits, reports, streams, estimates)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

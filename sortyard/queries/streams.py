@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over all files that have arrived and then stopped."""
+"""The streaming jobs, each run over all files that have arrived and then stopped.
+
+Tables and checkpoint go to ``folder``, by default a new one. Calling a query again with the same
+folder restarts its stream, which then takes only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from sortyard.plans.routes import route
 from sortyard.plans.state import last_updates
 from sortyard.session import scratch_folder
 from sortyard.sources.responses import UPDATE_COLUMNS
-from sortyard.sources.store import scratch_store
+from sortyard.sources.store import Store
 from sortyard.sources.tables import read_tables, stream_table
 from sortyard.streaming.ingest import FeedLanding, HourlyLatest, StateMerge
 from sortyard.streaming.routes import LookupAnswering, RouteRefresh
@@ -20,35 +24,34 @@ from sortyard.streaming.service import RoutingService
 from sortyard.streaming.silence import ChannelSilence, DepotSilence
 
 
-def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_feed(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Land each arriving response once, whole or not at all, and give the raw log."""
     responses = stream_table(spark, data_dir, "feed_responses")
-    landed = FeedLanding(responses, scratch_store(spark, data_dir)).run()
+    landed = FeedLanding(responses, Store(spark, _or_new(spark, folder))).run()
     return landed.select("response_id", F.col("pos").cast("int"), "job_ref", *UPDATE_COLUMNS)
 
 
-def stream_hourly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_latest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep each parcel's latest update per hour of event time, however late it arrives."""
-    updates = stream_table(spark, data_dir, "ingest_raw")
-    return HourlyLatest(updates, scratch_folder(spark, "stream")).run()
+    return HourlyLatest(stream_table(spark, data_dir, "ingest_raw"), _or_new(spark, folder)).run()
 
 
-def stream_merge_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_state(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Maintain the parcel state from arriving updates, and give the last published snapshot."""
-    store = scratch_store(spark, data_dir, "job_queue", "scan_log")
+    store = Store(spark, _or_new(spark, folder), data_dir, ("job_queue", "scan_log"))
     active = StateMerge(stream_table(spark, data_dir, "ingest_raw"), store).run()
     source_job = F.col("job_ref").alias("source_job")
     return active.select("serial_number", source_job, "numeration", "updated_at")
 
 
-def stream_refresh_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_routes(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Re-route all parcels after each arriving snapshot or map version; give the final routes."""
     snapshots, maps = (stream_table(spark, data_dir, name) for name in ("ingest_acc", "sort_map"))
-    served = RouteRefresh(snapshots, maps, scratch_store(spark, data_dir)).run()
+    served = RouteRefresh(snapshots, maps, Store(spark, _or_new(spark, folder))).run()
     return served.select("serial_number", "derivation", "map_job", "port")
 
 
-def stream_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Answer arriving lookups from every known parcel's route, logging the hits as scans."""
     updates, maps, notifications = read_tables(
         spark, data_dir, "ingest_raw", "sort_map", "notifications"
@@ -57,37 +60,40 @@ def stream_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_table(spark, data_dir, "lookup_requests"),
         route(last_updates(updates), newest_version(maps)),
         announced_refreshes(notifications),
-        scratch_store(spark, data_dir),
+        Store(spark, _or_new(spark, folder)),
     ).run()
     return answers.drop("requested_at")
 
 
-def stream_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep the active periods of each notification channel, and whether silence ended them."""
     notifications = stream_table(spark, data_dir, "notifications")
-    return ChannelSilence(notifications, scratch_folder(spark, "stream")).run()
+    return ChannelSilence(notifications, _or_new(spark, folder)).run()
 
 
-def stream_depot_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_depot_silence(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep the spans in which a depot reported nothing for too long."""
-    updates = stream_table(spark, data_dir, "ingest_raw")
-    return DepotSilence(updates, scratch_folder(spark, "stream")).run()
+    return DepotSilence(stream_table(spark, data_dir, "ingest_raw"), _or_new(spark, folder)).run()
 
 
-def stream_update_scan_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_scan_match(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep each update matched to its parcel's first scan in the day after it."""
     updates, scans = (stream_table(spark, data_dir, name) for name in ("ingest_raw", "scan_log"))
-    return UpdateScanMatch(updates, scans, scratch_folder(spark, "stream")).run()
+    return UpdateScanMatch(updates, scans, _or_new(spark, folder)).run()
 
 
-def stream_port_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_port_load(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep each port's scans and distinct parcels over an hour that slides by quarters."""
-    scans = stream_table(spark, data_dir, "scan_log")
-    return PortLoad(scans, scratch_folder(spark, "stream")).run()
+    return PortLoad(stream_table(spark, data_dir, "scan_log"), _or_new(spark, folder)).run()
 
 
-def stream_routing_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_routing_service(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Run the whole sorter as one stream; give each parcel's state, served port and hits."""
-    store = scratch_store(spark, data_dir, "ingest_raw", "ingest_acc", "sort_map", "scan_log")
+    continued = ("ingest_raw", "ingest_acc", "sort_map", "scan_log")
+    store = Store(spark, _or_new(spark, folder), data_dir, continued)
     streams = (stream_table(spark, data_dir, name) for name in RoutingService.INPUTS)
     return RoutingService(*streams, store).run()
+
+
+def _or_new(spark: SparkSession, folder: str) -> str:
+    return folder or scratch_folder(spark, "stream")

@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from sortyard.session import build_session
+from sortyard.session import CHECKPOINT_DIR, build_session
 from tests.support.odd_tables import write_odd_tables
 from tests.support.sessions import TIGHT_LIMITS, session_with
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "sortyard-tests",
         {
@@ -21,6 +21,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
