@@ -81,8 +81,8 @@ def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tell how far a store's work has got, and whether its routes may be served."""
     store = Store(spark, args.store)
-    logs = (store.jobs, store.updates, store.snapshots, store.maps, store.route_log)
-    return audits.store_status(*(log.read() for log in logs), store.refreshes.read(), args.now)
+    tables = (store.jobs, store.updates, store.snapshots, store.maps, store.refreshes)
+    return audits.store_status(*(table.read() for table in tables), args.now)
 
 
 def export_routes(spark: SparkSession, args: Namespace) -> DataFrame:

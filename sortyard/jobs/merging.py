@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.jobs.landing import EMPTY
-from sortyard.operators.latest import high_water_mark, latest_per_key, value_range
+from sortyard.operators.latest import latest_per_key, value_range
 from sortyard.plans import state
 from sortyard.rules import DEFAULT_RETENTION, Retention
 from sortyard.session import checkpointed
@@ -77,6 +77,12 @@ def known_state(store: Store) -> DataFrame:
     return _winners(store.state.read().unionByName(_state_changes(store, _unsettled_rows(store))))
 
 
+def active_state(store: Store, batch: state.Batch, retention: Retention) -> DataFrame:
+    """The part of the stored state that is active after ``batch``."""
+    known = store.state.read(lambda rows: state.recent_batches(rows, batch, retention.max_age))
+    return state.active_parcels(known, store.scans.read(), batch, retention)
+
+
 def merge_batches(
     store: Store,
     now: datetime,
@@ -175,10 +181,11 @@ def _merge(
 
     earlier = (store.merged_batches.greatest("job_ref"), store.snapshots.last_inherited_job)
     head = max(job for job in (due.last_job, *earlier) if job is not None)
-    parcels = store.state.read()
-    if retention is not None:
+    if retention is None:
+        parcels = store.state.read()
+    else:
         batch = state.Batch(head, state.queue_time(store.jobs.read(), head) or now)
-        parcels = state.active_parcels(parcels, store.scans.read(), batch, retention)
+        parcels = active_state(store, batch, retention)
     snapshot = write_snapshot(store, parcels, head, label, now)
 
     merged = pending.where(is_due).withColumn("settled_id", F.lit(due.settled_id))

@@ -7,14 +7,14 @@ from datetime import datetime
 from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant
 from sortyard.jobs.landing import LANDED, REJECTED, log_outcomes
 from sortyard.jobs.merging import Snapshot, known_state, newest_snapshot
 from sortyard.operators.axis import axis_of
-from sortyard.operators.latest import high_water_mark
+from sortyard.operators.latest import high_water_mark, value_range
 from sortyard.plans import maps, routes
 from sortyard.plans.state import batch_winners
 from sortyard.session import checkpointed
@@ -77,7 +77,8 @@ def store_pending_maps(store: Store, now: datetime, through: int | None = None)
 
 def derive_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) -> DataFrame:
     """Append every candidate port of every parcel to the route log, once per pair of versions."""
-    return _log_candidates(store, _next_derivation(store, scope), now)
+    derivation = _next_derivation(store, scope)
+    return _log_candidates(store, derivation, _parcels_in_scope(store, derivation), now)
 
 
 def served_routes(store: Store) -> DataFrame:
@@ -88,7 +89,7 @@ def served_routes(store: Store) -> DataFrame:
 
 
 def refresh_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) -> DataFrame:
-    """Bring the served routes up to date if state or map has moved on; return the new routes.
+    """Bring the served routes up to date if state or map has moved on; return those derived anew.
 
     The derivation is logged first, then the routes are published, and last the refresh is
     recorded. Until then the routes count as behind, so a run that was stopped is finished.
@@ -97,14 +98,21 @@ def refresh_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) ->
     if not _is_behind(store, derivation):
         return store.routes.read().limit(0)
     state_job, map_job = F.lit(derivation.snapshot.job_ref), F.lit(derivation.map_job)
-    derived = _log_candidates(store, derivation, now).where("is_served")
+    parcels = _parcels_in_scope(store, derivation, _changed_since_refresh(store, derivation))
+    derived = _log_candidates(store, derivation, parcels, now).where("is_served")
     derived = derived.withColumn("derivation", F.greatest(state_job, map_job))
     if scope is Scope.ACTIVE:
         published = store.routes.replace(derived, derivation.label)
     else:
         published = _upsert_routes(store, derived, derivation.label)
     refresh = store.spark.range(1, numPartitions=1).withColumns(
-        {"state_job": state_job, "map_job": map_job, "refreshed_at": instant(now)}
+        {
+            "state_job": state_job,
+            "map_job": map_job,
+            "refreshed_at": instant(now),
+            "scope": F.lit(scope.value),
+            "state_commit": F.lit(store.state.last_commit()),
+        }
     )
     store.refreshes.append(refresh, derivation.label)
     logger.info("Published routes %s", derivation.label)
@@ -136,25 +144,46 @@ def _next_derivation(store: Store, scope: Scope) -> _Derivation:
     return _Derivation(newest_snapshot(store), high_water_mark(store.maps.read(), "job_ref"), scope)
 
 
-def _parcels_to_route(store: Store, derivation: _Derivation) -> DataFrame:
-    """The parcels in scope, with the ``id`` of their snapshot row if the snapshot shows them."""
+def _changed_since_refresh(store: Store, derivation: _Derivation) -> Column | bool:
+    """A condition that every state row meets whose route may differ from the served one.
+
+    In the history scope no route is ever withdrawn, so while the map stays the same only the
+    batches merged since the last refresh count. An hourly refresh then costs one hour of updates.
+    """
+    refreshes = store.refreshes.commits()
+    if derivation.scope is Scope.ACTIVE or not refreshes:
+        return True
+    last = store.refreshes.read(refreshes[-1:]).first()
+    if (last.scope, last.map_job) != (derivation.scope, derivation.map_job):
+        return True
+    changed = value_range(store.state.written_after(last.state_commit), "job_ref")
+    return F.col("job_ref") >= changed[0] if changed else False
+
+
+def _parcels_in_scope(
+    store: Store, derivation: _Derivation, wanted: Column | bool = True
+) -> DataFrame:
+    """The parcels to route, with the ``id`` of their snapshot row if the snapshot shows them."""
     snapshot = derivation.snapshot
     if derivation.scope is Scope.ACTIVE:
         return snapshot.rows
     if not store.merged_batches.commits():
         return routes.last_inserted(store.snapshots.read())
     # The state stands in for all earlier snapshots, whose size grows with every batch.
-    known = store.state.read().drop("id").withColumn("job_ref", F.lit(snapshot.job_ref))
-    return known.join(snapshot.rows.select("serial_number", "id"), "serial_number", "left")
+    is_wanted = F.lit(wanted)
+    known = store.state.read(lambda rows: rows.where(is_wanted)).where(is_wanted)
+    shown = snapshot.rows.withColumn("job_ref", F.col("source_job")).where(is_wanted)
+    parcels = known.select("serial_number", "numeration", F.lit(snapshot.job_ref).alias("job_ref"))
+    return parcels.join(shown.select("serial_number", "id"), "serial_number", "left")
 
 
-def _log_candidates(store: Store, derivation: _Derivation, now: datetime) -> DataFrame:
-    parcels, entries = _parcels_to_route(store, derivation), store.maps.version(derivation.map_job)
+def _log_candidates(
+    store: Store, derivation: _Derivation, parcels: DataFrame, now: datetime
+) -> DataFrame:
+    candidates = routes.route_candidates(parcels, store.maps.version(derivation.map_job))
     # Ids follow this order, which makes the served entry each parcel's last row in the log.
-    candidates = routes.route_candidates(parcels, entries).sortWithinPartitions(
-        "serial_number", "sortmap_ref"
-    )
-    return store.route_log.append(candidates, derivation.label, now)
+    in_map_order = candidates.sortWithinPartitions("serial_number", "sortmap_ref")
+    return store.route_log.append(in_map_order, derivation.label, now)
 
 
 def _is_behind(store: Store, derivation: _Derivation) -> bool:

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
+    """A session setting with its default."""
+
     setting: str
     default: int
 

@@ -49,7 +49,8 @@ def volume_anomalies(
     )
     linked = annotate(volumes, [_DEPOT], ["hour"], longest=closed - opened, next=following(hour))
     busy_hour = (F.lit("surge"), hour, hour + 1, count)
-    silence = (F.lit("outage"), hour + 1, F.coalesce("next", F.lit(closed)), F.lit(0).cast("bigint"))
+    heard_again = F.coalesce("next", F.lit(closed))
+    silence = (F.lit("outage"), hour + 1, heard_again, F.lit(0).cast("bigint"))
     spans = linked.select(
         _DEPOT, F.stack(F.lit(2), *busy_hour, *silence).alias("kind", "start", "end", "observed")
     ).where(F.col("start") < F.col("end"))

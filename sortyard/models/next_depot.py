@@ -51,7 +51,8 @@ def predict_next_depot(updates: DataFrame, train_before: datetime) -> DataFrame:
 
     moves = arrivals.where(F.col("origin") != depot).withColumnsRenamed({_DEPOT: "destination"})
     moves = moves.withColumnRenamed("origin", _DEPOT)
-    rows = history.where(~is_training).withColumn("is_shared", F.col("seen") > _SHARED_LABEL_UPDATES)
+    is_shared = F.col("seen") > _SHARED_LABEL_UPDATES
+    rows = history.where(~is_training).withColumn("is_shared", is_shared)
     for name, context, support in (
         ("by_kind", [_DEPOT, "is_shared"], _MIN_SUPPORT),
         ("by_depot", [_DEPOT], 1),

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortyard.functions.numbers import floor_div
-from sortyard.functions.times import HOUR, slot_of, slot_start
+from sortyard.functions.times import HOUR, WEEK, slot_of, slot_start
 from sortyard.session import checkpointed
 
-WEEK_HOURS = 7 * 24
+WEEK_HOURS = WEEK // HOUR
 
 # How many events the smooth weekday-times-hour pattern is worth against the hours' own counts.
 _SMOOTHING_EVENTS = 100 * WEEK_HOURS

@@ -32,6 +32,22 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to be sent to every executor."""
+    return measured_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large ``table`` without the keys that a few ``rows`` lack, or whole if they are many.
+
+    Spark cannot broadcast the left side of a left join. This spares the table its shuffle anyway.
+    """
+    wanted = rows.select(*keys)
+    if not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -45,7 +61,7 @@ def lookup_join(
     The table is measured, and broadcast if it fits the limit, so that ``rows`` are not shuffled
     at all. Beyond the limit this is a ``salted_join``, which describes the arguments.
     """
-    if measured_bytes(table) <= BROADCAST_BYTES.of(rows.sparkSession):
+    if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
     return salted_join(rows, table, keys, how, where=where)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from sortyard.functions.times import instant
 from sortyard.operators.asof import asof_join
 from sortyard.operators.ordered import annotate, row_number, running_max, running_sum
 from sortyard.operators.ranks import count_finished_predecessors
-from sortyard.plans.lookups import is_stale
+from sortyard.plans.lookups import announced_refreshes, is_stale
 from sortyard.plans.routes import routed_versions
 from sortyard.plans.state import with_lateness
 from sortyard.plans.windows import last_window_end
@@ -23,6 +23,10 @@ from sortyard.session import checkpointed
 _MARKS = ("state_job", "map_job", "routed_state_job", "routed_map_job")
 
 
+def _union_by_name(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _completions(snapshots: DataFrame, maps: DataFrame) -> DataFrame:
     """When each job first had a result: a snapshot for an ingest job, entries for a map job."""
 
@@ -34,7 +38,9 @@ def _completions(snapshots: DataFrame, maps: DataFrame) -> DataFrame:
     return both.groupBy("id", "job_type").agg(F.min("created_at").alias("completed_at"))
 
 
-def backlog(jobs: DataFrame, snapshots: DataFrame, maps: DataFrame, updates: DataFrame) -> DataFrame:
+def backlog(
+    jobs: DataFrame, snapshots: DataFrame, maps: DataFrame, updates: DataFrame
+) -> DataFrame:
     """The jobs without a result, ranked oldest first, with the raw rows they have landed."""
     incomplete = checkpointed(
         jobs.join(_completions(snapshots, maps), ["id", "job_type"], "left_anti")
@@ -82,7 +88,7 @@ def status_at_arrival(
         routed_versions(route_log, "acc_ref", snapshots).toDF("routed_state_job", "at"),
         routed_versions(route_log, "sortmap_ref", maps).toDF("routed_map_job", "at"),
     ]
-    events = checkpointed(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), advances))
+    events = checkpointed(_union_by_name(*advances))
     marks = {mark: running_max(f"advance.{mark}") for mark in _MARKS}
     seen = asof_join(
         queue,
@@ -108,12 +114,22 @@ def status_at_arrival(
     )
 
 
+def inferred_refreshes(
+    route_log: DataFrame, snapshots: DataFrame, maps: DataFrame, notifications: DataFrame
+) -> DataFrame:
+    """Each ``state_job`` and ``map_job`` that the route log used, and each ``refreshed_at``."""
+    return _union_by_name(
+        routed_versions(route_log, "acc_ref", snapshots).toDF("state_job", "at"),
+        routed_versions(route_log, "sortmap_ref", maps).toDF("map_job", "at"),
+        announced_refreshes(notifications),
+    ).drop("at")
+
+
 def store_status(
     jobs: DataFrame,
     updates: DataFrame,
     snapshots: DataFrame,
     maps: DataFrame,
-    route_log: DataFrame,
     refreshes: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
@@ -121,21 +137,22 @@ def store_status(
 
     The ``status`` names the first stage that lags: ``unmerged`` if a batch has landed after the
     newest snapshot, ``behind`` if state or map is newer than the routes, ``stale`` if lookups are
-    refused at ``as_of``, else ``serving``.
+    refused at ``as_of``, else ``serving``. ``refreshes`` is a store's own record of them, or else
+    ``inferred_refreshes``.
     """
 
-    def newest(rows: DataFrame) -> Column:
-        return F.zeroifnull(rows.agg(F.max("job_ref")).scalar())
+    def newest(rows: DataFrame, job: str = "job_ref") -> Column:
+        return F.zeroifnull(rows.agg(F.max(job)).scalar())
 
     past_refreshes = refreshes.where(F.col("refreshed_at") <= instant(as_of))
     marks = last_window_end(jobs).select(
-        newest(jobs.withColumnRenamed("id", "job_ref")).alias("last_job"),
+        newest(jobs, "id").alias("last_job"),
         F.col("date_to").alias("resume_point"),
         newest(updates).alias("landed_job"),
         newest(snapshots).alias("state_job"),
         newest(maps).alias("map_job"),
-        newest(routed_versions(route_log, "acc_ref", snapshots)).alias("routed_state_job"),
-        newest(routed_versions(route_log, "sortmap_ref", maps)).alias("routed_map_job"),
+        newest(refreshes, "state_job").alias("routed_state_job"),
+        newest(refreshes, "map_job").alias("routed_map_job"),
         past_refreshes.agg(F.max("refreshed_at")).scalar().alias("last_refresh"),
     )
     status = (

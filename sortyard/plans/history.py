@@ -205,7 +205,9 @@ def stored_changes(snapshots: DataFrame) -> DataFrame:
     current = F.struct("position", "numeration", "updated_at")
     stayed = earlier["position"] == position - 1
     arrival = (
-        F.when(earlier.isNull(), "added").when(~stayed, "returned").when(~_is_unchanged(), "changed")
+        F.when(earlier.isNull(), "added")
+        .when(~stayed, "returned")
+        .when(~_is_unchanged(), "changed")
     )
     leaves = F.col("next_job").isNotNull() & ~F.col("next_position").eqNullSafe(position + 1)
     changes = F.stack(

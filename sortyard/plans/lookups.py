@@ -11,7 +11,7 @@ from sortyard.functions.text import depot_code
 from sortyard.functions.times import MILLISECOND, shift, whole_units
 from sortyard.operators.asof import asof_join
 from sortyard.operators.axis import Axis, axis_of
-from sortyard.operators.joins import lookup_join, salted_join
+from sortyard.operators.joins import lookup_join, narrowed_to, salted_join
 from sortyard.operators.latest import latest_per_key
 from sortyard.operators.ordered import annotate, following, key_count, remaining_min, running_max
 from sortyard.plans.state import PARCEL, UPDATE_ORDER
@@ -83,6 +83,7 @@ def answer(requests: DataFrame, routes: DataFrame, *, like: DataFrame | None = N
     is passed to ``salted_join``, which spreads barcodes such as a scanner's no-read marker.
     """
     ports = routes.select(F.col("serial_number").alias("barcode"), "port")
+    ports = narrowed_to(ports, requests if like is None else like, ["barcode"])
     stale, port = F.col("is_stale"), F.col("port")
     return salted_join(requests, ports, ["barcode"], "left", like=like).select(
         "request_id",

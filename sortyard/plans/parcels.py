@@ -18,7 +18,7 @@ from sortyard.operators.ordered import (
     row_number,
     running_max,
 )
-from sortyard.plans.state import PARCEL, UPDATE_ORDER, Batch, batch_winners, is_aged
+from sortyard.plans.state import PARCEL, UPDATE_ORDER, Batch, batch_winners, is_aged, recent_batches
 from sortyard.rules import DEFAULT_RETENTION, Retention
 
 # The order in which a parcel's updates happened, whatever batch brought them.
@@ -134,6 +134,8 @@ def resurfaced(
     as_of = instant(batch.as_of)
     returned_after = shift("last_scan", retention.scan_window)
     was_sorted = F.col("updated_at") <= F.col("last_scan")
+    updates = recent_batches(updates, batch, retention.max_age)
+    scans = scans.where(F.col("created_at") >= shift(as_of, -retention.max_age))
     return (
         _carried_with_last_scan(updates, scans, batch)
         .where(was_sorted & (returned_after < as_of) & ~is_aged(as_of, retention.max_age))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortyard.operators.axis import Axis, axis_of
@@ -28,15 +28,16 @@ def last_inserted(rows: DataFrame) -> DataFrame:
 def route_candidates(state: DataFrame, entries: DataFrame) -> DataFrame:
     """Match snapshot rows to every entry of their code, keeping the ids of both sides.
 
-    ``is_served`` marks the match with the code's last entry.
+    ``is_served`` marks the match with the code's last entry. ``entries`` is one map version, which
+    came from a single payload, so no code's entries can be too many for a plain window.
     """
-    last_entries = entries.groupBy("numeration").agg(F.max("id").alias("last_id"))
-    offered = entries.join(last_entries, "numeration").select(
+    last_entry = F.max("id").over(Window.partitionBy("numeration"))
+    offered = entries.select(
         "numeration",
         F.col("id").alias("sortmap_ref"),
         "port",
         F.col("job_ref").alias("map_job"),
-        (F.col("id") == F.col("last_id")).alias("is_served"),
+        (F.col("id") == last_entry).alias("is_served"),
     )
     parcels = state.select(
         F.col("id").alias("acc_ref"), *PARCEL, F.col("job_ref").alias("state_job"), "numeration"

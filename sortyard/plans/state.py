@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.text import depot_code
-from sortyard.functions.times import from_epoch_micros, instant, shift
+from sortyard.functions.times import as_utc, from_epoch_micros, instant, shift
 from sortyard.operators.joins import lookup_join
-from sortyard.operators.latest import high_water_mark, latest_per_key
+from sortyard.operators.latest import high_water_mark, latest_per_key, value_range
 from sortyard.operators.ordered import annotate, remaining_min
 from sortyard.rules import DEFAULT_RETENTION, Retention
 from sortyard.session import checkpointed
@@ -27,6 +27,8 @@ PARCEL = ("serial_number",)
 # A later batch beats a later event time, and insertion order breaks the remaining ties.
 UPDATE_ORDER = ("job_ref", "updated_at", "id")
 
+_BEFORE_ALL_JOBS = -(2**63)
+
 
 class Batch(NamedTuple):
     """A batch, and the time against which age and scans are measured in its snapshot."""
@@ -37,8 +39,8 @@ class Batch(NamedTuple):
 
 def queue_time(jobs: DataFrame, job_ref: int) -> datetime | None:
     """When a job was queued, or None if the job table does not have it."""
-    found = high_water_mark(jobs.where(F.col("id") == job_ref), F.unix_micros("created_at"))
-    return None if found is None else from_epoch_micros(found)
+    job = jobs.where(F.col("id") == job_ref).select(F.unix_micros("created_at")).first()
+    return None if job is None else from_epoch_micros(job[0])
 
 
 def newest_batch(updates: DataFrame, jobs: DataFrame, as_of: datetime | None = None) -> Batch:
@@ -105,6 +107,18 @@ def is_recent_scan(as_of: Column, scan_window: timedelta) -> Column:
     return F.col("created_at").between(shift(as_of, -scan_window), as_of)
 
 
+def recent_batches(rows: DataFrame, batch: Batch, max_age: timedelta) -> DataFrame:
+    """Those updates or state ``rows`` that can bear on the snapshot of ``batch``.
+
+    They start with the first batch that has a row younger than ``max_age``. An earlier row is aged
+    itself and cannot beat one that is not, so a log of years is cut to a few weeks. Both filters
+    are ones that Parquet skips files by.
+    """
+    young = rows.where(~is_aged(instant(batch.as_of), max_age))
+    first_young, _ = value_range(young, "job_ref") or (batch.job_ref, None)
+    return rows.where(F.col("job_ref") >= min(first_young, batch.job_ref))
+
+
 def active_parcels(
     state: DataFrame, scans: DataFrame, batch: Batch, retention: Retention = DEFAULT_RETENTION
 ) -> DataFrame:
@@ -170,20 +184,27 @@ def snapshots_at(
     """
     if not times:
         raise ValueError("give at least one time")
+    batches = [
+        batch or Batch(_BEFORE_ALL_JOBS, as_utc(time))
+        for time, batch in zip(times, batches_in_force(updates, jobs, times), strict=True)
+    ]
     views = []
-    for time, batch in zip(times, batches_in_force(updates, jobs, times), strict=True):
-        snapshot_job = F.lit(batch and batch.job_ref).cast("bigint")
-        taken_at = instant(batch.as_of if batch else time)
-        seen = F.when(F.col("job_ref") <= snapshot_job, F.struct(*UPDATE_ORDER, "numeration"))
+    for time, batch in zip(times, batches, strict=True):
+        taken_at = instant(batch.as_of)
+        seen = F.when(F.col("job_ref") <= batch.job_ref, F.struct(*UPDATE_ORDER, "numeration"))
         views.append(
             F.struct(
                 instant(time).alias("as_of"),
-                snapshot_job.alias("snapshot_job"),
+                F.lit(batch.job_ref).cast("bigint").alias("snapshot_job"),
                 taken_at.alias("taken_at"),
                 F.max(seen).alias("state"),
                 F.count_if(is_recent_scan(taken_at, retention.scan_window)).alias("scans"),
             )
         )
+    job_refs, clocks = zip(*batches, strict=True)
+    first_scan, last_scan = instant(min(clocks) - retention.scan_window), instant(max(clocks))
+    updates = updates.where(F.col("job_ref") <= max(job_refs))
+    scans = scans.where(F.col("created_at").between(first_scan, last_scan))
     is_kept = (F.col("scans") == 0) & ~is_aged(F.col("taken_at"), retention.max_age)
     return (
         state_rows(updates)

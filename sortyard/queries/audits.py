@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.plans import audits, feed, validation, windows
-from sortyard.plans.lookups import announced_refreshes
 from sortyard.queries.defaults import NOW
 from sortyard.sources.tables import read_table, read_tables
 
@@ -55,8 +54,10 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """A health check: where ingest would resume, each stage's newest job, and what lags."""
-    *logs, notifications = read_tables(spark, data_dir, *_LINKED_TABLES, "notifications")
-    return audits.store_status(*logs, announced_refreshes(notifications), now)
+    jobs, updates, snapshots, maps, route_log = read_tables(spark, data_dir, *_LINKED_TABLES)
+    notifications = read_table(spark, data_dir, "notifications")
+    refreshes = audits.inferred_refreshes(route_log, snapshots, maps, notifications)
+    return audits.store_status(jobs, updates, snapshots, maps, refreshes, now)
 
 
 def unlanded_records(spark: SparkSession, data_dir: str) -> DataFrame:

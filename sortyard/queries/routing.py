@@ -75,7 +75,7 @@ def current_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_parcels_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the routes as served after all batches and maps, old ports of unmapped parcels too."""
+    """Rebuild the routes as served after all batches and maps, leftover old ports included."""
     served = routing.rebuild_routes(scratch_store(spark, data_dir, "ingest_raw", "sort_map"))
     return served.select("serial_number", "derivation", "map_job", "port", "is_leftover")
 

@@ -1,6 +1,7 @@
 SELECT serial_number, job_ref, numeration, updated_at,
        serial_number IN (
-           SELECT serial_number FROM ingest_acc WHERE job_ref = (SELECT max(job_ref) FROM ingest_acc)
+           SELECT serial_number FROM ingest_acc
+           WHERE job_ref = (SELECT max(job_ref) FROM ingest_acc)
        ) AS in_newest
 FROM ingest_acc
 WHERE job_ref < (SELECT max(job_ref) FROM ingest_acc)

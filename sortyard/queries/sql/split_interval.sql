@@ -4,6 +4,7 @@ SELECT request_id, greatest(starts_at, hour) AS window_from,
             WHEN ends_at < hour + INTERVAL 1 HOUR THEN 'trailing'
             ELSE 'normal' END AS window_type
 FROM (
-    SELECT *, unnest(range(time_bucket(INTERVAL 1 HOUR, starts_at), ends_at, INTERVAL 1 HOUR)) AS hour
+    SELECT *, unnest(range(time_bucket(INTERVAL 1 HOUR, starts_at), ends_at, INTERVAL 1 HOUR))
+                  AS hour
     FROM timed_requests WHERE starts_at < ends_at
 )

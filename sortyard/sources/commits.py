@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,6 +70,10 @@ class _Table:
         """The finished writes, oldest first."""
         return list_commits(self.spark, self.path)
 
+    def last_commit(self) -> int:
+        """The number of the newest finished write, or 0."""
+        return max((commit.number for commit in self.commits()), default=0)
+
     def written(self, label: str) -> DataFrame | None:
         """The rows that were written under ``label``, or None if there was no such write."""
         return self._written(self.commits(), label)
@@ -144,14 +148,22 @@ class KeyedTable(_Table):
         self._keys = keys
         self._order = [*precedence, "_commit"]
 
-    def read(self) -> DataFrame:
-        """The current row of each key. Later writes do not change the returned DataFrame."""
+    def read(self, prune: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current row of each key. Later writes do not change the returned DataFrame.
+
+        Picking the winners takes a shuffle. ``prune`` may leave out rows before it that the caller
+        has no use for, provided it keeps no row that one of those beats.
+        """
         live = self._live()
         rows = self._read(live)
         if len(live) > 1:
-            rows = latest_per_key(rows, self._keys, self._order)
+            rows = latest_per_key(prune(rows) if prune else rows, self._keys, self._order)
         return conform(rows, self.schema)
 
+    def written_after(self, number: int) -> DataFrame:
+        """All rows of the writes after commit ``number``, whether or not they won."""
+        return self._read([commit for commit in self.commits() if commit.number > number])
+
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Merge in ``rows``, one per key, unless ``label`` was written before; return them."""
         self._compact_if_due()

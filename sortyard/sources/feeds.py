@@ -35,6 +35,8 @@ _LAST_ISO_DAY = datetime(9999, 12, 31, tzinfo=UTC)
 
 
 class Feed(Protocol):
+    """What the ingest jobs need of a source."""
+
     def fetch(self, windows: DataFrame) -> Delivery:
         """The changes of each window, given as ``job_ref``, ``date_from`` and ``date_to``."""
 

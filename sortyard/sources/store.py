@@ -160,9 +160,12 @@ class Store:
         self.merged_batches = AppendTable(
             spark, f"{root}/merged_batches", "job_ref bigint, last_id bigint, settled_id bigint"
         )
-        # When routes were published, and from which snapshot and map version.
+        # When routes were published, and from which snapshot, map version and write of the state.
         self.refreshes = AppendTable(
-            spark, f"{root}/refreshes", "state_job bigint, map_job bigint, refreshed_at timestamp"
+            spark,
+            f"{root}/refreshes",
+            "state_job bigint, map_job bigint, refreshed_at timestamp, scope string, "
+            "state_commit int",
         )
         # Every lookup that was answered, hit or not.
         self.answers = AppendTable(

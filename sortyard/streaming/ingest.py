@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from sortyard.functions.times import HOUR, floor_to
 from sortyard.jobs.landing import land_responses
+from sortyard.jobs.merging import active_state
 from sortyard.operators.latest import latest_per_key
 from sortyard.plans import state
 from sortyard.plans.parcels import EVENT_ORDER
@@ -86,8 +87,7 @@ class StateMerge(StreamJob):
         changes = store.state.upsert(latest_per_key(batch, state.PARCEL, state.UPDATE_ORDER), label)
         # A snapshot always holds the rows of its own batch, so it remembers the newest so far.
         newest = state.newest_batch(changes.unionByName(self._active.read()), store.jobs.read())
-        known, scans = store.state.read(), store.scans.read()
-        self._active.replace(state.active_parcels(known, scans, newest, self._retention), label)
+        self._active.replace(active_state(store, newest, self._retention), label)
 
     def result(self) -> DataFrame:
         return self._active.read()

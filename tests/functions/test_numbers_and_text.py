@@ -30,6 +30,7 @@ def test_binary_search_counts_like_bisect(spark, constants):
 
 
 def test_a_depot_code_is_three_untrimmed_code_points(spark):
-    expected = {"101 - North": "101", " 10 x": " 10", "Вурд": "Вур", "😀abc": "😀ab", "4": "4", "": ""}
+    expected = {"101 - North": "101", " 10 x": " 10", "Вурд": "Вур", "😀abc": "😀ab"}
+    expected |= {short: short for short in ("4", "", None)}
     names = frame(spark, "logistics_point_name string", zip(expected))
     assert_rows(names.withColumn("code", depot_code()), expected.items())

@@ -64,6 +64,14 @@ def test_a_scanned_parcel_comes_back_and_every_history_agrees(sorter):
             assert rows_of(snapshot_from_runs(history.read(), job_ref), *SNAPSHOT) == expected
 
 
+def test_an_old_event_in_a_later_batch_ages_its_parcel_out(sorter):
+    changes = [("long gone", day(0)), ("A", day(40)), ("A", day(0)), ("B", day(40))]
+    for barcode, updated_at in changes:
+        sorter.land(sorter.queue(day(40)), (barcode, "101", updated_at))
+        snapshot = merging.merge_batches(sorter.store, day(40))
+    assert barcodes(snapshot) == ["B"]
+
+
 def test_a_batch_that_lands_late_corrects_the_newest_snapshot(sorter):
     late, newer = sorter.queue(day(1)), sorter.queue(day(2))
     sorter.land(newer, ("A", "202", day(0)))

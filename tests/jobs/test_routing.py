@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from sortyard.jobs import routing, runs
+from sortyard.jobs import merging, routing, runs
 from sortyard.jobs.routing import Scope
 from sortyard.plans.routes import logged_routes
 from sortyard.queries.audits import store_integrity_audit
@@ -60,6 +60,24 @@ def test_the_scope_decides_whether_hidden_and_unmapped_parcels_are_served(sorter
     assert_rows(broken, [("map_repeat",)], "check_name")
 
 
+def test_under_the_same_map_only_the_parcels_of_new_batches_are_derived(sorter):
+    def derived() -> list[str]:
+        merging.merge_batches(sorter.store, day(0))
+        routes = routing.refresh_routes(sorter.store, day(0))
+        return sorted(row.serial_number for row in routes.collect())
+
+    sorter.queue_map(("101", 1), ("202", 2))
+    routing.store_pending_maps(sorter.store, day(0))
+    first, late, last = (sorter.queue(day(0)) for _ in range(3))
+    sorter.land(first, ("stays", "101", day(0)), ("moves", "101", day(0)))
+    assert derived() == ["moves", "stays"]
+    sorter.land(last, ("moves", "202", day(0)))
+    assert derived() == ["moves"]
+    sorter.land(late, ("moves", "101", day(0)), ("late", "101", day(0)))
+    assert derived() == ["late", "moves"]
+    assert sorter.ports() == {"stays": 1, "moves": 2, "late": 1}
+
+
 def test_an_hour_without_updates_still_refreshes_the_routes(spark, sorter):
     feed = feed_of(spark, ("A", "101", day(0, 0.5)), ("B", "101", day(0, 0.5)))
     sorter.queue_map(("101", 1))
@@ -67,7 +85,8 @@ def test_an_hour_without_updates_still_refreshes_the_routes(spark, sorter):
     for now in (day(0, 1), day(0, 2)):
         runs.ingest_previous_hour(sorter.store, feed, now)
         runs.advance(sorter.store, now, scope=Scope.ACTIVE)
-    assert_rows(sorter.store.refreshes.read(), [(2, 1, day(0, 1)), (3, 1, day(0, 2))])
+    refreshes = sorter.store.refreshes.read().select("state_job", "map_job", "refreshed_at")
+    assert_rows(refreshes, [(2, 1, day(0, 1)), (3, 1, day(0, 2))])
     assert sorter.ports() == {"A": 1}
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sortyard.functions.times import instant
+from sortyard.functions.times import DAY, instant
 from sortyard.plans import history, lookups, maps, routes, state
 from sortyard.sources.feeds import records_between
 from sortyard.sources.store import Store
@@ -33,13 +33,15 @@ def shuffle_keys(plan: str) -> list[str]:
 
 
 def test_routing_shuffles_each_log_once_after_reducing_it(table):
-    known = state.last_updates(table("ingest_raw"))
-    active = state.active_parcels(known, table("scan_log"), state.Batch(1, day(9)))
+    batch = state.newest_batch(table("ingest_raw"), table("job_queue"))
+    known = state.last_updates(state.recent_batches(table("ingest_raw"), batch, 21 * DAY))
+    active = state.active_parcels(known, table("scan_log"), batch)
     plan = physical_plan(routes.route(active, maps.newest_version(table("sort_map"))))
 
     assert shuffle_keys(plan).count("serial_number") + shuffle_keys(plan).count("scanned") == 2
     assert "numeration" not in shuffle_keys(plan)
     assert "partial_max(struct(job_ref" in plan
+    assert "GreaterThanOrEqual(job_ref" in plan
     assert "GreaterThanOrEqual(created_at" in plan
     assert "logistics_point_id" not in plan
 
@@ -50,6 +52,12 @@ def test_freshness_is_judged_without_a_shuffle_or_a_join(table):
     assert not re.search("Exchange|Join|Python", plan)
 
 
+def test_a_few_lookups_thin_out_the_route_log_before_it_is_shuffled(table):
+    requests = table("lookup_requests").withColumn("is_stale", F.lit(False))
+    plan = physical_plan(lookups.answer(requests, routes.logged_routes(table("derived_cache"))))
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
 def test_a_replay_never_joins_parcels_with_batches(table):
     runs = history.snapshot_runs(table("ingest_raw"), table("job_queue"), table("scan_log"))
     plan = physical_plan(runs)

@@ -30,15 +30,14 @@ def test_hits_feed_back_as_scans_across_restarts(spark, tmp_path):
 
     def run():
         streams = (stream_table(spark, str(inbox), name) for name in RoutingService.INPUTS)
-        return RoutingService(*streams, store).run()
+        return RoutingService(*streams, store).run().select("serial_number", "port", "hits")
 
     arrive([map_job(1, 0, port=4), (2, "ingest", "{}", day(0, 1))], [response(2, 1, "A", "B")])
-    assert_rows(run(), [("A", 4, 0), ("B", 4, 0)], "serial_number", "port", "hits")
+    assert_rows(run(), [("A", 4, 0), ("B", 4, 0)])
 
     first_lookups = [(1, "A", day(0, 1.5)), (2, "C", day(0, 1.5))]
     arrive([(3, "ingest", "{}", day(0, 2))], [response(3, 2, "C")], first_lookups)
-    parcels = run_with_stops(run)
-    assert_rows(parcels, [("A", None, 1), ("B", 4, 0), ("C", 4, 0)], "serial_number", "port", "hits")
+    assert_rows(run_with_stops(run), [("A", None, 1), ("B", 4, 0), ("C", 4, 0)])
 
     later_lookups = [(3, "A", day(0, 3)), (4, "B", day(0, 3)), (5, "C", day(0, 9))]
     arrive([map_job(4, 2.5, port=0)], [response(3, 2, "C")], first_lookups + later_lookups)
