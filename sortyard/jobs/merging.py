@@ -133,15 +133,14 @@ def _winners(rows: DataFrame) -> DataFrame:
 
 
 def _unsettled_rows(store: Store) -> DataFrame:
-    """The end of the raw log that holds all unmerged rows. Both filters skip whole files.
+    """The end of the raw log that holds all unmerged rows.
 
     Batches up to the newest snapshot that the store started with count as merged.
     """
-    updates = store.updates.read()
+    settled = store.merged_batches.greatest("settled_commit")
+    updates = store.updates.read() if settled is None else store.updates.appended_after(settled)
     if (newest := store.snapshots.last_inherited_job) is not None:
         updates = updates.where(F.col("job_ref") > newest)
-    if (settled := store.merged_batches.greatest("settled_id")) is not None:
-        updates = updates.where(F.col("id") > settled)
     return updates
 
 
@@ -167,13 +166,13 @@ def _merge(
         F.max(F.when(is_due, job_ref)).alias("last_job"),
         F.min(F.when(is_due, first_id)).alias("first_id"),
         F.max(F.when(is_due, last_id)).alias("last_id"),
-        F.coalesce(F.min(F.when(~is_due, first_id)) - 1, F.max(last_id)).alias("settled_id"),
+        F.bool_and(is_due).alias("is_everything"),
     ).first()
     if due.last_job is None:
         return store.snapshots.own.read([])
 
     label = f"batch-{due.last_job}-row-{due.last_id}"
-    updates = store.updates.read().where(
+    updates = _unsettled_rows(store).where(
         job_ref.between(due.first_job, due.last_job)
         & F.col("id").between(due.first_id, due.last_id)
     )
@@ -188,7 +187,7 @@ def _merge(
         parcels = active_state(store, batch, retention)
     snapshot = write_snapshot(store, parcels, head, label, now)
 
-    merged = pending.where(is_due).withColumn("settled_id", F.lit(due.settled_id))
-    store.merged_batches.append(merged, label)
+    settled = F.lit(store.updates.own.last_commit() if due.is_everything else None)
+    store.merged_batches.append(pending.where(is_due).withColumn("settled_commit", settled), label)
     logger.info("Merged batches %d to %d into snapshot %d", due.first_job, due.last_job, head)
     return snapshot

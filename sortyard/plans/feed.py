@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import computed_once
 from sortyard.functions.payloads import is_json_array, json_objects
 from sortyard.functions.text import depot_code
 from sortyard.functions.times import MILLISECOND, floor_to, format_iso, parse_iso
-from sortyard.operators.joins import salted_join
+from sortyard.operators.joins import narrowed_to, salted_join
 from sortyard.operators.ranges import range_totals, with_range_count
 from sortyard.plans.windows import job_windows, loaded_jobs
 from sortyard.rules import FEED_ZONE
@@ -123,8 +124,7 @@ def range_request_results(requests: DataFrame, records: DataFrame) -> DataFrame:
         .select(
             "request_id",
             F.when(has_bounds, "ok").otherwise("refused").alias("status"),
-            parse_iso(date_from).alias("start"),
-            parse_iso(date_to).alias("end"),
+            computed_once(start=parse_iso(date_from), end=parse_iso(date_to)),
         )
         .distinct()
     )
@@ -146,10 +146,13 @@ def unlanded_records(records: DataFrame, updates: DataFrame, jobs: DataFrame) ->
     timed = timed_records(records)
     windows = job_windows(jobs)
     loaded = windows.join(loaded_jobs(updates), "job_ref", "left_semi")
-    landed = updates.select(*UPDATE_COLUMNS).withColumn(
-        "updated_at", floor_to("updated_at", MILLISECOND)
+    landed = (
+        narrowed_to(updates, records, ["serial_number"])
+        .select(*UPDATE_COLUMNS)
+        .withColumn("updated_at", floor_to("updated_at", MILLISECOND))
+        .distinct()
     )
-    missing = salted_join(timed, landed.distinct(), UPDATE_COLUMNS, "left_anti")
+    missing = salted_join(timed, landed, UPDATE_COLUMNS, "left_anti")
     for name, ranges in (("queued", windows), ("loaded", loaded)):
         missing = with_range_count(missing, ranges, "updated_at", "date_from", "date_to", name)
     cause = (

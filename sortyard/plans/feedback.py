@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sortyard.functions.times import MICROSECOND, shift
 from sortyard.limits import SLICE_ROWS
-from sortyard.operators.joins import salted_join
+from sortyard.operators.joins import narrowed_to, salted_join
 from sortyard.operators.ordered import annotate, running_max
 from sortyard.plans.history import Calendar, batch_calendar
 from sortyard.plans.routes import route
@@ -38,7 +38,8 @@ def replay_lookups(
     calendar = batch_calendar(updates, jobs)
     asked = requests.distinct().withColumnRenamed("barcode", "serial_number")
     asked = checkpointed(calendar.clock.locate(asked, position=shift("requested_at", -MICROSECOND)))
-    visits = route(_routable_visits(asked, updates, calendar, retention), entries)
+    relevant = narrowed_to(updates, asked, PARCEL)
+    visits = route(_routable_visits(asked, relevant, calendar, retention), entries)
     hits = checkpointed(_hits(visits, calendar.batches.size))
     answered = salted_join(asked, hits, [*PARCEL, "position"], "left")
     return calendar.batches.point_at(answered, snapshot_job=F.col("position")).drop("position")

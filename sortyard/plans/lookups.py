@@ -96,7 +96,7 @@ def answer(requests: DataFrame, routes: DataFrame, *, like: DataFrame | None = N
 
 def _with_known_inputs(rows: DataFrame, updates: DataFrame, maps: DataFrame) -> DataFrame:
     """Add what was stored by each row's time ``at``: its parcel's code and the map version."""
-    landings = updates.select(
+    landings = narrowed_to(updates, rows, PARCEL).select(
         *PARCEL,
         F.col("created_at").alias("landed_at"),
         F.struct(*UPDATE_ORDER, depot_code().alias("numeration")).alias("update"),

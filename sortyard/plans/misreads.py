@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.operators.joins import lookup_join
-from sortyard.session import checkpointed
+from sortyard.operators.joins import narrowed_to, salted_join
+from sortyard.session import checkpointed, parallelism
 
 
 def likely_barcodes(requests: DataFrame, updates: DataFrame) -> DataFrame:
@@ -27,15 +27,15 @@ def likely_barcodes(requests: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("request_count"))
         .join(known, F.col("barcode") == F.col("serial_number"), "left_anti")
     )
-    sought = _sought_patterns(unknown)
+    sought = checkpointed(_sought_patterns(unknown))
     # The least and the greatest match tell one from many, however many share a pattern.
     offered = (
-        lookup_join(_own_patterns(known), sought.select("pattern").distinct(), ["pattern"])
+        narrowed_to(_own_patterns(known), sought, ["pattern"])
         .groupBy("pattern")
         .agg(F.min("serial_number").alias("least"), F.max("serial_number").alias("greatest"))
     )
     closest = (
-        lookup_join(sought, checkpointed(offered), ["pattern"])
+        salted_join(sought, offered, ["pattern"])
         .groupBy("barcode", "slips")
         .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
         .groupBy("barcode")
@@ -83,7 +83,9 @@ def _sought_patterns(unknown: DataFrame) -> DataFrame:
 
 def _at_each_place(rows: DataFrame, barcode: str) -> DataFrame:
     """The barcode's folded ``text``, once for each place ``at`` before, in or after it."""
-    folded = rows.withColumn("text", F.upper(F.trim(barcode)))
+    # Spark would size the tasks by the few rows before the expansion.
+    spread = rows.repartition(parallelism(rows.sparkSession), barcode)
+    folded = spread.withColumn("text", F.upper(F.trim(barcode)))
     return folded.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text"))))
 
 

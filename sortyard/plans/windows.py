@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import computed_once
 from sortyard.functions.payloads import json_object
 from sortyard.functions.times import (
     HOUR,
@@ -38,12 +39,10 @@ def _payloads(jobs: DataFrame) -> DataFrame:
 
 def job_windows(jobs: DataFrame) -> DataFrame:
     """Each ingest job's ``date_from`` and ``date_to``, null where missing or unreadable."""
-    window = F.col("window")
-    return _payloads(jobs).select(
-        F.col("id").alias("job_ref"),
-        parse_iso(window["dateFrom"]).alias("date_from"),
-        parse_iso(window["dateTo"]).alias("date_to"),
+    bounds = computed_once(
+        date_from=parse_iso(F.col("window.dateFrom")), date_to=parse_iso(F.col("window.dateTo"))
     )
+    return _payloads(jobs).select(F.col("id").alias("job_ref"), bounds)
 
 
 def last_window_end(jobs: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def as_job_rows(windows: DataFrame) -> DataFrame:
 def requested_windows(requests: DataFrame) -> DataFrame:
     """The range of each request, cut at whole hours."""
     bounds = {name: parse_iso(F.col(name)) for name in ("date_from", "date_to")}
-    ranges = requests.select("request_id", *bounds).withColumns(bounds).distinct()
+    ranges = requests.select("request_id", computed_once(**bounds)).distinct()
     return split_hours(ranges, *bounds).select(
         "request_id", "window_from", "window_to", "window_type"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sortyard.plans import audits, feed, validation, windows
 from sortyard.queries.defaults import NOW
@@ -35,10 +36,16 @@ def window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.coverage(*read_tables(spark, data_dir, "job_queue", "ingest_raw", "ingest_acc"))
 
 
-def incomplete_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog: ingest and map jobs that have no result yet, oldest first."""
-    tables = read_tables(spark, data_dir, "job_queue", "ingest_acc", "sort_map", "ingest_raw")
-    return audits.backlog(*tables)
+def incomplete_batches(
+    spark: SparkSession, data_dir: str, job_type: str | None = None, before: int | None = None
+) -> DataFrame:
+    """The backlog of jobs without a result, oldest first; optionally of one type or below an id."""
+    jobs, *logs = read_tables(spark, data_dir, "job_queue", "ingest_acc", "sort_map", "ingest_raw")
+    if job_type is not None:
+        jobs = jobs.where(F.col("job_type") == job_type)
+    if before is not None:
+        jobs = jobs.where(F.col("id") < before)
+    return audits.backlog(jobs, *logs)
 
 
 def derivation_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.jobs import landing, queueing, runs
+from sortyard.operators.joins import narrowed_to
 from sortyard.operators.latest import value_range
 from sortyard.operators.ordered import annotate, row_number
 from sortyard.plans import feed, windows
-from sortyard.plans.state import last_updates
+from sortyard.plans.state import PARCEL, last_updates
 from sortyard.queries.defaults import NOW
 from sortyard.sources.feeds import ArchiveFeed, TableFeed
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy
@@ -136,8 +137,7 @@ def backfill_days(
     store = scratch_store(spark, data_dir, "job_queue", "ingest_raw")
     source = TableFeed(read_table(spark, data_dir, "feed_records"))
     first_job, _ = value_range(runs.backfill(store, source, days, offset_days, now), "job_ref")
-    replaced = last_updates(store.updates.inherited()).select(
-        "serial_number", F.col("updated_at").alias("replaced_updated_at")
-    )
     backfilled = store.state.read().where(F.col("job_ref") >= first_job).drop("id")
+    before = last_updates(narrowed_to(store.updates.inherited(), backfilled, PARCEL))
+    replaced = before.select(*PARCEL, F.col("updated_at").alias("replaced_updated_at"))
     return backfilled.join(replaced, "serial_number", "left")

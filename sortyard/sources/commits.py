@@ -35,9 +35,10 @@ class Commit(NamedTuple):
     path: str
 
 
-def list_commits(spark: SparkSession, table_path: str) -> list[Commit]:
-    """The finished writes of a table, oldest first."""
-    folders = map(_FOLDER.match, matching_paths(spark, f"{table_path}/*/_SUCCESS"))
+def list_commits(spark: SparkSession, table_path: str, number: int | None = None) -> list[Commit]:
+    """The finished writes of a table, oldest first; or only the one with a given ``number``."""
+    prefix = "" if number is None else f"{number:08d}_"
+    folders = map(_FOLDER.match, matching_paths(spark, f"{table_path}/{prefix}*/_SUCCESS"))
     return sorted(
         Commit(int(folder["number"]), folder["label"], folder["kind"] == "full", folder["path"])
         for folder in folders
@@ -65,10 +66,14 @@ class _Table:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        return list_commits(self.spark, self.path)
+        """The finished writes, oldest first. Those seen before are not checked again."""
+        known = self._known
+        while new := list_commits(self.spark, self.path, known[-1].number + 1 if known else None):
+            known = self._known = known + new
+        return known
 
     def last_commit(self) -> int:
         """The number of the newest finished write, or 0."""

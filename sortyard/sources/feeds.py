@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard.functions.evaluation import computed_once
 from sortyard.functions.times import DAY, HOUR, instant, parse_iso, shift, slot_of, utc_date
 from sortyard.operators.joins import lookup_join
 from sortyard.operators.latest import value_range
@@ -43,9 +44,8 @@ class Feed(Protocol):
 
 def timed_records(records: DataFrame) -> DataFrame:
     """Feed records with their time text read as ``updated_at``, null where it is unreadable."""
-    # Catalyst would copy the parser into every later filter on the time, but not past a generator.
-    parsed_once = F.explode(F.array(parse_iso(F.col("updated_text"))))
-    return records.withColumn("updated_at", parsed_once).drop("updated_text")
+    parsed = computed_once(updated_at=parse_iso(F.col("updated_text")))
+    return records.select("*", parsed).drop("updated_text")
 
 
 def records_between(records: DataFrame, start: Column, end: Column) -> DataFrame:

@@ -50,6 +50,10 @@ class Log:
         """The rows that were there before the first job ran."""
         return self._read(self._inherited)
 
+    def appended_after(self, number: int) -> DataFrame:
+        """The rows of the writes after commit ``number``. No earlier file is listed or opened."""
+        return self._read([commit.path for commit in self.own.commits() if commit.number > number])
+
     def version(self, job_ref: int | None) -> DataFrame:
         """The rows of one batch, snapshot or map version; other versions' files are skipped."""
         return self.read().where(F.col("job_ref") == job_ref)
@@ -156,9 +160,9 @@ class Store:
         self.refused_requests = KeyedTable(
             spark, f"{root}/refused_requests", "request_id bigint, reason string", ["request_id"]
         )
-        # The batches in the state, and a raw id up to which no row was left unmerged.
+        # The batches in the state, and a write of the raw log up to which all is merged.
         self.merged_batches = AppendTable(
-            spark, f"{root}/merged_batches", "job_ref bigint, last_id bigint, settled_id bigint"
+            spark, f"{root}/merged_batches", "job_ref bigint, last_id bigint, settled_commit int"
         )
         # When routes were published, and from which snapshot, map version and write of the state.
         self.refreshes = AppendTable(
