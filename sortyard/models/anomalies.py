@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.functions.numbers import floor_div
 from sortyard.functions.times import HOUR, slot_of, slot_start
-from sortyard.models.rhythm import WEEK_HOURS, local_hour, week_hour, weekly_rhythm
+from sortyard.models.rhythm import weekly_rhythm, with_share, without_bursts
+from sortyard.operators.joins import lookup_join
 from sortyard.operators.latest import value_range
-from sortyard.operators.ordered import annotate, following
+from sortyard.operators.ordered import annotate, following, running_sum
 from sortyard.rules import FEED_ZONE
 from sortyard.session import checkpointed
 
 _DEPOT = "logistics_point_id"
 
+# If all depots together fall below this share of their usual volume, the feed is at fault.
+_FEED_GAP_SHARE = 0.25
+
 
 def volume_anomalies(
     updates: DataFrame, min_score: float = 9.0, surge_factor: float = 2.0, zone: str = FEED_ZONE
 ) -> DataFrame:
-    """Each run of silent hours (``outage``) and each busy hour (``surge``) that is not chance.
+    """Each depot's runs of silent hours, and its busy hours, that are not chance.
+
+    The ``kind`` is ``surge``, ``outage``, or ``feed_gap`` for a silence that the other depots
+    shared, which calls for a backfill rather than for a word with the depot.
 
     An hour's expected volume is the depot's weekly volume times the network's share for that hour
     and weekday. ``score`` is the Poisson log-likelihood ratio of what was observed, so chance
@@ -31,47 +37,41 @@ def volume_anomalies(
     landed several times counts once.
     """
     opened, closed = value_range(updates, slot_of("created_at", HOUR)) or (0, 0)
-    hour, count = F.col("hour"), F.col("count")
     volumes = checkpointed(
         updates.select(_DEPOT, "serial_number", "updated_at")
         .distinct()
         .groupBy(_DEPOT, slot_of("updated_at", HOUR).alias("hour"))
         .count()
-        .where(hour.between(opened, closed - 1))
+        .where(F.col("hour").between(opened, closed - 1))
     )
-    rhythm = weekly_rhythm(volumes, opened, closed - 1, zone)
-
-    lifetimes = volumes.groupBy(_DEPOT).agg(
-        F.min(hour).alias("start"), F.lit(closed).alias("end"), F.sum(count).alias("total")
+    usual = checkpointed(without_bursts(volumes, _DEPOT))
+    timeline = _timeline(usual, opened, closed, zone)
+    lifetimes = usual.groupBy(_DEPOT).agg(
+        F.min("hour").alias("start"), F.lit(closed).alias("end"), F.sum("count").alias("total")
     )
-    levels = _with_weeks(lifetimes, rhythm, zone).select(
-        _DEPOT, F.try_divide("total", "weeks").alias("weekly")
+    weekly = F.try_divide("total", "weeks").alias("weekly")
+    levels = checkpointed(_measured(lifetimes, timeline).select(_DEPOT, weekly))
+
+    observed, expected, weeks = F.col("observed"), F.col("expected"), F.col("weeks")
+    network_expected = levels.agg(F.sum("weekly")).scalar() * weeks
+    kind = (
+        F.when(observed >= surge_factor * expected, "surge")
+        .when((observed == 0) & (F.col("network") < _FEED_GAP_SHARE * network_expected), "feed_gap")
+        .when(observed == 0, "outage")
     )
-    linked = annotate(volumes, [_DEPOT], ["hour"], longest=closed - opened, next=following(hour))
-    busy_hour = (F.lit("surge"), hour, hour + 1, count)
-    heard_again = F.coalesce("next", F.lit(closed))
-    silence = (F.lit("outage"), hour + 1, heard_again, F.lit(0).cast("bigint"))
-    spans = linked.select(
-        _DEPOT, F.stack(F.lit(2), *busy_hour, *silence).alias("kind", "start", "end", "observed")
-    ).where(F.col("start") < F.col("end"))
-
-    observed, expected = F.col("observed"), F.col("expected")
-    is_far_off = (observed == 0) | (observed >= surge_factor * expected)
     return (
-        _with_weeks(spans, rhythm, zone)
-        .join(levels, _DEPOT)
-        .withColumn("expected", F.col("weekly") * F.col("weeks"))
-        .withColumn("score", _poisson_score(observed, expected))
-        .where(is_far_off & (F.col("score") >= min_score))
+        lookup_join(_measured(_spans(volumes, opened, closed), timeline), levels, [_DEPOT])
+        .withColumn("expected", F.col("weekly") * weeks)
         .select(
             _DEPOT,
-            "kind",
+            kind.alias("kind"),
             slot_start(F.col("start"), HOUR).alias("starts_at"),
             slot_start(F.col("end"), HOUR).alias("ends_at"),
             observed,
             expected,
-            "score",
+            _poisson_score(observed, expected).alias("score"),
         )
+        .where(F.col("kind").isNotNull() & (F.col("score") >= min_score))
     )
 
 
@@ -79,16 +79,36 @@ def _poisson_score(observed: Column, expected: Column) -> Column:
     return F.zeroifnull(observed * F.log(F.try_divide(observed, expected))) - observed + expected
 
 
-def _with_weeks(spans: DataFrame, rhythm: DataFrame, zone: str) -> DataFrame:
-    """Add ``weeks``: how many weeks' worth of activity lie between hours ``start`` and ``end``."""
+def _spans(volumes: DataFrame, opened: int, closed: int) -> DataFrame:
+    """Each hour in which a depot reported, and each silence after one, with what was observed."""
+    hour = F.col("hour")
+    linked = annotate(volumes, [_DEPOT], ["hour"], longest=closed - opened, next=following(hour))
+    busy = (hour, hour + 1, F.col("count"))
+    silent = (hour + 1, F.coalesce("next", F.lit(closed)), F.lit(0).cast("bigint"))
+    both = F.stack(F.lit(2), *busy, *silent).alias("start", "end", "observed")
+    return linked.select(_DEPOT, both).where(F.col("start") < F.col("end"))
+
+
+def _timeline(volumes: DataFrame, opened: int, closed: int, zone: str) -> DataFrame:
+    """For each hour, the ``weeks`` of usual activity and the ``network`` updates before it."""
+    hours = volumes.sparkSession.range(opened - 1, closed).toDF("hour")
+    totals = volumes.groupBy("hour").agg(F.sum("count").alias("count"))
+    rhythm = weekly_rhythm(volumes, opened, closed - 1, zone)
+    so_far = annotate(
+        with_share(hours, rhythm, zone).join(totals, "hour", "left"),
+        [],
+        ["hour"],
+        longest=closed - opened + 1,
+        weeks=running_sum("share"),
+        network=running_sum("count"),
+    )
+    before = F.struct("weeks", "network").alias("before")
+    return checkpointed(so_far.select((F.col("hour") + 1).alias("hour"), before))
+
+
+def _measured(spans: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Add the ``weeks`` and the ``network`` updates between the hours ``start`` and ``end``."""
     for bound in ("start", "end"):
-        hour = F.col(bound)
-        # One row per hour of the week, whatever the size of the log.
-        before = F.broadcast(rhythm.select("week_hour", "share_before"))
-        elapsed = floor_div(local_hour(hour, zone), WEEK_HOURS) + F.col("share_before")
-        spans = (
-            spans.withColumn("week_hour", week_hour(hour, zone))
-            .join(before, "week_hour")
-            .select(*spans.columns, elapsed.alias(f"weeks_at_{bound}"))
-        )
-    return spans.withColumn("weeks", F.col("weeks_at_end") - F.col("weeks_at_start"))
+        spans = lookup_join(spans, timeline.toDF(bound, f"at_{bound}"), [bound])
+    first, last = F.col("at_start"), F.col("at_end")
+    return spans.withColumns({name: last[name] - first[name] for name in ("weeks", "network")})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import HOUR, epoch_micros, micros, slot_of, slot_start
-from sortyard.models.rhythm import WEEK_HOURS, week_hour, weekly_rhythm
+from sortyard.models.rhythm import WEEK_HOURS, weekly_rhythm, with_share, without_bursts
 from sortyard.rules import FEED_ZONE
 from sortyard.session import checkpointed
 
@@ -34,23 +34,20 @@ def forecast(
         scans.where(F.col("created_at") < slot_start(F.lit(first), HOUR))
         .groupBy("port", slot_of("created_at", HOUR).alias("hour"))
         .count()
+        .transform(without_bursts, "port")
     )
     earliest = volumes.agg(F.coalesce(F.min(hour), F.lit(first - 1))).first()[0]
     since = max(earliest, first - _RHYTHM_WEEKS * WEEK_HOURS)
-    # One row per hour of the week, whatever the size of the log.
-    rhythm = F.broadcast(weekly_rhythm(volumes, since, first - 1, zone))
-
-    def with_share(rows: DataFrame) -> DataFrame:
-        return rows.join(rhythm, week_hour(hour, zone) == F.col("week_hour"))
+    rhythm = weekly_rhythm(volumes, since, first - 1, zone)
 
     weight = F.when(hour >= since, F.pow(0.5, (first - hour) / (half_life / HOUR))).otherwise(0.0)
-    past = with_share(scans.sparkSession.range(since, first).toDF("hour"))
+    past = with_share(scans.sparkSession.range(since, first).toDF("hour"), rhythm, zone)
     weighted_weeks = past.agg(F.sum(weight * F.col("share"))).first()[0]
     weekly = volumes.groupBy("port").agg(
         (F.sum(weight * F.col("count")) / weighted_weeks).alias("weekly_scans")
     )
     ahead = weekly.withColumn("hour", F.explode(F.sequence(F.lit(first), F.lit(first + hours - 1))))
-    return with_share(ahead).select(
+    return with_share(ahead, rhythm, zone).select(
         "port",
         slot_start(hour, HOUR).alias("hour_start"),
         (F.col("weekly_scans") * F.col("share")).alias("expected_scans"),

@@ -14,19 +14,43 @@ WEEK_HOURS = WEEK // HOUR
 # How many events the smooth weekday-times-hour pattern is worth against the hours' own counts.
 _SMOOTHING_EVENTS = 100 * WEEK_HOURS
 
-
-def local_hour(hour: Column, zone: str) -> Column:
-    """An hour counted from the epoch, moved to the wall clock of ``zone``."""
-    return slot_of(F.from_utc_timestamp(slot_start(hour, HOUR), zone), HOUR)
+# An hour is a burst if it has this many times the events of its key's hour of this rank.
+_BURST_FACTOR = 3
+_BURST_RANK = 5
 
 
 def week_hour(hour: Column, zone: str) -> Column:
-    """Which of the hours of the local week an hour counted from the epoch is."""
-    return F.pmod(local_hour(hour, zone), F.lit(WEEK_HOURS))
+    """Which hour of the week, on the wall clock of ``zone``, an hour counted from the epoch is."""
+    local_hour = slot_of(F.from_utc_timestamp(slot_start(hour, HOUR), zone), HOUR)
+    return F.pmod(local_hour, F.lit(WEEK_HOURS))
+
+
+def with_share(rows: DataFrame, rhythm: DataFrame, zone: str) -> DataFrame:
+    """Add the ``share`` of a week's events that a ``weekly_rhythm`` gives each row's ``hour``."""
+    placed = rows.withColumn("week_hour", week_hour(F.col("hour"), zone))
+    # One row per hour of the week, whatever the size of the log.
+    return placed.join(F.broadcast(rhythm), "week_hour").drop("week_hour")
+
+
+def without_bursts(volumes: DataFrame, key: str) -> DataFrame:
+    """Hourly ``volumes`` to learn from, with each key's freak hours levelled to a busy one's.
+
+    Otherwise one stuck scanner or replayed file would be expected again every week.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("count")))
+    busy_hour = F.max(F.when(F.col("rank") == _BURST_RANK, F.col("count")).otherwise(1))
+    ceilings = (
+        volumes.withColumn("rank", rank)
+        .where(F.col("rank") <= _BURST_RANK)
+        .groupBy(key)
+        .agg((_BURST_FACTOR * busy_hour).alias("ceiling"))
+    )
+    levelled = volumes.join(ceilings, key).withColumn("count", F.least("count", "ceiling"))
+    return levelled.drop("ceiling")
 
 
 def weekly_rhythm(volumes: DataFrame, first_hour: int, last_hour: int, zone: str) -> DataFrame:
-    """The ``share`` of a week's events in each ``week_hour``, and the ``share_before`` it.
+    """The ``share`` of a week's events in each ``week_hour``.
 
     ``volumes`` has a ``count`` per ``hour``; hours of the span that it lacks had no events. With
     little data the shares follow a weekday effect times an hour-of-day effect, and with much they
@@ -55,6 +79,5 @@ def weekly_rhythm(volumes: DataFrame, first_hour: int, last_hour: int, zone: str
         counted.withColumns({"rate": rate, "events": events})
         .withColumn("own", own)
         .withColumn("share", trust * F.col("own") + (1 - trust) * weekday_share * clock_share)
-        .withColumn("share_before", F.sum("share").over(week.orderBy(slot)) - F.col("share"))
-        .select(slot, "share", "share_before")
+        .select(slot, "share")
     )

@@ -89,10 +89,13 @@ def test_the_next_depot_does_not_depend_on_later_updates(either_spark, odd_dir):
     assert earlier and earlier < rows_of(predict_next_depot(updates, MOVE_TRAINING_END))
 
 
-def test_the_port_forecast_clearly_beats_last_weeks_mean(spark, data_dir):
-    scans = as_pandas(read_table(spark, data_dir, "scan_log"))
+@pytest.mark.parametrize("burst", [0, 40_000], ids=["usual", "stuck-scanner"])
+def test_the_port_forecast_clearly_beats_last_weeks_mean(spark, data_dir, burst):
+    logged = read_table(spark, data_dir, "scan_log")
+    scans = as_pandas(logged)
     past = scans[scans.created_at < FORECAST_START]
-    found = as_pandas(estimates.forecast_port_load(spark, data_dir))
+    stuck = frame(spark, "scan_log", [(0, "stuck", 7, FORECAST_START - 14 * HOUR)] * burst)
+    found = as_pandas(forecast(logged.union(stuck), FORECAST_START))
     hours = found.set_index(["port", "hour_start"]).index
     assert hours.is_unique and len(hours) == 168 * past.port.nunique()
     assert (found.expected_scans >= 0).all()
@@ -114,18 +117,20 @@ def test_the_port_forecast_ignores_later_scans(spark, odd_dir):
     assert blind == pytest.approx(seeing)
 
 
-def test_a_silent_noon_and_a_surge_are_flagged_but_quiet_nights_are_not(spark):
+@pytest.mark.parametrize("size", [90, 20_000])
+def test_outages_surges_and_feed_gaps_are_told_apart_and_quiet_nights_pass(spark, size):
     draw, rows = np.random.default_rng(1), []
-    outage, surge = day(9, 11), day(15, 9)
+    outage, surge, gap = day(9, 11), day(15, 9), day(17, 13)
     for depot in (1, 2, 3):
         for at in (day(0, hour) for hour in range(21 * 24)):
             count = draw.poisson(25 if 6 <= at.hour < 18 else 0.05)
-            count = {(1, outage): 0, (2, surge): 90}.get((depot, at), count)
+            count = {(1, outage): 0, (2, surge): size, (depot, gap): 0}.get((depot, at), count)
             rows += [(0, 1, f"P{number}", depot, "", at, at) for number in range(count)]
     landed_thrice = [row for row in rows if row[5] == day(4, 12)] * 2
 
     flagged = volume_anomalies(frame(spark, "ingest_raw", rows + landed_thrice))
-    expected = [(1, "outage", outage, outage + HOUR, 0), (2, "surge", surge, surge + HOUR, 90)]
+    expected = [(1, "outage", outage, outage + HOUR, 0), (2, "surge", surge, surge + HOUR, size)]
+    expected += [(depot, "feed_gap", gap, gap + HOUR, 0) for depot in (1, 2, 3)]
     assert_rows(flagged.drop("expected", "score"), expected)
 
 
