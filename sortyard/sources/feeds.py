@@ -10,21 +10,31 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Mapping
-from datetime import UTC, datetime, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from typing import Protocol
 
-import pyarrow.parquet as pq
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.functions.evaluation import computed_once
-from sortyard.functions.times import DAY, HOUR, instant, parse_iso, shift, slot_of, utc_date
+from sortyard.functions.numbers import floor_div
+from sortyard.functions.times import (
+    DAY,
+    HOUR,
+    MILLISECOND,
+    instant,
+    parse_iso,
+    shift,
+    slot_of,
+    utc_date,
+)
 from sortyard.operators.joins import lookup_join
 from sortyard.operators.latest import value_range
 from sortyard.operators.ranges import range_join
 from sortyard.session import checkpointed
-from sortyard.sources.commits import read_parquet
+from sortyard.sources.commits import conform, read_parquet
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy, Request, ask_windows
 from sortyard.sources.files import matching_paths
 from sortyard.sources.responses import UPDATE_COLUMNS, Delivery, first_usable, job_delivery
@@ -96,23 +106,28 @@ class HttpFeed:
 class ArchiveFeed:
     """A copy of the feed in time order, with an index of its hourly pages.
 
-    A window is requested as from the live feed, but the answer only lists the pages that hold
-    its changes. Spark then reads those pages, so a window of any size is shared by many tasks.
+    A window is requested as from the live feed, under the same ``policy``, but the answer only
+    lists the pages that hold its changes. Spark then reads those pages, so a window of any size
+    is shared by many tasks.
     """
 
     _PAGES = (
         "record_id bigint, serial_number string, logistics_point_id bigint, "
         "logistics_point_name string, updated_at timestamp, page bigint"
     )
+    _INDEX = "first_page bigint, last_page bigint"
     _LISTING = "array<struct<page: bigint, first_ms: bigint, last_ms: bigint>>"
 
+    # An index row spans at most this many hours, so all four-digit years take under 90,000 rows.
+    _PAGES_PER_INDEX_ROW = 1024
+
     def __init__(
         self, spark: SparkSession, folder: str, policy: FetchPolicy = DEFAULT_POLICY
     ) -> None:
-        markers = matching_paths(spark, f"{folder}/index/_SUCCESS")
-        if not markers:
+        if not matching_paths(spark, f"{folder}/index/_SUCCESS"):
             raise FileNotFoundError(f"there is no complete feed archive in {folder}")
-        self.request = _index_request(markers[0].removesuffix("/_SUCCESS"))
+        index = read_parquet(spark, self._INDEX, [f"{folder}/index"])
+        self.request = _index_request([tuple(row) for row in index.collect()])
         self._pages = read_parquet(spark, self._PAGES, [f"{folder}/pages"])
         self._policy = policy
 
@@ -121,8 +136,12 @@ class ArchiveFeed:
         """Archive ``feed_records`` rows in a new folder. Those without a time are in no window."""
         pages = timed_records(records).withColumn("page", slot_of("updated_at", HOUR))
         pages.dropna(subset="page").orderBy("page", "record_id").write.parquet(f"{folder}/pages")
-        written = read_parquet(records.sparkSession, cls._PAGES, [f"{folder}/pages"])
-        written.select("page").distinct().write.parquet(f"{folder}/index")
+        index = (
+            read_parquet(records.sparkSession, cls._PAGES, [f"{folder}/pages"])
+            .groupBy(floor_div(F.col("page"), cls._PAGES_PER_INDEX_ROW))
+            .agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"))
+        )
+        conform(index, cls._INDEX).write.parquet(f"{folder}/index")
 
     def fetch(self, windows: DataFrame) -> Delivery:
         answers = first_usable(ask_windows(_bounded(windows), self.request, self._policy))
@@ -158,18 +177,22 @@ def http_request(url: str, headers: Mapping[str, str]) -> Request:
     return request
 
 
-def _index_request(index: str) -> Request:
-    # Hadoop and Arrow name the S3 scheme differently.
-    location = index.replace("s3a://", "s3://", 1)
+def _index_request(index: Sequence[tuple[int, int]]) -> Request:
+    def epoch_millis(bound: str) -> int:
+        # An open-ended window reaches the year 10000 in local time, which datetime cannot hold.
+        text = bound.replace("Z", "+00:00")
+        ahead = datetime.strptime(text[-6:], "%z").utcoffset()
+        return int(np.datetime64(text[:-6], "ms").astype("int64")) - ahead // MILLISECOND
 
     def request(date_from: str, date_to: str, timeout: float) -> tuple[int, str]:
-        epoch = datetime.fromtimestamp(0, UTC)
-        start, end = (datetime.fromisoformat(bound) - epoch for bound in (date_from, date_to))
-        wanted = [("page", ">=", start // HOUR), ("page", "<=", end // HOUR)]
-        pages = pq.read_table(location, filters=wanted, use_threads=False)["page"].to_pylist()
-        millisecond = timedelta(milliseconds=1)
-        bounds = {"first_ms": start // millisecond, "last_ms": end // millisecond}
-        return 200, json.dumps([{"page": page, **bounds} for page in pages])
+        bounds = {"first_ms": epoch_millis(date_from), "last_ms": epoch_millis(date_to)}
+        start, end = (bound // (HOUR // MILLISECOND) for bound in bounds.values())
+        listing = [
+            {"page": page, **bounds}
+            for first, last in index
+            for page in range(max(first, start), min(last, end) + 1)
+        ]
+        return 200, json.dumps(listing)
 
     return request
 

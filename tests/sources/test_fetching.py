@@ -12,8 +12,9 @@ from unittest import mock
 import pytest
 
 from sortyard.jobs.landing import assess
+from sortyard.plans.windows import job_windows
 from sortyard.sources import fetching
-from sortyard.sources.feeds import ArchiveFeed, HttpFeed, http_request
+from sortyard.sources.feeds import ArchiveFeed, HttpFeed, TableFeed, http_request
 from sortyard.sources.fetching import FetchPolicy, ask_windows
 from tests.support.frames import assert_rows, frame, utc
 from tests.support.sorter import day
@@ -92,6 +93,26 @@ def test_an_error_status_is_an_answer():
         assert http_request(URL, {})("from", "to", 30.0) == (429, "Too Many Requests")
 
 
+def test_archive_and_table_agree_on_windows_of_any_length(spark, tmp_path):
+    first, last = "0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999Z"
+    old, recent = "1800-06-01T12:00:00Z", "2024-10-27T02:30:00+01:00"
+    times = [first, old, recent, last]
+    records = frame(spark, "feed_records", [(n, "A", 1, "101", at) for n, at in enumerate(times)])
+    bounds = [(first, last), (old, old), (recent, last), (last, first)]
+    bounds += [("0000-01-01T00:00:00+14:00", old)]
+    jobs = [
+        (job_ref, "ingest", json.dumps({"dateFrom": start, "dateTo": end}), day(0))
+        for job_ref, (start, end) in enumerate(bounds)
+    ]
+    expected = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 1), (2, 2), (2, 3), (4, 0), (4, 1)]
+
+    folder = f"file://{tmp_path}/with space"
+    ArchiveFeed.write(records, folder)
+    for feed in (TableFeed(records), ArchiveFeed(spark, folder, ONE_QUICK_RETRY)):
+        delivery = feed.fetch(job_windows(frame(spark, "job_queue", jobs)))
+        assert_rows(delivery.records, expected, "job_ref", "pos")
+
+
 def test_an_unfinished_archive_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="archive"):
         ArchiveFeed(spark, str(tmp_path))
