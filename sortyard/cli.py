@@ -85,6 +85,12 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
     return audits.store_status(*(table.read() for table in tables), args.now)
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a store that later writes have replaced, so that they can be expired."""
+    for folder in Store(spark, args.store).superseded():
+        print(folder)
+
+
 def export_routes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write all served routes as JSON objects, unless they are stale or empty."""
     store = Store(spark, args.store)
@@ -177,7 +183,7 @@ _RETENTION = ("--scan-days", "--max-age-days")
 _REFRESH = ("--store", "--now", "--scope", *_RETENTION)
 
 # Each command, named after its function, and the options that it takes.
-_COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]] = {
+_COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[str]] = {
     start: ("--store", "--feed", "--map", "--now"),
     hourly: ("--feed", *_REFRESH),
     catch_up: ("--feed", *_REFRESH),
@@ -187,6 +193,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]] =
     publish_map: ("--map", *_REFRESH),
     lookup: ("--store", "--data"),
     status: ("--store", "--now"),
+    superseded: ("--store",),
     export_routes: ("--store", "--out", "--now"),
     export_table: ("--store", "--table", "--out"),
     export_feed: ("--data", "--since", "--until", "--out"),
@@ -215,10 +222,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args).show(truncate=40)
+        result = args.command(SparkSession.getActiveSession() or build_session(), args)
     except (queueing.RecoveryNeeded, serving.ExportRefused, FileNotFoundError, ValueError) as error:
         logger.error("%s", error)
         return 1
+    if result is not None:
+        result.show(truncate=40)
     return 0
 
 

@@ -62,7 +62,7 @@ def queue_requests(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def queue_gaps(store: Store, now: datetime) -> DataFrame:
-    """Queue the hours that no loaded window covers, and return the new jobs.
+    """Queue the past hours that no loaded window covers, and return the new jobs.
 
     Windows queued in this store count as loaded: either they were fetched, perhaps to no avail,
     or they are still open and will be. So no gap is ever queued twice.
@@ -71,8 +71,9 @@ def queue_gaps(store: Store, now: datetime) -> DataFrame:
     spans = windows.coverage(
         store.jobs.read(), store.updates.read(), store.snapshots.read(), own_jobs
     )
-    gaps = spans.where(F.col("loaded_windows") == 0).select(
-        "span_from", F.col("span_from").alias("date_from"), F.col("span_to").alias("date_to")
+    start, end = F.col("span_from"), F.least("span_to", instant(truncate(now, MILLISECOND)))
+    gaps = spans.where((F.col("loaded_windows") == 0) & (start < end)).select(
+        start, start.alias("date_from"), end.alias("date_to")
     )
     numbered = windows.numbered_windows(checkpointed(gaps), ["span_from"], next_job_id(store))
     return store.jobs.append(windows.as_job_rows(numbered), now=now)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,13 @@ def backfill(
     return jobs
 
 
-def cold_start(store: Store, feed: Feed, route_map: DataFrame, now: datetime) -> DataFrame:
+def cold_start(
+    store: Store,
+    feed: Feed,
+    route_map: DataFrame,
+    now: datetime,
+    lookback: timedelta = STARTUP_LOOKBACK,
+) -> DataFrame:
     """Set up an empty store with the payload of a ``route_map`` and the last hours of the feed.
 
     Returns the first served routes. On a store that has run before, this only finishes open work.
@@ -79,7 +85,7 @@ def cold_start(store: Store, feed: Feed, route_map: DataFrame, now: datetime) ->
     store.create()
     queueing.queue_map(store, route_map, now, "first-map")
     if not queueing.has_ingest_jobs(store):
-        queueing.queue_range(store, as_utc(now) - STARTUP_LOOKBACK, now, now, "start")
+        queueing.queue_range(store, as_utc(now) - lookback, now, now, "start")
     landing.fetch_open_jobs(store, feed, now)
     return advance(store, now)
 

@@ -1,4 +1,7 @@
-WITH pieces AS (
+WITH gaps AS (
+    SELECT span_from, least(span_to, TIMESTAMPTZ '2024-10-30 14:30:00Z') AS span_to
+    FROM covered_spans WHERE loaded_windows = 0
+), pieces AS (
     SELECT (SELECT max(id) FROM job_queue) + row_number() OVER (ORDER BY span_from, hour)
                AS job_ref,
            greatest(span_from, hour) AS date_from,
@@ -9,7 +12,7 @@ WITH pieces AS (
     FROM (
         SELECT *, unnest(range(time_bucket(INTERVAL 1 HOUR, span_from), span_to, INTERVAL 1 HOUR))
                       AS hour
-        FROM covered_spans WHERE loaded_windows = 0
+        FROM gaps WHERE span_from < span_to
     )
 ), fetched AS (
     SELECT pieces.*, count(record_id) AS row_count,

@@ -184,6 +184,11 @@ class Store:
         missing = [log.own for log in logs if not log.own.commits()]
         side_by_side(self.spark, lambda table: table.append(table.read([]), "created"), missing)
 
+    def superseded(self) -> list[str]:
+        """The folders of old states, routes and outcomes that no new reader needs."""
+        keyed = (self.state, self.routes, self.outcomes, self.load_outcomes, self.refused_requests)
+        return [folder for table in keyed for folder in table.superseded()]
+
 
 def scratch_store(spark: SparkSession, data_dir: str, *base_tables: str) -> Store:
     """A new store in the shared folder that continues the named tables of ``data_dir``."""

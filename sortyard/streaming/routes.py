@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.jobs.serving import answer_lookups
@@ -52,44 +52,62 @@ class RouteRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         new = self._received.append(batch, label)
-        span = value_range(new, "job_ref")
-        if span is None or self.derivations.written(label) is not None:
+        oldest_new, _ = value_range(new, "job_ref") or (None, None)
+        if oldest_new is None or self.derivations.written(label) is not None:
             return
-        is_entry = F.col("port").isNotNull()
-        received = self._received.read()
-        recorded = self.derivations.read().drop("refreshed_at")
-        reached = high_water_mark(recorded, "derivation")
-        if reached is None or span[0] > reached:
-            due, codes, publish = new, self._codes.read(), self._routes.upsert
+        reached = high_water_mark(self.derivations.read(), "derivation")
+        is_in_order = reached is None or oldest_new > reached
+        due = new if is_in_order else self._received.read()
+        versions = checkpointed(_versions(due))
+        if is_in_order:
+            codes = self._codes.read().unionByName(_parcel_codes(due))
+            self._routes.upsert(self._routed(codes, versions), label)
         else:
-            due, codes, publish = received, self._codes.read().limit(0), self._routes.replace
-
-        job_ref = F.col("job_ref")
-        versions = checkpointed(
-            due.groupBy(job_ref.alias("derivation")).agg(
-                F.max(F.when(~is_entry, job_ref)).alias("state_job"),
-                F.max(F.when(is_entry, job_ref)).alias("map_job"),
-            )
-        )
-        codes = codes.unionByName(due.where(~is_entry).drop("port"))
+            self._routes.replace(self._routed(_parcel_codes(due), versions), label)
+        self._codes.upsert(latest_per_key(_parcel_codes(new), PARCEL, ["job_ref", "id"]), label)
+        self._record(versions, label)
+
+    def result(self) -> DataFrame:
+        return self._routes.read()
+
+    def _routed(self, codes: DataFrame, versions: DataFrame) -> DataFrame:
+        """The routes that one derivation after each of ``versions`` leaves."""
         routed = last_routed(
             latest_per_key(codes, [*PARCEL, "job_ref"], ["id"]),
-            checkpointed(received.where(is_entry)),
+            checkpointed(self._received.read().where(_is_map_entry())),
             axis_of(versions, "derivation", distinct=False),
         )
-        publish(routed.where(F.col("derivation").isNotNull()), label)
-        self._codes.upsert(latest_per_key(new.where(~is_entry), PARCEL, ["job_ref", "id"]), label)
-        self._record(recorded.join(versions, "derivation", "left_anti").union(versions), label)
-
-    def result(self) -> DataFrame:
-        return self._routes.read()
+        return routed.where(F.col("derivation").isNotNull())
 
     def _record(self, versions: DataFrame, label: str) -> None:
+        """Record the new derivations, and correct those that a late version has changed."""
+        recorded = self.derivations.read().drop("refreshed_at")
         in_force = annotate(
-            versions, [], ["derivation"], state=running_max("state_job"), map=running_max("map_job")
+            recorded.join(versions, "derivation", "left_anti").union(versions),
+            [],
+            ["derivation"],
+            state=running_max("state_job"),
+            map=running_max("map_job"),
         ).select("derivation", F.col("state").alias("state_job"), F.col("map").alias("map_job"))
-        changed = in_force.subtract(self.derivations.read().drop("refreshed_at"))
-        self.derivations.upsert(changed.withColumn("refreshed_at", F.current_timestamp()), label)
+        changed = in_force.subtract(recorded).withColumn("refreshed_at", F.current_timestamp())
+        self.derivations.upsert(changed, label)
+
+
+def _is_map_entry() -> Column:
+    return F.col("port").isNotNull()
+
+
+def _parcel_codes(received: DataFrame) -> DataFrame:
+    return received.where(~_is_map_entry()).drop("port")
+
+
+def _versions(received: DataFrame) -> DataFrame:
+    """Each version as a ``derivation``, which is also its ``state_job`` or its ``map_job``."""
+    job_ref = F.col("job_ref")
+    return received.groupBy(job_ref.alias("derivation")).agg(
+        F.max(F.when(~_is_map_entry(), job_ref)).alias("state_job"),
+        F.max(F.when(_is_map_entry(), job_ref)).alias("map_job"),
+    )
 
 
 class LookupAnswering(StreamJob):

@@ -42,6 +42,8 @@ def test_a_day_in_the_life_of_a_store(spark, tmp_path, capsys):
     capsys.readouterr()
     assert run("status", store=store, now=day(0, 14)) == 0
     assert "serving" in capsys.readouterr().out
+    assert run("superseded", store=store) == 0
+    assert f"{store}/routes/00000001_" in capsys.readouterr().out
     assert run("export-routes", store=store, out=tmp_path / "routes", now=day(0, 14)) == 0
     (exported,) = (tmp_path / "routes").glob("part-*")
     assert json.loads(exported.read_text()) == {"A": 5, "C": 5, "D": 5}
