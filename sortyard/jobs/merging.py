@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.jobs.landing import EMPTY
-from sortyard.operators.latest import latest_per_key, value_range
+from sortyard.operators.latest import latest_per_key, low_water_mark
 from sortyard.plans import state
 from sortyard.rules import DEFAULT_RETENTION, Retention
 from sortyard.session import checkpointed
@@ -106,8 +106,7 @@ def merge_next_batch(
 ) -> DataFrame:
     """Merge only the oldest pending batch, and return its snapshot."""
     pending = pending_batches(store)
-    oldest, _ = value_range(pending, "job_ref") or (None, None)
-    return _merge(store, pending, oldest, now, retention)
+    return _merge(store, pending, low_water_mark(pending, "job_ref"), now, retention)
 
 
 def repair_late_batches(store: Store) -> DataFrame:

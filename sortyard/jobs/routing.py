@@ -7,14 +7,14 @@ from datetime import datetime
 from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant
 from sortyard.jobs.landing import LANDED, REJECTED, log_outcomes
 from sortyard.jobs.merging import Snapshot, known_state, newest_snapshot
 from sortyard.operators.axis import axis_of
-from sortyard.operators.latest import high_water_mark, value_range
+from sortyard.operators.latest import high_water_mark, low_water_mark
 from sortyard.plans import maps, routes
 from sortyard.plans.state import batch_winners
 from sortyard.session import checkpointed
@@ -33,16 +33,20 @@ class Scope(StrEnum):
 
 
 class _Derivation(NamedTuple):
-    """What routes are derived from. Equal inputs give an equal label, which is written once."""
+    """What routes are derived from. Equal inputs give an equal label, which is logged once.
+
+    With a ``first_job``, only the parcels last updated by that batch or a later one are derived.
+    """
 
     snapshot: Snapshot
     map_job: int | None
     scope: Scope
+    first_job: int | None = None
 
     @property
     def label(self) -> str:
-        state = f"{self.snapshot.job_ref}-{self.snapshot.version}"
-        return f"{self.scope}-map-{self.map_job}-state-{state}"
+        parcels = self.scope if self.first_job is None else f"from-{self.first_job}"
+        return f"{parcels}-map-{self.map_job}-state-{self.snapshot.job_ref}-{self.snapshot.version}"
 
 
 def store_pending_maps(store: Store, now: datetime, through: int | None = None) -> DataFrame:
@@ -77,8 +81,7 @@ def store_pending_maps(store: Store, now: datetime, through: int | None = None)
 
 def derive_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) -> DataFrame:
     """Append every candidate port of every parcel to the route log, once per pair of versions."""
-    derivation = _next_derivation(store, scope)
-    return _log_candidates(store, derivation, _parcels_in_scope(store, derivation), now)
+    return _log_candidates(store, _next_derivation(store, scope), now)
 
 
 def served_routes(store: Store) -> DataFrame:
@@ -97,14 +100,17 @@ def refresh_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) ->
     derivation = _next_derivation(store, scope)
     if not _is_behind(store, derivation):
         return store.routes.read().limit(0)
+    label = f"{store.refreshes.last_commit() + 1}-{derivation.label}"
     state_job, map_job = F.lit(derivation.snapshot.job_ref), F.lit(derivation.map_job)
-    parcels = _parcels_in_scope(store, derivation, _changed_since_refresh(store, derivation))
-    derived = _log_candidates(store, derivation, parcels, now).where("is_served")
-    derived = derived.withColumn("derivation", F.greatest(state_job, map_job))
+    derived = (
+        _log_candidates(store, _without_unchanged(store, derivation), now)
+        .where("is_served")
+        .withColumn("derivation", F.greatest(state_job, map_job))
+    )
     if scope is Scope.ACTIVE:
-        published = store.routes.replace(derived, derivation.label)
+        published = store.routes.replace(derived, label)
     else:
-        published = _upsert_routes(store, derived, derivation.label)
+        published = _upsert_routes(store, derived, label)
     refresh = store.spark.range(1, numPartitions=1).withColumns(
         {
             "state_job": state_job,
@@ -114,8 +120,8 @@ def refresh_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) ->
             "state_commit": F.lit(store.state.last_commit()),
         }
     )
-    store.refreshes.append(refresh, derivation.label)
-    logger.info("Published routes %s", derivation.label)
+    store.refreshes.append(refresh, label)
+    logger.info("Routed snapshot %s by map %s", derivation.snapshot.job_ref, derivation.map_job)
     return published
 
 
@@ -144,51 +150,54 @@ def _next_derivation(store: Store, scope: Scope) -> _Derivation:
     return _Derivation(newest_snapshot(store), high_water_mark(store.maps.read(), "job_ref"), scope)
 
 
-def _changed_since_refresh(store: Store, derivation: _Derivation) -> Column | bool:
-    """A condition that every state row meets whose route may differ from the served one.
+def _without_unchanged(store: Store, derivation: _Derivation) -> _Derivation:
+    """Narrow a derivation to the parcels whose route may differ from the served one.
 
     In the history scope no route is ever withdrawn, so while the map stays the same only the
     batches merged since the last refresh count. An hourly refresh then costs one hour of updates.
     """
     refreshes = store.refreshes.commits()
     if derivation.scope is Scope.ACTIVE or not refreshes:
-        return True
+        return derivation
     last = store.refreshes.read(refreshes[-1:]).first()
     if (last.scope, last.map_job) != (derivation.scope, derivation.map_job):
-        return True
-    changed = value_range(store.state.written_after(last.state_commit), "job_ref")
-    return F.col("job_ref") >= changed[0] if changed else False
+        return derivation
+    changes = store.state.written_after(last.state_commit)
+    return derivation._replace(first_job=low_water_mark(changes, "job_ref"))
 
 
-def _parcels_in_scope(
-    store: Store, derivation: _Derivation, wanted: Column | bool = True
-) -> DataFrame:
-    """The parcels to route, with the ``id`` of their snapshot row if the snapshot shows them."""
-    snapshot = derivation.snapshot
-    if derivation.scope is Scope.ACTIVE:
+def _parcels_to_route(store: Store, derivation: _Derivation) -> DataFrame:
+    """The parcels of a derivation, with the ``id`` of their row if the snapshot shows them."""
+    snapshot, _, scope, first_job = derivation
+    if scope is Scope.ACTIVE:
         return snapshot.rows
     if not store.merged_batches.commits():
         return routes.last_inserted(store.snapshots.read())
+
+    def wanted(rows: DataFrame, source_job: str = "job_ref") -> DataFrame:
+        return rows if first_job is None else rows.where(F.col(source_job) >= first_job)
+
     # The state stands in for all earlier snapshots, whose size grows with every batch.
-    is_wanted = F.lit(wanted)
-    known = store.state.read(lambda rows: rows.where(is_wanted)).where(is_wanted)
-    shown = snapshot.rows.withColumn("job_ref", F.col("source_job")).where(is_wanted)
+    known = wanted(store.state.read(prune=wanted))
     parcels = known.select("serial_number", "numeration", F.lit(snapshot.job_ref).alias("job_ref"))
-    return parcels.join(shown.select("serial_number", "id"), "serial_number", "left")
+    shown = wanted(snapshot.rows, "source_job").select("serial_number", "id")
+    return parcels.join(shown, "serial_number", "left")
 
 
-def _log_candidates(
-    store: Store, derivation: _Derivation, parcels: DataFrame, now: datetime
-) -> DataFrame:
-    candidates = routes.route_candidates(parcels, store.maps.version(derivation.map_job))
+def _log_candidates(store: Store, derivation: _Derivation, now: datetime) -> DataFrame:
+    entries = store.maps.version(derivation.map_job)
+    candidates = routes.route_candidates(_parcels_to_route(store, derivation), entries)
     # Ids follow this order, which makes the served entry each parcel's last row in the log.
     in_map_order = candidates.sortWithinPartitions("serial_number", "sortmap_ref")
     return store.route_log.append(in_map_order, derivation.label, now)
 
 
 def _is_behind(store: Store, derivation: _Derivation) -> bool:
-    if store.refreshes.commits() or not store.route_log.has_inherited:
-        return store.refreshes.written(derivation.label) is None
+    """Whether the last refresh had other inputs. Before the first, the route log's links tell."""
+    if refreshes := store.refreshes.commits():
+        return not refreshes[-1].label.endswith(derivation.label)
+    if not store.route_log.has_inherited:
+        return True
     route_log = store.route_log.inherited()
     for ref, log, newest in (
         ("sortmap_ref", store.maps, derivation.map_job),

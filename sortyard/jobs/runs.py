@@ -138,8 +138,7 @@ def route_parcels(
     # The logs only grow, so their size tells whether an earlier run saw the same rows.
     inputs = _digest(batch, retention, updates.select().union(scans.select()).count())
     if not merging.newest_snapshot(store).version.endswith(inputs):
-        known = state.last_updates(state.recent_batches(updates, batch, retention.max_age))
-        active = state.active_parcels(known, scans, batch, retention)
+        active = state.snapshot_of_log(updates, scans, batch, retention)
         version = f"run-{len(store.snapshots.own.commits()) + 1}-{inputs}"
         merging.write_snapshot(store, active, batch.job_ref, version, batch.as_of)
     routing.refresh_routes(store, batch.as_of, routing.Scope.ACTIVE)

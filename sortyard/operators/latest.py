@@ -42,6 +42,11 @@ def high_water_mark(rows: DataFrame, column: Column | str) -> int | None:
     return rows.agg(F.max(column)).first()[0]
 
 
+def low_water_mark(rows: DataFrame, column: Column | str) -> int | None:
+    """The least value of an integer column, or None if there are no rows."""
+    return rows.agg(F.min(column)).first()[0]
+
+
 def value_range(rows: DataFrame, column: Column | str) -> tuple[int, int] | None:
     """The least and greatest value of an integer column, or None if there are no rows."""
     least, greatest = rows.agg(F.min(column), F.max(column)).first()

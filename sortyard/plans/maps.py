@@ -5,7 +5,7 @@ A version may list a code several times. Every entry is a candidate, and the las
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.numbers import parse_integer
@@ -16,6 +16,7 @@ from sortyard.operators.latest import latest_per_key
 from sortyard.operators.ordered import annotate, following, running_sum
 from sortyard.plans.state import PARCEL, UPDATE_ORDER, state_rows
 from sortyard.schemas import MAP_FIELDS, MAP_JOB
+from sortyard.session import checkpointed
 
 
 def newest_version(maps: DataFrame) -> DataFrame:
@@ -99,6 +100,41 @@ def code_coverage(state: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def publication_preview(versions: DataFrame, entries: DataFrame, state: DataFrame) -> DataFrame:
+    """What each valid one of the ``pending_versions`` would do to the parcels of ``state``.
+
+    Against the map ``entries`` in force, parcels are ``moved`` to another port, ``gained`` or
+    ``lost``. The busiest port shows whether a version would overload one exit. Parcels are counted
+    by code first, so more versions cost nothing on the large side.
+    """
+    in_force = served_ports(entries).select("numeration", F.col("port").alias("old_port"))
+    codes = checkpointed(state.groupBy("numeration").count().join(in_force, "numeration", "left"))
+    proposed = version_entries(versions).where("is_accepted").withColumnRenamed("pos", "id")
+
+    def parcels(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    port, old_port, routed = F.col("port"), F.col("old_port"), F.col("routed")
+    routed_now = codes.agg(parcels(old_port.isNotNull())).scalar()
+    return (
+        served_ports(proposed)
+        .join(codes, "numeration", "left")
+        .groupBy("map_job", "port")
+        .agg(
+            parcels(F.lit(True)).alias("routed"),
+            parcels(old_port != port).alias("moved"),
+            parcels(old_port.isNull()).alias("gained"),
+        )
+        .groupBy("map_job")
+        .agg(
+            F.min_by(port, F.struct(-routed, port)).alias("busiest_port"),
+            F.max(routed).alias("busiest_port_parcels"),
+            *(F.sum(name).alias(name) for name in ("routed", "moved", "gained")),
+        )
+        .withColumn("lost", routed_now - (routed - F.col("gained")))
+    )
+
+
 def change_impact(maps: DataFrame, updates: DataFrame) -> DataFrame:
     """Each code whose port differs from the version before, and how many parcels had it then.
 

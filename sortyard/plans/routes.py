@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sortyard.operators.axis import Axis, axis_of
 from sortyard.operators.joins import lookup_join, salted_join
 from sortyard.operators.latest import latest_per_key
-from sortyard.operators.ordered import annotate, following
+from sortyard.operators.ordered import KeyOrder, annotate, following, previous, running_max
 from sortyard.plans.maps import newest_version, served_ports
 from sortyard.plans.state import PARCEL
+from sortyard.session import checkpointed
 
 _GREATEST_ID = 2**63 - 1
 
@@ -52,6 +53,24 @@ def logged_routes(route_log: DataFrame) -> DataFrame:
     )
 
 
+def port_periods(route_log: DataFrame) -> DataFrame:
+    """The route log without its repeats: each barcode's served ``port`` as validity periods.
+
+    At any time a barcode is served by the greatest id logged for it so far. ``valid_to`` is null
+    for the port that it has now.
+    """
+    order = KeyOrder(route_log, PARCEL, ["created_at"])
+    derived = route_log.groupBy(*PARCEL, "created_at").agg(
+        F.max("id").alias("id"), F.max_by("port", "id").alias("port")
+    )
+    port = F.col("served.port")
+    served = checkpointed(order.annotate(derived, served=running_max(F.struct("id", "port"))))
+    changes = order.annotate(served, before=previous(port)).where(~port.eqNullSafe(F.col("before")))
+    return order.annotate(changes, valid_to=following("created_at")).select(
+        *PARCEL, port, F.col("created_at").alias("valid_from"), "valid_to"
+    )
+
+
 def routed_versions(route_log: DataFrame, ref: str, inputs: DataFrame) -> DataFrame:
     """The versions of ``inputs`` whose rows the log names in ``ref``, and when it first did."""
     named = route_log.groupBy(F.col(ref).alias("id")).agg(F.min("created_at").alias("at"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sortyard.functions.text import depot_code
 from sortyard.functions.times import as_utc, from_epoch_micros, instant, shift
 from sortyard.operators.joins import lookup_join
-from sortyard.operators.latest import high_water_mark, latest_per_key, value_range
+from sortyard.operators.latest import high_water_mark, latest_per_key, low_water_mark
 from sortyard.operators.ordered import annotate, remaining_min
 from sortyard.rules import DEFAULT_RETENTION, Retention
 from sortyard.session import checkpointed
@@ -114,9 +114,9 @@ def recent_batches(rows: DataFrame, batch: Batch, max_age: timedelta) -> DataFra
     itself and cannot beat one that is not, so a log of years is cut to a few weeks. Both filters
     are ones that Parquet skips files by.
     """
-    young = rows.where(~is_aged(instant(batch.as_of), max_age))
-    first_young, _ = value_range(young, "job_ref") or (batch.job_ref, None)
-    return rows.where(F.col("job_ref") >= min(first_young, batch.job_ref))
+    job_ref = F.col("job_ref")
+    may_be_active = (job_ref == batch.job_ref) | ~is_aged(instant(batch.as_of), max_age)
+    return rows.where(job_ref >= low_water_mark(rows.where(may_be_active), job_ref))
 
 
 def active_parcels(
@@ -139,6 +139,14 @@ def active_parcels(
     )
 
 
+def snapshot_of_log(
+    updates: DataFrame, scans: DataFrame, batch: Batch, retention: Retention = DEFAULT_RETENTION
+) -> DataFrame:
+    """The snapshot after the last ``batch`` of a raw log, starting from no state."""
+    known = last_updates(recent_batches(updates, batch, retention.max_age))
+    return active_parcels(known, scans, batch, retention)
+
+
 def eviction_preview(
     state: DataFrame, scans: DataFrame, as_of: datetime, retention: Retention = DEFAULT_RETENTION
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sortyard.jobs import landing, queueing, runs
 from sortyard.operators.joins import narrowed_to
-from sortyard.operators.latest import value_range
+from sortyard.operators.latest import low_water_mark
 from sortyard.operators.ordered import annotate, row_number
 from sortyard.plans import feed, windows
 from sortyard.plans.state import PARCEL, last_updates
@@ -136,7 +136,7 @@ def backfill_days(
     """Backfill past days, and list the parcels whose state that set, with the time it replaced."""
     store = scratch_store(spark, data_dir, "job_queue", "ingest_raw")
     source = TableFeed(read_table(spark, data_dir, "feed_records"))
-    first_job, _ = value_range(runs.backfill(store, source, days, offset_days, now), "job_ref")
+    first_job = low_water_mark(runs.backfill(store, source, days, offset_days, now), "job_ref")
     backfilled = store.state.read().where(F.col("job_ref") >= first_job).drop("id")
     before = last_updates(narrowed_to(store.updates.inherited(), backfilled, PARCEL))
     replaced = before.select(*PARCEL, F.col("updated_at").alias("replaced_updated_at"))

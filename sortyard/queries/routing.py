@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.jobs import routing, runs
 from sortyard.plans import maps, routes
-from sortyard.plans.state import last_updates
+from sortyard.plans.state import last_updates, newest_batch, snapshot_of_log
 from sortyard.queries.defaults import NOW
 from sortyard.session import scratch_folder
 from sortyard.sources.feeds import TableFeed
@@ -46,6 +46,16 @@ def parse_route_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.version_entries(maps.pending_versions(jobs, stored))
 
 
+def preview_route_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of each queued map version: the active parcels it would move, gain and lose."""
+    updates, jobs, scans, stored = read_tables(
+        spark, data_dir, "ingest_raw", "job_queue", "scan_log", "sort_map"
+    )
+    active = snapshot_of_log(updates, scans, newest_batch(updates, jobs))
+    pending = maps.pending_versions(jobs, stored)
+    return maps.publication_preview(pending, maps.newest_version(stored), active)
+
+
 def publish_route_map(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Store the valid queued map versions, and re-route every known parcel with the newest."""
     store = scratch_store(spark, data_dir, "job_queue", "sort_map", "ingest_raw")
@@ -74,6 +84,11 @@ def current_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.logged_routes(read_table(spark, data_dir, "derived_cache"))
 
 
+def served_port_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the route log to the periods in which each barcode was sent to one port."""
+    return routes.port_periods(read_table(spark, data_dir, "derived_cache"))
+
+
 def route_parcels_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the routes as served after all batches and maps, leftover old ports included."""
     served = routing.rebuild_routes(scratch_store(spark, data_dir, "ingest_raw", "sort_map"))

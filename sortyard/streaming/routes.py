@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sortyard.jobs.serving import answer_lookups
 from sortyard.operators.axis import axis_of
-from sortyard.operators.latest import high_water_mark, latest_per_key, value_range
+from sortyard.operators.latest import high_water_mark, latest_per_key, low_water_mark
 from sortyard.operators.ordered import annotate, running_max
 from sortyard.plans.lookups import with_freshness
 from sortyard.plans.routes import last_routed
@@ -52,7 +52,7 @@ class RouteRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         new = self._received.append(batch, label)
-        oldest_new, _ = value_range(new, "job_ref") or (None, None)
+        oldest_new = low_water_mark(new, "job_ref")
         if oldest_new is None or self.derivations.written(label) is not None:
             return
         reached = high_water_mark(self.derivations.read(), "derivation")

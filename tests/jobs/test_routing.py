@@ -78,6 +78,17 @@ def test_under_the_same_map_only_the_parcels_of_new_batches_are_derived(sorter):
     assert sorter.ports() == {"stays": 1, "moves": 2, "late": 1}
 
 
+def test_the_scope_can_be_switched_and_switched_back(sorter):
+    sorter.queue_map(("101", 1))
+    for barcode, at in (("aged", day(0)), ("active", day(30))):
+        sorter.land(sorter.queue(at), (barcode, "101", at))
+        runs.advance(sorter.store, at)
+    routing.refresh_routes(sorter.store, day(30), Scope.ACTIVE)
+    assert sorter.ports() == {"active": 1}
+    routing.refresh_routes(sorter.store, day(30), Scope.HISTORY)
+    assert sorter.ports() == {"aged": 1, "active": 1}
+
+
 def test_an_hour_without_updates_still_refreshes_the_routes(spark, sorter):
     feed = feed_of(spark, ("A", "101", day(0, 0.5)), ("B", "101", day(0, 0.5)))
     sorter.queue_map(("101", 1))

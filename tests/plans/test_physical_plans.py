@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sortyard.functions.times import DAY, instant
+from sortyard.functions.times import instant
 from sortyard.plans import history, lookups, maps, routes, state
 from sortyard.sources.feeds import records_between
 from sortyard.sources.store import Store
@@ -34,8 +34,7 @@ def shuffle_keys(plan: str) -> list[str]:
 
 def test_routing_shuffles_each_log_once_after_reducing_it(table):
     batch = state.newest_batch(table("ingest_raw"), table("job_queue"))
-    known = state.last_updates(state.recent_batches(table("ingest_raw"), batch, 21 * DAY))
-    active = state.active_parcels(known, table("scan_log"), batch)
+    active = state.snapshot_of_log(table("ingest_raw"), table("scan_log"), batch)
     plan = physical_plan(routes.route(active, maps.newest_version(table("sort_map"))))
 
     assert shuffle_keys(plan).count("serial_number") + shuffle_keys(plan).count("scanned") == 2
