@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.times import instant
 from sortyard.jobs.landing import EMPTY
 from sortyard.operators.latest import latest_per_key, low_water_mark
 from sortyard.plans import state
@@ -187,6 +188,7 @@ def _merge(
     snapshot = write_snapshot(store, parcels, head, label, now)
 
     settled = F.lit(store.updates.own.last_commit() if due.is_everything else None)
-    store.merged_batches.append(pending.where(is_due).withColumn("settled_commit", settled), label)
+    stamps = {"settled_commit": settled, "created_at": instant(now)}
+    store.merged_batches.append(pending.where(is_due).withColumns(stamps), label)
     logger.info("Merged batches %d to %d into snapshot %d", due.first_job, due.last_job, head)
     return snapshot

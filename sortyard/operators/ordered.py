@@ -150,12 +150,18 @@ class KeyOrder:
             carries = F.broadcast(self._carries(rows, columns))
             result = result.join(carries, F.struct(*self._keys, _SLICE) == F.col("_to"), "left")
             carried = {name: F.col("_carry")[name] for name in columns}
-        return result.withColumns(
+        result = result.withColumns(
             {name: column.combine(F.col(name), carried[name]) for name, column in columns.items()}
-        ).drop(_SLICE, "_to", "_carry")
+        ).drop("_to", "_carry")
+        return result if _SLICE in rows.columns else result.drop(_SLICE)
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of the row's slice, which is 0 if its key is not cut."""
+        """Add ``_slice``: the number of the row's slice, which is 0 if its key is not cut.
+
+        Rows that have it keep it, so several calls of ``annotate`` on them share one shuffle.
+        """
+        if _SLICE in rows.columns:
+            return rows
         if not self._cuts and self._keys:
             return rows.withColumn(_SLICE, F.lit(0))
         point = sort_point(rows, self._keys, self._order)

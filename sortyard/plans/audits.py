@@ -27,24 +27,23 @@ def _union_by_name(*tables: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _completions(snapshots: DataFrame, maps: DataFrame) -> DataFrame:
-    """When each job first had a result: a snapshot for an ingest job, entries for a map job."""
+def job_completions(snapshots: DataFrame, maps: DataFrame, merged_batches: DataFrame) -> DataFrame:
+    """When each job first had a result: a snapshot for an ingest job, entries for a map job.
 
-    def results(rows: DataFrame, job_type: str) -> DataFrame:
-        job = (F.col("job_ref").alias("id"), F.lit(job_type).alias("job_type"))
-        return rows.select(*job, "created_at")
-
-    both = results(snapshots, INGEST_JOB).union(results(maps, MAP_JOB))
-    return both.groupBy("id", "job_type").agg(F.min("created_at").alias("completed_at"))
+    A batch that was merged together with later ones has no snapshot, but is in ``merged_batches``.
+    """
+    tables = ((snapshots, INGEST_JOB), (merged_batches, INGEST_JOB), (maps, MAP_JOB))
+    results = (
+        rows.select(F.col("job_ref").alias("id"), F.lit(job_type).alias("job_type"), "created_at")
+        for rows, job_type in tables
+    )
+    first_result = F.min("created_at").alias("completed_at")
+    return _union_by_name(*results).groupBy("id", "job_type").agg(first_result)
 
 
-def backlog(
-    jobs: DataFrame, snapshots: DataFrame, maps: DataFrame, updates: DataFrame
-) -> DataFrame:
+def backlog(jobs: DataFrame, completions: DataFrame, updates: DataFrame) -> DataFrame:
     """The jobs without a result, ranked oldest first, with the raw rows they have landed."""
-    incomplete = checkpointed(
-        jobs.join(_completions(snapshots, maps), ["id", "job_type"], "left_anti")
-    )
+    incomplete = checkpointed(jobs.join(completions, ["id", "job_type"], "left_anti"))
     landed = updates.groupBy(F.col("job_ref").alias("id")).count()
     return (
         annotate(incomplete, [], ["id"], backlog_rank=row_number())
@@ -60,13 +59,17 @@ def backlog(
 
 
 def status_at_arrival(
-    jobs: DataFrame, snapshots: DataFrame, maps: DataFrame, route_log: DataFrame
+    jobs: DataFrame,
+    completions: DataFrame,
+    snapshots: DataFrame,
+    maps: DataFrame,
+    route_log: DataFrame,
 ) -> DataFrame:
     """What each job found on arrival: unfinished work, routes behind their inputs, or neither.
 
     A job sees the jobs with a smaller id, and the results written by its own queue time.
     """
-    completions = checkpointed(_completions(snapshots, maps))
+    completions = checkpointed(completions)
     size = jobs.count()
     is_ingest = F.col("job_type") == INGEST_JOB
     queue = checkpointed(

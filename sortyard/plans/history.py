@@ -186,7 +186,7 @@ def _appearances(snapshots: DataFrame) -> tuple[DataFrame, KeyOrder, Axis]:
     rows = latest_per_key(snapshots.drop("created_at"), ["serial_number", "job_ref"], ["id"])
     order = KeyOrder(snapshots, PARCEL, ["job_ref"], longest=versions.size)
     linked = order.annotate(
-        versions.locate(rows, position=F.col("job_ref")),
+        order.with_slices(versions.locate(rows, position=F.col("job_ref"))),
         earlier=previous(F.struct("position", "numeration", "updated_at")),
         next_position=following("position"),
     )

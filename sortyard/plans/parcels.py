@@ -48,7 +48,7 @@ def depot_stays(updates: DataFrame) -> DataFrame:
     order = KeyOrder(updates, PARCEL, EVENT_ORDER)
     depot, row = F.col("logistics_point_id"), F.col("row")
     arrivals = order.annotate(
-        updates.select(*PARCEL, *EVENT_ORDER, depot),
+        order.with_slices(updates.select(*PARCEL, *EVENT_ORDER, depot)),
         came_from=previous(depot),
         row=row_number(),
         rows=key_count("id"),
@@ -155,9 +155,8 @@ def scan_bursts(scans: DataFrame, max_gap: timedelta = timedelta(minutes=15)) ->
     at = F.col("created_at")
     continues = (at <= shift("before", max_gap)).eqNullSafe(True)
     goes_on = (F.col("after") <= shift(at, max_gap)).eqNullSafe(True)
-    in_bursts = order.annotate(scans, before=previous(at), after=following(at)).where(
-        continues | goes_on
-    )
+    linked = order.annotate(order.with_slices(scans), before=previous(at), after=following(at))
+    in_bursts = linked.where(continues | goes_on)
     return (
         order.annotate(in_bursts, first_scan=running_max(F.when(~continues, at)))
         .groupBy(*PARCEL, "first_scan")

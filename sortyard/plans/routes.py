@@ -65,7 +65,8 @@ def port_periods(route_log: DataFrame) -> DataFrame:
     )
     port = F.col("served.port")
     served = checkpointed(order.annotate(derived, served=running_max(F.struct("id", "port"))))
-    changes = order.annotate(served, before=previous(port)).where(~port.eqNullSafe(F.col("before")))
+    linked = order.annotate(order.with_slices(served), before=previous(port))
+    changes = linked.where(~port.eqNullSafe(F.col("before")))
     return order.annotate(changes, valid_to=following("created_at")).select(
         *PARCEL, port, F.col("created_at").alias("valid_from"), "valid_to"
     )

@@ -111,8 +111,8 @@ def recent_batches(rows: DataFrame, batch: Batch, max_age: timedelta) -> DataFra
     """Those updates or state ``rows`` that can bear on the snapshot of ``batch``.
 
     They start with the first batch that has a row younger than ``max_age``. An earlier row is aged
-    itself and cannot beat one that is not, so a log of years is cut to a few weeks. Both filters
-    are ones that Parquet skips files by.
+    itself and cannot beat one that is not, so a log of years is cut to a few weeks, plus however
+    far ahead its rows are dated. Both filters are ones that Parquet skips files by.
     """
     job_ref = F.col("job_ref")
     may_be_active = (job_ref == batch.job_ref) | ~is_aged(instant(batch.as_of), max_age)

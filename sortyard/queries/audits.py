@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sortyard.plans import audits, feed, validation, windows
 from sortyard.queries.defaults import NOW
+from sortyard.sources.store import Store
 from sortyard.sources.tables import read_table, read_tables
 
 _LINKED_TABLES = ("job_queue", "ingest_raw", "ingest_acc", "sort_map", "derived_cache")
@@ -40,18 +41,19 @@ def incomplete_batches(
     spark: SparkSession, data_dir: str, job_type: str | None = None, before: int | None = None
 ) -> DataFrame:
     """The backlog of jobs without a result, oldest first; optionally of one type or below an id."""
-    jobs, *logs = read_tables(spark, data_dir, "job_queue", "ingest_acc", "sort_map", "ingest_raw")
+    jobs, updates = read_tables(spark, data_dir, "job_queue", "ingest_raw")
     if job_type is not None:
         jobs = jobs.where(F.col("job_type") == job_type)
     if before is not None:
         jobs = jobs.where(F.col("id") < before)
-    return audits.backlog(jobs, *logs)
+    return audits.backlog(jobs, _completions(spark, data_dir), updates)
 
 
 def derivation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each job's arrival, the high-water marks and whether the routes were up to date."""
-    tables = read_tables(spark, data_dir, "job_queue", "ingest_acc", "sort_map", "derived_cache")
-    return audits.status_at_arrival(*tables)
+    jobs = read_table(spark, data_dir, "job_queue")
+    results = read_tables(spark, data_dir, "ingest_acc", "sort_map", "derived_cache")
+    return audits.status_at_arrival(jobs, _completions(spark, data_dir), *results)
 
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,8 @@ def unlanded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the source with the raw log: every record that has not landed, and why."""
     tables = read_tables(spark, data_dir, "feed_records", "ingest_raw", "job_queue")
     return feed.unlanded_records(*tables)
+
+
+def _completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshots, maps = read_tables(spark, data_dir, "ingest_acc", "sort_map")
+    return audits.job_completions(snapshots, maps, Store(spark, data_dir).merged_batches.read())

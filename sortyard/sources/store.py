@@ -162,7 +162,9 @@ class Store:
         )
         # The batches in the state, and a write of the raw log up to which all is merged.
         self.merged_batches = AppendTable(
-            spark, f"{root}/merged_batches", "job_ref bigint, last_id bigint, settled_commit int"
+            spark,
+            f"{root}/merged_batches",
+            "job_ref bigint, last_id bigint, settled_commit int, created_at timestamp",
         )
         # When routes were published, and from which snapshot, map version and write of the state.
         self.refreshes = AppendTable(

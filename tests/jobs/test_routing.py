@@ -7,7 +7,7 @@ import pytest
 from sortyard.jobs import merging, routing, runs
 from sortyard.jobs.routing import Scope
 from sortyard.plans.routes import logged_routes
-from sortyard.queries.audits import store_integrity_audit
+from sortyard.queries.audits import incomplete_batches, store_integrity_audit
 from sortyard.rules import Retention
 from sortyard.schemas import STORE_TABLES
 from sortyard.sources.store import Store
@@ -58,6 +58,7 @@ def test_the_scope_decides_whether_hidden_and_unmapped_parcels_are_served(sorter
     assert expected.items() <= logged.items()
     broken = store_integrity_audit(sorter.spark, store.root).where("violations > 0")
     assert_rows(broken, [("map_repeat",)], "check_name")
+    assert incomplete_batches(sorter.spark, store.root).isEmpty()
 
 
 def test_under_the_same_map_only_the_parcels_of_new_batches_are_derived(sorter):
