@@ -107,7 +107,7 @@ def refresh_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) ->
         .where("is_served")
         .withColumn("derivation", F.greatest(state_job, map_job))
     )
-    if scope is Scope.ACTIVE:
+    if scope == Scope.ACTIVE:
         published = store.routes.replace(derived, label)
     else:
         published = _upsert_routes(store, derived, label)
@@ -116,7 +116,7 @@ def refresh_routes(store: Store, now: datetime, scope: Scope = Scope.HISTORY) ->
             "state_job": state_job,
             "map_job": map_job,
             "refreshed_at": instant(now),
-            "scope": F.lit(scope.value),
+            "scope": F.lit(str(scope)),
             "state_commit": F.lit(store.state.last_commit()),
         }
     )
@@ -157,7 +157,7 @@ def _without_unchanged(store: Store, derivation: _Derivation) -> _Derivation:
     batches merged since the last refresh count. An hourly refresh then costs one hour of updates.
     """
     refreshes = store.refreshes.commits()
-    if derivation.scope is Scope.ACTIVE or not refreshes:
+    if derivation.scope == Scope.ACTIVE or not refreshes:
         return derivation
     last = store.refreshes.read(refreshes[-1:]).first()
     if (last.scope, last.map_job) != (derivation.scope, derivation.map_job):
@@ -169,7 +169,7 @@ def _without_unchanged(store: Store, derivation: _Derivation) -> _Derivation:
 def _parcels_to_route(store: Store, derivation: _Derivation) -> DataFrame:
     """The parcels of a derivation, with the ``id`` of their row if the snapshot shows them."""
     snapshot, _, scope, first_job = derivation
-    if scope is Scope.ACTIVE:
+    if scope == Scope.ACTIVE:
         return snapshot.rows
     if not store.merged_batches.commits():
         return routes.last_inserted(store.snapshots.read())

@@ -15,7 +15,7 @@ from sortyard.operators.ordered import annotate, row_number
 from sortyard.plans import feed, windows
 from sortyard.plans.state import PARCEL, last_updates
 from sortyard.queries.defaults import NOW
-from sortyard.sources.feeds import ArchiveFeed, TableFeed
+from sortyard.sources.feeds import PagedFeed, TableFeed
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy
 from sortyard.sources.responses import UPDATE_COLUMNS, job_delivery
 from sortyard.sources.store import scratch_store
@@ -50,11 +50,10 @@ def dispatch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_source(
     spark: SparkSession, data_dir: str, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Request every queued window from an archive of the feed, with a timeout and retries."""
+    """Request every queued window from the feed, with a timeout and retries; give its records."""
     store = scratch_store(spark, data_dir, "job_queue")
-    archive = f"{store.root}/feed_archive"
-    ArchiveFeed.write(read_table(spark, data_dir, "feed_records"), archive)
-    delivery = ArchiveFeed(spark, archive, policy).fetch(windows.job_windows(store.jobs.read()))
+    source = PagedFeed(read_table(spark, data_dir, "feed_records"), policy)
+    delivery = source.fetch(windows.job_windows(store.jobs.read()))
     landing.report_failures(store, delivery)
     record_id = F.col("pos").alias("record_id")
     return delivery.records.select("job_ref", record_id, "serial_number", "updated_at")

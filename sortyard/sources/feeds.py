@@ -1,7 +1,7 @@
 """The upstream feed of parcel changes, in the three forms in which jobs can fetch from it.
 
-``HttpFeed`` is the live service, ``ArchiveFeed`` an indexed copy of it for backfills, and
-``TableFeed`` any table of its records. All take windows with both ends included.
+``HttpFeed`` is the live service and ``TableFeed`` a table of its records. ``PagedFeed`` requests
+windows like the first and reads records like the second. All take windows with both ends included.
 """
 
 from __future__ import annotations
@@ -15,28 +15,14 @@ from datetime import UTC, datetime
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.evaluation import computed_once
-from sortyard.functions.numbers import floor_div
-from sortyard.functions.times import (
-    DAY,
-    HOUR,
-    MILLISECOND,
-    instant,
-    parse_iso,
-    shift,
-    slot_of,
-    utc_date,
-)
-from sortyard.operators.joins import lookup_join
-from sortyard.operators.latest import value_range
+from sortyard.functions.times import DAY, MILLISECOND, instant, parse_iso, shift, slot_of, utc_date
 from sortyard.operators.ranges import range_join
 from sortyard.session import checkpointed
-from sortyard.sources.commits import conform, read_parquet
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy, Request, ask_windows
-from sortyard.sources.files import matching_paths
 from sortyard.sources.responses import UPDATE_COLUMNS, Delivery, first_usable, job_delivery
 
 # The failure of a job whose window lacks a readable bound. No source is asked for it.
@@ -78,12 +64,8 @@ class TableFeed:
 
     def fetch(self, windows: DataFrame) -> Delivery:
         bounded = _bounded(windows)
-        span = bounded.agg(F.min(F.unix_micros("date_from")), F.max(F.unix_micros("date_to")))
-        start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span.first())
-        candidates = records_between(self._records, start, end)
-        matched = range_join(candidates, bounded, "updated_at", "date_from", "date_to")
         answered = bounded.select("job_ref", F.lit(None).cast("string").alias("failure"))
-        return Delivery(_with_bad_windows(answered, windows), _in_source_order(matched))
+        return Delivery(_with_bad_windows(answered, windows), _records_in(self._records, bounded))
 
 
 class HttpFeed:
@@ -103,58 +85,41 @@ class HttpFeed:
         return Delivery(_with_bad_windows(units, windows), records)
 
 
-class ArchiveFeed:
-    """A copy of the feed in time order, with an index of its hourly pages.
+class PagedFeed:
+    """A table of records whose windows are requested one by one, with a timeout and retries.
 
-    A window is requested as from the live feed, under the same ``policy``, but the answer only
-    lists the pages that hold its changes. Spark then reads those pages, so a window of any size
-    is shared by many tasks.
+    The answer to a request does not hold the records. It lists which stretches of the table's
+    pages lie in the window, and Spark then reads those, so a window of any size is shared by many
+    tasks. A window that gets no answer yields nothing.
     """
 
-    _PAGES = (
-        "record_id bigint, serial_number string, logistics_point_id bigint, "
-        "logistics_point_name string, updated_at timestamp, page bigint"
-    )
-    _INDEX = "first_page bigint, last_page bigint"
-    _LISTING = "array<struct<page: bigint, first_ms: bigint, last_ms: bigint>>"
+    _LISTING = "array<struct<first_ms: bigint, last_ms: bigint>>"
 
-    # An index row spans at most this many hours, so all four-digit years take under 90,000 rows.
-    _PAGES_PER_INDEX_ROW = 1024
+    # ISO times have four-digit years, so there are under 125,000 pages however large the table is.
+    _PAGE_LENGTH = 30 * DAY
 
-    def __init__(
-        self, spark: SparkSession, folder: str, policy: FetchPolicy = DEFAULT_POLICY
-    ) -> None:
-        if not matching_paths(spark, f"{folder}/index/_SUCCESS"):
-            raise FileNotFoundError(f"there is no complete feed archive in {folder}")
-        index = read_parquet(spark, self._INDEX, [f"{folder}/index"])
-        self.request = _index_request([tuple(row) for row in index.collect()])
-        self._pages = read_parquet(spark, self._PAGES, [f"{folder}/pages"])
-        self._policy = policy
-
-    @classmethod
-    def write(cls, records: DataFrame, folder: str) -> None:
-        """Archive ``feed_records`` rows in a new folder. Those without a time are in no window."""
-        pages = timed_records(records).withColumn("page", slot_of("updated_at", HOUR))
-        pages.dropna(subset="page").orderBy("page", "record_id").write.parquet(f"{folder}/pages")
-        index = (
-            read_parquet(records.sparkSession, cls._PAGES, [f"{folder}/pages"])
-            .groupBy(floor_div(F.col("page"), cls._PAGES_PER_INDEX_ROW))
-            .agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"))
+    def __init__(self, records: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> None:
+        at = F.unix_millis("updated_at")
+        pages = (
+            timed_records(records)
+            .dropna(subset="updated_at")
+            .groupBy(slot_of("updated_at", self._PAGE_LENGTH))
+            .agg(F.min(at), F.max(at))
         )
-        conform(index, cls._INDEX).write.parquet(f"{folder}/index")
+        self.request = _listing_request([(first, last) for _, first, last in pages.collect()])
+        self._records = records
+        self._policy = policy
 
     def fetch(self, windows: DataFrame) -> Delivery:
         answers = first_usable(ask_windows(_bounded(windows), self.request, self._policy))
-        listed = checkpointed(
-            answers.select("job_ref", "failure", F.inline_outer(F.from_json("body", self._LISTING)))
-        )
-        first_page, last_page = value_range(listed, "page") or (0, -1)
-        pages = self._pages.where(F.col("page").between(first_page, last_page))
-        matched = lookup_join(pages, listed, ["page"]).where(
-            F.unix_millis("updated_at").between(F.col("first_ms"), F.col("last_ms"))
+        answers = checkpointed(answers)
+        stretches = answers.select("job_ref", F.inline(F.from_json("body", self._LISTING))).select(
+            "job_ref",
+            F.timestamp_millis("first_ms").alias("date_from"),
+            F.timestamp_millis("last_ms").alias("date_to"),
         )
-        asked = listed.select("job_ref", "failure").distinct()
-        return Delivery(_with_bad_windows(asked, windows), _in_source_order(matched))
+        units = _with_bad_windows(answers.select("job_ref", "failure"), windows)
+        return Delivery(units, _records_in(self._records, stretches))
 
 
 def http_request(url: str, headers: Mapping[str, str]) -> Request:
@@ -177,7 +142,7 @@ def http_request(url: str, headers: Mapping[str, str]) -> Request:
     return request
 
 
-def _index_request(index: Sequence[tuple[int, int]]) -> Request:
+def _listing_request(pages: Sequence[tuple[int, int]]) -> Request:
     def epoch_millis(bound: str) -> int:
         # An open-ended window reaches the year 10000 in local time, which datetime cannot hold.
         text = bound.replace("Z", "+00:00")
@@ -185,13 +150,9 @@ def _index_request(index: Sequence[tuple[int, int]]) -> Request:
         return int(np.datetime64(text[:-6], "ms").astype("int64")) - ahead // MILLISECOND
 
     def request(date_from: str, date_to: str, timeout: float) -> tuple[int, str]:
-        bounds = {"first_ms": epoch_millis(date_from), "last_ms": epoch_millis(date_to)}
-        start, end = (bound // (HOUR // MILLISECOND) for bound in bounds.values())
-        listing = [
-            {"page": page, **bounds}
-            for first, last in index
-            for page in range(max(first, start), min(last, end) + 1)
-        ]
+        start, end = epoch_millis(date_from), epoch_millis(date_to)
+        overlaps = ((max(first, start), min(last, end)) for first, last in pages)
+        listing = [{"first_ms": low, "last_ms": high} for low, high in overlaps if low <= high]
         return 200, json.dumps(listing)
 
     return request
@@ -206,6 +167,11 @@ def _with_bad_windows(asked: DataFrame, windows: DataFrame) -> DataFrame:
     return asked.unionByName(unbounded.select("job_ref", F.lit(BAD_WINDOW).alias("failure")))
 
 
-def _in_source_order(matched: DataFrame) -> DataFrame:
+def _records_in(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The ``records`` of each job's ``ranges``, placed in the source's order."""
+    span = ranges.agg(F.min(F.unix_micros("date_from")), F.max(F.unix_micros("date_to"))).first()
+    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
+    candidates = records_between(records, start, end)
+    matched = range_join(candidates, ranges, "updated_at", "date_from", "date_to")
     fetch_id, pos = F.col("job_ref").alias("fetch_id"), F.col("record_id").alias("pos")
     return checkpointed(matched.select("job_ref", fetch_id, pos, *UPDATE_COLUMNS))

@@ -9,13 +9,12 @@ import urllib.error
 from datetime import timedelta
 from unittest import mock
 
-import pytest
-
-from sortyard.jobs.landing import assess
+from sortyard.jobs.landing import assess, report_failures
 from sortyard.plans.windows import job_windows
 from sortyard.sources import fetching
-from sortyard.sources.feeds import ArchiveFeed, HttpFeed, TableFeed, http_request
+from sortyard.sources.feeds import HttpFeed, PagedFeed, TableFeed, http_request
 from sortyard.sources.fetching import FetchPolicy, ask_windows
+from sortyard.sources.store import Store
 from tests.support.frames import assert_rows, frame, utc
 from tests.support.sorter import day
 
@@ -93,7 +92,7 @@ def test_an_error_status_is_an_answer():
         assert http_request(URL, {})("from", "to", 30.0) == (429, "Too Many Requests")
 
 
-def test_archive_and_table_agree_on_windows_of_any_length(spark, tmp_path):
+def test_both_table_feeds_answer_windows_of_any_length(spark):
     first, last = "0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999Z"
     old, recent = "1800-06-01T12:00:00Z", "2024-10-27T02:30:00+01:00"
     times = [first, old, recent, last]
@@ -106,13 +105,19 @@ def test_archive_and_table_agree_on_windows_of_any_length(spark, tmp_path):
     ]
     expected = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 1), (2, 2), (2, 3), (4, 0), (4, 1)]
 
-    folder = f"file://{tmp_path}/with space"
-    ArchiveFeed.write(records, folder)
-    for feed in (TableFeed(records), ArchiveFeed(spark, folder, ONE_QUICK_RETRY)):
+    for feed in (TableFeed(records), PagedFeed(records, ONE_QUICK_RETRY)):
         delivery = feed.fetch(job_windows(frame(spark, "job_queue", jobs)))
         assert_rows(delivery.records, expected, "job_ref", "pos")
 
 
-def test_an_unfinished_archive_is_refused(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="archive"):
-        ArchiveFeed(spark, str(tmp_path))
+def test_a_window_whose_pages_are_never_listed_yields_nothing_and_is_reported(spark, tmp_path):
+    rows = [(hour, "A", 1, "101", day(0, hour + 0.5).isoformat()) for hour in range(2)]
+    feed = PagedFeed(frame(spark, "feed_records", rows), ONE_QUICK_RETRY)
+    listing = feed.request
+    feed.request = lambda start, *rest: (500, "") if "T03:" in start else listing(start, *rest)
+    hours = [(hour, day(0, hour), day(0, hour + 1)) for hour in range(2)]
+    delivery = feed.fetch(frame(spark, WINDOWS, hours))
+
+    assert_rows(delivery.records, [(0, 0)], "job_ref", "pos")
+    reported = report_failures(Store(spark, str(tmp_path)), delivery)
+    assert_rows(reported, [(1, "failed", "http_error", 0)])
