@@ -47,7 +47,7 @@ def assess(delivery: Delivery, unit: str = "job_ref") -> DataFrame:
         .otherwise(LANDED)
     )
     return delivery.units.join(received, unit, "left").select(
-        unit,
+        *delivery.units.drop("failure").columns,
         status.alias("status"),
         reason.alias("reason"),
         F.zeroifnull("row_count").alias("row_count"),

@@ -65,10 +65,9 @@ def pending_batches(store: Store) -> DataFrame:
     """
     landed = _unsettled_rows(store).groupBy("job_ref")
     with_rows = landed.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    empty = store.outcomes.read().where(F.col("status") == EMPTY)
-    batches = with_rows.unionByName(
-        empty.select("job_ref", F.lit(0).alias("last_id")), allowMissingColumns=True
-    )
+    outcomes = store.outcomes.read().unionByName(store.response_outcomes.read().drop("response_id"))
+    empty = outcomes.where(F.col("status") == EMPTY).select("job_ref", F.lit(0).alias("last_id"))
+    batches = with_rows.unionByName(empty.distinct(), allowMissingColumns=True)
     merged = store.merged_batches.read()
     return checkpointed(batches.join(merged, ["job_ref", "last_id"], "left_anti"))
 

@@ -74,15 +74,16 @@ def first_usable(responses: DataFrame) -> DataFrame:
 
 def job_delivery(responses: DataFrame) -> Delivery:
     """Responses as whole jobs. A job has failed if any of its fetches has no usable response."""
-    return _delivery(first_usable(responses), "job_ref")
+    return _delivery(first_usable(responses), ["job_ref"])
 
 
 def response_delivery(responses: DataFrame) -> Delivery:
     """Distinct responses as units of their own, whatever became of the rest of their job."""
-    return _delivery(responses.withColumn("failure", response_failure()), "response_id")
+    judged = responses.withColumn("failure", response_failure())
+    return _delivery(judged, ["response_id", "job_ref"])
 
 
-def _delivery(bodies: DataFrame, unit: str) -> Delivery:
+def _delivery(bodies: DataFrame, unit: list[str]) -> Delivery:
     elements = F.when(F.col("failure").isNull(), json_objects(F.col("body"), FEED_FIELDS))
     origin = ("job_ref", "fetch_id", "response_id", "failure")
     element = F.col("element")

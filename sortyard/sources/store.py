@@ -147,7 +147,7 @@ class Store:
         self.response_outcomes = AppendTable(
             spark,
             f"{root}/response_outcomes",
-            "response_id bigint, status string, reason string, row_count bigint",
+            "response_id bigint, job_ref bigint, status string, reason string, row_count bigint",
         )
         # The same for bulk loads.
         self.load_outcomes = KeyedTable(

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import json
 
+from sortyard.queries.streams import stream_routing_service
 from sortyard.sources.store import Store
 from sortyard.sources.tables import stream_table
 from sortyard.streaming.service import RoutingService
 from tests.support.arrivals import deliver
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, write_tables
 from tests.support.sorter import day
 from tests.support.stops import run_with_stops
 
@@ -15,6 +16,10 @@ def map_job(job_ref: int, hour: float, port: int) -> tuple:
     return job_ref, "sort_map", json.dumps([{"numeration": "101", "port": port}]), day(0, hour)
 
 
+def ingest_job(job_ref: int, hour: float) -> tuple:
+    return job_ref, "ingest", "{}", day(0, hour)
+
+
 def response(job_ref: int, hour: float, *barcodes: str) -> tuple:
     members = {"logisticsPointId": 1, "logisticsPointName": "101", "updatedAt": day(0).isoformat()}
     body = json.dumps([{"serialNumber": barcode, **members} for barcode in barcodes])
@@ -32,11 +37,11 @@ def test_hits_feed_back_as_scans_across_restarts(spark, tmp_path):
         streams = (stream_table(spark, str(inbox), name) for name in RoutingService.INPUTS)
         return RoutingService(*streams, store).run().select("serial_number", "port", "hits")
 
-    arrive([map_job(1, 0, port=4), (2, "ingest", "{}", day(0, 1))], [response(2, 1, "A", "B")])
+    arrive([map_job(1, 0, port=4), ingest_job(2, 1)], [response(2, 1, "A", "B")])
     assert_rows(run(), [("A", 4, 0), ("B", 4, 0)])
 
     first_lookups = [(1, "A", day(0, 1.5)), (2, "C", day(0, 1.5))]
-    arrive([(3, "ingest", "{}", day(0, 2))], [response(3, 2, "C")], first_lookups)
+    arrive([ingest_job(3, 2)], [response(3, 2, "C")], first_lookups)
     assert_rows(run_with_stops(run), [("A", None, 1), ("B", 4, 0), ("C", 4, 0)])
 
     later_lookups = [(3, "A", day(0, 3)), (4, "B", day(0, 3)), (5, "C", day(0, 9))]
@@ -54,3 +59,14 @@ def test_hits_feed_back_as_scans_across_restarts(spark, tmp_path):
     )
     assert_rows(store.scans.read().drop("id"), [("A", 4, day(0, 1.5)), ("B", 0, day(0, 3))])
     assert store.updates.read().count() == 3
+
+
+def test_an_empty_response_keeps_the_routes_fresh(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "inbox",
+        job_queue=[map_job(1, 0, port=4), ingest_job(2, 1), ingest_job(3, 5)],
+        feed_responses=[response(2, 1, "A"), response(3, 5)],
+        lookup_requests=[(1, "A", day(0, 6))],
+    )
+    stream_routing_service(spark, data_dir, f"{tmp_path}/store")
+    assert_rows(Store(spark, f"{tmp_path}/store").answers.read(), [("ok", 4)], "status", "port")
