@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sortyard.functions.times import instant, parse_iso
 from sortyard.operators import bloom
 from sortyard.plans import lookups
+from sortyard.plans.audits import verified_profile
 from sortyard.rules import ROUTE_TTL
 from sortyard.schemas import STORE_TABLES
 from sortyard.session import checkpointed
@@ -87,11 +88,15 @@ def export_barcode_filter(routes: DataFrame, folder: str) -> DataFrame:
 
 
 def export_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
-    """Dump a stored table to JSON files in a new ``folder``, and return them as read back."""
+    """Dump a stored table to JSON files in a new ``folder``.
+
+    Returns the totals of the files as read back, which prove them complete or fail to compute.
+    """
     if name not in STORE_TABLES:
         raise ValueError(f"{name!r} is no stored table; choose from {', '.join(STORE_TABLES)}")
-    exports.write_rows(read_table(spark, data_dir, name), folder)
-    return exports.read_rows(spark, folder, STORE_TABLES[name])
+    rows = read_table(spark, data_dir, name)
+    exports.write_rows(rows, folder)
+    return verified_profile(name, rows, exports.read_rows(spark, folder, STORE_TABLES[name]))
 
 
 def export_feed_range(

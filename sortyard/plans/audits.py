@@ -224,11 +224,16 @@ def integrity_report(
     return reduce(DataFrame.union, checks)
 
 
-def table_profile(name: str, rows: DataFrame) -> DataFrame:
-    """One row of totals by which a copy of a stored table can be checked against the original."""
-    text_columns = [column for column, data_type in rows.dtypes if data_type == "string"]
+def verified_profile(name: str, original: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row of totals for the ``copy`` of a stored table.
+
+    Computing it fails unless the copy has the row count of the ``original``, and the same checksum
+    over all values.
+    """
+    fingerprint = F.struct(F.count("*"), F.bit_xor(F.xxhash64(*original.columns)))
+    text_columns = [column for column, data_type in copy.dtypes if data_type == "string"]
     characters = sum(F.length(column).cast("bigint") for column in text_columns)
-    return rows.agg(
+    totals = copy.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.min("id").alias("min_id"),
@@ -236,4 +241,8 @@ def table_profile(name: str, rows: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"),
         F.zeroifnull(F.sum(characters)).alias("text_chars"),
+        fingerprint.alias("fingerprint"),
     )
+    is_complete = F.col("fingerprint") == original.agg(fingerprint).scalar()
+    check = F.assert_true(is_complete, f"the copy of {name} differs from the table")
+    return totals.where(check.isNull()).drop("fingerprint")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sortyard.functions.times import instant
 from sortyard.jobs import serving
 from sortyard.plans import feedback, lookups
-from sortyard.plans.audits import table_profile
 from sortyard.plans.feed import range_request_results
 from sortyard.plans.maps import newest_version
 from sortyard.plans.routes import logged_routes
@@ -85,11 +84,11 @@ def routes_export(
 
 
 def table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump each stored table to JSON, and describe what reading the files back gives."""
+    """Dump each stored table to JSON, check the files against it, and give their totals."""
     folder = scratch_folder(spark, "tables")
 
     def exported(name: str) -> DataFrame:
-        return table_profile(name, serving.export_table(spark, data_dir, name, f"{folder}/{name}"))
+        return serving.export_table(spark, data_dir, name, f"{folder}/{name}")
 
     return reduce(DataFrame.union, side_by_side(spark, exported, STORE_TABLES))
 

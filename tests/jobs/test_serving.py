@@ -4,9 +4,12 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sortyard.functions.times import MICROSECOND
 from sortyard.jobs import serving
+from sortyard.plans.audits import verified_profile
 from sortyard.plans.lookups import with_freshness
 from sortyard.schemas import STORE_TABLES
 from sortyard.sources import exports
@@ -64,10 +67,19 @@ def test_route_objects_are_plain_json_that_hold_each_barcode_once(spark, tmp_pat
 
 @pytest.mark.parametrize("name", STORE_TABLES)
 def test_a_table_dump_changes_no_value(spark, odd_dir, tmp_path, name):
-    dump = serving.export_table(spark, odd_dir, name, f"{tmp_path}/out")
+    serving.export_table(spark, odd_dir, name, f"{tmp_path}/out")
+    dump = exports.read_rows(spark, f"{tmp_path}/out", STORE_TABLES[name])
     assert rows_of(dump) == rows_of(read_table(spark, odd_dir, name))
 
 
+def test_a_copy_that_lacks_a_row_or_alters_a_value_is_an_error(spark, odd_dir):
+    scans = read_table(spark, odd_dir, "scan_log")
+    trimmed = scans.withColumn("serial_number", F.trim("serial_number"))
+    for copy in (scans.offset(1), scans.limit(0), trimmed):
+        with pytest.raises(PySparkException, match="differs from the table"):
+            verified_profile("scan_log", scans, copy).collect()
+
+
 @pytest.mark.parametrize("name", ["feed_records", "../scan_log", "SCAN_LOG"])
 def test_only_stored_tables_can_be_dumped(spark, odd_dir, tmp_path, name):
     with pytest.raises(ValueError, match="no stored table"):
