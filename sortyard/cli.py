@@ -117,7 +117,9 @@ def route(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def serve(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream the jobs, responses and lookups that arrive in a data folder into a store."""
-    streams = (stream_table(spark, args.data, name) for name in RoutingService.INPUTS)
+    streams = (
+        stream_table(spark, args.data, name, args.files_per_step) for name in RoutingService.INPUTS
+    )
     service = RoutingService(*streams, Store(spark, args.store), _retention(args))
     service.start(args.every).awaitTermination()
     return service.result()
@@ -160,6 +162,7 @@ _OPTIONS = {
     "--now": {"default": "now", "type": _time, "help": "ISO time to use instead of the clock"},
     "--as-of": {"type": _time, "help": "ISO time of the snapshot (default: the last batch's)"},
     "--every": {"type": _seconds, "help": "seconds between steps (default: stop when done)"},
+    "--files-per-step": {"type": int, "help": "files of each input per step (default: all)"},
     "--scope": {
         "default": routing.Scope.HISTORY,
         "type": routing.Scope,
@@ -197,7 +200,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[
     export_table: ("--store", "--table", "--out"),
     export_feed: ("--data", "--since", "--until", "--out"),
     route: ("--data", "--out", "--as-of", *_RETENTION),
-    serve: ("--store", "--data", "--every", *_RETENTION),
+    serve: ("--store", "--data", "--every", "--files-per-step", *_RETENTION),
     query: ("name", "--data", "--save"),
 }
 

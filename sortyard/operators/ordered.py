@@ -107,8 +107,14 @@ def row_number() -> WindowColumn:
 
 def key_count(value: Column | str) -> WindowColumn:
     """The number of rows of the whole key in which ``value`` is not null."""
+
+    def local(window: WindowSpec, order: Sequence[str]) -> Column:
+        # With the order of the other columns, Spark computes them all in one pass.
+        whole_slice = (Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.count(value).over(window.orderBy(*order).rowsBetween(*whole_slice))
+
     return WindowColumn(
-        local=lambda window, order: F.count(value).over(window),
+        local=local,
         summary=lambda order: F.count(value),
         carry=lambda summary, slices: F.sum(summary).over(slices),
         combine=lambda local, carried: F.coalesce(carried, local),
