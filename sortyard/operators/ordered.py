@@ -80,6 +80,16 @@ def following(value: Column | str) -> WindowColumn:
     return _neighbour(value, F.lead, F.min_by)
 
 
+def leading(value: Column | str) -> WindowColumn:
+    """``value``, which must not be null, in the key's first row."""
+    return WindowColumn(
+        local=lambda window, order: F.first(value).over(window.orderBy(*order)),
+        summary=lambda order: F.min_by(value, F.struct(*order)),
+        carry=lambda summary, slices: F.first(summary).over(slices.orderBy(_SLICE)),
+        combine=lambda local, carried: F.coalesce(carried, local),
+    )
+
+
 def running_sum(value: Column | str) -> WindowColumn:
     """The sum of ``value`` up to and including this row; nulls count as 0."""
     return _running(value, F.sum, _add)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+from importlib import resources
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sortyard.sources.files import write_file
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # None of these changes a result: the library works on any session, in any time zone.
@@ -61,6 +67,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package, even where the executors do not have it installed."""
+    _ship_package(spark.sparkContext, shared_folder(spark))
+
+
+@lru_cache(maxsize=1)
+def _ship_package(context: SparkContext, folder: str) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        waiting = [(__package__, resources.files(__package__))]
+        while waiting:
+            name, entry = waiting.pop()
+            if entry.is_dir():
+                waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    location = f"{folder}/sortyard/package-{uuid.uuid4().hex}.zip"
+    context.addPyFile(write_file(context, location, content.getvalue()))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a stage should spread its work."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

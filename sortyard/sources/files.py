@@ -1,13 +1,27 @@
-"""Listing paths on whichever file system the cluster uses."""
+"""Paths and single files on whichever file system the cluster uses."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a glob ``pattern``, in ascending order."""
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    system, path = _locate(spark.sparkContext, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+
+def write_file(context: SparkContext, location: str, content: bytes) -> str:
+    """Write a small file that must not exist yet, and return its fully qualified path."""
+    system, path = _locate(context, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+    return system.makeQualified(path).toString()
+
+
+def _locate(context: SparkContext, location: str) -> tuple:
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
