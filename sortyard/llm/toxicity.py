@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from sortyard.llm.arrays import changes, lists_of, mix
@@ -34,6 +35,9 @@ _FEATURE_BITS = 21
 _CUE_RATIO = 6.0
 _CUE_EVIDENCE = 9.0
 
+# Smaller marginals are not summed, or else any text would be toxic if only it were long enough.
+_NEGLIGIBLE = 0.05
+
 _PENALTY = 0.3
 _STEPS = 40
 _SCORE_PENALTY = 0.1
@@ -143,10 +147,14 @@ class _WordFeatures:
 
 
 def _label_words(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Guess which words made their documents toxic. A word counts once per document."""
+    """Guess which words made their documents toxic.
+
+    A word counts once per document and once per pair of neighbours, so that neither repetition
+    nor the near copies of one toxic text incriminate it.
+    """
     features, owners = _WordFeatures.of(words), words.spans.owners
-    counted = np.zeros(len(owners), bool)
-    counted[np.unique(owners * len(words.vocabulary) + words.ids, return_index=True)[1]] = True
+    neighbours = np.roll(words.ids, 1), np.roll(words.ids, -1)
+    counted = _is_first(owners, words.ids) & _is_first(words.ids, *neighbours)
     suspect = toxic[owners]
     in_toxic, in_clean = (features.totals(counted & side) for side in (suspect, ~suspect))
     share = (np.count_nonzero(counted & suspect) + 1) / (np.count_nonzero(counted) + 2)
@@ -158,10 +166,17 @@ def _label_words(words: Words, toxic: np.ndarray) -> np.ndarray:
     return suspect & cues[features.numbers].any(axis=0)[words.ids]
 
 
+def _is_first(*columns: np.ndarray) -> np.ndarray:
+    """Whether no earlier row has the same values."""
+    return ~pd.DataFrame(dict(enumerate(columns))).duplicated().to_numpy()
+
+
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """For each text: 1, and the logarithms of its expected toxic words and of all its words."""
-    counts = np.diff(words.spans.offsets)
-    expected = np.bincount(words.spans.owners, marginals, len(counts))
+    """For each text: 1, and the logarithms of its expected distinct toxic words and its length."""
+    counts, likely = np.diff(words.spans.offsets), marginals >= _NEGLIGIBLE
+    owners = words.spans.owners[likely]
+    counted = marginals[likely] * _is_first(owners, words.ids[likely])
+    expected = np.bincount(owners, counted, len(counts))
     return np.column_stack([np.ones(len(counts)), np.log(expected + 0.25), np.log1p(counts / 100)])
 
 
