@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import HOUR, slot_of, slot_start
-from sortyard.models.rhythm import weekly_rhythm, with_share, without_bursts
+from sortyard.models.rhythm import (
+    network_hours,
+    weekly_rhythm,
+    with_rates,
+    with_share,
+    without_bursts,
+)
 from sortyard.operators.joins import lookup_join
 from sortyard.operators.latest import value_range
 from sortyard.operators.ordered import annotate, following, running_sum
@@ -18,6 +24,9 @@ _DEPOT = "logistics_point_id"
 # If all depots together fall below this share of their usual volume, the feed is at fault.
 _FEED_GAP_SHARE = 0.25
 
+# Sums over a span: the network's updates, and the least and the most that were to be expected.
+_TOTALS = ("network", "least", "most")
+
 
 def volume_anomalies(
     updates: DataFrame, min_score: float = 9.0, surge_factor: float = 2.0, zone: str = FEED_ZONE
@@ -27,41 +36,46 @@ def volume_anomalies(
     The ``kind`` is ``surge``, ``outage``, or ``feed_gap`` for a silence that the other depots
     shared, which calls for a backfill rather than for a word with the depot.
 
-    An hour's expected volume is the depot's weekly volume times the network's share for that hour
-    and weekday. ``score`` is the Poisson log-likelihood ratio of what was observed, so chance
-    alone exceeds it with a probability below ``exp(-score)``. A quiet night thus scores little
-    however long it lasts, while one silent noon at a busy depot is flagged. A surge must also be
-    ``surge_factor`` times the expected volume, as large depots vary by more than chance.
+    An hour's expected volume is the depot's part of the network's weekly volume, times the share
+    of that hour and weekday. ``score`` is the Poisson log-likelihood ratio of what was observed,
+    so chance alone exceeds it with a probability below ``exp(-score)``. A quiet night thus scores
+    little however long it lasts, while one silent noon at a busy depot is flagged. A surge must
+    also be ``surge_factor`` times the expected volume, as large depots vary by more than chance.
 
-    Only the hours during which the log was being written are examined, and an update that was
-    landed several times counts once.
+    Every update counts at its event time, whenever and however often it landed. The weekly volume
+    is taken from the week before and the week after. A surge is held against the busier of them
+    and a silence against the quieter, unless the other depots were busier meanwhile. So sparse
+    periods, such as the trickle of late rows before a log begins, are judged by their own level.
     """
-    opened, closed = value_range(updates, slot_of("created_at", HOUR)) or (0, 0)
     volumes = checkpointed(
         updates.select(_DEPOT, "serial_number", "updated_at")
         .distinct()
         .groupBy(_DEPOT, slot_of("updated_at", HOUR).alias("hour"))
         .count()
-        .where(F.col("hour").between(opened, closed - 1))
     )
+    first, last = value_range(volumes, "hour") or (0, 0)
     usual = checkpointed(without_bursts(volumes, _DEPOT))
-    timeline = _timeline(usual, opened, closed, zone)
+    timeline = _timeline(network_hours(usual, first, last), last - first + 1, zone)
     lifetimes = usual.groupBy(_DEPOT).agg(
-        F.min("hour").alias("start"), F.lit(closed).alias("end"), F.sum("count").alias("total")
+        F.min("hour").alias("start"), F.lit(last + 1).alias("end"), F.sum("count").alias("total")
+    )
+    observed, expected, part, network, least, most = map(
+        F.col, ("observed", "expected", "part", *_TOTALS)
     )
-    weekly = F.try_divide("total", "weeks").alias("weekly")
-    levels = checkpointed(_measured(lifetimes, timeline).select(_DEPOT, weekly))
+    parts = _measured(lifetimes, timeline).select(_DEPOT, (F.col("total") / network).alias("part"))
 
-    observed, expected, weeks = F.col("observed"), F.col("expected"), F.col("weeks")
-    network_expected = levels.agg(F.sum("weekly")).scalar() * weeks
+    by_others = F.least(most, F.greatest(least, F.try_divide(network, 1 - part)))
+    # However little is usual, a handful of updates is no surge.
+    usual_volume = F.when(observed == 0, part * by_others).otherwise(F.greatest(part * most, F.lit(1)))
     kind = (
         F.when(observed >= surge_factor * expected, "surge")
-        .when((observed == 0) & (F.col("network") < _FEED_GAP_SHARE * network_expected), "feed_gap")
+        .when((observed == 0) & (network < _FEED_GAP_SHARE * least), "feed_gap")
         .when(observed == 0, "outage")
     )
+    spans = _measured(_spans(volumes, first, last + 1), timeline)
     return (
-        lookup_join(_measured(_spans(volumes, opened, closed), timeline), levels, [_DEPOT])
-        .withColumn("expected", F.col("weekly") * weeks)
+        lookup_join(spans, checkpointed(parts), [_DEPOT])
+        .withColumn("expected", usual_volume)
         .select(
             _DEPOT,
             kind.alias("kind"),
@@ -89,26 +103,24 @@ def _spans(volumes: DataFrame, opened: int, closed: int) -> DataFrame:
     return linked.select(_DEPOT, both).where(F.col("start") < F.col("end"))
 
 
-def _timeline(volumes: DataFrame, opened: int, closed: int, zone: str) -> DataFrame:
-    """For each hour, the ``weeks`` of usual activity and the ``network`` updates before it."""
-    hours = volumes.sparkSession.range(opened - 1, closed).toDF("hour")
-    totals = volumes.groupBy("hour").agg(F.sum("count").alias("count"))
-    rhythm = weekly_rhythm(volumes, opened, closed - 1, zone)
-    so_far = annotate(
-        with_share(hours, rhythm, zone).join(totals, "hour", "left"),
-        [],
-        ["hour"],
-        longest=closed - opened + 1,
-        weeks=running_sum("share"),
-        network=running_sum("count"),
-    )
-    before = F.struct("weeks", "network").alias("before")
-    return checkpointed(so_far.select((F.col("hour") + 1).alias("hour"), before))
+def _timeline(hours: DataFrame, length: int, zone: str) -> DataFrame:
+    """For the start and the end of each of the network's ``hours``, the totals ``before`` it."""
+    share = F.col("share")
+    shared = checkpointed(with_share(hours, weekly_rhythm(hours, zone), zone))
+    weekly = with_rates(shared, share, earlier=(-6, 0), later=(0, 6))
+    extremes = (share * extreme("earlier", "later") for extreme in (F.least, F.greatest))
+    own = dict(zip(_TOTALS, (F.col("count"), *extremes), strict=True))
+    sums = {name: running_sum(value) for name, value in own.items()}
+    so_far = annotate(checkpointed(weekly), [], ["hour"], longest=length, **sums)
+    at_start = F.struct(*((F.col(name) - value).alias(name) for name, value in own.items()))
+    bounds = so_far.select("hour", F.posexplode(F.array(at_start, F.struct(*_TOTALS))))
+    by_hour = bounds.groupBy((F.col("hour") + F.col("pos")).alias("hour"))
+    return checkpointed(by_hour.agg(F.max("col").alias("before")))
 
 
 def _measured(spans: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Add the ``weeks`` and the ``network`` updates between the hours ``start`` and ``end``."""
+    """Add the totals between the hours ``start`` and ``end``."""
     for bound in ("start", "end"):
         spans = lookup_join(spans, timeline.toDF(bound, f"at_{bound}"), [bound])
     first, last = F.col("at_start"), F.col("at_end")
-    return spans.withColumns({name: last[name] - first[name] for name in ("weeks", "network")})
+    return spans.withColumns({name: last[name] - first[name] for name in _TOTALS})

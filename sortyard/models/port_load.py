@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import HOUR, epoch_micros, micros, slot_of, slot_start
-from sortyard.models.rhythm import WEEK_HOURS, weekly_rhythm, with_share, without_bursts
+from sortyard.models.rhythm import (
+    WEEK_HOURS,
+    network_hours,
+    weekly_rhythm,
+    with_share,
+    without_bursts,
+)
 from sortyard.rules import FEED_ZONE
 from sortyard.session import checkpointed
 
-_RHYTHM_WEEKS = 3
-
 
 def forecast(
     scans: DataFrame,
@@ -26,7 +30,7 @@ def forecast(
 
     All ports share one weekly rhythm, which a single port has too few scans to show. A port's
     own weekly volume is a recency-weighted average with the given ``half_life``, because a new
-    route map moves traffic between ports overnight. Only scans before ``start`` are used.
+    route map moves traffic between ports overnight. All scans before ``start`` are used, no others.
     """
     first = epoch_micros(start) // micros(HOUR)
     hour = F.col("hour")
@@ -34,14 +38,13 @@ def forecast(
         scans.where(F.col("created_at") < slot_start(F.lit(first), HOUR))
         .groupBy("port", slot_of("created_at", HOUR).alias("hour"))
         .count()
-        .transform(without_bursts, "port")
     )
+    volumes = checkpointed(without_bursts(volumes, "port"))
     earliest = volumes.agg(F.coalesce(F.min(hour), F.lit(first - 1))).first()[0]
-    since = max(earliest, first - _RHYTHM_WEEKS * WEEK_HOURS)
-    rhythm = weekly_rhythm(volumes, since, first - 1, zone)
+    rhythm = weekly_rhythm(network_hours(volumes, earliest, first - 1), zone)
 
-    weight = F.when(hour >= since, F.pow(0.5, (first - hour) / (half_life / HOUR))).otherwise(0.0)
-    past = with_share(scans.sparkSession.range(since, first).toDF("hour"), rhythm, zone)
+    weight = F.pow(0.5, (first - hour) / (half_life / HOUR))
+    past = with_share(scans.sparkSession.range(earliest, first).toDF("hour"), rhythm, zone)
     weighted_weeks = past.agg(F.sum(weight * F.col("share"))).first()[0]
     weekly = volumes.groupBy("port").agg(
         (F.sum(weight * F.col("count")) / weighted_weeks).alias("weekly_scans")

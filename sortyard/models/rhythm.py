@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortyard.functions.numbers import floor_div
-from sortyard.functions.times import HOUR, WEEK, slot_of, slot_start
+from sortyard.functions.times import DAY, HOUR, WEEK, slot_of, slot_start
 from sortyard.session import checkpointed
 
 WEEK_HOURS = WEEK // HOUR
+DAY_HOURS = DAY // HOUR
 
 # How many events the smooth weekday-times-hour pattern is worth against the hours' own counts.
 _SMOOTHING_EVENTS = 100 * WEEK_HOURS
 
-# An hour is a burst if it has this many times the events of its key's hour of this rank.
-_BURST_FACTOR = 3
-_BURST_RANK = 5
+# An hour is a burst if its logarithm is this many standard deviations above its key's mean.
+_BURST_DEVIATIONS = 2.5
+
+# No weekly rate is affected by a day that lies further than this from all events.
+_NEAR_DAYS = 12
 
 
 def week_hour(hour: Column, zone: str) -> Column:
@@ -33,51 +36,82 @@ def with_share(rows: DataFrame, rhythm: DataFrame, zone: str) -> DataFrame:
 
 
 def without_bursts(volumes: DataFrame, key: str) -> DataFrame:
-    """Hourly ``volumes`` to learn from, with each key's freak hours levelled to a busy one's.
+    """Stored hourly ``volumes`` to learn from, with freak hours levelled to very busy ones.
 
-    Otherwise one stuck scanner or replayed file would be expected again every week.
+    Otherwise one stuck scanner or replayed file would be expected again every week. What is freak
+    follows from a log-normal fit to all active hours of the key, however few or many they are.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("count")))
-    busy_hour = F.max(F.when(F.col("rank") == _BURST_RANK, F.col("count")).otherwise(1))
-    ceilings = (
-        volumes.withColumn("rank", rank)
-        .where(F.col("rank") <= _BURST_RANK)
-        .groupBy(key)
-        .agg((_BURST_FACTOR * busy_hour).alias("ceiling"))
+    size = F.log("count")
+    fence = F.exp(F.avg(size) + _BURST_DEVIATIONS * F.stddev_pop(size))
+    fences = volumes.groupBy(key).agg(F.round(fence).cast("bigint").alias("fence"))
+    return volumes.join(fences, key).withColumn("count", F.least("count", "fence")).drop("fence")
+
+
+def network_hours(volumes: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+    """The ``count`` of all keys in each ``hour`` of a span that holds all ``volumes``.
+
+    Silent hours count 0. Only the middle of a silence of many weeks is left out, so that a stray
+    date a thousand years off adds a few weeks to the result.
+    """
+    reach = F.sequence(F.lit(-_NEAR_DAYS), F.lit(_NEAR_DAYS))
+    days = volumes.select(_day().alias("day")).distinct().withColumn("offset", F.explode(reach))
+    starts = days.select(((F.col("day") + F.col("offset")) * DAY_HOURS).alias("start")).distinct()
+    hours = starts.select(F.explode(F.sequence("start", F.col("start") + DAY_HOURS - 1)), F.lit(0))
+    return checkpointed(
+        volumes.select("hour", "count")
+        .union(hours)
+        .where(F.col("hour").between(first_hour, last_hour))
+        .groupBy("hour")
+        .agg(F.sum("count").alias("count"))
     )
-    levelled = volumes.join(ceilings, key).withColumn("count", F.least("count", "ceiling"))
-    return levelled.drop("ceiling")
 
 
-def weekly_rhythm(volumes: DataFrame, first_hour: int, last_hour: int, zone: str) -> DataFrame:
-    """The ``share`` of a week's events in each ``week_hour``.
+def with_rates(hours: DataFrame, exposure: Column, **days: tuple[int, int]) -> DataFrame:
+    """Add, under each name, the ``count`` per ``exposure`` in a range of days around the hour's."""
+    offsets, offset = [bound for span in days.values() for bound in span], F.col("offset")
+
+    def rate(first: int, last: int) -> Column:
+        sums = (F.sum(F.when(offset.between(first, last), F.col(name))) for name in ("count", "time"))
+        return F.zeroifnull(F.try_divide(*sums))
 
-    ``volumes`` has a ``count`` per ``hour``; hours of the span that it lacks had no events. With
-    little data the shares follow a weekday effect times an hour-of-day effect, and with much they
-    follow each hour's own rate. The result always has one row per hour of the week.
+    rates = (
+        hours.groupBy(_day().alias("day"))
+        .agg(F.sum("count").alias("count"), F.sum(exposure).alias("time"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(min(offsets)), F.lit(max(offsets)))))
+        .groupBy((F.col("day") - offset).alias("day"))
+        .agg(*(rate(*span).alias(name) for name, span in days.items()))
+    )
+    return hours.withColumn("day", _day()).join(rates, "day").drop("day")
+
+
+def weekly_rhythm(hours: DataFrame, zone: str) -> DataFrame:
+    """The ``share`` of a week's events in each ``week_hour``, from the ``network_hours``.
+
+    Each hour is measured against the week around it, so growth and sparse periods distort nothing.
+    With little data the shares follow a weekday effect times an hour-of-day effect, and with much
+    they follow each hour's own rate. The result always has one row per hour of the week.
     """
-    spark, slot = volumes.sparkSession, F.col("week_hour")
-    observed = spark.range(first_hour, last_hour + 1).select("id", F.lit(0), F.lit(1))
+    spark, slot = hours.sparkSession, F.col("week_hour")
     counted = (
-        volumes.where(F.col("hour").between(first_hour, last_hour))
-        .select("hour", "count", F.lit(0).alias("times_seen"))
-        .union(observed)
-        .withColumn("hour", week_hour(F.col("hour"), zone))
+        with_rates(hours, F.lit(1), usual=(-3, 3))
+        .select(week_hour(F.col("hour"), zone).alias("week_hour"), "count", "usual")
         .union(spark.range(WEEK_HOURS).select("id", F.lit(0), F.lit(0)))
-        .groupBy(F.col("hour").alias("week_hour"))
-        .agg(F.sum("count").alias("count"), F.sum("times_seen").alias("times_seen"))
+        .groupBy(slot)
+        .agg(F.sum("count").alias("count"), F.sum("usual").alias("usual"))
     )
     week = Window.partitionBy(floor_div(slot, WEEK_HOURS))
-    events = F.sum("count").over(week)
-    mean_rate = F.try_divide(events, F.sum("times_seen").over(week))
-    rate = F.coalesce(F.try_divide("count", "times_seen"), mean_rate)
+    rate = F.coalesce(F.try_divide("count", "usual"), F.lit(1))
     own = F.coalesce(F.try_divide("rate", F.sum("rate").over(week)), F.lit(1 / WEEK_HOURS))
-    weekday_share = F.sum("own").over(Window.partitionBy(floor_div(slot, 24)))
-    clock_share = F.sum("own").over(Window.partitionBy(slot % 24))
+    weekday_share = F.sum("own").over(Window.partitionBy(floor_div(slot, DAY_HOURS)))
+    clock_share = F.sum("own").over(Window.partitionBy(slot % DAY_HOURS))
     trust = F.col("events") / (F.col("events") + _SMOOTHING_EVENTS)
     return checkpointed(
-        counted.withColumns({"rate": rate, "events": events})
+        counted.withColumns({"rate": rate, "events": F.sum("count").over(week)})
         .withColumn("own", own)
         .withColumn("share", trust * F.col("own") + (1 - trust) * weekday_share * clock_share)
         .select(slot, "share")
     )
+
+
+def _day() -> Column:
+    return floor_div(F.col("hour"), DAY_HOURS)

@@ -117,18 +117,36 @@ def test_the_port_forecast_ignores_later_scans(spark, odd_dir):
     assert blind == pytest.approx(seeing)
 
 
-@pytest.mark.parametrize("size", [90, 20_000])
-def test_outages_surges_and_feed_gaps_are_told_apart_and_quiet_nights_pass(spark, size):
+def weekly_forecast(spark, busy_hours: dict[int, list]) -> pd.Series:
+    rows = [(0, "A", port, at) for port, hours in busy_hours.items() for at in hours] * 500
+    found = as_pandas(forecast(frame(spark, "scan_log", rows), FORECAST_START))
+    return found.groupby("port").expected_scans.sum()
+
+
+def test_the_forecast_has_no_step_at_any_number_of_busy_hours_or_any_age(spark):
+    busy_hours = {count: [day(10, hour) for hour in range(count)] for count in (1, 4, 5)}
+    weekly = weekly_forecast(spark, busy_hours | {9: [day(-20)]})
+    assert weekly[4] / weekly[5] == pytest.approx(4 / 5, rel=0.05)
+    assert weekly[1] / weekly[5] == pytest.approx(1 / 5, rel=0.05)
+    assert 0 < weekly[9] < weekly[1]
+
+
+@pytest.mark.parametrize(("size", "backfilled_at"), [(90, None), (20_000, None), (90, day(99))])
+def test_outages_surges_and_feed_gaps_are_told_apart_and_quiet_nights_pass(
+    spark, size, backfilled_at
+):
     draw, rows = np.random.default_rng(1), []
     outage, surge, gap = day(9, 11), day(15, 9), day(17, 13)
     for depot in (1, 2, 3):
         for at in (day(0, hour) for hour in range(21 * 24)):
             count = draw.poisson(25 if 6 <= at.hour < 18 else 0.05)
             count = {(1, outage): 0, (2, surge): size, (depot, gap): 0}.get((depot, at), count)
-            rows += [(0, 1, f"P{number}", depot, "", at, at) for number in range(count)]
+            rows += [(0, 1, f"P{n}", depot, "", at, backfilled_at or at) for n in range(count)]
     landed_thrice = [row for row in rows if row[5] == day(4, 12)] * 2
+    stray_days = (-300_000, -30, -9, -2, 24, 60, 300_000) if backfilled_at else ()
+    strays = [(0, 1, "P", 1, "", day(number), backfilled_at) for number in stray_days]
 
-    flagged = volume_anomalies(frame(spark, "ingest_raw", rows + landed_thrice))
+    flagged = volume_anomalies(frame(spark, "ingest_raw", rows + landed_thrice + strays))
     expected = [(1, "outage", outage, outage + HOUR, 0), (2, "surge", surge, surge + HOUR, size)]
     expected += [(depot, "feed_gap", gap, gap + HOUR, 0) for depot in (1, 2, 3)]
     assert_rows(flagged.drop("expected", "score"), expected)
