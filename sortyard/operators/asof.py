@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +39,16 @@ def asof_join(
         columns: window columns over the event columns, which are null in ``rows``.
     """
 
-    def placed(side: DataFrame, time: Column, turn: bool) -> DataFrame:
-        # The hash lets even a single crowded instant be cut into slices.
-        spread = F.xxhash64(*side.columns)
-        return side.withColumns({"_at": time, "_turn": F.lit(turn), "_spread": spread})
-
-    sequence = placed(rows, at, not forward).unionByName(
-        placed(events, event_at, forward), allowMissingColumns=True
-    )
-    annotated = KeyOrder(sequence, keys, _ORDER).annotate(sequence, **columns)
+    def sequence(spread: Callable[[DataFrame], Column]) -> DataFrame:
+        sides = (rows, at, not forward), (events, event_at, forward)
+        placed = (
+            side.withColumns({"_at": time, "_turn": F.lit(turn), "_spread": spread(side)})
+            for side, time, turn in sides
+        )
+        return DataFrame.unionByName(*placed, allowMissingColumns=True)
+
+    # A hash of the row lets even a single crowded instant be cut into slices. Any hash is spread
+    # alike, so the cuts can be chosen without reading more than the keys and the times.
+    order = KeyOrder(sequence(lambda _: F.xxhash64(F.monotonically_increasing_id())), keys, _ORDER)
+    annotated = order.annotate(sequence(lambda side: F.xxhash64(*side.columns)), **columns)
     return annotated.where(F.col("_turn") != forward).select(*rows.columns, *columns)

@@ -43,7 +43,9 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     Spark cannot broadcast the left side of a left join. This spares the table its shuffle anyway.
     """
     wanted = rows.select(*keys)
-    if not fits_broadcast(wanted):
+    # Looking for one row too many stops after a few partitions, where measuring would read all.
+    most = BROADCAST_BYTES.of(rows.sparkSession) // _ROW_BYTES
+    if not (wanted.select().offset(most).isEmpty() and fits_broadcast(wanted)):
         return table
     return table.join(F.broadcast(wanted), list(keys), "left_semi")
 

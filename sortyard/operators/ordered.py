@@ -135,7 +135,7 @@ class KeyOrder:
     """An ascending order of the rows within each key, with oversized keys cut into slices.
 
     Args:
-        rows: the rows to choose the cuts from. They are read twice, so pass a stored table or a
+        rows: the rows to choose the cuts from. That takes a pass, so give a stored table or a
             checkpoint. The cuts then serve any DataFrame with the same columns and similar keys.
         keys: the partitioning columns; none for a single order over the whole table.
         order: timestamp, integer or boolean columns that tell the rows of a key apart.

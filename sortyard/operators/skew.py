@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from sortyard.limits import SLICE_ROWS
-from sortyard.session import parallelism
+from sortyard.session import checkpointed, parallelism
 
 # Several slices per task even out the chance of hashing two slices to the same task.
 _SLICES_PER_TASK = 4
@@ -40,19 +40,19 @@ def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     """Ascending sort points that cut every oversized key into slices of about equal size.
 
     A key that fits one slice gets no cut. Slices grow with the input, so the number of cuts is
-    bounded by the cluster's parallelism, however many rows there are.
+    bounded by the cluster's parallelism, however many rows there are. ``rows`` are read once.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(SLICE_ROWS.of(spark), total // (_SLICES_PER_TASK * parallelism(spark)))
-    if total <= slice_rows:
+    spark, point = rows.sparkSession, F.col("point")
+    stride = min(_SAMPLES_PER_SLICE, SLICE_ROWS.of(spark))
+    sample = rows.sample(stride / SLICE_ROWS.of(spark), seed=0)
+    sample = checkpointed(sample.select(sort_point(rows, keys, order).alias("point")))
+    sampled = sample.count()
+    if sampled <= stride:
         return []
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    point = F.col("point")
+    enough = stride * _SLICES_PER_TASK * parallelism(spark)
     rank = F.row_number().over(Window.partitionBy(point[0]).orderBy(point))
     return (
-        rows.sample(stride / slice_rows, seed=0)
-        .select(sort_point(rows, keys, order).alias("point"))
+        sample.sample(min(enough / sampled, 1.0), seed=1)
         .withColumn("rank", rank)
         .where(F.col("rank") % stride == 0)
         .agg(F.sort_array(F.collect_list(point)))

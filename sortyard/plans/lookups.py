@@ -84,8 +84,13 @@ def answer(requests: DataFrame, routes: DataFrame, *, like: DataFrame | None = N
     """
     ports = routes.select(F.col("serial_number").alias("barcode"), "port")
     ports = narrowed_to(ports, requests if like is None else like, ["barcode"])
+    return as_answers(salted_join(requests, ports, ["barcode"], "left", like=like))
+
+
+def as_answers(requests: DataFrame) -> DataFrame:
+    """Requests that carry ``is_stale`` and the ``port`` of any route, as rows of the answers."""
     stale, port = F.col("is_stale"), F.col("port")
-    return salted_join(requests, ports, ["barcode"], "left", like=like).select(
+    return requests.select(
         "request_id",
         "barcode",
         "requested_at",
@@ -94,13 +99,13 @@ def answer(requests: DataFrame, routes: DataFrame, *, like: DataFrame | None = N
     )
 
 
-def _with_known_inputs(rows: DataFrame, updates: DataFrame, maps: DataFrame) -> DataFrame:
+def _landings(updates: DataFrame) -> DataFrame:
+    update = F.struct(*UPDATE_ORDER, depot_code().alias("numeration"))
+    return updates.select(*PARCEL, F.col("created_at").alias("landed_at"), update.alias("update"))
+
+
+def _with_known_inputs(rows: DataFrame, landings: DataFrame, maps: DataFrame) -> DataFrame:
     """Add what was stored by each row's time ``at``: its parcel's code and the map version."""
-    landings = narrowed_to(updates, rows, PARCEL).select(
-        *PARCEL,
-        F.col("created_at").alias("landed_at"),
-        F.struct(*UPDATE_ORDER, depot_code().alias("numeration")).alias("update"),
-    )
     seen = asof_join(
         rows,
         landings,
@@ -159,7 +164,9 @@ def answers_as_of(requests: DataFrame, updates: DataFrame, maps: DataFrame) -> D
         .when(F.col("port").isNull(), "unmapped")
         .otherwise("ok")
     )
-    answered = _with_port_then(_with_known_inputs(checkpointed(asked), updates, maps), maps)
+    asked = checkpointed(asked)
+    landings = _landings(narrowed_to(updates, asked, PARCEL))
+    answered = _with_port_then(_with_known_inputs(asked, landings, maps), maps)
     return answered.select("request_id", status.alias("status"), "numeration", "port")
 
 
@@ -171,7 +178,7 @@ def misrouted(scans: DataFrame, updates: DataFrame, maps: DataFrame) -> DataFram
         F.col("port").alias("scanned_port"),
         F.col("created_at").alias("at"),
     )
-    known = _with_known_inputs(observed, updates, maps).where(F.col("numeration").isNotNull())
+    known = _with_known_inputs(observed, _landings(updates), maps).dropna(subset="numeration")
     allowed = maps.groupBy(
         F.col("job_ref").alias("map_job"), "numeration", F.col("port").alias("scanned_port")
     ).agg(F.min("created_at").alias("allowed_since"))

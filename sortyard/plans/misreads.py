@@ -2,6 +2,7 @@
 
 Barcodes are never compared in pairs. Each is expanded into patterns with one character blanked,
 and two barcodes are one slip apart exactly if they share a pattern, so matching is an equi-join.
+Patterns travel as hashes and barcodes as numbers; the text is joined back for the matches only.
 """
 
 from __future__ import annotations
@@ -20,48 +21,54 @@ def likely_barcodes(requests: DataFrame, updates: DataFrame) -> DataFrame:
     ``one_character`` if one differs by a wrong, missing or extra character, else ``no_match``. If
     several known barcodes are equally close it is ``ambiguous``, and none is named.
     """
-    known = updates.select("serial_number").distinct()
-    unknown = checkpointed(
+    known = _numbered(updates.select("serial_number").distinct(), "known_id")
+    unknown = _numbered(
         requests.where(F.col("barcode").isNotNull())
         .groupBy("barcode")
         .agg(F.count_distinct("request_id").alias("request_count"))
-        .join(known, F.col("barcode") == F.col("serial_number"), "left_anti")
+        .join(known, F.col("barcode") == F.col("serial_number"), "left_anti"),
+        "unknown_id",
     )
     sought = checkpointed(_sought_patterns(unknown))
     # The least and the greatest match tell one from many, however many share a pattern.
     offered = (
         narrowed_to(_own_patterns(known), sought, ["pattern"])
         .groupBy("pattern")
-        .agg(F.min("serial_number").alias("least"), F.max("serial_number").alias("greatest"))
+        .agg(F.min("known_id").alias("least"), F.max("known_id").alias("greatest"))
     )
-    closest = (
+    match = F.col("match")
+    is_unique = match["least"] == match["greatest"]
+    closest = checkpointed(
         salted_join(sought, offered, ["pattern"])
-        .groupBy("barcode", "slips")
+        .groupBy("unknown_id", "slips")
         .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
-        .groupBy("barcode")
+        .groupBy("unknown_id")
         .agg(F.min(F.struct("slips", "least", "greatest")).alias("match"))
     )
-    match = F.col("match")
-    is_unique = match["least"] == match["greatest"]
+    named = closest.join(known, match["least"] == F.col("known_id"))
     finding = (
         F.when(match.isNull(), "no_match")
         .when(~is_unique, "ambiguous")
         .when(match["slips"] == 0, "spelling")
         .otherwise("one_character")
     )
-    return unknown.join(closest, "barcode", "left").select(
+    return unknown.join(named, "unknown_id", "left").select(
         "barcode",
         "request_count",
         finding.alias("finding"),
-        F.when(is_unique, match["least"]).alias("serial_number"),
+        F.when(is_unique, F.col("serial_number")).alias("serial_number"),
     )
 
 
+def _numbered(barcodes: DataFrame, name: str) -> DataFrame:
+    return checkpointed(barcodes.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _own_patterns(known: DataFrame) -> DataFrame:
     """Each known barcode with each of its characters blanked, and whole."""
     text, at = F.col("text"), F.col("at")
     pattern = F.when(at < F.length(text), _blanked(skip=1)).otherwise(F.xxhash64(text))
-    return _at_each_place(known, "serial_number").select("serial_number", pattern.alias("pattern"))
+    return _at_each_place(known, "serial_number").select("known_id", pattern.alias("pattern"))
 
 
 def _sought_patterns(unknown: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def _sought_patterns(unknown: DataFrame) -> DataFrame:
     patterns = F.stack(F.lit(4), no_slip, same, slip, wrong, slip, missing, slip, extra)
     return (
         _at_each_place(unknown, "barcode")
-        .select("barcode", patterns.alias("slips", "pattern"))
+        .select("unknown_id", patterns.alias("slips", "pattern"))
         .where(F.col("pattern").isNotNull())
     )
 

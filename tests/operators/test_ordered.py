@@ -34,6 +34,7 @@ def test_window_columns_equal_plain_windows(either_spark, keys):
         rest=ordered.remaining_sum("value"),
         high=ordered.running_max("value"),
         low=ordered.remaining_min("value"),
+        first=ordered.leading("id"),
         filled=ordered.key_count("value"),
     )
     key = Window.partitionBy(*keys)
@@ -48,6 +49,7 @@ def test_window_columns_equal_plain_windows(either_spark, keys):
         F.zeroifnull(F.sum("value").over(ahead)),
         F.max("value").over(order),
         F.min("value").over(ahead),
+        F.first("id").over(order),
         F.count("value").over(key),
     )
     assert rows_of(found) == rows_of(expected)
