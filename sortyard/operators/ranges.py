@@ -54,18 +54,77 @@ def split_hours(ranges: DataFrame, start: str, end: str) -> DataFrame:
 def range_join(points: DataFrame, ranges: DataFrame, at: str, start: str, end: str) -> DataFrame:
     """Pair each point with every range that holds it, both ends included.
 
-    The bounds of all ranges cut time into cells that a range covers wholly or not at all. That
-    makes this an equi-join on the cell in which every match is a result, however long a range is.
+    The bounds of all ranges cut time into cells that a range covers wholly or not at all. Only the
+    cells that hold a point are numbered. That makes this an equi-join on the cell in which every
+    row of a range gives a result, however long the ranges are and however much they overlap.
     """
-    ranges = ranges.where(F.col(start) <= F.col(end))
+    _, points, ranges = _in_cells(points, ranges, at, start, end)
+    spread = ranges.repartition(parallelism(ranges.sparkSession))
+    covered = spread.withColumn("_cell", F.explode(F.sequence("_first", "_last")))
+    return lookup_join(points, checkpointed(covered.drop("_first", "_last")), ["_cell"]).drop("_cell")
+
+
+def overlap_join(
+    left: DataFrame, right: DataFrame, left_bounds: tuple[str, str], right_bounds: tuple[str, str]
+) -> DataFrame:
+    """Pair the closed ranges that overlap. Of each such pair, one starts within the other."""
+    left = left.where(F.col(left_bounds[0]) <= F.col(left_bounds[1]))
+    right = right.where(F.col(right_bounds[0]) <= F.col(right_bounds[1]))
+    right_later = range_join(right, left, right_bounds[0], *left_bounds)
+    return range_join(left, right, left_bounds[0], *right_bounds).unionByName(
+        right_later.where(F.col(right_bounds[0]) > F.col(left_bounds[0]))
+    )
+
+
+def with_greatest_range(
+    points: DataFrame, ranges: DataFrame, at: str, start: str, end: str, key: str
+) -> DataFrame:
+    """The points that a closed range holds, each with the greatest ``key`` of those that do.
+
+    No point meets its ranges. As in a segment tree, a range marks the two outermost aligned
+    blocks of each size that it covers, and a cell looks up the one block of each size it lies in.
+    """
+    cell_count, points, ranges = _in_cells(points, ranges, at, start, end)
+    sizes = F.explode(F.lit([1 << level for level in range(cell_count.bit_length() or 1)]))
+
+    def block_of(cell: Column) -> Column:
+        return F.call_function("div", cell, F.col("size"))
+
+    first, last = block_of(F.col("_first") - 1) + 1, block_of(F.col("_last") + 1) - 1
+    marks = checkpointed(
+        ranges.withColumn("size", sizes)
+        .where(first <= last)
+        .withColumn("block", F.explode(F.array(first, last)))
+        .groupBy("size", "block")
+        .agg(F.max(key).alias(key))
+    )
+    cells = points.sparkSession.range(1, cell_count + 1).toDF("_cell").withColumn("size", sizes)
+    marked = lookup_join(cells.withColumn("block", block_of(F.col("_cell"))), marks, ["size", "block"])
+    greatest = checkpointed(marked.groupBy("_cell").agg(F.max(key).alias(key)))
+    return lookup_join(points, greatest, ["_cell"]).drop("_cell")
+
+
+def _in_cells(
+    points: DataFrame, ranges: DataFrame, at: str, start: str, end: str
+) -> tuple[int, DataFrame, DataFrame]:
+    """The number of cells with a point, each point's, and each range's ``_first`` and ``_last``."""
+    ranges = checkpointed(ranges.where(F.col(start) <= F.col(end)))
     edges = ranges.select(F.explode(F.array(start, shift(end, MICROSECOND))).alias("edge"))
     cells = axis_of(edges, "edge")
-    covered = (
-        cells.locate(ranges, _first=F.col(start), _last=F.col(end))
-        .withColumn("_cell", F.explode(F.sequence("_first", "_last")))
-        .drop("_first", "_last")
+    points = checkpointed(cells.locate(points, _cell=F.col(at)))
+    occupied = axis_of(points, "_cell")
+    first, last, cell = F.col("_first"), F.col("_last"), F.col("_cell")
+    ranges = cells.locate(ranges, _start=F.col(start), _end=F.col(end))
+    ranges = occupied.locate(ranges, _first=F.col("_start") - 1, _last=F.col("_end"))
+    points = occupied.locate(points.withColumnRenamed("_cell", "_among"), _cell=F.col("_among"))
+    return (
+        occupied.size,
+        points.withColumn("_cell", cell.cast("bigint")).drop("_among"),
+        ranges.withColumn("_first", first + 1)
+        .withColumn("_last", last.cast("bigint"))
+        .where(first <= last)
+        .drop("_start", "_end"),
     )
-    return lookup_join(cells.locate(points, _cell=F.col(at)), covered, ["_cell"]).drop("_cell")
 
 
 def with_range_count(

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -80,3 +81,27 @@ def test_points_are_counted_for_each_range(overlapping):
     held = {span: [time for _, time, other in matches if other == span] for *_, span in matches}
     expected = [(span, len(times), min(times), max(times)) for span, times in held.items()]
     assert_rows(ranges.range_totals(points, spans, "at", "id", "start", "end"), expected)
+
+
+def test_each_point_learns_the_greatest_range_that_holds_it(overlapping):
+    points, spans, matches = overlapping
+    greatest = {point: span for point, _, span in matches}
+    found = ranges.with_greatest_range(points, spans, "at", "start", "end", "id")
+    assert_rows(found, greatest.items(), "point", "id")
+
+
+def test_overlapping_ranges_are_paired_once(overlapping):
+    _, spans, _ = overlapping
+    valid = [span for span in records_of(spans.dropna()) if span.start <= span.end]
+    expected = [(a.id, b.id) for a in valid for b in valid if a.start <= b.end and b.start <= a.end]
+    pairs = ranges.overlap_join(spans, spans.toDF("other", "since", "until"), ("start", "end"), ("since", "until"))
+    assert_rows(pairs, expected, "id", "other")
+
+
+def test_thousands_of_overlapping_ranges_are_expanded_to_one_row_per_result(spark):
+    start = at("00:00")
+    spans = [(n, start + n * HOUR, start + (n + 4000) * HOUR) for n in range(4000)]
+    point = frame(spark, "at timestamp", [(start + 9.5 * HOUR,)])
+    with mock.patch.object(ranges, "lookup_join", wraps=ranges.lookup_join) as join:
+        joined = ranges.range_join(point, frame(spark, RANGES, spans), "at", "start", "end")
+    assert join.call_args.args[1].count() == joined.count() == 10
