@@ -51,3 +51,13 @@ def value_range(rows: DataFrame, column: Column | str) -> tuple[int, int] | None
     """The least and greatest value of an integer column, or None if there are no rows."""
     least, greatest = rows.agg(F.min(column), F.max(column)).first()
     return None if least is None else (least, greatest)
+
+
+def value_ranges(rows: DataFrame, column: str, most: int) -> list[tuple[int, int]]:
+    """At ``most`` so many closed ranges that tightly hold all values of an integer column."""
+    first, last = value_range(rows, column) or (0, -1)
+    if last - first < most:
+        return [(first, last)]
+    part = F.floor((F.col(column).cast("double") - first) / float(last - first) * (most - 1))
+    bounds = rows.dropna(subset=column).groupBy(part).agg(F.min(column), F.max(column))
+    return sorted((least, greatest) for _, least, greatest in bounds.collect())

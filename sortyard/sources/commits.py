@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sortyard.operators.latest import high_water_mark, latest_per_key, value_range
+from sortyard.operators.latest import high_water_mark, latest_per_key, value_ranges
 from sortyard.sources.files import matching_paths
 
 _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)_(?P<kind>part|full)_(?P<label>[^_/]*)_\w+)/")
@@ -25,6 +25,8 @@ _FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)_(?P<kind>part|full)_(?P<label
 # How many upserts may pile up before a keyed table considers folding them together.
 _COMPACTION_INTERVAL = 16
 
+_KEY_RANGES = 16
+
 
 class Commit(NamedTuple):
     """A finished write. A full one holds the whole table and supersedes all before it."""
@@ -95,12 +97,12 @@ class _Table:
             return done
         number = commits[-1].number + 1 if commits else 1
         folder = f"{self.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:12]}"
-        writer = self._stored(rows, number).write
+        writer = self._writer(rows, number)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return read_parquet(self.spark, self.schema, [folder])
 
-    def _stored(self, rows: DataFrame, number: int) -> DataFrame:
-        return conform(rows, self.schema)
+    def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
+        return conform(rows, self.schema).write
 
 
 class AppendTable(_Table):
@@ -120,20 +122,50 @@ class AppendTable(_Table):
         commits = self.commits()
         return high_water_mark(self.read(commits), column) if commits else None
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of ``rows``, one per integer ``key``, whose key this table does not hold yet.
+    def unseen(self, rows: DataFrame, key: str, among: Column | bool = True) -> DataFrame:
+        """Those of ``rows``, one per integer ``key``, whose key is not ``among`` this table's rows.
 
-        Only files whose keys overlap the range of the new ones are read, which for ascending keys
-        is a small part of the table.
+        The new keys are described by a few tight ranges, and only files that overlap those are
+        read. For ascending keys that is a small part of the table, even with a straggler.
         """
         commits = self.commits()
         if not commits:
             return rows
-        first, last = value_range(rows, key) or (0, -1)
-        known = self.read(commits).where(F.col(key).between(first, last)).select(key).distinct()
+        is_near = F.lit(False)
+        for first, last in value_ranges(rows, key, _KEY_RANGES):
+            is_near |= F.col(key).between(first, last)
+        known = self.read(commits).where(is_near & among).select(key).distinct()
         return rows.join(known, key, "left_anti")
 
 
+class PeriodTable(AppendTable):
+    """A growing table that is filed by ``period``: a day, say, as an integer computed from a row."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column) -> None:
+        super().__init__(spark, path, schema)
+        self._period = period
+
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        return self._read_folders(self.commits() if commits is None else commits, "*")
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        return super().append(rows, label).drop("period")
+
+    def read_periods(self, periods: Collection[int]) -> DataFrame:
+        """The rows of some periods. No file of any other is opened."""
+        return self._read_folders(self.commits(), "{" + ",".join(map(str, periods)) + "}")
+
+    def _read_folders(self, commits: Sequence[Commit], periods: str) -> DataFrame:
+        finished = {commit.path for commit in commits}
+        folders = matching_paths(self.spark, f"{self.path}/*/period={periods}")
+        chosen = [folder for folder in folders if folder.rpartition("/")[0] in finished]
+        return read_parquet(self.spark, self.schema, chosen)
+
+    def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
+        filed = conform(rows, self.schema).withColumn("period", self._period)
+        return filed.hint("rebalance", "period").write.partitionBy("period")
+
+
 class KeyedTable(_Table):
     """A table with one row per key.
 
@@ -192,8 +224,8 @@ class KeyedTable(_Table):
         paths = [commit.path for commit in commits]
         return read_parquet(self.spark, f"{self.schema}, _commit int", paths)
 
-    def _stored(self, rows: DataFrame, number: int) -> DataFrame:
-        return conform(rows, self.schema).withColumn("_commit", F.lit(number))
+    def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
+        return conform(rows, self.schema).withColumn("_commit", F.lit(number)).write
 
     def _compact_if_due(self) -> None:
         # Waiting until the upserts outweigh the base keeps the total rewriting linear.

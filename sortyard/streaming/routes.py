@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.jobs.serving import answer_lookups
 from sortyard.operators.axis import axis_of
-from sortyard.operators.latest import high_water_mark, latest_per_key, low_water_mark
+from sortyard.operators.joins import lookup_join
+from sortyard.operators.latest import high_water_mark, latest_per_key
 from sortyard.operators.ordered import annotate, running_max
 from sortyard.plans.lookups import with_freshness
 from sortyard.plans.routes import last_routed
@@ -21,14 +23,16 @@ from sortyard.sources.store import Store
 from sortyard.streaming.base import StreamJob
 
 _CODES = "serial_number string, job_ref bigint, id bigint, numeration string"
+_ENTRIES = "job_ref bigint, id bigint, numeration string, port int"
 
 
 class RouteRefresh(StreamJob):
     """Re-routes all parcels after every snapshot and every map version that arrives.
 
-    Versions normally arrive whole and in ascending order, and a step then reads only each
-    parcel's last code besides the new rows. If rows of an older version turn up, the routes are
-    rebuilt from everything received, so the result never depends on how the stream was cut.
+    Versions normally arrive in ascending order, and a step then reads only the maps and each
+    parcel's last code besides the new rows. Late rows of a snapshot re-route just their own
+    parcels. Only a map or a whole snapshot that turns up behind a newer version, and so concerns
+    every parcel, causes a rebuild. The result never depends on how the stream was cut.
 
     Attributes:
         derivations: one row per version, with the snapshot and the map it was routed by.
@@ -41,7 +45,8 @@ class RouteRefresh(StreamJob):
         super().__init__(versions, store.root)
         spark, root = self.spark, store.root
         self._routes = store.routes
-        self._received = AppendTable(spark, f"{root}/received_versions", f"{_CODES}, port int")
+        self._received = AppendTable(spark, f"{root}/received_snapshots", _CODES)
+        self._maps = AppendTable(spark, f"{root}/received_maps", _ENTRIES)
         self._codes = KeyedTable(spark, f"{root}/parcel_codes", _CODES, PARCEL, ["job_ref", "id"])
         self.derivations = KeyedTable(
             spark,
@@ -51,63 +56,82 @@ class RouteRefresh(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = self._received.append(batch, label)
-        oldest_new = low_water_mark(new, "job_ref")
-        if oldest_new is None or self.derivations.written(label) is not None:
+        if self.derivations.written(label) is not None:
             return
-        reached = high_water_mark(self.derivations.read(), "derivation")
-        is_in_order = reached is None or oldest_new > reached
-        due = new if is_in_order else self._received.read()
-        versions = checkpointed(_versions(due))
-        if is_in_order:
-            codes = self._codes.read().unionByName(_parcel_codes(due))
-            self._routes.upsert(self._routed(codes, versions), label)
-        else:
-            self._routes.replace(self._routed(_parcel_codes(due), versions), label)
-        self._codes.upsert(latest_per_key(_parcel_codes(new), PARCEL, ["job_ref", "id"]), label)
-        self._record(versions, label)
+        is_entry = F.col("port").isNotNull()
+        codes = self._received.append(batch.where(~is_entry), label)
+        entries = self._maps.append(batch.where(is_entry), label)
+        snapshots = codes.selectExpr("job_ref AS derivation", "job_ref AS state_job")
+        maps = entries.selectExpr("job_ref AS derivation", "job_ref AS map_job")
+        arrived = _versions(snapshots, maps)
+        if arrived.isEmpty():
+            return
+        recorded = self.derivations.read().drop("refreshed_at")
+        versions = _versions(recorded, arrived)
+        self._reroute(codes, arrived, recorded, versions, label)
+        self._codes.upsert(latest_per_key(codes, PARCEL, ["job_ref", "id"]), label)
+        self._record(recorded, versions, label)
 
     def result(self) -> DataFrame:
         return self._routes.read()
 
+    def _reroute(
+        self,
+        codes: DataFrame,
+        arrived: DataFrame,
+        recorded: DataFrame,
+        versions: DataFrame,
+        label: str,
+    ) -> None:
+        version, is_map = F.col("derivation"), F.col("map_job").isNotNull()
+        reached = high_water_mark(recorded, version)
+        is_ahead = (version > reached) | (is_map & (version == reached))
+        behind = arrived.where(~is_ahead)
+        overtaken = behind.where(is_map).union(behind.join(recorded, "derivation", "left_anti"))
+        if reached is None or not overtaken.isEmpty():
+            self._routes.replace(self._routed(self._received.read(), versions), label)
+            return
+
+        late = checkpointed(codes.where(F.col("job_ref") <= reached).select(*PARCEL).distinct())
+        changes = []
+        if not (ahead := arrived.where(is_ahead)).isEmpty():
+            routed = self._routed(self._codes.read().unionByName(codes), ahead)
+            changes.append(routed.join(late, list(PARCEL), "left_anti"))
+        if not late.isEmpty():
+            history = lookup_join(self._received.read(), late, PARCEL, "left_semi")
+            changes.append(self._routed(checkpointed(history), versions))
+        changed = checkpointed(reduce(DataFrame.unionByName, changes))
+        unrouted = late.join(changed, list(PARCEL), "left_anti")
+        served = self._routes.read()
+        # An upsert cannot withdraw a route, as it must if a late row replaces a parcel's only one.
+        if unrouted.isEmpty() or served.join(unrouted, list(PARCEL), "left_semi").isEmpty():
+            self._routes.upsert(changed, label)
+        else:
+            untouched = served.join(unrouted.union(changed.select(*PARCEL)), list(PARCEL), "left_anti")
+            self._routes.replace(untouched.unionByName(changed, allowMissingColumns=True), label)
+
     def _routed(self, codes: DataFrame, versions: DataFrame) -> DataFrame:
         """The routes that one derivation after each of ``versions`` leaves."""
         routed = last_routed(
             latest_per_key(codes, [*PARCEL, "job_ref"], ["id"]),
-            checkpointed(self._received.read().where(_is_map_entry())),
+            self._maps.read(),
             axis_of(versions, "derivation", distinct=False),
         )
         return routed.where(F.col("derivation").isNotNull())
 
-    def _record(self, versions: DataFrame, label: str) -> None:
+    def _record(self, recorded: DataFrame, versions: DataFrame, label: str) -> None:
         """Record the new derivations, and correct those that a late version has changed."""
-        recorded = self.derivations.read().drop("refreshed_at")
         in_force = annotate(
-            recorded.join(versions, "derivation", "left_anti").union(versions),
-            [],
-            ["derivation"],
-            state=running_max("state_job"),
-            map=running_max("map_job"),
+            versions, [], ["derivation"], state=running_max("state_job"), map=running_max("map_job")
         ).select("derivation", F.col("state").alias("state_job"), F.col("map").alias("map_job"))
         changed = in_force.subtract(recorded).withColumn("refreshed_at", F.current_timestamp())
         self.derivations.upsert(changed, label)
 
 
-def _is_map_entry() -> Column:
-    return F.col("port").isNotNull()
-
-
-def _parcel_codes(received: DataFrame) -> DataFrame:
-    return received.where(~_is_map_entry()).drop("port")
-
-
-def _versions(received: DataFrame) -> DataFrame:
-    """Each version as a ``derivation``, which is also its ``state_job`` or its ``map_job``."""
-    job_ref = F.col("job_ref")
-    return received.groupBy(job_ref.alias("derivation")).agg(
-        F.max(F.when(~_is_map_entry(), job_ref)).alias("state_job"),
-        F.max(F.when(_is_map_entry(), job_ref)).alias("map_job"),
-    )
+def _versions(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Each ``derivation`` of either table once, with its greatest ``state_job`` and ``map_job``."""
+    both = some.unionByName(others, allowMissingColumns=True).groupBy("derivation")
+    return checkpointed(both.agg(*(F.max(job).alias(job) for job in ("state_job", "map_job"))))
 
 
 class LookupAnswering(StreamJob):

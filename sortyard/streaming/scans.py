@@ -1,29 +1,40 @@
 """Streams over the scan log: the load on each port, and how soon updates are followed by scans.
 
-Both log what arrives, and recompute only the results that a micro-batch can have changed.
+Both log what arrives by day, and recompute only the results that a micro-batch can have changed.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard.functions.numbers import floor_div
 from sortyard.functions.times import DAY, HOUR, MILLISECOND, shift, slot_of, slot_start, whole_units
 from sortyard.operators.asof import asof_join
 from sortyard.operators.joins import lookup_join
-from sortyard.operators.latest import value_range
 from sortyard.operators.ordered import remaining_min
 from sortyard.plans.state import PARCEL
-from sortyard.sources.commits import AppendTable, KeyedTable
+from sortyard.sources.commits import KeyedTable, PeriodTable
 from sortyard.streaming.base import StreamJob
 
 
-def _near(log: AppendTable, new: DataFrame, reach: int) -> DataFrame:
-    """The logged rows within ``reach`` slots of the span of ``new``, skipping all other files."""
-    first, last = value_range(new, "slot") or (0, 0)
-    return log.read().where(F.col("slot").between(first - reach, last + reach))
+class _SlotLog(PeriodTable):
+    """Rows with a ``slot`` of some ``length``, filed by day, or by slot if that is longer."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, length: timedelta) -> None:
+        self._slots_per_period = max(DAY // length, 1)
+        super().__init__(spark, path, schema, self._period_at(0))
+
+    def near(self, new: DataFrame, reach: int) -> DataFrame:
+        """The rows of the days within ``reach`` slots of a ``new`` row, and of no day between."""
+        periods = F.sequence(self._period_at(-reach), self._period_at(reach))
+        touched = new.select("slot").distinct().select(F.explode(periods)).distinct()
+        return self.read_periods([period for (period,) in touched.collect()])
+
+    def _period_at(self, offset: int) -> Column:
+        return floor_div(F.col("slot") + offset, self._slots_per_period)
 
 
 class PortLoad(StreamJob):
@@ -44,10 +55,11 @@ class PortLoad(StreamJob):
         super().__init__(scans.select(slot, "port", *PARCEL), folder)
         self._slide = slide
         self._reach = length // slide - 1
-        self._visits = AppendTable(
+        self._visits = _SlotLog(
             self.spark,
             f"{folder}/port_visits",
             "slot bigint, port int, serial_number string, count bigint",
+            slide,
         )
         self._loads = KeyedTable(
             self.spark,
@@ -60,7 +72,7 @@ class PortLoad(StreamJob):
         new = self._visits.append(batch.groupBy(batch.columns).count(), label)
         keys = ["window", "port"]
         touched = self._in_windows(new).select(keys).distinct()
-        visits = self._in_windows(_near(self._visits, new, self._reach))
+        visits = self._in_windows(self._visits.near(new, self._reach))
         loads = (
             lookup_join(visits, touched, keys, "left_semi")
             .groupBy(slot_start(F.col("window"), self._slide).alias("window_start"), "port")
@@ -93,10 +105,11 @@ class UpdateScanMatch(StreamJob):
         )
         super().__init__(events.withColumn("slot", slot_of("at", within)), folder)
         self._within = within
-        self._events = AppendTable(
+        self._events = _SlotLog(
             self.spark,
             f"{folder}/updates_and_scans",
             "serial_number string, slot bigint, at timestamp, id bigint, port int",
+            within,
         )
         self._matches = KeyedTable(
             self.spark,
@@ -139,4 +152,4 @@ class UpdateScanMatch(StreamJob):
             .groupBy(*PARCEL, (F.col("slot") + offset).alias("slot"))
             .agg(F.bool_or(offset <= 0).alias("may_change"))
         )
-        return lookup_join(_near(self._events, new, 1), touched, [*PARCEL, "slot"])
+        return lookup_join(self._events.near(new, 1), touched, [*PARCEL, "slot"])

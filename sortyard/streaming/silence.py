@@ -18,9 +18,6 @@ from sortyard.session import checkpointed
 from sortyard.sources.commits import KeyedTable
 from sortyard.streaming.base import StreamJob
 
-# Copies of one notification are thinned out in this many shares before they meet in one task.
-_DEDUPLICATION_SHARES = 64
-
 
 class _PeriodWatch(StreamJob):
     output_mode = "complete"
@@ -49,12 +46,7 @@ class ChannelSilence(_PeriodWatch):
     def __init__(
         self, notifications: DataFrame, folder: str, limit: timedelta = SILENCE_LIMIT
     ) -> None:
-        signals = (
-            notifications.dropna()
-            .withColumn("share", F.spark_partition_id() % _DEDUPLICATION_SHARES)
-            .dropDuplicates(["notification_id", "share"])
-            .dropDuplicates(["notification_id"])
-        )
+        signals = notifications.dropna().dropDuplicates(["notification_id"])
         super().__init__(signals, "channel", "received_at", limit, folder)
         self._periods = KeyedTable(
             self.spark,
