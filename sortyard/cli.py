@@ -12,7 +12,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.functions.times import as_utc
-from sortyard.jobs import queueing, routing, runs, serving
+from sortyard.jobs import landing, queueing, routing, runs, serving, splitting
 from sortyard.plans import audits, lookups
 from sortyard.queries import catalog
 from sortyard.rules import DEFAULT_RETENTION, Retention
@@ -20,8 +20,10 @@ from sortyard.schemas import STORE_TABLES
 from sortyard.session import build_session
 from sortyard.sources.exports import read_route_map
 from sortyard.sources.feeds import Feed, HttpFeed, TableFeed
+from sortyard.sources.files import matching_paths
+from sortyard.sources.saved import SavedResponses
 from sortyard.sources.store import Store
-from sortyard.sources.tables import read_table, stream_table
+from sortyard.sources.tables import delivered_paths, read_table, stream_table
 from sortyard.streaming.service import RoutingService
 
 logger = logging.getLogger(__name__)
@@ -62,6 +64,20 @@ def fill_gaps(spark: SparkSession, args: Namespace) -> DataFrame:
     return _ingest(spark, args, runs.fill_gaps)
 
 
+def ingest_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ingest what the new api_requests of a data folder ask for, and refresh the routes."""
+    requests = read_table(spark, args.data, "api_requests")
+    return _ingest(spark, args, runs.ingest_requests, requests=requests)
+
+
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Work off the jobs that have no rows from saved responses, and refresh the routes."""
+    store = Store(spark, args.store)
+    outcomes = runs.replay_files(store, args.responses, args.now)
+    runs.advance(store, args.now, retention=_retention(args), scope=args.scope)
+    return outcomes
+
+
 def publish_map(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate and store a new route map, and re-route all parcels by it."""
     store = Store(spark, args.store)
@@ -81,8 +97,15 @@ def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tell how far a store's work has got, and whether its routes may be served."""
     store = Store(spark, args.store)
-    tables = (store.jobs, store.updates, store.snapshots, store.maps, store.refreshes)
-    return audits.store_status(*(table.read() for table in tables), args.now)
+    results = (log.results() for log in (store.updates, store.snapshots, store.maps))
+    progress = store.refreshes.read(), landing.settled_jobs(store)
+    return audits.store_status(store.jobs.read(), *results, *progress, args.now)
+
+
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy what routing still needs to a new store, and all other rows to an archive."""
+    kept = splitting.split_store(Store(spark, args.store), args.out, args.archive, _retention(args))
+    return kept.groupBy("table_name").count()
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +173,9 @@ _OPTIONS = {
     "name": {"choices": catalog(), "metavar": "NAME", "help": "one of %(choices)s"},
     "--store": {"required": True, "help": "folder of the store"},
     "--data": {"required": True, "help": "folder with tables named NAME.parquet"},
-    "--feed": {"required": True, "help": "URL of the live feed, or a folder with feed_records"},
+    "--feed": {"required": True, "help": "URL, or a folder with feed_records or saved responses"},
+    "--responses": {"required": True, "help": "folder with one JSON array of changes per file"},
+    "--archive": {"required": True, "help": "folder that gets the rows which routing can spare"},
     "--map": {"required": True, "help": "JSON file with an array of {numeration, port}"},
     "--table": {"required": True, "choices": STORE_TABLES},
     "--out": {"required": True, "help": "folder to write to"},
@@ -192,9 +217,12 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[
     ingest: ("--feed", "--since", "--until", *_REFRESH),
     backfill: ("--feed", "--days", "--offset-days", *_REFRESH),
     fill_gaps: ("--feed", *_REFRESH),
+    ingest_requests: ("--feed", "--data", *_REFRESH),
+    replay: ("--responses", *_REFRESH),
     publish_map: ("--map", *_REFRESH),
     lookup: ("--store", "--data"),
     status: ("--store", "--now"),
+    archive: ("--store", "--out", "--archive", *_RETENTION),
     superseded: ("--store",),
     export_routes: ("--store", "--out", "--now"),
     export_table: ("--store", "--table", "--out"),
@@ -235,7 +263,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _feed(spark: SparkSession, args: Namespace) -> Feed:
     if not args.feed.startswith(("http://", "https://")):
-        return TableFeed(read_table(spark, args.feed, "feed_records"))
+        if delivered_paths(spark, args.feed, "feed_records"):
+            return TableFeed(read_table(spark, args.feed, "feed_records"))
+        if matching_paths(spark, f"{args.feed}/*.json"):
+            return SavedResponses(spark, args.feed)
+        raise FileNotFoundError(f"{args.feed} holds neither feed_records nor JSON files")
     authorization = os.environ.get(AUTHORIZATION_VARIABLE)
     return HttpFeed(args.feed, {"Authorization": authorization} if authorization else None)
 

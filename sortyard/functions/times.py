@@ -23,7 +23,7 @@ WEEK = timedelta(weeks=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Extended ISO 8601 down to the second, with an optional fraction and an optional offset.
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
@@ -112,7 +112,7 @@ def parse_iso(text: Column) -> Column:
     hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
     ahead = (hours * 60 + minutes) * 60_000
     offset = F.when(sign == "+", ahead).when(sign == "-", -ahead).otherwise(0)
-    return F.when(text.rlike(_ISO_TIME), F.timestamp_millis(F.unix_millis(clock) + millis - offset))
+    return F.when(text.rlike(ISO_TIME), F.timestamp_millis(F.unix_millis(clock) + millis - offset))
 
 
 def format_iso(time: Column | str, zone: str = "UTC") -> Column:

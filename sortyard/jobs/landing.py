@@ -12,12 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.functions.times import MILLISECOND, instant, micros
 from sortyard.operators.joins import lookup_join
+from sortyard.operators.ranges import range_totals, with_greatest_range
 from sortyard.plans.feed import bulk_load_rows
 from sortyard.plans.validation import with_job_check
 from sortyard.plans.windows import job_windows
 from sortyard.session import checkpointed
-from sortyard.sources.feeds import Feed
+from sortyard.sources.feeds import Feed, TableFeed, all_answered
 from sortyard.sources.responses import FETCH_FAILURES, Delivery, record_flaw, response_delivery
 from sortyard.sources.store import Store
 
@@ -25,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 # The statuses of an outcome. Only a unit that has failed is worth another try.
 LANDED = "landed"
+# Valid, but of its records only those that no newer job of the same run fetched are under its id.
+ACCEPTED = "accepted"
 EMPTY = "empty"
 REJECTED = "rejected"
 FAILED = "failed"
@@ -39,15 +43,19 @@ def assess(delivery: Delivery, unit: str = "job_ref") -> DataFrame:
     received = delivery.records.groupBy(unit).agg(
         F.count("*").alias("row_count"), F.min(record_flaw()).alias("flaw")
     )
+    return _judge(delivery.units, received, unit, LANDED)
+
+
+def _judge(units: DataFrame, received: DataFrame, unit: str, good: str) -> DataFrame:
     reason = F.coalesce("failure", "flaw")
     status = (
         F.when(F.col("failure").isin(*FETCH_FAILURES), FAILED)
         .when(reason.isNotNull(), REJECTED)
         .when(F.isnull("row_count"), EMPTY)
-        .otherwise(LANDED)
+        .otherwise(good)
     )
-    return delivery.units.join(received, unit, "left").select(
-        *delivery.units.drop("failure").columns,
+    return units.join(received, unit, "left").select(
+        *units.drop("failure").columns,
         status.alias("status"),
         reason.alias("reason"),
         F.zeroifnull("row_count").alias("row_count"),
@@ -65,14 +73,31 @@ def log_outcomes(outcomes: DataFrame, units: str) -> set[str]:
     return {row.status for row in tally}
 
 
-def land_jobs(store: Store, delivery: Delivery, now: datetime) -> DataFrame:
-    """Append the valid jobs of a delivery to the raw log; record and return every job's outcome."""
-    return store.outcomes.upsert(_land(store, delivery, "job_ref", "jobs", now))
+def land_jobs(
+    store: Store, delivery: Delivery, now: datetime, *, outcomes_first: bool = False
+) -> DataFrame:
+    """Append the valid jobs of a delivery to the raw log; record and return every job's outcome.
+
+    What tells the caller that a job is done must be written last: the outcome by default, or the
+    rows with ``outcomes_first``. A run that stops in between is then finished by the next.
+    """
+    if not outcomes_first:
+        return store.outcomes.upsert(_land(store, delivery, "job_ref", "jobs", now))
+    outcomes = store.outcomes.upsert(assess(delivery))
+    log_outcomes(outcomes, "jobs")
+    _append(store, delivery.records, outcomes.where(F.col("status") == LANDED), "job_ref", now)
+    return outcomes
+
 
+def land_responses(store: Store, responses: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Land each response not seen before on its own; record and return their outcomes.
 
-def land_responses(store: Store, responses: DataFrame, now: datetime) -> DataFrame:
-    """Land each response not seen before on its own; record and return their outcomes."""
+    They count as landed ``now``, or by default each at the moment it was received.
+    """
+    elapsed = F.zeroifnull("elapsed_ms").cast("bigint") * micros(MILLISECOND)
+    received = F.timestamp_micros(F.unix_micros("started_at") + elapsed)
     new = store.response_outcomes.unseen(responses.distinct(), "response_id")
+    new = new.withColumn("created_at", received if now is None else instant(now))
     outcomes = _land(store, response_delivery(new), "response_id", "responses", now)
     return store.response_outcomes.append(outcomes)
 
@@ -97,20 +122,65 @@ def report_failures(store: Store, delivery: Delivery) -> DataFrame:
 
 def fetch_open_jobs(store: Store, feed: Feed, now: datetime) -> DataFrame:
     """Fetch and land the windows queued in this store that have no outcome yet, or that failed."""
-    settled = store.outcomes.read().where(F.col("status") != FAILED)
-    windows = checkpointed(job_windows(store.jobs.own.read()).join(settled, "job_ref", "left_anti"))
+    windows = _open_windows(store)
     if windows.isEmpty():
-        return settled.limit(0)
+        return store.outcomes.read().limit(0)
     return land_jobs(store, feed.fetch(windows), now)
 
 
-def _land(store: Store, delivery: Delivery, unit: str, units: str, now: datetime) -> DataFrame:
+def fetch_overlapping_jobs(store: Store, feed: TableFeed, now: datetime) -> DataFrame:
+    """Like ``fetch_open_jobs``, but land each record once, under the newest valid job that has it.
+
+    The older jobs' copies would never win a merge. Jobs are counted and validated by running
+    totals, so the work is linear in jobs and records, however many windows hold each record.
+    """
+    windows, bounds = _open_windows(store), ("date_from", "date_to")
+    if windows.isEmpty():
+        return store.outcomes.read().limit(0)
+    records = checkpointed(feed.records_near(windows))
+    flawed = records.where(record_flaw().isNotNull())
+    flaws = flawed.groupBy(F.col("updated_at").alias("first_at")).agg(F.min(record_flaw()).alias("flaw"))
+    counts, first_flaws = (
+        range_totals(rows, windows, "updated_at", "job_ref", *bounds) for rows in (records, flawed)
+    )
+    first_flaws = lookup_join(checkpointed(first_flaws), flaws, ["first_at"])
+    received = counts.select("job_ref", F.col("points").alias("row_count")).join(
+        first_flaws.select("job_ref", "flaw"), "job_ref", "left"
+    )
+    outcomes = checkpointed(_judge(all_answered(windows), received, "job_ref", ACCEPTED))
+    log_outcomes(outcomes, "jobs")
+    accepted = windows.join(outcomes.where(F.col("status") == ACCEPTED), "job_ref", "left_semi")
+    placed = with_greatest_range(records, accepted, "updated_at", *bounds, "job_ref")
+    _append(store, placed.withColumn("fetch_id", F.col("job_ref")), accepted, "job_ref", now)
+    return store.outcomes.upsert(outcomes)
+
+
+def settled_jobs(store: Store) -> DataFrame:
+    """The jobs that a source has answered, whether or not that brought rows."""
+    return store.job_statuses().where(F.col("status") != FAILED)
+
+
+def _open_windows(store: Store) -> DataFrame:
+    settled = store.outcomes.read().where(F.col("status") != FAILED)
+    return checkpointed(job_windows(store.jobs.own.read()).join(settled, "job_ref", "left_anti"))
+
+
+def _land(
+    store: Store, delivery: Delivery, unit: str, units: str, now: datetime | None
+) -> DataFrame:
     outcomes = checkpointed(assess(delivery, unit))
     log_outcomes(outcomes, units)
+    _append(store, delivery.records, outcomes.where(F.col("status") == LANDED), unit, now)
+    return outcomes
+
+
+def _append(
+    store: Store, records: DataFrame, valid: DataFrame, unit: str, now: datetime | None
+) -> None:
     # The log itself says what has landed, in case a run stopped before recording the outcomes.
-    new = store.updates.own.unseen(outcomes.where(F.col("status") == LANDED).select(unit), unit)
+    # Rows that came as another kind of unit prove nothing, though they name the same job.
+    new = store.updates.own.unseen(valid.select(unit), unit, among=F.col("unit") == unit)
     if not new.isEmpty():
-        rows = lookup_join(delivery.records, new, [unit], "left_semi")
+        rows = lookup_join(records, new, [unit], "left_semi").withColumn("unit", F.lit(unit))
         # Raw ids break ties between updates, so they must follow the order of the source.
         store.updates.append(rows.orderBy("job_ref", "fetch_id", unit, "pos"), now=now)
-    return outcomes

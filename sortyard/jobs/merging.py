@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant
-from sortyard.jobs.landing import EMPTY
+from sortyard.jobs.landing import ACCEPTED, EMPTY
 from sortyard.operators.latest import latest_per_key, low_water_mark
 from sortyard.plans import state
 from sortyard.rules import DEFAULT_RETENTION, Retention
@@ -65,8 +65,9 @@ def pending_batches(store: Store) -> DataFrame:
     """
     landed = _unsettled_rows(store).groupBy("job_ref")
     with_rows = landed.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    outcomes = store.outcomes.read().unionByName(store.response_outcomes.read().drop("response_id"))
-    empty = outcomes.where(F.col("status") == EMPTY).select("job_ref", F.lit(0).alias("last_id"))
+    outcomes = store.job_statuses()
+    maybe_rowless = outcomes.where(F.col("status").isin(EMPTY, ACCEPTED))
+    empty = maybe_rowless.select("job_ref", F.lit(0).alias("last_id"))
     batches = with_rows.unionByName(empty.distinct(), allowMissingColumns=True)
     merged = store.merged_batches.read()
     return checkpointed(batches.join(merged, ["job_ref", "last_id"], "left_anti"))

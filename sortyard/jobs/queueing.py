@@ -69,7 +69,7 @@ def queue_gaps(store: Store, now: datetime) -> DataFrame:
     """
     own_jobs = store.jobs.own.read().select(F.col("id").alias("job_ref"))
     spans = windows.coverage(
-        store.jobs.read(), store.updates.read(), store.snapshots.read(), own_jobs
+        store.jobs.read(), store.updates.results(), store.snapshots.results(), own_jobs
     )
     start, end = F.col("span_from"), F.least("span_to", instant(truncate(now, MILLISECOND)))
     gaps = spans.where((F.col("loaded_windows") == 0) & (start < end)).select(

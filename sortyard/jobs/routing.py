@@ -49,14 +49,15 @@ class _Derivation(NamedTuple):
         return f"{parcels}-map-{self.map_job}-state-{self.snapshot.job_ref}-{self.snapshot.version}"
 
 
-def store_pending_maps(store: Store, now: datetime, through: int | None = None) -> DataFrame:
+def store_pending_maps(store: Store, now: datetime | None, through: int | None = None) -> DataFrame:
     """Validate the queued map versions, or those up to job ``through``, and store the good ones.
 
     One bad entry rejects its whole version. Earlier versions stay readable, and none is stored
     twice. Records and returns the outcome of each version, with the reason for a rejection.
+    Without a time ``now``, each counts as stored at the moment it was queued.
     """
     rejected = store.outcomes.read().where(F.col("status") == REJECTED)
-    versions = maps.pending_versions(store.jobs.read(), store.maps.read())
+    versions = maps.pending_versions(store.jobs.read(), store.maps.results())
     if through is not None:
         versions = versions.where(F.col("job_ref") <= through)
     is_good = F.col("reason").isNull()
@@ -74,7 +75,7 @@ def store_pending_maps(store: Store, now: datetime, through: int | None = None)
     # Outcomes go first: a version stays pending, and is taken up again, until its rows are stored.
     outcomes = store.outcomes.upsert(versions)
     if LANDED in statuses:
-        entries = maps.version_entries(versions.where(is_good))
+        entries = maps.version_entries(versions.where(is_good), "created_at")
         store.maps.append(entries.orderBy("job_ref", "pos"), now=now)
     return outcomes
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,17 @@ from pyspark.sql import functions as F
 from sortyard.functions.times import DAY, HOUR, MILLISECOND, as_utc, truncate
 from sortyard.jobs import landing, merging, queueing, routing
 from sortyard.plans import state
+from sortyard.plans.maps import newest_version
+from sortyard.plans.windows import job_windows, loaded_jobs
 from sortyard.rules import DEFAULT_RETENTION, STARTUP_LOOKBACK, Retention
-from sortyard.sources.feeds import Feed
+from sortyard.session import checkpointed
+from sortyard.sources.feeds import Feed, TableFeed
 from sortyard.sources.responses import job_delivery
+from sortyard.sources.saved import SavedResponses
 from sortyard.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_previous_hour(store: Store, feed: Feed, now: datetime) -> DataFrame:
     """Queue the last full hour before ``now``, fetch it and land it. Returns the job."""
@@ -71,6 +79,32 @@ def backfill(
     return jobs
 
 
+def ingest_requests(store: Store, feed: Feed, requests: DataFrame, now: datetime) -> DataFrame:
+    """Queue what new ingest and backfill requests ask for, fetch it and land it.
+
+    Returns the outcomes of the jobs that were open. Refused requests are recorded in the store.
+    Requested windows overlap freely, so from a table each record is landed only once.
+    """
+    queueing.queue_requests(store, requests)
+    if isinstance(feed, TableFeed):
+        return landing.fetch_overlapping_jobs(store, feed, now)
+    return landing.fetch_open_jobs(store, feed, now)
+
+
+def replay_files(store: Store, folder: str, now: datetime) -> DataFrame:
+    """Work off all ingest jobs that have no rows from a folder of saved responses.
+
+    Returns their outcomes. The files and elements that are of no use are recorded in the store.
+    """
+    feed = SavedResponses(store.spark, folder)
+    problems = store.feed_problems.replace(feed.problems())
+    for problem, count in problems.groupBy("problem").count().collect():
+        logger.warning("Not replayed (%s): %d", problem, count)
+    loaded = loaded_jobs(store.updates.results(), store.snapshots.results())
+    windows = checkpointed(job_windows(store.jobs.read()).join(loaded, "job_ref", "left_anti"))
+    return landing.land_jobs(store, feed.fetch(windows), now, outcomes_first=True)
+
+
 def cold_start(
     store: Store,
     feed: Feed,
@@ -123,7 +157,8 @@ def route_parcels(
 ) -> DataFrame:
     """Find the port of every active parcel from the raw log alone, and return those routes.
 
-    A rerun on the same inputs writes nothing, or only what a stopped run left unwritten.
+    The snapshot is always computed. If it and the map have the same content as in the last run,
+    nothing is written but what a stop left unwritten.
 
     Args:
         spark: the session to run on.
@@ -134,19 +169,22 @@ def route_parcels(
     """
     store = Store(spark, output_dir, input_dir, ("ingest_raw", "job_queue", "scan_log", "sort_map"))
     updates, scans = store.updates.read(), store.scans.read()
-    batch = state.newest_batch(updates, store.jobs.read(), as_of)
-    # The logs only grow, so their size tells whether an earlier run saw the same rows.
-    inputs = _digest(batch, retention, updates.select().union(scans.select()).count())
-    if not merging.newest_snapshot(store).version.endswith(inputs):
-        active = state.snapshot_of_log(updates, scans, batch, retention)
-        version = f"run-{len(store.snapshots.own.commits()) + 1}-{inputs}"
+    marks = state.batch_marks(updates)
+    batch = state.newest_batch(marks, store.jobs.read(), as_of)
+    active = checkpointed(state.snapshot_of_log(updates, scans, batch, retention, marks))
+    content = _digest(batch, active, newest_version(store.maps.read()))
+    if not merging.newest_snapshot(store).version.endswith(content):
+        version = f"run-{len(store.snapshots.own.commits()) + 1}-{content}"
         merging.write_snapshot(store, active, batch.job_ref, version, batch.as_of)
     routing.refresh_routes(store, batch.as_of, routing.Scope.ACTIVE)
     return routing.served_routes(store)
 
 
-def _digest(*values: object) -> str:
-    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+def _digest(batch: state.Batch, *tables: DataFrame) -> str:
+    """A name for a batch and for every value in some tables, whatever the order of their rows."""
+    hashes = reduce(DataFrame.union, (rows.select(F.xxhash64("*").alias("hash")) for rows in tables))
+    checksum = hashes.agg(F.sum(F.col("hash").cast("decimal(20)"))).first()[0]
+    return hashlib.sha256(repr((batch, checksum)).encode()).hexdigest()[:16]
 
 
 def _ingest(store: Store, feed: Feed, jobs: DataFrame, now: datetime) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,20 @@ def answer_lookups(store: Store, requests: DataFrame, routes: DataFrame) -> Data
 
     The requests must carry ``is_stale``, as from ``plans.lookups.with_freshness``.
     """
+    checked = requests.select("request_id", "barcode", "requested_at", "is_stale")
+    return record_answers(store, checked, lambda new: lookups.answer(new, routes, like=requests))
+
+
+def record_answers(
+    store: Store, requests: DataFrame, answer: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store and return the ``answer`` to the distinct new requests, and log a scan for each hit."""
     _log_last_hits(store)
-    distinct = requests.select("request_id", "barcode", "requested_at", "is_stale").distinct()
-    new = store.answers.unseen(distinct, "request_id")
+    new = store.answers.unseen(requests.distinct(), "request_id")
     earlier = store.answers.commits()
     if earlier and new.isEmpty():
         return store.answers.read([])
-    label = f"lookups-{len(earlier) + 1}"
-    answers = store.answers.append(lookups.answer(new, routes, like=requests), label)
+    answers = store.answers.append(answer(new), f"lookups-{len(earlier) + 1}")
     _log_last_hits(store)
     return answers
 

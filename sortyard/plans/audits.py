@@ -13,9 +13,10 @@ from sortyard.operators.asof import asof_join
 from sortyard.operators.ordered import annotate, row_number, running_max, running_sum
 from sortyard.operators.ranks import count_finished_predecessors
 from sortyard.plans.lookups import announced_refreshes, is_stale
+from sortyard.plans.maps import pending_versions
 from sortyard.plans.routes import routed_versions
 from sortyard.plans.state import with_lateness
-from sortyard.plans.windows import last_window_end
+from sortyard.plans.windows import job_windows, last_window_end, loaded_jobs
 from sortyard.rules import CODE_LENGTH
 from sortyard.schemas import INGEST_JOB, MAP_JOB
 from sortyard.session import checkpointed
@@ -134,15 +135,25 @@ def store_status(
     snapshots: DataFrame,
     maps: DataFrame,
     refreshes: DataFrame,
+    settled: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
     """One row that tells how far each stage has got, for a health check.
 
-    The ``status`` names the first stage that lags: ``unmerged`` if a batch has landed after the
-    newest snapshot, ``behind`` if state or map is newer than the routes, ``stale`` if lookups are
-    refused at ``as_of``, else ``serving``. ``refreshes`` is a store's own record of them, or else
-    ``inferred_refreshes``.
+    The ``status`` names the first stage that lags: ``unfetched`` if a queued window has brought
+    nothing yet, ``pending_map`` if a valid map is not stored, ``unmerged`` if a batch has landed
+    after the newest snapshot, ``behind`` if state or map is newer than the routes, ``stale`` if
+    lookups are refused at ``as_of``, else ``serving``.
+
+    Jobs that can bring nothing are not waited for, nor are those that are ``settled`` as empty or
+    rejected. ``refreshes`` is a store's own record of them, or else ``inferred_refreshes``.
     """
+    unfetched = (
+        job_windows(jobs)
+        .where(F.col("date_from") <= F.col("date_to"))
+        .join(loaded_jobs(updates, snapshots, settled), "job_ref", "left_anti")
+    )
+    unstored = pending_versions(jobs, maps).where(F.col("reason").isNull())
 
     def newest(rows: DataFrame, job: str = "job_ref") -> Column:
         return F.zeroifnull(rows.agg(F.max(job)).scalar())
@@ -157,9 +168,13 @@ def store_status(
         newest(refreshes, "state_job").alias("routed_state_job"),
         newest(refreshes, "map_job").alias("routed_map_job"),
         past_refreshes.agg(F.max("refreshed_at")).scalar().alias("last_refresh"),
+        unfetched.agg(F.count("*")).scalar().alias("unfetched_windows"),
+        unstored.agg(F.count("*")).scalar().alias("pending_maps"),
     )
     status = (
-        F.when(F.col("landed_job") > F.col("state_job"), "unmerged")
+        F.when(F.col("unfetched_windows") > 0, "unfetched")
+        .when(F.col("pending_maps") > 0, "pending_map")
+        .when(F.col("landed_job") > F.col("state_job"), "unmerged")
         .when(_is_behind(), "behind")
         .when(is_stale(F.col("last_refresh"), instant(as_of)), "stale")
         .otherwise("serving")

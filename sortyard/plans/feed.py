@@ -136,16 +136,19 @@ def range_request_results(requests: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def unlanded_records(records: DataFrame, updates: DataFrame, jobs: DataFrame) -> DataFrame:
+def unlanded_records(
+    records: DataFrame, updates: DataFrame, jobs: DataFrame, *results: DataFrame
+) -> DataFrame:
     """The records of the source whose content is not in the raw log, each with the ``cause``.
 
     The cause tells who can help. An ``invalid`` record lacks a field or a readable time, and only
     the source can fix it. If it is ``never_queued``, or its windows are ``never_loaded``, filling
     the gaps brings it in. If a loaded window ``missed`` it, the source published it too late.
+    As in ``coverage``, a window is loaded if its job has rows in any of ``results``.
     """
     timed = timed_records(records)
     windows = job_windows(jobs)
-    loaded = windows.join(loaded_jobs(updates), "job_ref", "left_semi")
+    loaded = windows.join(loaded_jobs(*results), "job_ref", "left_semi")
     landed = (
         narrowed_to(updates, records, ["serial_number"])
         .select(*UPDATE_COLUMNS)

@@ -59,16 +59,16 @@ def pending_versions(jobs: DataFrame, maps: DataFrame) -> DataFrame:
         jobs.where(F.col("job_type") == MAP_JOB)
         .withColumnRenamed("id", "job_ref")
         .join(maps.select("job_ref").distinct(), "job_ref", "left_anti")
-        .select("job_ref", F.when(is_json_array(payload), parsed).alias("entries"))
+        .select("job_ref", "created_at", F.when(is_json_array(payload), parsed).alias("entries"))
         .withColumn("reason", reason)
     )
 
 
-def version_entries(versions: DataFrame) -> DataFrame:
+def version_entries(versions: DataFrame, *kept: str) -> DataFrame:
     """One row per entry of ``pending_versions``, with its place and its version's fate."""
-    return versions.select(
-        "job_ref", "reason", F.posexplode("entries").alias("pos", "entry")
-    ).select("job_ref", "pos", "entry.*", F.col("reason").isNull().alias("is_accepted"))
+    is_accepted = F.col("reason").isNull().alias("is_accepted")
+    entries = versions.select("*", F.posexplode("entries").alias("pos", "entry"))
+    return entries.select("job_ref", "pos", "entry.*", is_accepted, *kept)
 
 
 def code_coverage(state: DataFrame, entries: DataFrame) -> DataFrame:

@@ -57,9 +57,14 @@ def newest_batch(updates: DataFrame, jobs: DataFrame, as_of: datetime | None = N
     return Batch(job_ref, as_of)
 
 
-def state_rows(updates: DataFrame) -> DataFrame:
+def batch_marks(updates: DataFrame) -> DataFrame:
+    """Each batch's newest ``updated_at``, stored: a small stand-in for the log to plan with."""
+    return checkpointed(updates.groupBy("job_ref").agg(F.max("updated_at").alias("updated_at")))
+
+
+def state_rows(updates: DataFrame, *kept: str) -> DataFrame:
     """Raw updates narrowed to the columns of the state, with the depot name cut to its code."""
-    return updates.select(*PARCEL, *UPDATE_ORDER, depot_code().alias("numeration"))
+    return updates.select(*PARCEL, *UPDATE_ORDER, depot_code().alias("numeration"), *kept)
 
 
 def last_updates(updates: DataFrame) -> DataFrame:
@@ -107,16 +112,20 @@ def is_recent_scan(as_of: Column, scan_window: timedelta) -> Column:
     return F.col("created_at").between(shift(as_of, -scan_window), as_of)
 
 
-def recent_batches(rows: DataFrame, batch: Batch, max_age: timedelta) -> DataFrame:
+def recent_batches(
+    rows: DataFrame, batch: Batch, max_age: timedelta, marks: DataFrame | None = None
+) -> DataFrame:
     """Those updates or state ``rows`` that can bear on the snapshot of ``batch``.
 
     They start with the first batch that has a row younger than ``max_age``. An earlier row is aged
     itself and cannot beat one that is not, so a log of years is cut to a few weeks, plus however
-    far ahead its rows are dated. Both filters are ones that Parquet skips files by.
+    far ahead its rows are dated. Both filters are ones that Parquet skips files by. The
+    ``batch_marks`` of the rows, if known, spare one pass over them.
     """
     job_ref = F.col("job_ref")
     may_be_active = (job_ref == batch.job_ref) | ~is_aged(instant(batch.as_of), max_age)
-    return rows.where(job_ref >= low_water_mark(rows.where(may_be_active), job_ref))
+    candidates = (rows if marks is None else marks).where(may_be_active)
+    return rows.where(job_ref >= low_water_mark(candidates, job_ref))
 
 
 def active_parcels(
@@ -140,10 +149,14 @@ def active_parcels(
 
 
 def snapshot_of_log(
-    updates: DataFrame, scans: DataFrame, batch: Batch, retention: Retention = DEFAULT_RETENTION
+    updates: DataFrame,
+    scans: DataFrame,
+    batch: Batch,
+    retention: Retention = DEFAULT_RETENTION,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshot after the last ``batch`` of a raw log, starting from no state."""
-    known = last_updates(recent_batches(updates, batch, retention.max_age))
+    known = last_updates(recent_batches(updates, batch, retention.max_age, marks))
     return active_parcels(known, scans, batch, retention)
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard.jobs.landing import settled_jobs
 from sortyard.plans import audits, feed, validation, windows
 from sortyard.queries.defaults import NOW
 from sortyard.sources.store import Store
@@ -34,7 +35,7 @@ def ingest_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and overlaps of the queued and of the loaded ingest windows."""
-    return windows.coverage(*read_tables(spark, data_dir, "job_queue", "ingest_raw", "ingest_acc"))
+    return windows.coverage(read_table(spark, data_dir, "job_queue"), *_loads(spark, data_dir))
 
 
 def incomplete_batches(
@@ -63,18 +64,26 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """A health check: where ingest would resume, each stage's newest job, and what lags."""
-    jobs, updates, snapshots, maps, route_log = read_tables(spark, data_dir, *_LINKED_TABLES)
+    jobs, _, snapshots, maps, route_log = read_tables(spark, data_dir, *_LINKED_TABLES)
     notifications = read_table(spark, data_dir, "notifications")
     refreshes = audits.inferred_refreshes(route_log, snapshots, maps, notifications)
-    return audits.store_status(jobs, updates, snapshots, maps, refreshes, now)
+    store = Store(spark, data_dir)
+    results = (log.results() for log in (store.updates, store.snapshots, store.maps))
+    return audits.store_status(jobs, *results, refreshes, settled_jobs(store), now)
 
 
 def unlanded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the source with the raw log: every record that has not landed, and why."""
     tables = read_tables(spark, data_dir, "feed_records", "ingest_raw", "job_queue")
-    return feed.unlanded_records(*tables)
+    return feed.unlanded_records(*tables, *_loads(spark, data_dir))
+
+
+def _loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    store = Store(spark, data_dir)
+    return [store.updates.results(), store.snapshots.results()]
 
 
 def _completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshots, maps = read_tables(spark, data_dir, "ingest_acc", "sort_map")
-    return audits.job_completions(snapshots, maps, Store(spark, data_dir).merged_batches.read())
+    store = Store(spark, data_dir)
+    results = store.snapshots.results(), store.maps.results(), store.merged_batches.read()
+    return audits.job_completions(*results)

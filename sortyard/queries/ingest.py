@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.jobs import landing, queueing, runs
-from sortyard.operators.joins import narrowed_to
+from sortyard.operators.joins import lookup_join, narrowed_to
 from sortyard.operators.latest import low_water_mark
 from sortyard.operators.ordered import annotate, row_number
+from sortyard.operators.ranges import with_range_count
 from sortyard.plans import feed, windows
 from sortyard.plans.state import PARCEL, last_updates
 from sortyard.queries.defaults import NOW
-from sortyard.sources.feeds import PagedFeed, TableFeed
+from sortyard.sources.feeds import TableFeed
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy
+from sortyard.sources.file_feed import FileFeed
 from sortyard.sources.responses import UPDATE_COLUMNS, job_delivery
 from sortyard.sources.store import scratch_store
 from sortyard.sources.tables import read_table
@@ -42,6 +44,20 @@ def enqueue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.select(job_id, "request_id", "date_from", "date_to", "window_type")
 
 
+def ingest_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Queue, fetch and land what requests ask for. Give each record with its newest job of all."""
+    store = scratch_store(spark, data_dir, "job_queue")
+    source = TableFeed(read_table(spark, data_dir, "feed_records"))
+    outcomes = runs.ingest_requests(store, source, read_table(spark, data_dir, "api_requests"), now)
+    jobs = store.jobs.own.read().withColumnRenamed("id", "job_ref")
+    accepted = jobs.join(outcomes.where(F.col("status") == landing.ACCEPTED), "job_ref", "left_semi")
+    landed = store.updates.own.read().selectExpr("pos AS record_id", "job_ref", *UPDATE_COLUMNS)
+    counted = with_range_count(landed, accepted, "updated_at", "date_from", "date_to", "job_count")
+    return lookup_join(counted, jobs.select("job_ref", "request_id"), ["job_ref"]).select(
+        "record_id", "job_ref", "request_id", F.col("job_count").cast("bigint"), *UPDATE_COLUMNS
+    )
+
+
 def dispatch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest job as a worker's message, with its bounds in the feed's local time."""
     return windows.worker_messages(read_table(spark, data_dir, "job_queue"))
@@ -50,9 +66,9 @@ def dispatch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_source(
     spark: SparkSession, data_dir: str, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Request every queued window from the feed, with a timeout and retries; give its records."""
+    """Read every queued window from the feed's files, with a timeout and retries."""
     store = scratch_store(spark, data_dir, "job_queue")
-    source = PagedFeed(read_table(spark, data_dir, "feed_records"), policy)
+    source = FileFeed(read_table(spark, data_dir, "feed_records").inputFiles(), policy)
     delivery = source.fetch(windows.job_windows(store.jobs.read()))
     landing.report_failures(store, delivery)
     record_id = F.col("pos").alias("record_id")

@@ -12,7 +12,7 @@ from sortyard.plans.state import last_updates, newest_batch, snapshot_of_log
 from sortyard.queries.defaults import NOW
 from sortyard.session import scratch_folder
 from sortyard.sources.feeds import TableFeed
-from sortyard.sources.store import scratch_store
+from sortyard.sources.store import Store, scratch_store
 from sortyard.sources.tables import read_table, read_tables
 
 
@@ -42,7 +42,7 @@ def ingest_to_routes(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 def parse_route_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every queued map version, and whether that version can be stored."""
-    jobs, stored = read_tables(spark, data_dir, "job_queue", "sort_map")
+    jobs, stored = read_table(spark, data_dir, "job_queue"), Store(spark, data_dir).maps.results()
     return maps.version_entries(maps.pending_versions(jobs, stored))
 
 
@@ -52,7 +52,7 @@ def preview_route_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "ingest_raw", "job_queue", "scan_log", "sort_map"
     )
     active = snapshot_of_log(updates, scans, newest_batch(updates, jobs))
-    pending = maps.pending_versions(jobs, stored)
+    pending = maps.pending_versions(jobs, Store(spark, data_dir).maps.results())
     return maps.publication_preview(pending, maps.newest_version(stored), active)
 
 

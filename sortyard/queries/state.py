@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortyard.jobs import archiving, merging
+from sortyard.jobs import archiving, merging, splitting
 from sortyard.operators.latest import high_water_mark
 from sortyard.plans import history, state
 from sortyard.queries.defaults import EVICTION_TIME, NOW, WEEKLY_NOONS
-from sortyard.sources.store import scratch_store
+from sortyard.session import scratch_folder
+from sortyard.sources.store import Store, scratch_store
 from sortyard.sources.tables import read_table, read_tables
 
 _REPLAY_TABLES = ("ingest_raw", "job_queue", "scan_log")
@@ -99,3 +100,9 @@ def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshots as a feed of added, changed, removed and returned parcels."""
     return history.stored_changes(read_table(spark, data_dir, "ingest_acc"))
+
+
+def archive_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the store into what routing still needs and an archive; list the rows that are kept."""
+    folder = scratch_folder(spark, "split")
+    return splitting.split_store(Store(spark, data_dir), f"{folder}/store", f"{folder}/archive")

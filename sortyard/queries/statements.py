@@ -15,6 +15,11 @@ _FOLDER = resources.files(__package__) / "sql"
 
 def statement(name: str) -> str:
     """The self-contained statement for the query ``name``."""
+    return self_contained((_FOLDER / f"{name}.sql").read_text())
+
+
+def self_contained(sql: str) -> str:
+    """``sql`` with the views and the function that it uses written out."""
     views = _read_all(_FOLDER / "views")
     needed: dict[str, str] = {}
 
@@ -24,7 +29,6 @@ def statement(name: str) -> str:
                 include_views_of(views[used])
                 needed[used] = views[used]
 
-    sql = (_FOLDER / f"{name}.sql").read_text()
     include_views_of(sql)
     if needed:
         definitions = ",\n".join(f"{view} AS (\n{body})" for view, body in needed.items())

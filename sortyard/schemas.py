@@ -57,6 +57,10 @@ INPUT_TABLES = {
 
 TABLES = {**STORE_TABLES, **INPUT_TABLES}
 
+# What a store remembers of its archived rows: per table and job, the first time and the last id.
+RECEIPTS = "archive_receipts"
+RECEIPT_SCHEMA = "table_name string, job_ref bigint, created_at timestamp, last_id bigint"
+
 # Values of ``job_queue.job_type``.
 INGEST_JOB = "ingest"
 MAP_JOB = "sort_map"

@@ -1,29 +1,26 @@
-"""The upstream feed of parcel changes, in the three forms in which jobs can fetch from it.
+"""The upstream feed of parcel changes, as the live service or as a table of its records.
 
-``HttpFeed`` is the live service and ``TableFeed`` a table of its records. ``PagedFeed`` requests
-windows like the first and reads records like the second. All take windows with both ends included.
+Every feed takes windows with both ends included. ``file_feed`` and ``saved`` have two more.
 """
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import Protocol
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.evaluation import computed_once
-from sortyard.functions.times import DAY, MILLISECOND, instant, parse_iso, shift, slot_of, utc_date
+from sortyard.functions.times import DAY, instant, parse_iso, shift, utc_date
 from sortyard.operators.ranges import range_join
 from sortyard.session import checkpointed
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy, Request, ask_windows
-from sortyard.sources.responses import UPDATE_COLUMNS, Delivery, first_usable, job_delivery
+from sortyard.sources.responses import UPDATE_COLUMNS, Delivery, job_delivery
 
 # The failure of a job whose window lacks a readable bound. No source is asked for it.
 BAD_WINDOW = "bad_window"
@@ -63,9 +60,15 @@ class TableFeed:
         self._records = records
 
     def fetch(self, windows: DataFrame) -> Delivery:
-        bounded = _bounded(windows)
-        answered = bounded.select("job_ref", F.lit(None).cast("string").alias("failure"))
-        return Delivery(_with_bad_windows(answered, windows), _records_in(self._records, bounded))
+        asked = bounded(windows)
+        matched = range_join(self.records_near(asked), asked, "updated_at", "date_from", "date_to")
+        records = matched.selectExpr("job_ref", "job_ref AS fetch_id", "pos", *UPDATE_COLUMNS)
+        return Delivery(all_answered(windows), checkpointed(records))
+
+    def records_near(self, windows: DataFrame) -> DataFrame:
+        """The timed records within the span of all ``windows``, with their ``pos`` in the source."""
+        records = records_between(self._records, *span_of(windows))
+        return records.withColumnRenamed("record_id", "pos")
 
 
 class HttpFeed:
@@ -81,45 +84,8 @@ class HttpFeed:
         self._policy = policy
 
     def fetch(self, windows: DataFrame) -> Delivery:
-        units, records = job_delivery(ask_windows(_bounded(windows), self.request, self._policy))
-        return Delivery(_with_bad_windows(units, windows), records)
-
-
-class PagedFeed:
-    """A table of records whose windows are requested one by one, with a timeout and retries.
-
-    The answer to a request does not hold the records. It lists which stretches of the table's
-    pages lie in the window, and Spark then reads those, so a window of any size is shared by many
-    tasks. A window that gets no answer yields nothing.
-    """
-
-    _LISTING = "array<struct<first_ms: bigint, last_ms: bigint>>"
-
-    # ISO times have four-digit years, so there are under 125,000 pages however large the table is.
-    _PAGE_LENGTH = 30 * DAY
-
-    def __init__(self, records: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> None:
-        at = F.unix_millis("updated_at")
-        pages = (
-            timed_records(records)
-            .dropna(subset="updated_at")
-            .groupBy(slot_of("updated_at", self._PAGE_LENGTH))
-            .agg(F.min(at), F.max(at))
-        )
-        self.request = _listing_request([(first, last) for _, first, last in pages.collect()])
-        self._records = records
-        self._policy = policy
-
-    def fetch(self, windows: DataFrame) -> Delivery:
-        answers = first_usable(ask_windows(_bounded(windows), self.request, self._policy))
-        answers = checkpointed(answers)
-        stretches = answers.select("job_ref", F.inline(F.from_json("body", self._LISTING))).select(
-            "job_ref",
-            F.timestamp_millis("first_ms").alias("date_from"),
-            F.timestamp_millis("last_ms").alias("date_to"),
-        )
-        units = _with_bad_windows(answers.select("job_ref", "failure"), windows)
-        return Delivery(units, _records_in(self._records, stretches))
+        units, records = job_delivery(ask_windows(bounded(windows), self.request, self._policy))
+        return Delivery(with_bad_windows(units, windows), records)
 
 
 def http_request(url: str, headers: Mapping[str, str]) -> Request:
@@ -142,36 +108,24 @@ def http_request(url: str, headers: Mapping[str, str]) -> Request:
     return request
 
 
-def _listing_request(pages: Sequence[tuple[int, int]]) -> Request:
-    def epoch_millis(bound: str) -> int:
-        # An open-ended window reaches the year 10000 in local time, which datetime cannot hold.
-        text = bound.replace("Z", "+00:00")
-        ahead = datetime.strptime(text[-6:], "%z").utcoffset()
-        return int(np.datetime64(text[:-6], "ms").astype("int64")) - ahead // MILLISECOND
-
-    def request(date_from: str, date_to: str, timeout: float) -> tuple[int, str]:
-        start, end = epoch_millis(date_from), epoch_millis(date_to)
-        overlaps = ((max(first, start), min(last, end)) for first, last in pages)
-        listing = [{"first_ms": low, "last_ms": high} for low, high in overlaps if low <= high]
-        return 200, json.dumps(listing)
-
-    return request
+def bounded(windows: DataFrame) -> DataFrame:
+    """The windows that a source can be asked for."""
+    return windows.select("job_ref", "date_from", "date_to").dropna()
 
 
-def _bounded(windows: DataFrame) -> DataFrame:
-    return windows.select("job_ref", "date_from", "date_to").dropna()
+def span_of(windows: DataFrame) -> list[Column]:
+    """The earliest start and the latest end of some windows, as constants."""
+    span = windows.agg(F.min(F.unix_micros("date_from")), F.max(F.unix_micros("date_to"))).first()
+    return [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span]
 
 
-def _with_bad_windows(asked: DataFrame, windows: DataFrame) -> DataFrame:
+def with_bad_windows(asked: DataFrame, windows: DataFrame) -> DataFrame:
+    """The units of a delivery: the ``asked`` jobs, and the others with their failure."""
     unbounded = windows.where(F.col("date_from").isNull() | F.col("date_to").isNull())
     return asked.unionByName(unbounded.select("job_ref", F.lit(BAD_WINDOW).alias("failure")))
 
 
-def _records_in(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The ``records`` of each job's ``ranges``, placed in the source's order."""
-    span = ranges.agg(F.min(F.unix_micros("date_from")), F.max(F.unix_micros("date_to"))).first()
-    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
-    candidates = records_between(records, start, end)
-    matched = range_join(candidates, ranges, "updated_at", "date_from", "date_to")
-    fetch_id, pos = F.col("job_ref").alias("fetch_id"), F.col("record_id").alias("pos")
-    return checkpointed(matched.select("job_ref", fetch_id, pos, *UPDATE_COLUMNS))
+def all_answered(windows: DataFrame) -> DataFrame:
+    """The units of a delivery from a source that cannot fail."""
+    answered = bounded(windows).select("job_ref", F.lit(None).cast("string").alias("failure"))
+    return with_bad_windows(answered, windows)

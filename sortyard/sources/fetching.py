@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-import queue
 import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import format_iso
 from sortyard.rules import FEED_ZONE
 from sortyard.schemas import schema_of
-from sortyard.session import checkpointed, parallelism
+from sortyard.session import checkpointed, parallelism, ship_package
 from sortyard.sources.commits import conform
 from sortyard.sources.responses import response_failure
 
@@ -27,7 +27,6 @@ logger = logging.getLogger(__name__)
 # Called on an executor with both bounds as text and a timeout in seconds. Gives a status and body.
 Request = Callable[[str, str, float], tuple[int, str]]
 
-_WINDOW = ["job_ref", "local_from", "local_to"]
 _ANSWER = (
     "job_ref bigint, local_from string, local_to string, "
     "started double, elapsed_ms int, http_status int, body string"
@@ -50,6 +49,46 @@ class FetchPolicy:
     zone: str = FEED_ZONE
     concurrency: int | None = None
 
+    def bounds(self) -> list[Column]:
+        """A window's ``local_from`` and ``local_to``, as the source wants them."""
+        return [format_iso(f"date_{end}", self.zone).alias(f"local_{end}") for end in ("from", "to")]
+
+    def tasks(self, requests: DataFrame) -> int:
+        return self.concurrency or parallelism(requests.sparkSession)
+
+    def attempt(self, call: Callable, *arguments: object) -> object:
+        """Return or raise what ``call`` does, or raise ``TimeoutError`` if it takes too long."""
+        outcome: Future = Future()
+
+        def run() -> None:
+            try:
+                outcome.set_result(call(*arguments))
+            except Exception as error:
+                outcome.set_exception(error)
+
+        # A socket's timeout restarts with every byte; the thread bounds the attempt as a whole.
+        threading.Thread(target=run, daemon=True).start()
+        return outcome.result(self.timeout.total_seconds())
+
+    def in_waves(
+        self, requests: DataFrame, ask: Callable[[DataFrame], DataFrame], failed: Column
+    ) -> list[DataFrame]:
+        """``ask`` for all requests, then again for those that ``failed``; return each wave's rows.
+
+        Answers must repeat the columns of their requests. No executor sleeps, and the total wait
+        does not depend on how many requests fail. Each wave is checkpointed, so using the result
+        never asks the source again.
+        """
+        ship_package(requests.sparkSession)
+        waves = [checkpointed(ask(requests))]
+        for delay in self.delays:
+            requests = waves[-1].where(failed).select(requests.columns)
+            if requests.isEmpty():
+                break
+            _wait(delay)
+            waves.append(checkpointed(ask(requests)))
+        return waves
+
 
 DEFAULT_POLICY = FetchPolicy()
 
@@ -57,28 +96,26 @@ DEFAULT_POLICY = FetchPolicy()
 def ask_windows(
     windows: DataFrame, request: Request, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Send one request per window, and return every attempt as a ``feed_responses`` row.
+    """Send one request per window, and return every attempt as a ``feed_responses`` row."""
 
-    Retries go out in waves that hold only the windows still unanswered. No executor sleeps, and
-    the total wait does not depend on how many windows fail. Each wave is checkpointed, so using
-    the result never asks the source again.
-    """
-    tasks = policy.concurrency or parallelism(windows.sparkSession)
-    ask = _asker(request, policy.timeout.total_seconds())
-    unanswered = windows.select(
-        "job_ref",
-        format_iso("date_from", policy.zone).alias("local_from"),
-        format_iso("date_to", policy.zone).alias("local_to"),
-    )
-    waves = []
-    for attempt, delay in enumerate((*policy.delays, None), start=1):
-        wave = checkpointed(unanswered.repartition(tasks, "job_ref").mapInPandas(ask, _ANSWER))
-        waves.append(wave.withColumn("attempt", F.lit(attempt)))
-        unanswered = wave.where(response_failure().isNotNull()).select(_WINDOW)
-        if delay is None or unanswered.isEmpty():
-            break
-        _wait(delay)
-    attempts = reduce(DataFrame.unionByName, waves).withColumns(
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for job_ref, *bounds in batch.itertuples(index=False):
+                started = time.time()
+                try:
+                    status, body = policy.attempt(request, *bounds, policy.timeout.total_seconds())
+                except Exception as error:
+                    status, body = None, repr(error)
+                elapsed_ms = int((time.time() - started) * 1000)
+                yield pd.DataFrame([(job_ref, *bounds, started, elapsed_ms, status, body)])
+
+    def ask(requests: DataFrame) -> DataFrame:
+        return requests.repartition(policy.tasks(requests), "job_ref").mapInPandas(send, _ANSWER)
+
+    requests = windows.select("job_ref", *policy.bounds())
+    waves = policy.in_waves(requests, ask, response_failure().isNotNull())
+    numbered = (wave.withColumn("attempt", F.lit(n)) for n, wave in enumerate(waves, start=1))
+    attempts = reduce(DataFrame.unionByName, numbered).withColumns(
         {
             "response_id": F.xxhash64("job_ref", "attempt", "started"),
             "fetch_id": F.col("job_ref"),
@@ -91,32 +128,3 @@ def ask_windows(
 def _wait(delay: timedelta) -> None:
     logger.warning("Some windows are unanswered; asking again in %s", delay)
     time.sleep(delay.total_seconds())
-
-
-def _asker(request: Request, timeout: float) -> Callable:
-    # Nested functions are shipped by value, so executors need not have this package installed.
-    def answer(local_from: str, local_to: str) -> tuple[int | None, str | None]:
-        replies: queue.SimpleQueue = queue.SimpleQueue()
-
-        def call() -> None:
-            try:
-                replies.put(request(local_from, local_to, timeout))
-            except Exception as error:
-                replies.put((None, repr(error)))
-
-        # A socket's timeout restarts with every byte; the thread bounds the attempt as a whole.
-        threading.Thread(target=call, daemon=True).start()
-        try:
-            return replies.get(timeout=timeout)
-        except queue.Empty:
-            return None, None
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for window in batch.itertuples(index=False):
-                started = time.time()
-                status, body = answer(window.local_from, window.local_to)
-                elapsed_ms = int((time.time() - started) * 1000)
-                yield pd.DataFrame([(*window, started, elapsed_ms, status, body)])
-
-    return ask

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ FETCH_FAILURES = (NO_ANSWER, HTTP_ERROR, BAD_BODY)
 # The raw log's names for the feed's fields. None of them may be null in a landed row.
 UPDATE_COLUMNS = ("serial_number", "logistics_point_id", "logistics_point_name", "updated_at")
 
+_ORIGIN = ("job_ref", "fetch_id", "response_id")
+
 
 class Delivery(NamedTuple):
     """What a source gave for some units of work, which are jobs or single responses.
@@ -78,14 +81,20 @@ def job_delivery(responses: DataFrame) -> Delivery:
 
 
 def response_delivery(responses: DataFrame) -> Delivery:
-    """Distinct responses as units of their own, whatever became of the rest of their job."""
+    """Distinct responses, each with its ``created_at``, as units apart from the rest of their job."""
     judged = responses.withColumn("failure", response_failure())
-    return _delivery(judged, ["response_id", "job_ref"])
+    return _delivery(judged, ["response_id", "job_ref", "created_at"])
+
+
+def body_delivery(bodies: DataFrame, unit: list[str]) -> Delivery:
+    """Bare bodies, each a unit of its own that the columns ``unit`` name."""
+    judged = bodies.withColumn("failure", F.when(~is_json_array(F.col("body")), BAD_BODY))
+    return _delivery(judged, unit, origin=unit)
 
 
-def _delivery(bodies: DataFrame, unit: list[str]) -> Delivery:
+def _delivery(bodies: DataFrame, unit: list[str], origin: Sequence[str] = _ORIGIN) -> Delivery:
     elements = F.when(F.col("failure").isNull(), json_objects(F.col("body"), FEED_FIELDS))
-    origin = ("job_ref", "fetch_id", "response_id", "failure")
+    origin = list(dict.fromkeys([*origin, *unit, "failure"]))
     element = F.col("element")
     parsed = checkpointed(
         bodies.select(*origin, F.posexplode_outer(elements).alias("pos", "element")).select(

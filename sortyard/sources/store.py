@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortyard.functions.numbers import constant_array
 from sortyard.functions.times import instant
 from sortyard.operators.latest import high_water_mark
-from sortyard.schemas import STORE_TABLES
-from sortyard.session import scratch_folder, side_by_side
+from sortyard.schemas import RECEIPT_SCHEMA, RECEIPTS, STORE_TABLES
+from sortyard.session import checkpointed, scratch_folder, side_by_side
 from sortyard.sources.commits import AppendTable, KeyedTable, read_parquet
-from sortyard.sources.tables import delivered_paths, table_paths
+from sortyard.sources.tables import delivered_paths, kept_paths, table_paths
 
 # Columns that jobs add to the rows they append, to say where each row came from.
 _PROVENANCE = {
     "job_queue": ", request_id bigint, date_from timestamp, date_to timestamp, window_type string",
-    "ingest_raw": ", fetch_id bigint, response_id bigint, load_id bigint, pos bigint",
+    "ingest_raw": ", fetch_id bigint, response_id bigint, load_id bigint, pos bigint, unit string",
     "ingest_acc": ", source_job bigint",
     "sort_map": "",
     "derived_cache": ", numeration string, state_job bigint, map_job bigint, is_served boolean",
     "scan_log": ", request_id bigint",
 }
 
+# Spark's increasing ids hold a row's place in its partition in this many low bits.
+_ROW_BITS = 33
+_LAVISH_IDS = 1 << 62
+
 
 class Log:
     """One of the six append-only tables: the rows it started with, and those appended since.
@@ -35,17 +42,42 @@ class Log:
         has_inherited: whether the log continues a table that was there before.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, inherited: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        inherited: Sequence[str],
+        receipts: Sequence[str] = (),
+    ) -> None:
+        self.name = name
         self.own = AppendTable(spark, f"{root}/{name}", STORE_TABLES[name] + _PROVENANCE[name])
         self.has_inherited = bool(inherited)
         self._spark = spark
         self._schema = STORE_TABLES[name]
         self._inherited = list(inherited)
+        self._receipts = list(receipts)
 
     def read(self) -> DataFrame:
         """All rows, with the table's declared schema."""
         return self._read(self._inherited + [commit.path for commit in self.own.commits()])
 
+    def read_with_provenance(self) -> DataFrame:
+        """All rows, with the columns that say where they came from."""
+        paths = self._inherited + [commit.path for commit in self.own.commits()]
+        return read_parquet(self._spark, self.own.schema, paths)
+
+    def archived(self) -> DataFrame:
+        """The receipts for the rows of this log that have gone to an archive."""
+        receipts = read_parquet(self._spark, RECEIPT_SCHEMA, self._receipts)
+        return receipts.where(F.col("table_name") == self.name)
+
+    def results(self) -> DataFrame:
+        """Which ``job_ref`` wrote rows at which ``created_at``, archived or not. Not distinct."""
+        stamps = ["job_ref", "created_at"]
+        rows = self.read().select(stamps)
+        return rows.union(self.archived().select(stamps)) if self._receipts else rows
+
     def inherited(self) -> DataFrame:
         """The rows that were there before the first job ran."""
         return self._read(self._inherited)
@@ -66,21 +98,22 @@ class Log:
     def last_id(self) -> int:
         """The last id that was given out, or 0. Only the newest write with rows is read."""
         newest_first = [[commit.path] for commit in reversed(self.own.commits())]
+        archived = high_water_mark(self.archived(), "last_id") if self._receipts else None
         for paths in filter(None, [*newest_first, self._inherited]):
             if (found := high_water_mark(self._read(paths), "id")) is not None:
-                return found
-        return 0
+                return found if archived is None else max(found, archived)
+        return archived or 0
 
     def append(self, rows: DataFrame, label: str = "", now: datetime | None = None) -> DataFrame:
         """Add ``rows`` unless ``label`` was written before, and return what is stored for it.
 
-        Rows without an ``id`` get one above all others. These ids have gaps, but ascend in the
+        Rows without an ``id`` get one above all others. These ids may have gaps, but ascend in the
         order of ``rows`` and need no shuffle. ``now`` becomes ``created_at``, if given.
         """
         if label and (done := self.own.written(label)) is not None:
             return done
         if "id" not in rows.columns:
-            rows = rows.withColumn("id", F.monotonically_increasing_id() + self.last_id() + 1)
+            rows = _with_ids(rows, self.last_id())
         if now is not None:
             rows = rows.withColumn("created_at", instant(now))
         return self.own.append(rows, label)
@@ -89,6 +122,22 @@ class Log:
         return read_parquet(self._spark, self._schema, paths)
 
 
+def _with_ids(rows: DataFrame, last_id: int) -> DataFrame:
+    """Number ``rows`` in their order, from above ``last_id``.
+
+    Reserving a stretch of ids for each partition takes no extra pass. Once that has used half of
+    all ids, partitions are counted first and numbered without gaps, so ids never run out.
+    """
+    rows = rows.withColumn("id", F.monotonically_increasing_id())
+    number = F.col("id")
+    if last_id >= _LAVISH_IDS:
+        rows, partition = checkpointed(rows), F.shiftright(number, _ROW_BITS).cast("int")
+        counts = Counter(dict(rows.groupBy(partition).count().collect()))
+        before = accumulate((counts[each] for each in range(max(counts, default=0))), initial=0)
+        number = constant_array(list(before))[partition] + number % (1 << _ROW_BITS)
+    return rows.withColumn("id", number + last_id + 1)
+
+
 class Store:
     """The tables of one sorter under ``root``.
 
@@ -106,11 +155,14 @@ class Store:
         base_dir: str | None = None,
         base_tables: Collection[str] = tuple(STORE_TABLES),
     ) -> None:
+        receipts = kept_paths(spark, base_dir or root, RECEIPTS)
+
         def log(name: str) -> Log:
             if base_dir is None or base_dir == root:
-                return Log(spark, root, name, delivered_paths(spark, root, name))
-            inherited = table_paths(spark, base_dir, name) if name in base_tables else []
-            return Log(spark, root, name, inherited)
+                return Log(spark, root, name, delivered_paths(spark, root, name), receipts)
+            if name not in base_tables:
+                return Log(spark, root, name, [])
+            return Log(spark, root, name, table_paths(spark, base_dir, name), receipts)
 
         self.spark = spark
         self.root = root
@@ -147,7 +199,8 @@ class Store:
         self.response_outcomes = AppendTable(
             spark,
             f"{root}/response_outcomes",
-            "response_id bigint, job_ref bigint, status string, reason string, row_count bigint",
+            "response_id bigint, job_ref bigint, status string, reason string, row_count bigint, "
+            "created_at timestamp",
         )
         # The same for bulk loads.
         self.load_outcomes = KeyedTable(
@@ -160,6 +213,10 @@ class Store:
         self.refused_requests = KeyedTable(
             spark, f"{root}/refused_requests", "request_id bigint, reason string", ["request_id"]
         )
+        # The saved responses, and the elements of them, that a replay could not use.
+        self.feed_problems = KeyedTable(
+            spark, f"{root}/feed_problems", "file string, pos int, problem string", ["file", "pos"]
+        )
         # The batches in the state, and a write of the raw log up to which all is merged.
         self.merged_batches = AppendTable(
             spark,
@@ -180,12 +237,19 @@ class Store:
             "request_id bigint, barcode string, requested_at timestamp, status string, port int",
         )
 
+    def logs(self) -> tuple[Log, ...]:
+        return self.jobs, self.updates, self.snapshots, self.maps, self.route_log, self.scans
+
     def create(self) -> None:
         """Write the six logs' schemas, so that they can be read before any job has run."""
-        logs = (self.jobs, self.updates, self.snapshots, self.maps, self.route_log, self.scans)
-        missing = [log.own for log in logs if not log.own.commits()]
+        missing = [log.own for log in self.logs() if not log.own.commits()]
         side_by_side(self.spark, lambda table: table.append(table.read([]), "created"), missing)
 
+    def job_statuses(self) -> DataFrame:
+        """The ``status`` of each ``job_ref``, and of each of its responses that came alone."""
+        whole, single = (table.read() for table in (self.outcomes, self.response_outcomes))
+        return whole.select("job_ref", "status").union(single.select("job_ref", "status"))
+
     def superseded(self) -> list[str]:
         """The folders of old states, routes and outcomes that no new reader needs."""
         keyed = (self.state, self.routes, self.outcomes, self.load_outcomes, self.refused_requests)

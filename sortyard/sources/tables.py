@@ -13,9 +13,18 @@ from sortyard.sources.commits import list_commits, read_parquet
 from sortyard.sources.files import matching_paths
 
 
+def kept_folder(folder: str, name: str) -> str:
+    """Where archiving puts the rows of a table that a new store in ``folder`` starts with."""
+    return f"{folder}/kept/{name}"
+
+
+def kept_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    return [commit.path for commit in list_commits(spark, kept_folder(folder, name))]
+
+
 def delivered_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The part of a table that was put in ``folder`` from outside, if there is one."""
-    return matching_paths(spark, f"{folder}/{name}.parquet")
+    """The part of a table that was put in ``folder`` from outside or by archiving, if any."""
+    return matching_paths(spark, f"{folder}/{name}.parquet") or kept_paths(spark, folder, name)
 
 
 def table_paths(spark: SparkSession, folder: str, name: str) -> list[str]:

@@ -9,7 +9,9 @@ from sortyard.jobs import landing, queueing, runs
 from sortyard.sources.responses import Delivery, job_delivery
 from sortyard.sources.store import Store
 from tests.support.frames import assert_rows, frame, write_tables
+from tests.support.rows import numbered, update, window
 from tests.support.sorter import day, feed_of
+from tests.support.stops import run_with_stops
 
 
 def change(barcode: str, **members) -> dict:
@@ -140,3 +142,60 @@ def test_a_bulk_load_is_rejected_for_a_short_list_or_an_unknown_job(spark, sorte
         ],
     )
     assert_rows(sorter.store.updates.read(), [("A",)], "serial_number")
+
+
+def test_rows_that_came_another_way_do_not_pass_for_a_jobs_fetch(spark, store):
+    queueing.queue_range(store, day(0), day(0, 1), day(0, 1))
+    load = (1, 1, ["loaded"], [1], ["101"], [day(0)])
+    feed = feed_of(spark, *((barcode, "101", day(0, 0.5)) for barcode in "ABC"))
+    for _ in range(2):
+        landing.land_bulk_loads(store, frame(spark, "bulk_loads", [load]), day(1))
+        landing.land_responses(store, responses(spark, (1, 1, 1, 200, [change("streamed")])))
+        landing.fetch_open_jobs(store, feed, day(1))
+    assert_rows(store.outcomes.read(), [(1, "landed", None, 3)])
+    assert_rows(store.updates.read(), zip(["loaded", "streamed", *"ABC"]), "serial_number")
+
+
+def test_a_record_under_overlapping_requests_lands_once_with_the_newest_valid_job(spark, store):
+    spans = [(0, 2), (1, 2), (1, 3), (5, 6), (2, 1)]
+    requests = [("ingest", day(a).isoformat(), day(b).isoformat(), None, None, day(9)) for a, b in spans]
+    requests = frame(spark, "api_requests", numbered(*requests, ("preload", None, None, 0, 0, day(9))))
+    feed = feed_of(spark, ("A", "101", day(0)), ("B", "101", day(2)), (None, "101", day(3)))
+    assert_rows(
+        runs.ingest_requests(store, feed, requests, day(9)),
+        [
+            (1, "accepted", None, 2),
+            (2, "accepted", None, 1),
+            (3, "rejected", "bad_serial_number", 2),
+            (4, "empty", None, 0),
+            (5, "empty", None, 0),
+        ],
+    )
+    assert_rows(store.updates.read(), [("A", 1), ("B", 2)], "serial_number", "job_ref")
+    assert_rows(store.refused_requests.read(), [(6, "bad_days")])
+
+
+def test_saved_responses_work_off_the_jobs_that_have_no_rows(spark, tmp_path):
+    jobs = numbered(*(window(day(n), day(n + 1)) for n in (0, -1, 0, 2, 5)))
+    data_dir = write_tables(tmp_path / "data", job_queue=jobs, ingest_raw=[(1, *update(3, "X", day(0)))])
+    bodies = {
+        "7.json": json.dumps([change("A", logisticsPointId="4"), 5, change("Ж")], indent=2),
+        "a day.txt": json.dumps([change(None, updatedAt=day(3).isoformat())]),
+        "8.json": "",
+        "9.json": "[1] junk",
+    }
+    (folder := tmp_path / "saved").mkdir()
+    for name, body in bodies.items():
+        (folder / name).write_text(body)
+    store = Store(spark, str(tmp_path / "store"), data_dir)
+    run_with_stops(lambda: runs.replay_files(store, str(folder), day(9)))
+    runs.replay_files(store, str(folder), day(9))
+
+    landed = [(job_ref, 7, *element) for job_ref in (1, 2) for element in ((0, "A"), (2, "Ж"))]
+    assert_rows(store.updates.own.read(), landed, "job_ref", "response_id", "pos", "serial_number")
+    statuses = [(1, "landed"), (2, "landed"), (4, "rejected"), (5, "empty")]
+    assert_rows(store.outcomes.read(), statuses, "job_ref", "status")
+    assert_rows(
+        store.feed_problems.read(),
+        [("7.json", 1, "bad_updated_at"), ("8.json", None, "empty_file"), ("9.json", None, "not_an_array")],
+    )

@@ -46,6 +46,9 @@ class Jobs:
     def enqueue(self):
         queueing.queue_requests(self.store, self.table("api_requests"))
 
+    def ingest_requests(self):
+        runs.ingest_requests(self.store, self.feed, self.table("api_requests"), NOW)
+
     def bulk_loads(self):
         landing.land_bulk_loads(self.store, self.table("bulk_loads"), NOW)
 
@@ -90,6 +93,7 @@ def contents(store: Store) -> dict:
         Jobs.backfill,
         Jobs.fill_gaps,
         Jobs.enqueue,
+        Jobs.ingest_requests,
         Jobs.bulk_loads,
         Jobs.responses_to_routes,
         Jobs.advance,

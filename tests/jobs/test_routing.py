@@ -13,6 +13,7 @@ from sortyard.schemas import STORE_TABLES
 from sortyard.sources.store import Store
 from sortyard.sources.tables import read_table
 from tests.support.frames import assert_rows, write_tables
+from tests.support.rows import batch, numbered, update
 from tests.support.sorter import day, feed_of, route_map
 
 
@@ -157,3 +158,23 @@ def test_routing_again_follows_new_settings_and_new_rows(sorter, tmp_path):
     assert routed() == {"A", "B"}
     sorter.land(first, ("late", "101", day(0)))
     assert routed() == {"A", "B", "late"}
+
+
+def test_other_inputs_of_the_same_size_give_their_own_routes(spark, tmp_path):
+    tables = {
+        "job_queue": numbered(batch(day(0)), batch(day(1))),
+        "ingest_raw": numbered(update(1, "A", day(0)), update(2, "B", day(0))),
+        "sort_map": numbered((1, "101", 4, day(0))),
+        "scan_log": numbered(("X", 4, day(0))),
+    }
+
+    def routed(**changed: list) -> dict[str, int]:
+        tables.update(changed)
+        routes = runs.route_parcels(spark, write_tables(tmp_path, **tables), f"{tmp_path}/out")
+        return dict(routes.select("serial_number", "port").collect())
+
+    assert routed() == {"A": 4, "B": 4}
+    corrected = numbered(update(1, "A", day(0)), update(2, "C", day(0)))
+    assert routed(ingest_raw=corrected) == {"A": 4, "C": 4}
+    assert routed(sort_map=numbered((1, "101", 9, day(0)))) == {"A": 9, "C": 9}
+    assert routed(scan_log=numbered(("A", 4, day(0)))) == {"C": 9}

@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sortyard.operators.latest import value_ranges
 from sortyard.sources.commits import AppendTable, KeyedTable
 from sortyard.sources.store import Store
 from sortyard.sources.tables import read_table
@@ -73,3 +74,19 @@ def test_an_unknown_or_missing_table_is_an_error(spark, tmp_path):
         read_table(spark, str(tmp_path), "parcels")
     with pytest.raises(FileNotFoundError, match="scan_log"):
         read_table(spark, str(tmp_path), "scan_log")
+
+
+def test_ids_lose_their_gaps_before_they_can_run_out(spark, tmp_path):
+    last_id = 2**63 - 100
+    store = Store(spark, write_tables(tmp_path, scan_log=[(last_id, "A", 0, day(0))]))
+    ports = spark.range(12, numPartitions=4).where("id NOT BETWEEN 2 AND 6").toDF("port")
+    added = store.scans.append(ports, now=day(1))
+    assert_rows(added, enumerate([0, 1, 7, 8, 9, 10, 11], last_id + 1), "id", "port")
+
+
+def test_a_straggler_does_not_widen_the_search_for_known_keys(spark, tmp_path):
+    new = spark.range(990, 1010).union(spark.range(5, 6))
+    assert value_ranges(new, "id", 16) == [(5, 5), (990, 1008), (1009, 1009)]
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1000))
+    assert_rows(table.unseen(new, "id"), zip(range(1000, 1010)))

@@ -9,13 +9,16 @@ import urllib.error
 from datetime import timedelta
 from unittest import mock
 
+import pyarrow.parquet as pq
+
 from sortyard.jobs.landing import assess, report_failures
 from sortyard.plans.windows import job_windows
 from sortyard.sources import fetching
-from sortyard.sources.feeds import HttpFeed, PagedFeed, TableFeed, http_request
+from sortyard.sources.feeds import HttpFeed, TableFeed, http_request
 from sortyard.sources.fetching import FetchPolicy, ask_windows
+from sortyard.sources.file_feed import FileFeed, open_parquet
 from sortyard.sources.store import Store
-from tests.support.frames import assert_rows, frame, utc
+from tests.support.frames import arrow_table, assert_rows, frame, utc
 from tests.support.sorter import day
 
 WINDOWS = "job_ref bigint, date_from timestamp, date_to timestamp"
@@ -92,11 +95,17 @@ def test_an_error_status_is_an_answer():
         assert http_request(URL, {})("from", "to", 30.0) == (429, "Too Many Requests")
 
 
-def test_both_table_feeds_answer_windows_of_any_length(spark):
+def record_file(path, times, first_id=0) -> str:
+    rows = [(number, "A", 1, "101", at) for number, at in enumerate(times, first_id)]
+    pq.write_table(arrow_table("feed_records", rows), path, row_group_size=2)
+    return str(path)
+
+
+def test_a_table_and_its_files_answer_windows_of_any_length(spark, tmp_path):
     first, last = "0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999Z"
     old, recent = "1800-06-01T12:00:00Z", "2024-10-27T02:30:00+01:00"
-    times = [first, old, recent, last]
-    records = frame(spark, "feed_records", [(n, "A", 1, "101", at) for n, at in enumerate(times)])
+    unreadable = [None, None, "2023-02-29T00:00:00", "2024-01-01T24:00:00", "2024-01-01", "soon"]
+    file = record_file(tmp_path / "records", [first, old, recent, last, *unreadable])
     bounds = [(first, last), (old, old), (recent, last), (last, first)]
     bounds += [("0000-01-01T00:00:00+14:00", old)]
     jobs = [
@@ -105,19 +114,43 @@ def test_both_table_feeds_answer_windows_of_any_length(spark):
     ]
     expected = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 1), (2, 2), (2, 3), (4, 0), (4, 1)]
 
-    for feed in (TableFeed(records), PagedFeed(records, ONE_QUICK_RETRY)):
+    for feed in (TableFeed(spark.read.parquet(file)), FileFeed([file])):
         delivery = feed.fetch(job_windows(frame(spark, "job_queue", jobs)))
         assert_rows(delivery.records, expected, "job_ref", "pos")
 
 
-def test_a_window_whose_pages_are_never_listed_yields_nothing_and_is_reported(spark, tmp_path):
-    rows = [(hour, "A", 1, "101", day(0, hour + 0.5).isoformat()) for hour in range(2)]
-    feed = PagedFeed(frame(spark, "feed_records", rows), ONE_QUICK_RETRY)
-    listing = feed.request
-    feed.request = lambda start, *rest: (500, "") if "T03:" in start else listing(start, *rest)
-    hours = [(hour, day(0, hour), day(0, hour + 1)) for hour in range(2)]
-    delivery = feed.fetch(frame(spark, WINDOWS, hours))
+def test_a_file_that_fails_or_stalls_is_read_again_and_then_its_windows_are_reported(spark, tmp_path):
+    names = ["sound", "flaky", "stalled", "damaged"]
+    files = [
+        record_file(tmp_path / name, [day(10 * number).isoformat()], first_id=number)
+        for number, name in enumerate(names)
+    ]
+    with open(files[3], "r+b") as damaged:
+        damaged.write(b"PAR1 corrupted data, made up for the test")
+
+    def unreliable(file):
+        with open(f"{file}.opened", "a") as log:
+            earlier = log.tell()
+            log.write("x")
+        # Each file is opened once to list its row groups, and then once per attempt.
+        if file.endswith("flaky") and earlier == 1:
+            raise ConnectionResetError
+        if file.endswith("stalled") and earlier:
+            time.sleep(5)
+        return open_parquet(file)
+
+    windows = [(number, day(10 * number), day(10 * number, 1)) for number in range(4)]
+    policy = FetchPolicy(timeout=timedelta(seconds=2), delays=(timedelta(0),), concurrency=1)
+    feed = FileFeed(files, policy, unreliable)
+    delivery = feed.fetch(frame(spark, WINDOWS, [*windows, (4, day(0), day(10)), (5, day(0), day(20))]))
+
+    assert_rows(delivery.records, [(0, 0), (1, 1), (4, 0), (4, 1)], "job_ref", "pos")
+    reported = report_failures(Store(spark, str(tmp_path / "store")), delivery)
+    assert_rows(reported, [(job_ref, "failed", "no_answer", 0) for job_ref in (2, 3, 5)])
+    assert [(tmp_path / f"{name}.opened").stat().st_size for name in names] == [2, 3, 3, 3]
+
 
-    assert_rows(delivery.records, [(0, 0)], "job_ref", "pos")
-    reported = report_failures(Store(spark, str(tmp_path)), delivery)
-    assert_rows(reported, [(1, "failed", "http_error", 0)])
+def test_a_file_that_cannot_be_opened_might_belong_to_any_window(spark, tmp_path):
+    files = [record_file(tmp_path / "sound", [day(0).isoformat()]), str(tmp_path / "missing")]
+    delivery = FileFeed(files, ONE_QUICK_RETRY).fetch(frame(spark, WINDOWS, [(1, day(0), day(1))]))
+    assert_rows(assess(delivery), [(1, "failed", "no_answer", 0)])
