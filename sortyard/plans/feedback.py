@@ -7,6 +7,7 @@ visits are walked in order. However busy a barcode is, it has no more visits tha
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from sortyard.functions.times import MICROSECOND, shift
 from sortyard.limits import SLICE_ROWS
-from sortyard.operators.joins import narrowed_to, salted_join
+from sortyard.operators.axis import axis_of
+from sortyard.operators.joins import lookup_join, narrowed_to, salted_join
 from sortyard.operators.ordered import annotate, running_max
-from sortyard.plans.history import Calendar, batch_calendar
+from sortyard.plans.history import batch_calendar
+from sortyard.plans.lookups import as_answers, is_stale
+from sortyard.plans.maps import served_ports
 from sortyard.plans.routes import route
 from sortyard.plans.state import PARCEL, UPDATE_ORDER, is_aged, state_rows
-from sortyard.rules import DEFAULT_RETENTION, Retention
+from sortyard.rules import DEFAULT_RETENTION, ROUTE_TTL, Retention
 from sortyard.session import checkpointed
 
 
@@ -38,38 +42,102 @@ def replay_lookups(
     calendar = batch_calendar(updates, jobs)
     asked = requests.distinct().withColumnRenamed("barcode", "serial_number")
     asked = checkpointed(calendar.clock.locate(asked, position=shift("requested_at", -MICROSECOND)))
-    relevant = narrowed_to(updates, asked, PARCEL)
-    visits = route(_routable_visits(asked, relevant, calendar, retention), entries)
-    hits = checkpointed(_hits(visits, calendar.batches.size))
+    relevant = state_rows(narrowed_to(updates, asked, PARCEL))
+    landed = calendar.batches.locate(relevant, position=F.col("job_ref"))
+    visits = _visits(asked, landed.withColumn("scanned_at", F.lit(None)), calendar.batches.size)
+    visits = calendar.clock.point_at(visits, clock=F.col("position"))
+    visits = _routable(visits, F.col("update").isNull(), retention)
+    hits = checkpointed(_hits(route(visits, entries), calendar.batches.size))
     answered = salted_join(asked, hits, [*PARCEL, "position"], "left")
     return calendar.batches.point_at(answered, snapshot_job=F.col("position")).drop("position")
 
 
-def _routable_visits(
-    asked: DataFrame, updates: DataFrame, calendar: Calendar, retention: Retention
+def refresh_calendar(batches: DataFrame, maps: DataFrame, since: Column) -> DataFrame:
+    """Each ``clock`` from ``since`` on at which a batch landed or a map version was stored.
+
+    ``state_job`` and ``map_job`` are the greatest of each by then. Both inputs have a ``job_ref``
+    and a ``created_at``; a version is stored with its last entry.
+    """
+    at = F.col("created_at")
+    versions = maps.groupBy(F.col("job_ref").alias("map")).agg(F.max(at).alias("created_at"))
+    arrivals = checkpointed(
+        batches.unionByName(versions, allowMissingColumns=True)
+        .groupBy(F.greatest(at, shift(since, -MICROSECOND)).alias("clock"))
+        .agg(F.max("job_ref").alias("batch"), F.max("map").alias("map"))
+    )
+    newest = {"state_job": running_max("batch"), "map_job": running_max("map")}
+    calendar = annotate(arrivals, [], ["clock"], **newest).where(F.col("clock") >= since)
+    return checkpointed(calendar.select("clock", *newest))
+
+
+def answer_in_turn(
+    requests: DataFrame,
+    refreshes: DataFrame,
+    known: DataFrame,
+    scans: DataFrame,
+    maps: DataFrame,
+    retention: Retention = DEFAULT_RETENTION,
+    ttl: timedelta = ROUTE_TTL,
 ) -> DataFrame:
-    """The visits that hit unless a scan from ``hidden_since`` on hides the parcel.
+    """Give distinct requests the ``status`` and ``port`` that a live sorter would have given.
 
-    ``hidden_since`` is null for a parcel that is in the snapshot's own batch: no scan hides it.
+    A request sees the last refresh at or before it. That holds the state rows ``known`` by then,
+    less the parcels that are aged, or that earlier ``scans`` or earlier hits hide. ``refreshes``
+    is a ``refresh_calendar``; rows and scans date from their ``created_at``.
     """
-    landed = calendar.batches.locate(state_rows(updates), position=F.col("job_ref")).select(
-        *PARCEL, "position", F.struct(*UPDATE_ORDER, "numeration").alias("update")
+    clock, position, at = axis_of(refreshes, "clock"), F.col("position"), F.col("created_at")
+    asked = clock.locate(requests, position=F.col("requested_at"))
+    asked = checkpointed(
+        clock.point_at(asked, clock=position)
+        .withColumn("is_stale", is_stale(F.col("clock"), F.col("requested_at"), ttl))
+        .withColumnRenamed("barcode", "serial_number")
+        .drop("clock")
+    )
+    served = asked.where(~F.col("is_stale"))
+    # A row takes part in a refresh at its own instant, but a scan only in the next.
+    history = known.withColumn("created_at", shift(at, -MICROSECOND)).unionByName(
+        scans.select(*PARCEL, at, at.alias("scanned_at")), allowMissingColumns=True
     )
+    history = clock.locate(narrowed_to(history, served, PARCEL), position=at)
+    visits = _visits(served, history.withColumn("position", position + 1), clock.size + 1)
+    visits = lookup_join(visits, clock.locate(refreshes, position=F.col("clock")), ["position"])
+    visits = _routable(visits, F.col("job_ref") != F.col("state_job"), retention)
+    visits = lookup_join(visits, served_ports(maps), ["map_job", "numeration"])
+    hits = checkpointed(_hits(visits, clock.size))
+    answered = salted_join(asked, hits, [*PARCEL, "position"], "left")
+    return as_answers(answered.withColumnRenamed("serial_number", "barcode"))
+
+
+def _visits(asked: DataFrame, history: DataFrame, positions: int) -> DataFrame:
+    """Each visit, with its parcel's state and last scan by then.
+
+    ``history`` holds state rows and scans, each with the ``position`` from which on it counts.
+    """
+    update = F.when(F.col("job_ref").isNotNull(), F.struct(*UPDATE_ORDER, "numeration"))
     events = (
-        landed.unionByName(asked, allowMissingColumns=True)
+        history.unionByName(asked, allowMissingColumns=True)
         .groupBy(*PARCEL, "position")
-        .agg(F.max("update").alias("update"), F.max("requested_at").alias("last_asked"))
-    )
-    visits = annotate(
-        events, PARCEL, ["position"], longest=calendar.batches.size + 1, state=running_max("update")
-    ).where(F.col("last_asked").isNotNull())
-    clock, is_carried = F.col("clock"), F.col("update").isNull()
-    return (
-        calendar.clock.point_at(visits.select("*", "state.*"), clock=F.col("position"))
-        .where(~(is_carried & is_aged(clock, retention.max_age)))
-        .withColumn("hidden_since", F.when(is_carried, shift(clock, -retention.scan_window)))
-        .select(*PARCEL, "position", "last_asked", "hidden_since", "numeration")
+        .agg(
+            F.max(update).alias("update"),
+            F.max(F.col("scanned_at").cast("timestamp")).alias("scanned_at"),
+            F.max("requested_at").alias("last_asked"),
+        )
     )
+    so_far = {"state": running_max("update"), "last_scan": running_max("scanned_at")}
+    visits = annotate(events, PARCEL, ["position"], longest=positions + 1, **so_far)
+    return visits.where(F.col("last_asked").isNotNull()).select("*", "state.*")
+
+
+def _routable(visits: DataFrame, is_carried: Column, retention: Retention) -> DataFrame:
+    """The visits that hit unless an earlier hit, from ``hidden_since`` on, hides the parcel.
+
+    ``hidden_since`` is null for a parcel that is in the snapshot's own batch: no scan hides it.
+    """
+    clock = F.col("clock")
+    hidden_since = shift(clock, -retention.scan_window)
+    is_scanned = F.coalesce(F.col("last_scan") >= hidden_since, F.lit(False))
+    is_evicted = is_carried & (is_aged(clock, retention.max_age) | is_scanned)
+    return visits.where(~is_evicted).withColumn("hidden_since", F.when(is_carried, hidden_since))
 
 
 def _hits(visits: DataFrame, positions: int) -> DataFrame:
@@ -79,6 +147,7 @@ def _hits(visits: DataFrame, positions: int) -> DataFrame:
     each barcode's last hit is handed on to the next stretch as a visit that nothing can hide.
     """
     stretch = SLICE_ROWS.of(visits.sparkSession)
+    visits = visits.select(*PARCEL, "position", "last_asked", "hidden_since", "port")
     if positions <= stretch:
         return _walk(visits).drop("last_asked")
     visits = checkpointed(visits)

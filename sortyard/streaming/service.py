@@ -7,12 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.functions.times import from_epoch_micros
+from sortyard.functions.times import from_epoch_micros, shift
 from sortyard.jobs import landing, routing, runs, serving
-from sortyard.operators.latest import high_water_mark
-from sortyard.plans.lookups import is_stale
+from sortyard.operators.latest import low_water_mark, value_range
+from sortyard.plans import feedback
+from sortyard.plans.state import is_aged, state_rows
 from sortyard.rules import DEFAULT_RETENTION, ROUTE_TTL, Retention
 from sortyard.session import checkpointed
+from sortyard.sources.commits import AppendTable
 from sortyard.sources.store import Store
 from sortyard.streaming.base import StreamJob
 
@@ -25,14 +27,15 @@ class RoutingService(StreamJob):
 
     The three inputs form one query, so the store has a single writer. Each micro-batch
 
-    1. records the new jobs and lands the new responses;
-    2. takes the jobs queued by the time of its last lookup into the routes;
-    3. answers its lookups from those routes, logging each hit as a scan;
-    4. takes the remaining jobs into the routes, which leaves out the parcels just scanned.
+    1. records the new jobs, stores their maps and lands the new responses, each at its own time;
+    2. answers its lookups, logging each hit as a scan;
+    3. publishes the routes, which leave out the parcels just scanned.
 
-    A lookup that arrives late is answered from the routes served on its arrival. It is refused if
-    it was made more than ``ttl`` after the last refresh. The clock is the inputs' own, so a
-    backlog can be worked off at any time, and every step skips what it has done before.
+    Lookups are answered in event time. Every landing and every map refreshes the routes, and a
+    lookup sees the state, map and scans of the last refresh before it, or is refused if that is
+    more than ``ttl`` ago. So inputs that arrive in time order get the same answers however they
+    are cut into micro-batches, and a backlog can be worked off at any time. An answer is final:
+    what arrives later does not change it.
     """
 
     name = "routing-service"
@@ -58,6 +61,12 @@ class RoutingService(StreamJob):
         self._store = store
         self._retention = retention
         self._ttl = ttl
+        # When each batch landed, and its newest update, up to a write of the raw log.
+        self._landings = AppendTable(
+            self.spark,
+            f"{store.root}/landings",
+            "job_ref bigint, created_at timestamp, updated_at timestamp",
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         store, batch = self._store, checkpointed(batch)
@@ -75,13 +84,14 @@ class RoutingService(StreamJob):
 
         if arrived.job.rows:
             store.jobs.append(store.jobs.own.unseen(jobs, "id"))
+            routing.store_pending_maps(store, now=None)
         if arrived.response.rows:
-            landing.land_responses(store, responses, from_epoch_micros(arrived.response.until))
+            landing.land_responses(store, responses)
         if arrived.request.rows:
-            self._advance_to(arrived.request.until)
-            self._answer(requests)
+            serving.record_answers(store, requests, self._answer)
         if work := [kind.until for kind in (arrived.job, arrived.response) if kind.rows]:
-            self._advance(max(work))
+            now = from_epoch_micros(max(work))
+            runs.advance(store, now, retention=self._retention, scope=routing.Scope.ACTIVE)
 
     def result(self) -> DataFrame:
         """Every known parcel: its last update, its port if it is served now, and its hits."""
@@ -107,26 +117,38 @@ class RoutingService(StreamJob):
             )
         )
 
-    def _advance_to(self, clock: int | None) -> None:
-        queued_at = F.unix_micros("created_at")
-        due = self._store.jobs.read().where(queued_at <= clock)
-        last_job, last_queued = due.agg(F.max("id"), F.max(queued_at)).first()
-        if last_job is not None:
-            self._advance(last_queued, last_job)
-
-    def _advance(self, clock: int, through: int | None = None) -> None:
-        runs.advance(
-            self._store,
-            from_epoch_micros(clock),
-            through=through,
-            retention=self._retention,
-            scope=routing.Scope.ACTIVE,
-        )
-
-    def _answer(self, requests: DataFrame) -> None:
-        store = self._store
-        refreshed = high_water_mark(store.refreshes.read(), F.unix_micros("refreshed_at"))
-        last_refresh = F.timestamp_micros(F.lit(refreshed).cast("bigint"))
-        stale = is_stale(last_refresh, F.col("requested_at"), self._ttl)
-        routes = routing.served_routes(store)
-        serving.answer_lookups(store, requests.withColumn("is_stale", stale), routes)
+    def _answer(self, requests: DataFrame) -> DataFrame:
+        """Answer from the part of the store that refreshes since ``ttl`` before them can show."""
+        store, retention, requests = self._store, self._retention, checkpointed(requests)
+        span = value_range(requests, F.unix_micros("requested_at")) or (0, 0)
+        first, until = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
+        since, at, job_ref = shift(first, -self._ttl), F.col("created_at"), F.col("job_ref")
+
+        landings = self._note_landings()
+        empty = store.response_outcomes.read().where(F.col("status") == landing.EMPTY)
+        maps = store.maps.read().where(at <= until)
+        batches = landings.select(job_ref, at).union(empty.select(job_ref, at))
+        refreshes = feedback.refresh_calendar(batches.where(at <= until), maps, since)
+
+        oldest_head = refreshes.agg(F.min("state_job")).scalar()
+        relevant = landings.where((job_ref >= oldest_head) | ~is_aged(since, retention.max_age))
+        known = self._inherited().union(state_rows(store.updates.own.read(), "created_at"))
+        known = known.where((job_ref >= low_water_mark(relevant, job_ref)) & (at <= until))
+        scans = store.scans.read().where(at.between(shift(since, -retention.scan_window), until))
+        return feedback.answer_in_turn(requests, refreshes, known, scans, maps, retention, self._ttl)
+
+    def _inherited(self) -> DataFrame:
+        """What the store knew of parcels before its first job, and since when."""
+        updates = state_rows(self._store.updates.inherited(), "created_at")
+        return updates.unionByName(self._store.snapshots.inherited())
+
+    def _note_landings(self) -> DataFrame:
+        """Bring the list of landings up to date, reading only the new end of the raw log."""
+        log, noted = self._store.updates, self._landings.commits()
+        newest = F.max("updated_at").alias("updated_at")
+        new = log.appended_after(int(noted[-1].label) if noted else 0)
+        new = new.groupBy("job_ref", "created_at").agg(newest)
+        if not noted:
+            new = new.union(self._inherited().groupBy("job_ref").agg(F.max("created_at"), newest))
+        self._landings.append(new, str(log.own.last_commit()))
+        return self._landings.read()

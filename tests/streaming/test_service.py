@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from sortyard.queries.streams import stream_routing_service
 from sortyard.sources.store import Store
 from sortyard.sources.tables import stream_table
@@ -70,3 +72,37 @@ def test_an_empty_response_keeps_the_routes_fresh(spark, tmp_path):
     )
     stream_routing_service(spark, data_dir, f"{tmp_path}/store")
     assert_rows(Store(spark, f"{tmp_path}/store").answers.read(), [("ok", 4)], "status", "port")
+
+
+@pytest.mark.parametrize("cuts", [[999], [1.6, 2.6, 100, 999]], ids=["at-once", "in-time-order"])
+def test_lookups_are_answered_in_event_time_however_the_inputs_are_cut(spark, tmp_path, cuts):
+    landings = [(2, 1, "A", "B"), (3, 2, "C"), (5, 169.5, "D"), (6, 170, "D"), (7, 505, "E")]
+    jobs = [map_job(1, 0, port=4), map_job(4, 2.5, port=0), *(ingest_job(*row[:2]) for row in landings)]
+    # The barcode, the hour of the lookup, and its answer.
+    cases = [
+        ("A", -1, "stale", None),
+        ("A", 0.5, "not_found", None),
+        ("A", 1.5, "ok", 4),
+        ("A", 1.7, "ok", 4),
+        ("C", 1.7, "not_found", None),
+        ("A", 2.1, "not_found", None),
+        ("C", 2.1, "ok", 4),
+        ("C", 2.5, "ok", 0),
+        ("B", 2.5 + 80 / 60, "ok", 0),
+        ("C", 2.5 + 81 / 60, "stale", None),
+        ("A", 169.6, "not_found", None),
+        ("A", 170.1, "ok", 0),
+        ("B", 170.1, "not_found", None),
+        ("B", 505.1, "not_found", None),
+        ("E", 505.1, "ok", 0),
+    ]
+    lookups = [(number, case[0], day(0, case[1])) for number, case in enumerate(cases)]
+    inputs = [(jobs, 3), ([response(*row) for row in landings], 4), (lookups, 2)]
+    for since, until in zip([-9, *cuts], cuts):
+        for name, (rows, at) in zip(RoutingService.INPUTS, inputs, strict=True):
+            deliver(tmp_path, name, [row for row in rows if day(0, since) <= row[at] < day(0, until)])
+        streams = (stream_table(spark, str(tmp_path), name) for name in RoutingService.INPUTS)
+        store = Store(spark, str(tmp_path / "store"))
+        RoutingService(*streams, store).run()
+    expected = [(number, *case[2:]) for number, case in enumerate(cases)]
+    assert_rows(store.answers.read(), expected, "request_id", "status", "port")
