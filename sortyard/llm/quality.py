@@ -24,8 +24,9 @@ from sortyard.llm.training import SampleBound, labelled_sample
 
 SAMPLE = SampleBound(documents=4000, text_bytes=6 << 20)
 
+_PUNCTUATION = r"[,;:'\"()\p{Pd}\p{Pi}\p{Pf}]"
 # Kinds of characters, numbered from 1. All others, such as markup and emoji, are of kind 0.
-_KINDS = (r"[\p{L}\p{M}]", r"\p{Lu}", r"\p{N}", r"[,;:'\"()\p{Pd}\p{Pi}\p{Pf}]", r"\p{STerm}", r"\s")
+_KINDS = (r"[\p{L}\p{M}]", r"\p{Lu}", r"\p{N}", _PUNCTUATION, r"\p{STerm}", r"\s")
 _UPPER, _SENTENCE_END, _SPACE = 2, 5, 6
 
 _LEVELS = 16
@@ -50,7 +51,7 @@ class QualityModel:
         Rows with a null id, text or label teach nothing. Without any others, each line is as
         likely good as bad.
         """
-        texts, good = labelled_sample(documents, labels, sample)
+        texts, good, _ = labelled_sample(documents, labels, sample)
         lines, measures = _measure_lines(texts)
         first = changes(lines.owners // _DOCUMENTS_PER_CHAIN)
         features = _LineFeatures(measures, first)

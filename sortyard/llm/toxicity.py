@@ -2,8 +2,8 @@
 
 A word is described by itself, its beginnings and its ending, so that unseen forms of an insult
 are recognised by their stem. The marginals of the field give the offending offsets. Their sum,
-the expected number of toxic words, is weighed against the text's length by a logistic model to
-score the document.
+the expected number of distinct toxic words, is weighed against the text's length by a logistic
+model to score the document.
 
 The field learns from labelled words. Where only documents are labelled, a word counts as toxic
 if it stands in a toxic document and has a feature that is far more common there than in clean ones.
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sortyard.llm.arrays import changes, lists_of, mix
 from sortyard.llm.crf import ChainCrf
@@ -60,13 +61,30 @@ class ToxicityModel:
         Each label gets half of the sample. Rows with a null id, text or label teach nothing, and
         a model that saw no toxic word calls nothing toxic.
         """
-        texts, toxic = labelled_sample(documents, labels, sample, balanced=True)
+        texts, toxic, _ = labelled_sample(documents, labels, sample, balanced=True)
         words = lower_case_words(texts, _WORD_CHARACTERS)
-        return cls.fit_words(words, _label_words(words, toxic), toxic)
+        return cls._fit_words(words, _label_words(words, toxic), toxic)
 
     @classmethod
-    def fit_words(cls, words: Words, labels: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-        """Learn from the ``labels`` of single words, and from which of their texts are ``toxic``."""
+    def fit_spans(
+        cls, documents: DataFrame, labels: DataFrame, sample: SampleBound = SAMPLE
+    ) -> ToxicityModel:
+        """Like ``fit``, from ``labels`` of ``doc_id`` and marked ``spans``, none for a clean text.
+
+        A span has the character offsets ``start`` and ``end``, and marks the words starting in it.
+        """
+        labels = labels.withColumn("label", F.array_size("spans") > 0)
+        texts, toxic, details = labelled_sample(documents, labels, sample, "spans", balanced=True)
+        words = lower_case_words(texts, _WORD_CHARACTERS)
+        starts = texts.characters_before(words.spans.starts)
+        marked, offsets = np.zeros(len(starts), bool), words.spans.offsets
+        for own, spans in zip(map(slice, offsets, offsets[1:]), details["spans"].to_pylist()):
+            for span in spans:
+                marked[own] |= (span["start"] <= starts[own]) & (starts[own] < span["end"])
+        return cls._fit_words(words, marked, toxic)
+
+    @classmethod
+    def _fit_words(cls, words: Words, labels: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
         weights = np.zeros(1 << _FEATURE_BITS, np.float32)
         if not labels.any():
             return cls(ChainCrf(weights - 1, np.zeros(3)), np.array([-np.inf, 0, 0]))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,22 +26,35 @@ class SampleBound(NamedTuple):
     text_bytes: int
 
 
+class Sample(NamedTuple):
+    """Some ``texts``, whether each has label 1, and any further columns of their labels."""
+
+    texts: Texts
+    labels: np.ndarray
+    details: pa.Table
+
+
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, bound: SampleBound, *, balanced: bool = False
-) -> tuple[Texts, np.ndarray]:
-    """Whole texts in pseudo-random order, and their labels as booleans.
+    documents: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound,
+    *details: str,
+    balanced: bool = False,
+) -> Sample:
+    """Draw whole labelled texts in pseudo-random order.
 
     The sample depends on the rows only, not on their order or partitions. Equal texts count once,
-    and rows with a null id, text or label not at all.
+    and rows with a null in any of these columns not at all.
 
     Args:
         documents: rows of ``doc_id`` and ``text``.
         labels: rows of ``doc_id`` and a ``label`` of 0 or 1.
         bound: limits the sample, which one machine holds.
+        details: further columns of ``labels`` to bring along.
         balanced: give each label half of the bound, so that a rare one is not crowded out.
     """
     label, size = F.col("label"), F.octet_length("text")
-    known = labels.select("doc_id", label.cast("int")).dropna().where(label.isin(0, 1))
+    known = labels.select("doc_id", label.cast("int"), *details).dropna().where(label.isin(0, 1))
     strata = [known.where(label == value) for value in (0, 1)] if balanced else [known]
     places, room = bound.documents // len(strata), bound.text_bytes // len(strata)
     draw = [F.xxhash64("doc_id"), label]
@@ -54,14 +68,16 @@ def labelled_sample(
         .join(F.broadcast(chosen), "doc_id")
         .where(size <= room)
         .groupBy(F.make_valid_utf8("text").alias("text"), label)
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min(F.struct("doc_id", *details)).alias("first"))
+        .select("text", label, "first.*")
         .withColumn("fits", (F.sum(size).over(so_far) <= room) & (F.rank().over(so_far) <= places))
         .where("fits")
-        .select("text", label, F.xxhash64(*draw).alias("draw"))
+        .select("text", label, F.xxhash64(*draw).alias("draw"), *details)
         .toArrow()
         .sort_by("draw")
     )
-    return Texts(sample["text"].combine_chunks()), sample["label"].to_numpy() == 1
+    texts = Texts(sample["text"].combine_chunks())
+    return Sample(texts, sample["label"].to_numpy() == 1, sample.select(details))
 
 
 def minimize(objective: Objective, point: np.ndarray, steps: int) -> np.ndarray:

@@ -43,7 +43,8 @@ def test_a_mixed_document_scores_its_share_of_good_text(spark, model):
 
 def test_a_doubtful_line_is_judged_by_its_neighbours(spark, model):
     rows = [(0, f"{line(5000)}\nKa\n{line(5001)}") for line in (good_line, bad_line)]
-    middle = {row.text: row.lines[1].good for row in model.score(documents_of(spark, rows)).collect()}
+    scored = model.score(documents_of(spark, rows)).collect()
+    middle = {row.text: row.lines[1].good for row in scored}
     assert middle[rows[0][1]] > middle[rows[1][1]] + 0.2
 
 
@@ -68,9 +69,10 @@ def test_empty_tables(spark, model):
 
 def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     documents, labels = documents_of(spark, TRAINING), labels_of(spark, LABELS)
-    texts, _ = labelled_sample(documents, labels, SampleBound(50, 9000))
+    bound = SampleBound(documents=50, text_bytes=9000)
+    texts = labelled_sample(documents, labels, bound).texts
     assert 7000 < (texts.ends - texts.starts).sum() <= 9000
-    again, _ = labelled_sample(documents.repartition(3), labels.coalesce(1), SampleBound(50, 9000))
+    again = labelled_sample(documents.repartition(3), labels.coalesce(1), bound).texts
     assert texts.data.tobytes() == again.data.tobytes()
-    _, good = labelled_sample(documents, labels, SampleBound(60, 10**6), balanced=True)
+    good = labelled_sample(documents, labels, SampleBound(60, 10**6), balanced=True).labels
     assert (len(good), good.sum()) == (60, 30)

@@ -1,4 +1,4 @@
-"""The tagger finds offending words from labels of documents. The insults are made up for the test."""
+"""The tagger finds the offending words of a text. The insults are made up for the test."""
 
 from __future__ import annotations
 
@@ -36,6 +36,13 @@ def test_spans_point_at_the_offending_words_even_in_unseen_forms(spark, model):
     assert row.toxicity > 0.9 and all(0.5 < span.probability <= 1 for span in row.spans)
 
 
+def test_it_can_learn_from_marked_spans(spark, model):
+    documents = documents_of(spark, [(number, f"ü😀 {text}") for number, text in TRAINING])
+    pupil = ToxicityModel.fit_spans(documents, model.tag(documents).select("doc_id", "spans"))
+    row = pupil.tag(documents_of(spark, [(1, "Zork! Kalo mi, blärgish ne.")])).first()
+    assert [span[:2] for span in row.spans] == [(0, 4), (15, 23)] and row.toxicity > 0.5
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     rows = [(n, prose(n, n % 300) if n % 2 else insulting(n)) for n in range(2000, 2100)]
     tagged = model.tag(documents_of(spark, rows)).collect()
