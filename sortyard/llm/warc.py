@@ -8,12 +8,15 @@ derived from the source, so a task that runs again writes the very same bytes.
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +32,7 @@ from sortyard.llm.warc_records import (
     format_record,
     parse_record,
     parse_response,
+    split_records,
 )
 from sortyard.session import ship_package
 
@@ -36,6 +40,8 @@ METADATA, CONVERSION = "metadata", "conversion"
 
 _CONTENT_TYPES = {METADATA: "application/json", CONVERSION: "text/plain; charset=utf-8"}
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
+_RECORDS = "path string, record binary"
+_RECORDS_PER_BATCH = 64
 _DERIVED = (
     "record_type string, record_id string, refers_to string, target_uri string, "
     "source_digest string, source_intact boolean, block_digest string, problem string, "
@@ -70,7 +76,28 @@ def derive_records(records: DataFrame, *carried: str) -> DataFrame:
                 yield pa.record_batch(kept.columns + made.columns, [*carried, *schema.names])
 
     inputs = spread(records.select(*carried, F.col("record").cast("binary")))
-    return inputs.mapInArrow(derive, StructType([*inputs.schema[:-1], *StructType.fromDDL(_DERIVED)]))
+    fields = [*inputs.schema[:-1], *StructType.fromDDL(_DERIVED)]
+    return inputs.mapInArrow(derive, StructType(fields))
+
+
+def read_archives(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each ``record`` of the plain or gzipped WARC files that match, and its file's ``path``.
+
+    A task streams its files, so it never holds one whole. It must be able to open them by URI.
+    """
+    ship_package(spark)
+    schema = arrow_schema(_RECORDS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+            system, path = FileSystem.from_uri(uri)
+            with io.BufferedReader(system.open_input_stream(path)) as stream:
+                records = split_records(stream)
+                while some := list(islice(records, _RECORDS_PER_BATCH)):
+                    yield pa.record_batch([[uri] * len(some), some], schema)
+
+    files = spark.read.format("binaryFile").load(pattern).select("_metadata.file_path")
+    return files.mapInArrow(read, _RECORDS)
 
 
 def write_archives(derived: DataFrame, folder: str) -> None:
@@ -106,7 +133,8 @@ def _derive(record: bytes | None) -> list[dict]:
         shared["problem"] = str(problem)
     rows = [] if text is None else [_record(CONVERSION, text, source, shared)]
     sibling = rows[0]["record_id"] if rows else None
-    return [_record(METADATA, json.dumps(facts, ensure_ascii=False), source, shared, sibling), *rows]
+    description = json.dumps(facts, ensure_ascii=False)
+    return [_record(METADATA, description, source, shared, sibling), *rows]
 
 
 def _read_payload(response: Message) -> tuple[str | None, dict | None]:

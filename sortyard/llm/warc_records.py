@@ -6,13 +6,14 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 MAX_INFLATED_BYTES = 64 << 20
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
+_LENGTH = re.compile(rb"\ncontent-length:\s*([0-9]{1,9})\s", re.IGNORECASE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LINE_BREAKS = re.compile(r"[\r\n]+")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:[; \t][^\n]*)?\r?\n")
@@ -37,6 +38,18 @@ class Message(NamedTuple):
         return next((value for field, value in self.fields if field.lower() == name), None)
 
 
+def split_records(stream: BinaryIO) -> Iterator[bytes]:
+    """The records of a file, by their declared lengths. Bytes between records are skipped."""
+    for line in stream:
+        if line.startswith(b"WARC/"):
+            head = bytearray(line)
+            while line.strip():
+                line = stream.readline()
+                head += line
+            declared = _LENGTH.search(head)
+            yield bytes(head) + stream.read(int(declared[1]) if declared else 0)
+
+
 def parse_record(record: bytes | None) -> Message:
     """A record, whose body is its content block."""
     message = _parse_message(record or b"", "WARC")

@@ -14,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sortyard.llm.markup import read_page
-from sortyard.llm.warc import derive_records, write_archives
+from sortyard.llm.warc import derive_records, read_archives, write_archives
 from tests.llm.corpora import bag, cluttered
 
 PAGE = (
@@ -83,8 +83,9 @@ def test_codings_and_charsets_survive_a_round_trip_through_files(spark, tmp_path
     zipped = gzip.compress(PAGE.encode())
     chunks = b"5;x\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (zipped[:5], len(zipped) - 5, zipped[5:])
     nested = "a <b>\r\n\r\nWARC/1.1\r\n"
+    codings = "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"
     cases = {
-        "chunked": (f"{HTML}\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip", chunks, TEXT),
+        "chunked": (f"{HTML}\r\n{codings}", chunks, TEXT),
         "latin": (f"{HTML}; charset=ISO-8859-1", PAGE.encode("latin-1"), TEXT),
         "meta": (f"{HTML}; charset=hex", "<meta charset=koi8-r>да".encode("koi8-r"), "да"),
         "broken": (HTML, b"a\xffb", "a\ufffdb"),
@@ -93,7 +94,10 @@ def test_codings_and_charsets_survive_a_round_trip_through_files(spark, tmp_path
         "long": (HTML, b"<p>line" * 300_000, "\n".join(["line"] * 300_000)),
     }
     records = [capture(name, *case[:2]) for name, case in cases.items()]
-    write_archives(derive(spark, [*records, None]), str(tmp_path / "out"))
+    (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])))
+    (tmp_path / "cut off.warc").write_bytes(b"stray\n".join([*records[:2], records[2][:40]]))
+    derived = derive_records(read_archives(spark, f"{tmp_path}/*.warc*"))
+    write_archives(derived, str(tmp_path / "out"))
     files = (tmp_path / "out" / "record_type=conversion").glob("part-*.gz")
     written = read_records(b"".join(gzip.decompress(file.read_bytes()) for file in files))
     assert bag((fields["WARC-Refers-To"], text) for fields, text in written) == bag(
@@ -121,7 +125,9 @@ def test_what_cannot_be_converted_is_accounted_for(spark):
     assert derive(spark, []).isEmpty()
 
 
-@pytest.mark.parametrize("opening", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "&#9", "9"])
+@pytest.mark.parametrize(
+    "opening", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "&#9", "9"]
+)
 def test_unclosed_markup_takes_linear_time(opening):
     assert read_page("seen<p>&#" + opening * 200_000).text.startswith("seen")
 
