@@ -99,7 +99,7 @@ def _running_odds(enter: np.ndarray, leave: np.ndarray, stay: np.ndarray) -> np.
     """Apply the steps ``odds -> (enter + stay * odds) / (1 + leave * odds)`` in turn, from 0.
 
     Two such steps make one of the same form. Merging neighbours halves the problem, so a chain
-    of a million positions takes twenty array operations deep rather than a million.
+    of a million positions takes twenty levels of array operations rather than a million steps.
     """
     odds = enter.copy()
     if len(odds) > 1:

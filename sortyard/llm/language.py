@@ -49,13 +49,14 @@ _SMOOTHING = 0.02
 _RULED_OUT = -1e4
 _SCORE_BYTES = 16 << 20
 _LABELS = (
-    "language string, confidence double, spans array<struct<start: int, end: int, language: string>>"
+    "language string, confidence double, "
+    "spans array<struct<start: int, end: int, language: string>>"
 )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, half a megabyte of n-gram log probabilities and the scripts it is written in."""
+    """Per language, half a megabyte of n-gram log probabilities and the scripts that it uses."""
 
     languages: list[str]
     gram_scores: np.ndarray

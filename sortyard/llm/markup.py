@@ -33,7 +33,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{16,};?")
 
 
 class Page(NamedTuple):
-    """What a page shows and declares. ``links`` holds each element's name and its URL as written."""
+    """What a page shows and declares. ``links`` holds each element's name and its raw URL."""
 
     text: str
     title: str | None

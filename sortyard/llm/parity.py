@@ -50,7 +50,9 @@ class Similarity:
             raise ValueError("the threshold must lie between 0.01 and 1")
         self._part, self._whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def block_keys(self, offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def block_keys(
+        self, offsets: np.ndarray, shingles: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and values of keys of which similar sets share at least ``shared_keys``.
 
         Sizes between two powers of two form a band, and a pair meets in that of its larger set.

@@ -28,9 +28,8 @@ class Fold(NamedTuple):
     folds: int
 
     def held_out(self) -> Column:
-        return (F.crc32(F.col("doc_id").cast("string")) % self.folds == self.remainder).alias(
-            "held_out"
-        )
+        fold = F.crc32(F.col("doc_id").cast("string")) % self.folds
+        return (fold == self.remainder).alias("held_out")
 
 
 QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_FOLD = Fold(2, 4), Fold(0, 5), Fold(1, 3)
@@ -55,7 +54,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of how many items."""
+    """How many of each document's words lie in ten-word windows of how many benchmark items."""
     documents, benchmark = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(documents, benchmark, window_words=10).select(
         "doc_id",

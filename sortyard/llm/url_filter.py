@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.llm.frames import fold_ascii
@@ -146,8 +146,9 @@ def _best_rules(index: DigestIndex, hosts: list[str], paths: list[str], depth: i
         if size <= len(path)
     ]
     rules, verdicts = [None] * len(hosts), [None] * len(hosts)
+    found = index.get([key for _, key in candidates], "verdict")
     # A URL's candidates come from worst to best, so the last one found stays.
-    for (row, key), verdict in zip(candidates, index.get([key for _, key in candidates], "verdict")):
+    for (row, key), verdict in zip(candidates, found):
         if verdict:
             rules[row], verdicts[row] = key.replace("?", ""), verdict
     columns = [pa.array(rules, pa.string()), pa.array(verdicts, pa.string())]

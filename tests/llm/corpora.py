@@ -17,8 +17,9 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for results or for their own columns, in any case.
 CLASHING_NAMES = (
-    "row_id ROW_TAG length prefix digest count kept keep_id sieved _word _slice _salt row node root "
-    "key keys size start ids rank n_words hit_words Quality lines spans toxicity language label"
+    "row_id ROW_TAG length prefix digest count kept keep_id sieved _word _slice _salt row node "
+    "root key keys size start ids rank n_words hit_words Quality lines spans toxicity language "
+    "label"
 ).split()
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -31,7 +32,8 @@ def fold(text: str | None) -> str:
 
 def prose(seed: int, words: int, syllables: Iterable[str] = _SYLLABLES) -> str:
     chance, syllables = random.Random(seed), list(syllables)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

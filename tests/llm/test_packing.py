@@ -19,7 +19,8 @@ from sortyard.llm.bin_slack import best_fill, plan_slots
 from sortyard.llm.packing import MAX_SLACK, assemble_sequences, pack_documents
 from tests.llm.corpora import cluttered, documents_of, odd_documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "'s", "a", "é", "9", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c"]
+FRAGMENTS = [*SPACES, "'s", "a", "é", "9", "<|endoftext|>"]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
@@ -71,7 +72,9 @@ def test_a_plan_places_every_token_once(histogram, max_slack):
             offset = slot.first_offset + place * slot.length + token
             sequences[slot.first_sequence + later].append(offset)
     assert placed == Counter(
-        (size, *at) for size, count in histogram.items() for at in product(range(count), range(size))
+        (size, *at)
+        for size, count in histogram.items()
+        for at in product(range(count), range(size))
     )
     assert sorted(sequences) == list(range(len(sequences)))
     for number, offsets in sequences.items():
@@ -80,7 +83,8 @@ def test_a_plan_places_every_token_once(histogram, max_slack):
 
 
 def test_documents_can_be_read_back_from_the_sequences(either_spark):
-    rows = [(n, prose(n, n % 90)) for n in range(150)] + [(n, prose(0, 30)) for n in range(150, 250)]
+    rows = [(n, prose(n, n % 90)) for n in range(150)]
+    rows += [(n, prose(0, 30)) for n in range(150, 250)]
     rows += [*odd_documents(), (300, " a" * 127), (301, " a" * 128)]
     packed = pack_documents(cluttered(documents_of(either_spark, rows)), tokenizer_file(), 128, 0)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 128, 7).collect()}
@@ -90,7 +94,8 @@ def test_documents_can_be_read_back_from_the_sequences(either_spark):
         assert piece.offset == filled[piece.sequence_id] and piece.offset in sequence.offsets
         filled[piece.sequence_id] += piece.length
         ids = np.frombuffer(sequence.ids, "<u4")[piece.offset :][: piece.length].tolist()
-        read_back.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids, piece.start))
+        placed = enumerate(ids, piece.start)
+        read_back.update((piece.doc_id, piece.doc_tokens, *at) for at in placed)
 
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), Counter()
     for doc_id, text in rows:

@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from sortyard.llm import queries
-from tests.llm.corpora import bag, cluttered, edited, odd_documents, table_of
+from tests.llm.corpora import bag, cluttered, documents_of, edited, odd_documents
 
 TABLES = ("documents", "labels", "benchmark", "pages")
 
@@ -77,7 +77,8 @@ def test_a_model_is_accurate_on_rows_that_it_never_learns_from(
 def test_each_stage_of_the_pipeline_removes_its_planted_case(spark, data_dir, tmp_path):
     documents = rows_of(data_dir, "documents")
     good = {row["doc_id"] for row in rows_of(data_dir, "labels") if row["quality"]}
-    texts = dict.fromkeys(d["text"] for d in documents if d["doc_id"] in good and d["n_chars"] > 3000)
+    long_ones = (row for row in documents if row["doc_id"] in good and row["n_chars"] > 3000)
+    texts = dict.fromkeys(row["text"] for row in long_ones)
     # The planted texts are made up: good documents with enough new words to be no copies.
     one, two, three = (text.replace("e ", "ea ").replace("n ", "na ") for text in list(texts)[:3])
     planted = {
@@ -102,7 +103,7 @@ def test_each_stage_of_the_pipeline_removes_its_planted_case(spark, data_dir, tm
 
 @pytest.mark.parametrize("rows", [[], odd_documents()], ids=["empty", "odd"])
 def test_each_stage_takes_odd_rows(spark, data_dir, rows):
-    documents = cluttered(spark.createDataFrame(table_of(rows, doc_id=pa.int64(), text=pa.string())))
+    documents = cluttered(documents_of(spark, rows))
     *filters, pack = (stage for _, stage in corpus_pipeline.STAGES)
     for stage in filters:
         kept = stage(spark, documents, str(data_dir))

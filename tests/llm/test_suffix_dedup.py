@@ -49,7 +49,7 @@ def test_each_long_suffix_starts_in_exactly_one_phrase(text, depth):
 
 def test_passages_copies_and_odd_rows(either_spark):
     passage, exact = prose(1, 70), prose(2, 100).encode("ascii", "ignore").decode()
-    texts = [f"{prose(seed, seed % 50)} {passage} {prose(-seed, seed % 7)}" for seed in range(3, 60)]
+    texts = [f"{prose(n, n % 50)} {passage} {prose(-n, n % 7)}" for n in range(3, 60)]
     texts += [f"<{exact[:200]}>", f"[{exact[:200]}]", f"<{exact[-199:]}>", f"[{exact[-199:]}]"]
     texts += [edited(prose(70, 400), seed, 6) for seed in range(8)]
     texts += ["spam " * 41, "hams " * 40, "b" * 200, "c" * 201, f"{prose(71, 50)}|" * 2]
@@ -64,7 +64,8 @@ def test_passages_copies_and_odd_rows(either_spark):
 @pytest.mark.parametrize("length", [16, 23])
 def test_texts_full_of_chance_repeats(either_spark, length):
     chance = random.Random(length)
-    rows = [(n, "".join(chance.choices("\x00a", (1, 3), k=chance.randrange(90)))) for n in range(200)]
+    drawn = (chance.choices("\x00a", (1, 3), k=chance.randrange(90)) for _ in range(200))
+    rows = list(enumerate(map("".join, drawn)))
     assert results(documents_of(either_spark, rows), length) == bag(brute_force(rows, length))
 
 
