@@ -6,13 +6,15 @@ holds the labels and the benchmark. All but the last return rows of ``documents`
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sortyard.llm import queries
 from sortyard.llm.decontamination import drop_contaminated
 from sortyard.llm.exact_dedup import drop_copies
 from sortyard.llm.jaccard import drop_near_copies
-from sortyard.session import scratch_folder
+from sortyard.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten consecutive words of a benchmark item, or all of a short one."""
+    """Drop documents that quote ten consecutive words of a benchmark item, or a short item."""
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{out_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("out", help="folder that gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data, arguments.out)
