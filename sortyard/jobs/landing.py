@@ -139,7 +139,7 @@ def fetch_overlapping_jobs(store: Store, feed: TableFeed, now: datetime) -> Data
         return store.outcomes.read().limit(0)
     records = checkpointed(feed.records_near(windows))
     flawed = records.where(record_flaw().isNotNull())
-    flaws = flawed.groupBy(F.col("updated_at").alias("first_at")).agg(F.min(record_flaw()).alias("flaw"))
+    flaws = flawed.groupBy("updated_at").agg(F.min(record_flaw())).toDF("first_at", "flaw")
     counts, first_flaws = (
         range_totals(rows, windows, "updated_at", "job_ref", *bounds) for rows in (records, flawed)
     )

@@ -182,7 +182,7 @@ def route_parcels(
 
 def _digest(batch: state.Batch, *tables: DataFrame) -> str:
     """A name for a batch and for every value in some tables, whatever the order of their rows."""
-    hashes = reduce(DataFrame.union, (rows.select(F.xxhash64("*").alias("hash")) for rows in tables))
+    hashes = reduce(DataFrame.union, (rows.select(F.xxhash64("*")) for rows in tables)).toDF("hash")
     checksum = hashes.agg(F.sum(F.col("hash").cast("decimal(20)"))).first()[0]
     return hashlib.sha256(repr((batch, checksum)).encode()).hexdigest()[:16]
 

@@ -51,7 +51,8 @@ def split_store(
     if len({source.root, kept_dir, archive_dir}) < 3:
         raise ValueError("the source, the new store and the archive need a folder each")
     label = "split-" + "-".join(map(str, side_by_side(spark, Log.last_id, source.logs())))
-    target, archive = Store(spark, kept_dir), {log.name: log for log in Store(spark, archive_dir).logs()}
+    target = Store(spark, kept_dir)
+    archive = {log.name: log for log in Store(spark, archive_dir).logs()}
 
     def write_kept(name: str, schema: str, rows: DataFrame) -> DataFrame:
         table = AppendTable(spark, kept_folder(kept_dir, name), schema)
@@ -60,16 +61,19 @@ def split_store(
         return table.append(rows, label)
 
     def split(name: str, needed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        log, is_kept = logs[name], F.col("only_referenced").isNotNull()
-        marked = checkpointed(lookup_join(log.read_with_provenance(), checkpointed(needed), ["id"], "left"))
-        kept = write_kept(name, f"{log.own.schema}, only_referenced boolean", marked.where(is_kept))
-        return kept, _receipts(log, archive[name].append(marked.where(~is_kept), label))
+        log, needed = logs[name], checkpointed(needed)
+        rows, schema = log.read_with_provenance(), f"{log.own.schema}, only_referenced boolean"
+        kept = write_kept(name, schema, lookup_join(rows, needed, ["id"]))
+        archived = archive[name].append(lookup_join(rows, needed, ["id"], "left_anti"), label)
+        return kept, _receipts(log, archived)
 
     needs = _needed_rows(source, retention)
     parts = dict(zip(needs, side_by_side(spark, lambda name: split(name, needs[name]), needs)))
     tables = {name: kept for name, (kept, _) in parts.items()}
     _check_references(tables | {"job_queue": source.jobs.read()})
-    merged = source.merged_batches.read().select(F.lit("ingest_acc"), "job_ref", "created_at", F.lit(None))
+    # A batch that was merged together with later ones has no snapshot, but is done all the same.
+    merged = source.merged_batches.read()
+    merged = merged.select(F.lit("ingest_acc"), "job_ref", "created_at", F.lit(None))
     receipts = [*(receipt for _, receipt in parts.values()), merged]
     write_kept(RECEIPTS, RECEIPT_SCHEMA, reduce(DataFrame.union, receipts))
     _hand_over(source, target, label)

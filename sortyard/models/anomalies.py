@@ -66,7 +66,7 @@ def volume_anomalies(
 
     by_others = F.least(most, F.greatest(least, F.try_divide(network, 1 - part)))
     # However little is usual, a handful of updates is no surge.
-    usual_volume = F.when(observed == 0, part * by_others).otherwise(F.greatest(part * most, F.lit(1)))
+    when_busy = F.greatest(part * most, F.lit(1))
     kind = (
         F.when(observed >= surge_factor * expected, "surge")
         .when((observed == 0) & (network < _FEED_GAP_SHARE * least), "feed_gap")
@@ -75,7 +75,7 @@ def volume_anomalies(
     spans = _measured(_spans(volumes, first, last + 1), timeline)
     return (
         lookup_join(spans, checkpointed(parts), [_DEPOT])
-        .withColumn("expected", usual_volume)
+        .withColumn("expected", F.when(observed == 0, part * by_others).otherwise(when_busy))
         .select(
             _DEPOT,
             kind.alias("kind"),

@@ -71,7 +71,8 @@ def with_rates(hours: DataFrame, exposure: Column, **days: tuple[int, int]) -> D
     offsets, offset = [bound for span in days.values() for bound in span], F.col("offset")
 
     def rate(first: int, last: int) -> Column:
-        sums = (F.sum(F.when(offset.between(first, last), F.col(name))) for name in ("count", "time"))
+        is_within = offset.between(first, last)
+        sums = (F.sum(F.when(is_within, F.col(name))) for name in ("count", "time"))
         return F.zeroifnull(F.try_divide(*sums))
 
     rates = (

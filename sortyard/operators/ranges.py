@@ -61,7 +61,8 @@ def range_join(points: DataFrame, ranges: DataFrame, at: str, start: str, end: s
     _, points, ranges = _in_cells(points, ranges, at, start, end)
     spread = ranges.repartition(parallelism(ranges.sparkSession))
     covered = spread.withColumn("_cell", F.explode(F.sequence("_first", "_last")))
-    return lookup_join(points, checkpointed(covered.drop("_first", "_last")), ["_cell"]).drop("_cell")
+    covered = checkpointed(covered.drop("_first", "_last"))
+    return lookup_join(points, covered, ["_cell"]).drop("_cell")
 
 
 def overlap_join(
@@ -99,7 +100,8 @@ def with_greatest_range(
         .agg(F.max(key).alias(key))
     )
     cells = points.sparkSession.range(1, cell_count + 1).toDF("_cell").withColumn("size", sizes)
-    marked = lookup_join(cells.withColumn("block", block_of(F.col("_cell"))), marks, ["size", "block"])
+    cells = cells.withColumn("block", block_of(F.col("_cell")))
+    marked = lookup_join(cells, marks, ["size", "block"])
     greatest = checkpointed(marked.groupBy("_cell").agg(F.max(key).alias(key)))
     return lookup_join(points, greatest, ["_cell"]).drop("_cell")
 

@@ -50,7 +50,7 @@ def ingest_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     source = TableFeed(read_table(spark, data_dir, "feed_records"))
     outcomes = runs.ingest_requests(store, source, read_table(spark, data_dir, "api_requests"), now)
     jobs = store.jobs.own.read().withColumnRenamed("id", "job_ref")
-    accepted = jobs.join(outcomes.where(F.col("status") == landing.ACCEPTED), "job_ref", "left_semi")
+    accepted = jobs.join(outcomes, "job_ref").where(F.col("status") == landing.ACCEPTED)
     landed = store.updates.own.read().selectExpr("pos AS record_id", "job_ref", *UPDATE_COLUMNS)
     counted = with_range_count(landed, accepted, "updated_at", "date_from", "date_to", "job_count")
     return lookup_join(counted, jobs.select("job_ref", "request_id"), ["job_ref"]).select(

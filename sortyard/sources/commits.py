@@ -139,7 +139,7 @@ class AppendTable(_Table):
 
 
 class PeriodTable(AppendTable):
-    """A growing table that is filed by ``period``: a day, say, as an integer computed from a row."""
+    """A growing table that is filed by an integer ``period`` of each row, such as its day."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: Column) -> None:
         super().__init__(spark, path, schema)

@@ -66,7 +66,7 @@ class TableFeed:
         return Delivery(all_answered(windows), checkpointed(records))
 
     def records_near(self, windows: DataFrame) -> DataFrame:
-        """The timed records within the span of all ``windows``, with their ``pos`` in the source."""
+        """The timed records within the span of all ``windows``, each with its source ``pos``."""
         records = records_between(self._records, *span_of(windows))
         return records.withColumnRenamed("record_id", "pos")
 

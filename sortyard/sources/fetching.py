@@ -51,7 +51,8 @@ class FetchPolicy:
 
     def bounds(self) -> list[Column]:
         """A window's ``local_from`` and ``local_to``, as the source wants them."""
-        return [format_iso(f"date_{end}", self.zone).alias(f"local_{end}") for end in ("from", "to")]
+        ends = ("from", "to")
+        return [format_iso(f"date_{end}", self.zone).alias(f"local_{end}") for end in ends]
 
     def tasks(self, requests: DataFrame) -> int:
         return self.concurrency or parallelism(requests.sparkSession)

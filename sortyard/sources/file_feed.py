@@ -75,7 +75,7 @@ class FileFeed:
         failed = F.col("file").isNotNull()
         requests = checkpointed(pairs.select("job_ref", *policy.bounds(), *part))
         waves = policy.in_waves(requests, ask, failed)
-        lost = waves[-1].where(failed).select("job_ref", F.lit(NO_ANSWER).alias("failure")).distinct()
+        lost = waves[-1].where(failed).groupBy("job_ref").agg(F.lit(NO_ANSWER).alias("failure"))
         records = (
             reduce(DataFrame.union, waves)
             .where(~failed)
@@ -87,7 +87,7 @@ class FileFeed:
         return Delivery(with_bad_windows(units, windows), records)
 
     def _parts(self, spark: SparkSession, earliest: Column, latest: Column) -> DataFrame:
-        """Each row group with bounds on its times. A written date is within a day of the UTC date."""
+        """Each row group with bounds on its times. A written date is within a day of UTC."""
         ship_package(spark)
         files = spark.createDataFrame(pa.table({"file": pa.array(self._files, pa.string())}))
         parts = files.repartition(parallelism(spark)).mapInArrow(self._reader.survey, _PART)
@@ -134,12 +134,14 @@ class _Reader:
                 yield from (pa.RecordBatch.from_pylist([request], schema) for request in requests)
                 continue
             times = records["updated_ms"].to_numpy()
-            records = pa.concat_tables([schema.empty_table(), records], promote_options="permissive")
             for request in requests:
-                first, last = (_epoch_millis(request[bound]) for bound in ("local_from", "local_to"))
-                found = records[np.searchsorted(times, first) : np.searchsorted(times, last, "right")]
-                job_refs = pa.repeat(request["job_ref"], len(found))
-                yield from found.set_column(0, "job_ref", job_refs).cast(schema).to_batches()
+                first = np.searchsorted(times, _epoch_millis(request["local_from"]), "left")
+                end = np.searchsorted(times, _epoch_millis(request["local_to"]), "right")
+                found = records[first:end]
+                columns = dict.fromkeys(schema.names, pa.nulls(len(found)))
+                columns |= zip(found.column_names, found.columns, strict=True)
+                columns["job_ref"] = pa.repeat(request["job_ref"], len(found))
+                yield from pa.table(columns).cast(schema).to_batches()
 
     def _row_groups(self, file: str) -> list[dict]:
         with self._open(file) as source:

@@ -81,7 +81,7 @@ def job_delivery(responses: DataFrame) -> Delivery:
 
 
 def response_delivery(responses: DataFrame) -> Delivery:
-    """Distinct responses, each with its ``created_at``, as units apart from the rest of their job."""
+    """Distinct responses, each with its ``created_at``, as units apart from their jobs."""
     judged = responses.withColumn("failure", response_failure())
     return _delivery(judged, ["response_id", "job_ref", "created_at"])
 

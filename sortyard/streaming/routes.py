@@ -107,7 +107,8 @@ class RouteRefresh(StreamJob):
         if unrouted.isEmpty() or served.join(unrouted, list(PARCEL), "left_semi").isEmpty():
             self._routes.upsert(changed, label)
         else:
-            untouched = served.join(unrouted.union(changed.select(*PARCEL)), list(PARCEL), "left_anti")
+            touched = unrouted.union(changed.select(*PARCEL))
+            untouched = served.join(touched, list(PARCEL), "left_anti")
             self._routes.replace(untouched.unionByName(changed, allowMissingColumns=True), label)
 
     def _routed(self, codes: DataFrame, versions: DataFrame) -> DataFrame:

@@ -135,7 +135,9 @@ class RoutingService(StreamJob):
         known = self._inherited().union(state_rows(store.updates.own.read(), "created_at"))
         known = known.where((job_ref >= low_water_mark(relevant, job_ref)) & (at <= until))
         scans = store.scans.read().where(at.between(shift(since, -retention.scan_window), until))
-        return feedback.answer_in_turn(requests, refreshes, known, scans, maps, retention, self._ttl)
+        return feedback.answer_in_turn(
+            requests, refreshes, known, scans, maps, retention, self._ttl
+        )
 
     def _inherited(self) -> DataFrame:
         """What the store knew of parcels before its first job, and since when."""

@@ -158,8 +158,9 @@ def test_rows_that_came_another_way_do_not_pass_for_a_jobs_fetch(spark, store):
 
 def test_a_record_under_overlapping_requests_lands_once_with_the_newest_valid_job(spark, store):
     spans = [(0, 2), (1, 2), (1, 3), (5, 6), (2, 1)]
-    requests = [("ingest", day(a).isoformat(), day(b).isoformat(), None, None, day(9)) for a, b in spans]
-    requests = frame(spark, "api_requests", numbered(*requests, ("preload", None, None, 0, 0, day(9))))
+    asked = [("ingest", day(start).isoformat(), day(end).isoformat()) for start, end in spans]
+    asked += [("preload", None, None)]
+    requests = frame(spark, "api_requests", numbered(*((*row, 0, 0, day(9)) for row in asked)))
     feed = feed_of(spark, ("A", "101", day(0)), ("B", "101", day(2)), (None, "101", day(3)))
     assert_rows(
         runs.ingest_requests(store, feed, requests, day(9)),
@@ -177,7 +178,9 @@ def test_a_record_under_overlapping_requests_lands_once_with_the_newest_valid_jo
 
 def test_saved_responses_work_off_the_jobs_that_have_no_rows(spark, tmp_path):
     jobs = numbered(*(window(day(n), day(n + 1)) for n in (0, -1, 0, 2, 5)))
-    data_dir = write_tables(tmp_path / "data", job_queue=jobs, ingest_raw=[(1, *update(3, "X", day(0)))])
+    updates = numbered(update(3, "X", day(0)))
+    data_dir = write_tables(tmp_path / "data", job_queue=jobs, ingest_raw=updates)
+    # The broken bodies are made up for the test.
     bodies = {
         "7.json": json.dumps([change("A", logisticsPointId="4"), 5, change("Ж")], indent=2),
         "a day.txt": json.dumps([change(None, updatedAt=day(3).isoformat())]),
@@ -197,5 +200,9 @@ def test_saved_responses_work_off_the_jobs_that_have_no_rows(spark, tmp_path):
     assert_rows(store.outcomes.read(), statuses, "job_ref", "status")
     assert_rows(
         store.feed_problems.read(),
-        [("7.json", 1, "bad_updated_at"), ("8.json", None, "empty_file"), ("9.json", None, "not_an_array")],
+        [
+            ("7.json", 1, "bad_updated_at"),
+            ("8.json", None, "empty_file"),
+            ("9.json", None, "not_an_array"),
+        ],
     )

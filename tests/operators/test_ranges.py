@@ -94,7 +94,8 @@ def test_overlapping_ranges_are_paired_once(overlapping):
     _, spans, _ = overlapping
     valid = [span for span in records_of(spans.dropna()) if span.start <= span.end]
     expected = [(a.id, b.id) for a in valid for b in valid if a.start <= b.end and b.start <= a.end]
-    pairs = ranges.overlap_join(spans, spans.toDF("other", "since", "until"), ("start", "end"), ("since", "until"))
+    others = spans.toDF("other", "since", "until")
+    pairs = ranges.overlap_join(spans, others, ("start", "end"), ("since", "until"))
     assert_rows(pairs, expected, "id", "other")
 
 

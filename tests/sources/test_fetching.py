@@ -119,7 +119,7 @@ def test_a_table_and_its_files_answer_windows_of_any_length(spark, tmp_path):
         assert_rows(delivery.records, expected, "job_ref", "pos")
 
 
-def test_a_file_that_fails_or_stalls_is_read_again_and_then_its_windows_are_reported(spark, tmp_path):
+def test_a_file_that_fails_or_stalls_is_read_again_and_then_reported(spark, tmp_path):
     names = ["sound", "flaky", "stalled", "damaged"]
     files = [
         record_file(tmp_path / name, [day(10 * number).isoformat()], first_id=number)
@@ -140,9 +140,10 @@ def test_a_file_that_fails_or_stalls_is_read_again_and_then_its_windows_are_repo
         return open_parquet(file)
 
     windows = [(number, day(10 * number), day(10 * number, 1)) for number in range(4)]
+    windows += [(4, day(0), day(10)), (5, day(0), day(20))]
     policy = FetchPolicy(timeout=timedelta(seconds=2), delays=(timedelta(0),), concurrency=1)
     feed = FileFeed(files, policy, unreliable)
-    delivery = feed.fetch(frame(spark, WINDOWS, [*windows, (4, day(0), day(10)), (5, day(0), day(20))]))
+    delivery = feed.fetch(frame(spark, WINDOWS, windows))
 
     assert_rows(delivery.records, [(0, 0), (1, 1), (4, 0), (4, 1)], "job_ref", "pos")
     reported = report_failures(Store(spark, str(tmp_path / "store")), delivery)

@@ -77,7 +77,8 @@ def test_an_empty_response_keeps_the_routes_fresh(spark, tmp_path):
 @pytest.mark.parametrize("cuts", [[999], [1.6, 2.6, 100, 999]], ids=["at-once", "in-time-order"])
 def test_lookups_are_answered_in_event_time_however_the_inputs_are_cut(spark, tmp_path, cuts):
     landings = [(2, 1, "A", "B"), (3, 2, "C"), (5, 169.5, "D"), (6, 170, "D"), (7, 505, "E")]
-    jobs = [map_job(1, 0, port=4), map_job(4, 2.5, port=0), *(ingest_job(*row[:2]) for row in landings)]
+    jobs = [map_job(1, 0, port=4), map_job(4, 2.5, port=0)]
+    jobs += [ingest_job(*row[:2]) for row in landings]
     # The barcode, the hour of the lookup, and its answer.
     cases = [
         ("A", -1, "stale", None),
@@ -100,7 +101,8 @@ def test_lookups_are_answered_in_event_time_however_the_inputs_are_cut(spark, tm
     inputs = [(jobs, 3), ([response(*row) for row in landings], 4), (lookups, 2)]
     for since, until in zip([-9, *cuts], cuts):
         for name, (rows, at) in zip(RoutingService.INPUTS, inputs, strict=True):
-            deliver(tmp_path, name, [row for row in rows if day(0, since) <= row[at] < day(0, until)])
+            due = [row for row in rows if day(0, since) <= row[at] < day(0, until)]
+            deliver(tmp_path, name, due)
         streams = (stream_table(spark, str(tmp_path), name) for name in RoutingService.INPUTS)
         store = Store(spark, str(tmp_path / "store"))
         RoutingService(*streams, store).run()

@@ -52,11 +52,12 @@ def test_a_store_is_not_serving_while_a_job_that_can_succeed_is_open(given, queu
 def test_coverage_and_the_causes_of_unlanded_records_agree_on_what_is_loaded(given):
     spans = [(0, 1), (1, 2), (1.5, 3), (4, 5), (9, 8)]
     times = [day(n).isoformat() for n in (0.5, 0.6, 1.2, 2.5, 3.5)]
+    records = [("A", 1, "101", at) for at in [*times, "soon"]]
     run = given(
         job_queue=numbered(*(window(day(start), day(end)) for start, end in spans)),
         ingest_raw=numbered(update(1, "A", day(0.5))),
         ingest_acc=numbered((2, "B", "101", day(0), day(0))),
-        feed_records=numbered(*(("A", 1, "101", at) for at in [*times, "soon"]), ("A", 1, None, times[0])),
+        feed_records=numbered(*records, ("A", 1, None, times[0])),
     )
     stretches = [(0, 1.5, 1, 1), (1.5, 2, 2, 1), (2, 3, 1, 0), (3, 4, 0, 0), (4, 5, 1, 0)]
     expected = [(day(start), day(end), *counts) for start, end, *counts in stretches]
@@ -111,7 +112,7 @@ def test_relative_windows_on_the_hour_and_just_before_it(given):
 
 
 def test_a_message_has_the_offset_in_force_at_each_bound(given):
-    payload = {"dateFrom": "2024-10-27T00:00:00.9999", "dateTo": "2024-10-27T01:00:00Z", "Type": "x"}
+    payload = {"dateFrom": "2024-10-27T00:00:00.9999", "dateTo": "2024-10-27T01:00:00Z", "Type": 1}
     run = given(job_queue=numbered(("ingest", json.dumps(payload), day(0)), map_version(day(0))))
     (message,) = records_of(run(ingest.dispatch_messages))
     assert (message.date_from, message.window_type) == (payload["dateFrom"], None)

@@ -29,10 +29,11 @@ def test_duplicates_agree_in_all_four_fields(given):
 
 def test_ghosts_and_resurfaced_parcels_at_21_and_7_days(given):
     aged = dict.fromkeys(["ghost", "scanned later", "sorted"], day(0) - TICK)
-    updated = aged | dict.fromkeys(["waiting", "back", "hidden"], day(0)) | {"updated since": day(2)}
+    updated = aged | dict.fromkeys(["waiting", "back", "hidden"], day(0))
+    updates = [update(1, *row) for row in [*updated.items(), ("updated since", day(2))]]
     run = given(
         job_queue=numbered(batch(day(0)), batch(day(21))),
-        ingest_raw=numbered(*(update(1, *row) for row in updated.items()), update(2, "new", day(-9))),
+        ingest_raw=numbered(*updates, update(2, "new", day(-9))),
         scan_log=numbered(
             ("scanned later", 0, day(21) + TICK),
             ("sorted", 0, day(1)),
@@ -48,7 +49,8 @@ def test_ghosts_and_resurfaced_parcels_at_21_and_7_days(given):
 
 
 def test_stays_and_moves_follow_event_time_and_then_insertion(given):
-    visits = [("A", 0, 1), ("A", 1, 1), ("A", 3, 2), ("A", 3, 1), ("A", 12, 2), ("B", 5, 2), ("B", 4, 1)]
+    visits = [("A", 0, 1), ("A", 1, 1), ("A", 3, 2), ("A", 3, 1), ("A", 12, 2)]
+    visits += [("B", 5, 2), ("B", 4, 1)]
     run = given(ingest_raw=numbered(*(update(1, b, minute(at), depot=d) for b, at, d in visits)))
     assert_rows(
         run(reports.parcel_depot_history),
@@ -66,7 +68,8 @@ def test_stays_and_moves_follow_event_time_and_then_insertion(given):
 
 def test_the_directory_shows_renames_and_shared_codes(given):
     seen = [(1, "101 Old", 0), (1, "101 Tied", 2), (1, "101 New", 2), (1, "", 1), (2, "101", 1)]
-    run = given(ingest_raw=numbered(*(update(1, "A", day(n), name, depot) for depot, name, n in seen)))
+    updates = (update(1, "A", day(number), name, depot) for depot, name, number in seen)
+    run = given(ingest_raw=numbered(*updates))
     assert_rows(
         run(reports.depot_directory),
         [

@@ -63,7 +63,7 @@ def test_a_map_change_counts_the_parcels_known_before_it(run):
 
 
 def test_only_a_valid_queued_map_is_previewed(run):
-    columns = ["map_job", "busiest_port", "busiest_port_parcels", "routed", "moved", "gained", "lost"]
+    columns = "map_job busiest_port busiest_port_parcels routed moved gained lost".split()
     assert_rows(run(routing.preview_route_maps), [(5, 7, 3, 4, 1, 2, 0)], *columns)
 
 

@@ -50,9 +50,10 @@ def test_eviction_spares_21_days_exactly_but_not_a_scan_7_days_ago(given):
 
 def test_a_parcel_is_hidden_comes_back_and_ages(given):
     clocks = [day(0), day(8), day(8) + TICK, day(21), day(21) + TICK]
+    in_every_batch = [update(job_ref, "B", day(-99)) for job_ref in range(1, 6)]
     run = given(
         job_queue=numbered(*map(batch, clocks)),
-        ingest_raw=numbered(update(1, "A", day(0)), *(update(n, "B", day(-99)) for n in range(1, 6))),
+        ingest_raw=numbered(update(1, "A", day(0)), *in_every_batch),
         scan_log=numbered(("A", 1, day(1)), ("B", 1, day(1))),
     )
     # The batch, its own parcels, the aged, the suppressed, the carried, and the snapshot's size.

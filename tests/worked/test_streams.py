@@ -6,7 +6,8 @@ from tests.support.rows import TICK, minute, numbered, update
 from tests.support.sorter import day
 
 # The first source is heard after exactly 80 minutes, and then after a microsecond more.
-HEARD = [(1, minute(0)), (1, minute(80)), (1, minute(160) + TICK), (2, minute(80)), (3, minute(80) + TICK)]
+HEARD = [(1, minute(0)), (1, minute(80)), (1, minute(160) + TICK)]
+HEARD += [(2, minute(80)), (3, minute(80) + TICK)]
 
 
 def test_a_channel_goes_silent_after_more_than_80_minutes(given):
