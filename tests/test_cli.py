@@ -65,6 +65,20 @@ def test_a_range_is_ingested_with_the_rows_that_its_export_has(spark, odd_dir, t
     assert landed.count() == spark.read.json(f"{tmp_path}/range").count() > 0
 
 
+def test_requests_are_ingested_from_saved_responses_and_the_store_is_archived(spark, tmp_path):
+    request = (1, "ingest", day(0).isoformat(), day(1).isoformat(), None, None, day(2))
+    data, store = write_tables(tmp_path / "data", api_requests=[request]), tmp_path / "store"
+    (saved := tmp_path / "saved").mkdir()
+    assert run("ingest-requests", store=store, feed=saved, data=data) == 1
+    (saved / "1.json").write_text("[]")
+    assert run("ingest-requests", store=store, feed=saved, data=data) == 0
+    change = {"serialNumber": "A", "logisticsPointId": 1, "logisticsPointName": "101"}
+    (saved / "2.json").write_text(json.dumps([{**change, "updatedAt": day(1).isoformat()}]))
+    assert run("replay", store=store, responses=saved) == 0
+    assert run("archive", store=store, out=tmp_path / "kept", archive=tmp_path / "archive") == 0
+    assert_rows(Store(spark, f"{tmp_path}/kept").state.read(), [("A",)], "serial_number")
+
+
 def test_the_service_answers_every_lookup_once(spark, odd_dir, tmp_path):
     assert run("serve", data=odd_dir, store=tmp_path) == 0
     assert_rows(Store(spark, str(tmp_path)).answers.read(), zip(range(400)), "request_id")
