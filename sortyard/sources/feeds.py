@@ -10,6 +10,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from http import HTTPStatus
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ from sortyard.sources.responses import UPDATE_COLUMNS, Delivery, job_delivery
 # The failure of a job whose window lacks a readable bound. No source is asked for it.
 BAD_WINDOW = "bad_window"
 
+# One task holds and parses a whole body. A larger one fails its window instead of the executor.
+MAX_BODY_BYTES = 256 << 20
+
 _LAST_ISO_DAY = datetime(9999, 12, 31, tzinfo=UTC)
 
 
@@ -101,9 +105,12 @@ def http_request(url: str, headers: Mapping[str, str]) -> Request:
             call.add_unredirected_header(name, value)
         try:
             with urllib.request.urlopen(call, timeout=timeout) as response:
-                return response.status, response.read().decode()
+                body = response.read(MAX_BODY_BYTES + 1)
         except urllib.error.HTTPError as refusal:
             return refusal.code, str(refusal.reason)
+        if len(body) > MAX_BODY_BYTES:
+            return HTTPStatus.REQUEST_ENTITY_TOO_LARGE.value, "ask for a shorter window"
+        return response.status, body.decode()
 
     return request
 

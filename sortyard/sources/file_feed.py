@@ -42,7 +42,11 @@ _FIELDS = ["record_id", "serial_number", "logistics_point_id", "logistics_point_
 
 
 def open_parquet(uri: str) -> pq.ParquetFile:
-    system, path = FileSystem.from_uri(uri)
+    try:
+        system, path = FileSystem.from_uri(uri)
+    except pa.ArrowInvalid as error:
+        # No retry would help, so this must not pass for a failed read.
+        raise ValueError(f"PyArrow cannot open {uri}; let Spark read it as a TableFeed") from error
     return pq.ParquetFile(path, filesystem=system)
 
 
@@ -90,7 +94,7 @@ class FileFeed:
         """Each row group with bounds on its times. A written date is within a day of UTC."""
         ship_package(spark)
         files = spark.createDataFrame(pa.table({"file": pa.array(self._files, pa.string())}))
-        parts = files.repartition(parallelism(spark)).mapInArrow(self._reader.survey, _PART)
+        parts = files.repartition(parallelism(spark)).mapInArrow(self._reader.list_parts, _PART)
         first, last = (
             parse_iso(F.concat(F.substring(text, 1, 10), F.lit("T00:00:00")))
             for text in ("least", "greatest")
@@ -113,7 +117,7 @@ class _Reader:
         self._open = open_file
         self._part_schema = to_arrow_schema(StructType.fromDDL(_PART))
 
-    def survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """List row groups. A file that does not answer is one part, which may hold any time."""
         for file in (file for batch in batches for file in batch["file"].to_pylist()):
             try:

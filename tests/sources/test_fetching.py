@@ -95,6 +95,12 @@ def test_an_error_status_is_an_answer():
         assert http_request(URL, {})("from", "to", 30.0) == (429, "Too Many Requests")
 
 
+def test_a_body_too_large_for_a_task_is_an_error(monkeypatch):
+    monkeypatch.setattr("sortyard.sources.feeds.MAX_BODY_BYTES", 2)
+    with mock.patch("urllib.request.urlopen", return_value=io.BytesIO(b"[1]")):
+        assert http_request(URL, {})("from", "to", 30.0)[0] == 413
+
+
 def record_file(path, times, first_id=0) -> str:
     rows = [(number, "A", 1, "101", at) for number, at in enumerate(times, first_id)]
     pq.write_table(arrow_table("feed_records", rows), path, row_group_size=2)
