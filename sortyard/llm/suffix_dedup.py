@@ -11,16 +11,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortyard.limits import SLICE_ROWS
-from sortyard.llm.arrays import binaries_of, expand, lists_of, merge_ranges, offsets_of
+from sortyard.llm.arrays import binaries_of, expand, lists_of, merge_ranges, offsets_of, portions
 from sortyard.llm.frames import (
+    BLOCK_BYTES,
     ROW_KEY,
     Columns,
     arrow_schema,
@@ -60,12 +63,42 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     texts = spread(documents.select("doc_id", text_or_empty(documents).alias("text")))
     texts = texts.withColumns(row_key(texts)).withColumn("text", F.col("text").cast("binary"))
     parsed = stored(map_blocks(texts, partial(_parse, parsing=parsing), _PARSED), "phrases")
+    # Both joins below reuse one shuffle of the corpus, which is the bulk of all that is written.
+    texts = texts.withColumn("text", _compressed(F.col("text")))
     spans = (
         _sort_suffixes(texts, _shared_phrases(parsed), parsing)
         .union(parsed.select(*ROW_KEY, F.inline("spans")))
         .transform(_per_row, F.struct("start", "end"), "spans")
     )
-    return map_blocks(texts.join(spans.hint("merge"), ROW_KEY, "left"), _cut, _RESULT)
+    return _map_compressed(texts.join(spans.hint("merge"), ROW_KEY, "left"), _cut, _RESULT)
+
+
+def _compressed(text: Column) -> Column:
+    """Zstandard shrinks prose far more than the shuffle's codec, which has no entropy coding."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        return pa.array(map(zstandard.ZstdCompressor().compress, texts.to_pylist()), pa.binary())
+
+    return compress(text)
+
+
+def _map_compressed(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str
+) -> DataFrame:
+    """Like ``map_blocks``, for rows whose ``text`` is compressed."""
+    schema = arrow_schema(ddl)
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            frames, others = batch["text"].to_pylist(), batch.drop_columns("text")
+            sizes = np.array([zstandard.frame_content_size(frame) for frame in frames])
+            for block in portions(sizes, BLOCK_BYTES):
+                texts = pa.array(map(decompress, frames[block]), pa.large_binary())
+                yield as_batch(work(others[block].append_column("text", texts)), schema)
+
+    return rows.mapInArrow(inflate, ddl)
 
 
 def _per_row(rows: DataFrame, value: Column, name: str) -> DataFrame:
@@ -115,7 +148,7 @@ def _sort_suffixes(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> Dat
 
     wanted = texts.join(shared.hint("merge"), ROW_KEY)
     found = (
-        map_blocks(wanted, partial(_occurrences, parsing=parsing), _OCCURRENCES)
+        _map_compressed(wanted, partial(_occurrences, parsing=parsing), _OCCURRENCES)
         .withColumn("bucket", bucket)
         .repartition(parallelism(spark), "bucket")
         .groupBy("bucket")
