@@ -81,8 +81,9 @@ def _link(
     sketch = partial(_sketch, shingle_words=shingle_words, similarity=similarity)
     sketches = stored(map_blocks(texts, sketch, _SKETCHES), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = annotate(linkable.drop("keys"), ["digest"], ["doc_id"], root=leading("doc_id"))
-    copies = checkpointed(copies.drop("digest"))
+    # With both sides stored, adaptive execution can split the join of an outsized group.
+    firsts = checkpointed(linkable.groupBy("digest").agg(F.min("doc_id").alias("root")))
+    copies = checkpointed(linkable.join(firsts.hint("merge"), "digest").drop("digest", "keys"))
     # Should an id stand for several sets, their keys get mixed, and none of them can be spared.
     shared_keys = F.when(F.count("*") == 1, F.min("shared_keys")).otherwise(1)
     originals = (
