@@ -39,7 +39,10 @@ def is_held_out(row, fold):
     return zlib.crc32(str(row["doc_id"]).encode()) % fold.folds == fold.remainder
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "url_verdicts", "exact_copies"])
+@pytest.mark.parametrize(
+    "name",
+    ["benchmark_overlap", "url_verdicts", "exact_copies", "near_copies", "repeated_passages"],
+)
 def test_a_query_agrees_with_its_statement(spark, data_dir, name):
     with duckdb.connect() as database:
         for table in TABLES:
