@@ -1,47 +1,34 @@
-"""Groups of near copies: an exact Jaccard self-join on word shingles, by parity sketches.
-
-1. Each document offers some blocks of its sketch as keys. Equal sets are then represented by one.
-2. Keys that occur once are dropped, and so are each document's most common ones, as far as no
-   similar pair can lose its last shared key. That removes boilerplate, and most documents.
-3. Each key elects a leader at random, and the documents that follow one leader form a circle.
-   Every similar pair lies in some circle, though no pair has been listed.
-4. Circles are cut into tiles of bounded size, in which sketches are compared, sets verified, and
-   only a spanning forest of the links is kept. Members that reach the leader are settled, so a
-   million near copies cost linear work. Only unsettled ones must also meet the other tiles.
+"""Groups of near copies: the components of an exact Jaccard self-join on word shingles.
+
+The circles of candidates are cut into tiles of bounded size, in which sketches are compared, sets
+verified, and only a spanning forest of the links is kept. Members that reach their circle's leader
+are settled, so a million near copies cost linear work. Only unsettled ones must also meet the
+other tiles. Where the links themselves are wanted, use ``jaccard_links``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.limits import Limit
-from sortyard.llm.arrays import binaries_of
+from sortyard.llm.circles import (
+    SHINGLE_WORDS,
+    THRESHOLD,
+    Circles,
+    all_before,
+    map_tiles,
+    part_among,
+    parts_for,
+)
 from sortyard.llm.components import smallest_reachable
-from sortyard.llm.frames import Columns, arrow_schema, map_blocks, sieve, spread, stored, without
-from sortyard.llm.parity import Similarity, shingle_sets
-from sortyard.llm.texts import Texts
-from sortyard.operators.ordered import annotate, key_count, leading
-from sortyard.session import checkpointed, parallelism
-
-SHINGLE_WORDS = 5
-THRESHOLD = 0.8
-
-# About the most shingles in one side of a tile. A document counts for at least the second number.
-TILE_SHINGLES = Limit("spark.sortyard.llm.tileShingles", 1 << 19)
-_LEAST_WEIGHT = 512
+from sortyard.llm.frames import without
+from sortyard.llm.parity import Similarity
+from sortyard.session import checkpointed
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, shared_keys int, keys array<bigint>"
 _LINKS = "leader bigint, doc_id bigint, root bigint"
-_LINKS_PER_BATCH = 10_000
 
 
 def near_copy_groups(
@@ -75,96 +62,18 @@ def _link(
     documents: DataFrame, shingle_words: int, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's sketch, and the ``root`` of each ``node`` that is linked to a smaller id."""
-    if shingle_words < 1:
-        raise ValueError("a shingle needs at least one word")
-    texts = spread(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")))
-    sketch = partial(_sketch, shingle_words=shingle_words, similarity=similarity)
-    sketches = stored(map_blocks(texts, sketch, _SKETCHES), "sketches")
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    # With both sides stored, adaptive execution can split the join of an outsized group.
-    firsts = checkpointed(linkable.groupBy("digest").agg(F.min("doc_id").alias("root")))
-    copies = checkpointed(linkable.join(firsts.hint("merge"), "digest").drop("digest", "keys"))
-    # Should an id stand for several sets, their keys get mixed, and none of them can be spared.
-    shared_keys = F.when(F.count("*") == 1, F.min("shared_keys")).otherwise(1)
-    originals = (
-        copies.where(F.col("doc_id") == F.col("root"))
-        .groupBy("doc_id")
-        .agg(
-            shared_keys.alias("shared_keys"),
-            F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
-        )
-    )
-    members = checkpointed(_circles(_rare_keys(linkable, originals)).join(originals, "doc_id"))
-
-    wanted = members.select("doc_id")
-    needed = sieve(texts, wanted).where("sieved").join(wanted, "doc_id", "left_semi")
-    shingle = partial(_shingle, shingle_words=shingle_words)
-    sets = map_blocks(needed.distinct(), shingle, "doc_id bigint, shingles binary")
-    links = _link_circles(members, checkpointed(sets), similarity)
-    return sketches, smallest_reachable(links.union(copies.select("doc_id", "root")))
-
-
-def _sketch(batch: pa.RecordBatch, shingle_words: int, similarity: Similarity) -> Columns:
-    offsets, shingles = shingle_sets(Texts(batch["text"]), shingle_words)
-    return {
-        "doc_id": batch["doc_id"],
-        "n_shingles": np.diff(offsets),
-        "digest": [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])],
-        "shared_keys": similarity.shared_keys(np.diff(offsets)),
-        "keys": pa.LargeListArray.from_arrays(*similarity.block_keys(offsets, shingles)),
-    }
-
-
-def _shingle(batch: pa.RecordBatch, shingle_words: int) -> Columns:
-    sets = shingle_sets(Texts(batch["text"]), shingle_words)
-    return {"doc_id": batch["doc_id"], "shingles": binaries_of(*sets)}
-
-
-def _rare_keys(sketches: DataFrame, originals: DataFrame) -> DataFrame:
-    """The keys on which documents must meet.
-
-    A similar pair shares at least ``shared_keys`` keys, so the rarest of them is not among the
-    ``shared_keys - 1`` most common of either document.
-    """
-    keys = sketches.select("doc_id", F.explode("keys").alias("key"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "key")
-    return checkpointed(
-        annotate(keys, ["key"], ["doc_id"], uses=key_count("doc_id"))
-        .where(F.col("uses") > 1)
-        .join(originals.hint("merge"), "doc_id")
-        .withColumn("place", F.dense_rank().over(commonest_first))
-        .where(F.col("place") >= F.col("shared_keys"))
-        .select("doc_id", "key")
-    )
-
-
-def _circles(keys: DataFrame) -> DataFrame:
-    """Each ``leader`` with itself and the documents that have a key which it leads."""
-    drawn = keys.withColumn("draw", F.xxhash64("doc_id"))
-    return (
-        annotate(drawn, ["key"], ["draw"], leader=leading("doc_id"))
-        .where(F.col("leader") != F.col("doc_id"))
-        .select("leader", F.explode(F.array("leader", "doc_id")).alias("doc_id"))
-        .distinct()
-    )
+    circles = Circles(documents, shingle_words, similarity)
+    sets = checkpointed(circles.sets_of(circles.members).drop("digest"))
+    links = _link_circles(circles.members, sets, similarity)
+    edges = links.union(circles.copies.select("doc_id", "root"))
+    return circles.sketches, smallest_reachable(edges)
 
 
 def _link_circles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges from ``doc_id`` to ``root`` that connect whatever is linked within a circle."""
     is_leader, settled = F.col("doc_id") == F.col("leader"), F.col("settled")
-    limit = TILE_SHINGLES.of(members.sparkSession)
-
-    def parts_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least("weight", F.lit(limit))).otherwise(0)) / limit)
-
-    def part_among(parts: Column) -> Column:
-        return F.pmod(F.xxhash64("leader", "doc_id"), parts)
-
-    def all_before(end: Column) -> Column:
-        return F.sequence(F.lit(0), end - 1)
-
-    parts = F.col("parts")
-    sizes = checkpointed(members.groupBy("leader").agg(parts_for(~is_leader).alias("parts")))
+    spark, parts = members.sparkSession, F.col("parts")
+    sizes = checkpointed(members.groupBy("leader").agg(parts_for(spark, ~is_leader).alias("parts")))
     sized = members.join(sizes, "leader")
     own_parts = F.when(is_leader, all_before(parts)).otherwise(F.array(part_among(parts)))
     seats = sized.withColumns({"tile": F.explode(own_parts), "settled": is_leader})
@@ -180,7 +89,8 @@ def _link_circles(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
     open_parts, closed_parts = F.col("open_parts"), F.col("closed_parts")
     sizes = divided.groupBy("leader").agg(
-        parts_for(~settled).alias("open_parts"), parts_for(settled).alias("closed_parts")
+        parts_for(spark, ~settled).alias("open_parts"),
+        parts_for(spark, settled).alias("closed_parts"),
     )
     own = F.when(settled, open_parts + part_among(closed_parts)).otherwise(part_among(open_parts))
     met = all_before(F.when(settled, open_parts).otherwise(open_parts + closed_parts))
@@ -194,27 +104,14 @@ def _link_circles(members: DataFrame, sets: DataFrame, similarity: Similarity) -
 
 def _link_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each unsettled seat the ``root`` it reaches in its tile: the leader, if it can."""
-    schema = arrow_schema(_LINKS)
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, links = (row for batch in batches for row in batch.to_pylist()), []
-        for (leader, _), seated in groupby(rows, itemgetter("leader", "tile")):
-            tile = list(seated)
-            united = sum(row["settled"] for row in tile)
-            names = [leader] * united + [row["doc_id"] for row in tile[united:]]
-            shingles = [np.frombuffer(row["shingles"], np.uint64) for row in tile]
-            labels = similarity.connect(shingles, united)
-            for name, label in zip(names[united:], labels[united:]):
-                links.append({"leader": leader, "doc_id": name, "root": names[label]})
-            if len(links) >= _LINKS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(links, schema)
-                links = []
-        yield pa.RecordBatch.from_pylist(links, schema)
-
-    return (
-        seats.select("leader", "tile", "doc_id", "settled")
-        .join(sets, "doc_id")
-        .repartition(parallelism(seats.sparkSession), "leader", "tile")
-        .sortWithinPartitions("leader", "tile", F.desc("settled"), "doc_id")
-        .mapInArrow(link, _LINKS)
-    )
+
+    def link(tile: list[dict]) -> Iterator[dict]:
+        leader, united = tile[0]["leader"], sum(seat["settled"] for seat in tile)
+        names = [leader] * united + [seat["doc_id"] for seat in tile[united:]]
+        shingles = [np.frombuffer(seat["shingles"], np.uint64) for seat in tile]
+        labels = similarity.connect(shingles, united)
+        for name, label in zip(names[united:], labels[united:]):
+            yield {"leader": leader, "doc_id": name, "root": names[label]}
+
+    seated = seats.select("leader", "tile", "doc_id", "settled").join(sets, "doc_id")
+    return map_tiles(seated, F.col("settled"), link, _LINKS)

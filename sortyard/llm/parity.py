@@ -8,7 +8,7 @@ filters here lossless. Shingles are compared by their 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -90,16 +90,11 @@ class Similarity:
         The first ``united`` sets are known to be connected. A pair is verified only if it is not
         connected yet, and if its bit sketches are near enough.
         """
-        sizes = np.array([len(each) for each in sets])
-        bits = 64 * (1 + int(sizes.max()) * _BITS_PER_SHINGLE // 64)
-        sketches = np.array([bit_sketch(each, bits) for each in sets])
+        sizes, sketches = _sizes_and_sketches(sets)
         labels = np.arange(len(sets))
         labels[:united] = 0
         for own in range(max(united, 1), len(sets)):
-            distances = np.bitwise_count(sketches[:own] ^ sketches[own]).sum(axis=1, dtype=int)
-            distances = np.maximum(distances, abs(sizes[:own] - sizes[own]))
-            near = np.flatnonzero(self._reached(sizes[:own] + sizes[own], distances))
-            near = near[np.argsort(distances[near], kind="stable")]
+            near = self._near(sizes, sketches, own, own)
             while len(near):
                 other, near = near[0], near[1:]
                 difference = len(np.setxor1d(sets[own], sets[other], assume_unique=True))
@@ -109,6 +104,30 @@ class Similarity:
                     near = near[labels[near] != first]
         return labels
 
+    def links(
+        self, sets: Sequence[np.ndarray], met_at: Sequence[np.ndarray], border: int | None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each set with the earlier ones that are similar to it, and the sizes of the overlaps.
+
+        Two sets that share an entry of ``met_at`` are passed over. With a ``border``, only the
+        sets before it are compared with those from it on.
+        """
+        sizes, sketches = _sizes_and_sketches(sets)
+        shingles, meetings = _SetTable(sets), _SetTable(met_at)
+        for own in range(border or 0, len(sets)):
+            near = self._near(sizes, sketches, own, own if border is None else border)
+            near = near[meetings.overlaps(own, near) == 0]
+            common, total_size = shingles.overlaps(own, near), sizes[near] + sizes[own]
+            similar = self._reached(total_size, total_size - 2 * common)
+            yield own, near[similar], common[similar]
+
+    def _near(self, sizes: np.ndarray, sketches: np.ndarray, own: int, end: int) -> np.ndarray:
+        """The sets before ``end`` that the sketches allow to resemble ``own``, nearest first."""
+        distances = np.bitwise_count(sketches[:end] ^ sketches[own]).sum(axis=1, dtype=int)
+        distances = np.maximum(distances, abs(sizes[:end] - sizes[own]))
+        near = np.flatnonzero(self._reached(sizes[:end] + sizes[own], distances))
+        return near[np.argsort(distances[near], kind="stable")]
+
     def _reached(self, total_size: np.ndarray, difference: np.ndarray) -> np.ndarray:
         return self._whole * (total_size - difference) >= self._part * (total_size + difference)
 
@@ -128,3 +147,25 @@ def bit_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     """One bit per place, set if an odd number of ``shingles`` hash to it, in 64-bit words."""
     loads = np.bincount((shingles % bits).view(np.int64), minlength=bits)
     return np.packbits(loads & 1).view(np.uint64)
+
+
+def _sizes_and_sketches(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.array([len(each) for each in sets])
+    bits = 64 * (1 + int(sizes.max()) * _BITS_PER_SHINGLE // 64)
+    return sizes, np.array([bit_sketch(each, bits) for each in sets])
+
+
+class _SetTable:
+    """Sets whose elements are numbered densely, so that one is intersected with many at once."""
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        self._sizes = np.array([len(each) for each in sets])
+        self._offsets = offsets_of(self._sizes)
+        distinct, self._elements = np.unique(np.concatenate(sets), return_inverse=True)
+        self._marked_by = np.full(len(distinct), -1, np.int32)
+
+    def overlaps(self, own: int, others: np.ndarray) -> np.ndarray:
+        self._marked_by[self._elements[self._offsets[own] : self._offsets[own + 1]]] = own
+        sizes = self._sizes[others]
+        shared = self._marked_by[self._elements[expand(self._offsets[others], sizes)]] == own
+        return np.diff(offsets_of(shared)[offsets_of(sizes)])

@@ -13,8 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sortyard.llm.arrays import mix, offsets_of
+from sortyard.llm.circles import TILE_SHINGLES
 from sortyard.llm.components import smallest_reachable
-from sortyard.llm.jaccard import TILE_SHINGLES, drop_near_copies, near_copy_groups
+from sortyard.llm.jaccard import drop_near_copies, near_copy_groups
+from sortyard.llm.jaccard_links import JaccardJoin
 from sortyard.llm.parity import Similarity, bit_sketch
 from tests.llm.corpora import bag, cluttered, documents_of, edited, fold, odd_documents, prose
 from tests.support.sessions import TIGHT_LIMITS, session_with
@@ -93,8 +95,40 @@ def test_the_least_id_of_each_group_stays(spark):
     )
 
 
+@pytest.mark.parametrize("settings", [{}, TIGHT_LIMITS | {TILE_SHINGLES.setting: 2000}])
+def test_every_link_is_listed_and_counted_once(spark, settings):
+    revised = prose(20, 120)
+    rows = [*corpus(), (-20, revised), (-20, revised.replace("a", "A")), (900, revised)]
+    rows.append((-20, edited(revised, 0, 1)))
+    sets = [(doc_id, frozenset(shingles_of(text, 5))) for doc_id, text in rows]
+    linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
+    classes = {own: doc_id for doc_id, own in sorted(linkable, key=lambda row: -row[0])}
+
+    def similar(left, right):
+        return 9 * len(left & right) >= 4 * (len(left) + len(right))
+
+    pairs = [
+        (*sorted((one, other)), len(left & right), len(left & right) / len(left | right))
+        for (left, one), (right, other) in combinations(classes.items(), 2)
+        if similar(left, right)
+    ]
+    counts = [
+        (doc_id, classes[own], sum(similar(own, other) for _, other in linkable) - 1)
+        for doc_id, own in linkable
+    ]
+    counts += [(doc_id, None, 0) for doc_id, own in sets if not own or doc_id is None]
+    assert len(pairs) > 500 and (-20, -20) in {pair[:2] for pair in pairs}
+
+    join = JaccardJoin(cluttered(documents_of(session_with(spark, settings), rows)))
+    assert bag(join.pairs().collect()) == bag(pairs)
+    assert bag(join.link_counts().collect()) == bag(counts)
+    assert bag(join.membership().collect()) == bag(row[:2] for row in counts)
+
+
 def test_an_empty_table(spark):
     assert near_copy_groups(documents_of(spark, [])).isEmpty()
+    join = JaccardJoin(documents_of(spark, []))
+    assert join.pairs().isEmpty() and join.link_counts().isEmpty()
 
 
 def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
