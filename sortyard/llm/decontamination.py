@@ -5,13 +5,15 @@ the whole of a shorter item. The search looks only at the last few words under a
 table tells how far the cursor can jump without passing an occurrence. Where it cannot jump, a hash
 of those words selects a bucket of windows, and each is compared with the text word by word.
 
-The corpus is not shuffled. The tables go to every task, so a benchmark that measures more than
-``shard_bytes`` is searched for in shards, one pass each.
+The corpus is not shuffled. Tables are built for ``shard_bytes`` of the benchmark at a time, and
+every machine maps them into memory once for all its workers. One pass over the corpus searches
+for ``SHARDS_PER_PASS`` shards, which bounds what is mapped; a larger benchmark takes more passes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -21,14 +23,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortyard.limits import Limit
 from sortyard.llm.arrays import expand, merge_ranges, mix, offsets_of
-from sortyard.llm.frames import ROW_KEY, Columns, per_text, row_key, spread, without
+from sortyard.llm.frames import ROW_KEY, Columns, as_batch, per_text, row_key, spread, without
+from sortyard.llm.mapped import Mapped
 from sortyard.llm.texts import Spans, Texts, byte_class
 from sortyard.operators.joins import measured_bytes
 from sortyard.session import checkpointed
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
+SHARDS_PER_PASS = Limit("spark.sortyard.llm.shardsPerPass", 16)
 
 # After lower-casing, words consist of digits, ASCII letters and all that is not ASCII.
 _WORD_BYTES = rb"[0-9a-z\x80-\xff]"
@@ -36,6 +41,7 @@ _BLOCK_WORDS = 3
 # Each stretch of this many words has a cursor of its own, and all cursors step together.
 _LANE_WORDS = 128
 _MATCHES = "n_words bigint, hit_words array<int>, item_ids array<string>"
+_MENTIONS = pa.schema({"holder": pa.int64(), "item_id": pa.string()})
 
 
 def find_contamination(
@@ -85,26 +91,31 @@ def drop_contaminated(
 def _search(
     documents: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int
 ) -> tuple[dict[str, Column], DataFrame | None]:
-    """The columns that search for one shard, and the stored hits of all others if there are any."""
+    """The columns that make one pass, and the stored hits of all others if there are any."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
+    spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    items = items.distinct()
+    items = checkpointed(items.distinct())
     shards = max(1, math.ceil(measured_bytes(items) / shard_bytes))
+    passes = math.ceil(shards / SHARDS_PER_PASS.of(spark))
 
-    def matches(shard: int) -> dict[str, Column]:
+    def tables(shard: int) -> Mapped[BenchmarkWindows]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        windows = BenchmarkWindows(own.toArrow(), window_words)
-        return per_text(documents.sparkSession, windows.search, _MATCHES)
+        return Mapped(spark, BenchmarkWindows(own.toArrow(), window_words), "benchmark-windows")
 
-    def hits(shard: int) -> DataFrame:
-        found = documents.withColumns({**matches(shard), **row_key(documents)})
+    def matches(turn: int) -> dict[str, Column]:
+        sought = [tables(shard) for shard in range(turn, shards, passes)]
+        return per_text(spark, lambda texts: search(texts, map(Mapped.load, sought)), _MATCHES)
+
+    def hits(turn: int) -> DataFrame:
+        found = documents.withColumns({**matches(turn), **row_key(documents)})
         # Filtering afterwards keeps Spark from searching once for the filter and once for the rows.
         return checkpointed(found.select(*ROW_KEY, "hit_words", "item_ids")).where(
             F.size("hit_words") > 0
         )
 
-    earlier = [hits(shard) for shard in range(1, shards)]
+    earlier = [hits(turn) for turn in range(1, passes)]
     return matches(0), reduce(DataFrame.union, earlier) if earlier else None
 
 
@@ -183,33 +194,49 @@ class BenchmarkWindows:
             sources = np.repeat(ranks[chosen], counts)[np.argsort(numbers)]
             self._searches.append((WuManber(patterns), offsets_of(np.bincount(numbers)), sources))
 
-    def search(self, texts: Texts) -> Columns:
-        spans, words = _words(texts)
-        numbers = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy()
-        owners, item_count = spans.owners, max(len(self._item_ids), 1)
-        starts, ends, mentions = ([np.empty(0, np.int64)] for _ in range(3))
+    def occurrences(
+        self, words: pa.DictionaryArray, owners: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+        """Per length: the ranges of ``words`` that are windows, and which text holds which item."""
+        # Hashing the block's few distinct words is cheaper than hashing the whole vocabulary.
+        entries = pc.index_in(self._vocabulary, words.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(words.dictionary), -1, np.int32)
+        numbers[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
+        numbers = numbers[words.indices.to_numpy()]
         for tables, offsets, sources in self._searches:
             places, patterns = tables.occurrences(numbers)
             in_one_text = owners[places] == owners[places + tables.length - 1]
             places, patterns = places[in_one_text], patterns[in_one_text]
-            starts.append(places)
-            ends.append(places + tables.length)
             holders, patterns = np.unique([owners[places], patterns], axis=1)
             counts = offsets[patterns + 1] - offsets[patterns]
             items = sources[expand(offsets[patterns], counts)]
-            mentions.append((np.repeat(holders, counts) * item_count + items)[items >= 0])
-        starts, ends = merge_ranges(np.concatenate(starts), np.concatenate(ends))
-        hits = expand(starts, ends - starts)
-        holders, items = np.divmod(np.unique(np.concatenate(mentions)), item_count)
-        return {
-            "n_words": np.diff(spans.offsets),
-            "hit_words": pa.LargeListArray.from_arrays(
-                np.searchsorted(hits, spans.offsets), hits - spans.offsets[owners[hits]]
-            ),
-            "item_ids": pa.LargeListArray.from_arrays(
-                np.searchsorted(holders, np.arange(len(texts) + 1)), self._item_ids.take(items)
-            ),
-        }
+            mentions = np.unique((np.repeat(holders, counts) << 32 | items)[items >= 0])
+            columns = {"holder": mentions >> 32, "item_id": self._item_ids.take(mentions % 2**32)}
+            yield places, places + tables.length, as_batch(columns, _MENTIONS)
+
+
+def search(texts: Texts, shards: Iterable[BenchmarkWindows]) -> Columns:
+    """What the windows of all ``shards`` hit in each text. Texts are split into words once."""
+    spans, words = _words(texts)
+    words, owners = words.dictionary_encode(), spans.owners
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), pa.record_batch([[], []], _MENTIONS))]
+    for shard in shards:
+        found += shard.occurrences(words, owners)
+    starts, ends, mentions = zip(*found)
+    starts, ends = merge_ranges(np.concatenate(starts), np.concatenate(ends))
+    hits = expand(starts, ends - starts)
+    mentions = pa.Table.from_batches(mentions).group_by(_MENTIONS.names, use_threads=False)
+    mentions = mentions.aggregate([]).sort_by([(name, "ascending") for name in _MENTIONS.names])
+    return {
+        "n_words": np.diff(spans.offsets),
+        "hit_words": pa.LargeListArray.from_arrays(
+            np.searchsorted(hits, spans.offsets), hits - spans.offsets[owners[hits]]
+        ),
+        "item_ids": pa.LargeListArray.from_arrays(
+            np.searchsorted(mentions["holder"].to_numpy(), np.arange(len(texts) + 1)),
+            mentions["item_id"].combine_chunks(),
+        ),
+    }
 
 
 def _words(texts: Texts) -> tuple[Spans, pa.Array]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 
 import numpy as np
@@ -13,11 +14,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from sortyard.llm.decontamination import (
     SHARD_BYTES,
+    SHARDS_PER_PASS,
     BenchmarkWindows,
     WuManber,
     drop_contaminated,
     find_contamination,
+    search,
 )
+from sortyard.llm.mapped import Mapped
 from tests.llm.corpora import (
     bag,
     cluttered,
@@ -28,6 +32,7 @@ from tests.llm.corpora import (
     table_of,
     texts_of,
 )
+from tests.support.sessions import session_with
 
 QUESTION = prose(1, 25)
 ITEMS = [
@@ -76,11 +81,12 @@ few_words = st.lists(st.sampled_from(["a", "B", "é", "-"]), max_size=300).map("
 @given(st.lists(few_words, min_size=1), st.lists(few_words, max_size=6), st.integers(1, 10))
 def test_search_agrees_with_brute_force(texts, items, width):
     items = [(str(number), text) for number, text in enumerate(items, start=8)]
-    windows = BenchmarkWindows(table_of(items, item_id=pa.string(), text=pa.string()), width)
-    found = pa.table(windows.search(texts_of(texts))).to_pylist()
-    assert [(row["n_words"], tuple(row["hit_words"]), tuple(row["item_ids"])) for row in found] == [
-        brute_force(text, items, width) for text in texts
-    ]
+    table = table_of(items, item_id=pa.string(), text=pa.string())
+    expected = [brute_force(text, items, width) for text in texts]
+    for shards in ([table], [table[2:], table[:3]]):
+        found = search(texts_of(texts), [BenchmarkWindows(shard, width) for shard in shards])
+        rows = (row.values() for row in pa.table(found).to_pylist())
+        assert [(size, tuple(hits), tuple(ids)) for size, hits, ids in rows] == expected
 
 
 def test_the_shift_table_rules_out_nearly_all_positions():
@@ -91,8 +97,31 @@ def test_the_shift_table_rules_out_nearly_all_positions():
     assert len(tables._stops(sliding_window_view(words, 10))) < len(words) / 50
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 250])
-def test_odd_rows_with_one_shard_or_several(spark, shard_bytes):
+def test_tables_are_mapped_rather_than_sent_with_each_task(spark):
+    arrays = {"numbers": np.arange(100_001), "words": pa.array(["a", "é"]), "none": np.empty(0)}
+    handle = pickle.dumps(Mapped(spark, arrays, "tables"))
+    loaded = pickle.loads(handle).load()
+    assert len(handle) < 2000 and not loaded["numbers"].flags.writeable
+    assert all(loaded[name].tolist() == array.tolist() for name, array in arrays.items())
+
+
+def test_many_shards_take_one_pass(spark):
+    documents, benchmark = documents_of(spark, QUOTING), benchmark_of(spark, ITEMS)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    watched = documents.mapInArrow(counted, documents.schema)
+    clean = drop_contaminated(watched, benchmark, shard_bytes=250).collect()
+    assert {row.doc_id for row in clean} == {3, 4} and reads.value == len(QUOTING)
+
+
+@pytest.mark.parametrize(("shard_bytes", "per_pass"), [(SHARD_BYTES, 16), (250, 16), (250, 1)])
+def test_odd_rows_with_one_shard_or_several(spark, shard_bytes, per_pass):
+    spark = session_with(spark, {SHARDS_PER_PASS.setting: per_pass})
     rows = QUOTING + odd_documents()
     documents, benchmark = cluttered(documents_of(spark, rows)), benchmark_of(spark, ITEMS)
     expected = [(doc_id, *brute_force(text, ITEMS, 10)) for doc_id, text in rows]
