@@ -8,7 +8,8 @@ A URL takes two steps. Its host and parent domains are looked up to learn how lo
 their rules are. Only prefixes of those lengths are then looked up as rules, so the work depends
 neither on how long the path is nor on how many rules a site has.
 
-Lists too large to broadcast are matched in the same two steps by joins.
+Lists too large to broadcast are matched in the same two steps by joins. A Bloom filter keeps the
+URLs of unlisted sites out of those, and a domain or rule with many URLs is salted.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.llm.frames import fold_ascii
-from sortyard.operators.joins import fits_broadcast
+from sortyard.llm.frames import fold_ascii, sieve
+from sortyard.operators.joins import fits_broadcast, salted_join
 from sortyard.session import checkpointed, scratch_folder, ship_package
 from sortyard.sources.files import write_file
 
@@ -166,16 +167,22 @@ def _match_by_joins(urls: DataFrame, entries: DataFrame, depth: int) -> DataFram
     prefix = F.left("path", "path_length")
     rule = F.concat("domain", prefix)
     merit = F.struct(F.length(rule), F.length("domain"), rule.alias("rule"), "verdict")
-    best = checkpointed(
-        urls.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
-        .join(entries.select(F.col("key").alias("domain"), "path_lengths"), "domain")
+    hosts = entries.where(F.size("path_lengths") > 0).withColumnRenamed("key", "domain")
+    sought = urls.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+    sought = checkpointed(sieve(sought, hosts.select("domain")).where("sieved").distinct())
+    prefixes = checkpointed(
+        salted_join(sought, hosts.select("domain", "path_lengths"), ["domain"])
         .select("host", "path", "domain", F.explode("path_lengths").alias("path_length"))
         .where(F.col("path_length") <= F.length("path"))
         .withColumn("key", F.concat_ws("?", "domain", prefix))
-        .join(entries.select("key", "verdict"), "key")
+    )
+    # With this side stored, adaptive execution can split the last join at a much repeated URL.
+    best = checkpointed(
+        salted_join(prefixes, entries.select("key", "verdict"), ["key"])
         .groupBy("host", "path")
         .agg(F.max(merit).alias("best"))
     )
+    best = best.hint("broadcast" if fits_broadcast(best) else "merge")
     boxed = urls.select(F.struct("*").alias("row"), "host", "path")
     judged = F.col("row")
     for name in ("rule", "verdict"):

@@ -53,6 +53,15 @@ def test_worked_cases(either_spark):
     assert bag(found) == bag((*case, "key", 0) for case in CASES)
 
 
+def test_a_site_and_a_url_that_each_hold_a_third_of_the_rows(either_spark):
+    expected = [(f"http://example.net/en/{page}", "example.net/en/") for page in range(100)]
+    expected += [("http://a.net/", "net/")] * 100
+    expected += [(f"http://site{page}.example/", None) for page in range(100)]
+    pages = either_spark.createDataFrame([row[:1] for row in expected], "url string")
+    judged = judge_urls(pages, either_spark.createDataFrame(RULES, RULE_SCHEMA))
+    assert bag(judged.select("url", "rule").collect()) == bag(expected)
+
+
 def test_empty_tables(either_spark):
     pages = either_spark.createDataFrame([("http://a.net/",)], "url string")
     rules = either_spark.createDataFrame(RULES, RULE_SCHEMA)
