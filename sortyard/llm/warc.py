@@ -60,10 +60,10 @@ def derive_records(records: DataFrame, *carried: str) -> DataFrame:
     conversion of their whole text. An unreadable payload is named in the metadata row's
     ``problem``. A null or unreadable record gives one row with nothing but a ``problem``. Repeated
     records give equal rows, columns not carried are ignored, and an empty table gives no rows.
+    A carried column with the name of a result is replaced by it.
     """
     schema = arrow_schema(_DERIVED)
-    if clashes := {name.lower() for name in carried} & set(schema.names):
-        raise ValueError(f"rename {sorted(clashes)} to carry them past the results of that name")
+    carried = [name for name in carried if name.lower() not in schema.names]
     ship_package(records.sparkSession)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

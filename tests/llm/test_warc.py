@@ -54,7 +54,8 @@ def read_records(content):
 
 def derive(spark, records):
     rows = spark.createDataFrame(list(enumerate(records)), "number int, record binary")
-    return derive_records(cluttered(rows), "number")
+    clashing = cluttered(rows).withColumn("Problem", rows["number"])
+    return derive_records(clashing, "number", "Problem", "record")
 
 
 def test_both_records_refer_to_the_response_and_keep_its_headers(spark):
