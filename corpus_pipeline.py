@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder, which
 holds the labels and the benchmark. All but the last return rows of ``documents`` unchanged.
+
+Stages look only at ``doc_id`` and at the whole ``text``, however long. Any other column, whatever
+its name and nulls, passes through until packing. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,27 +21,42 @@ from sortyard.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the classifier, trained on the folder's labelled documents, calls good."""
+    """Keep what the classifier, trained on the folder's labelled documents, calls good.
+
+    Null and blank texts go. A score exactly on the threshold stays, and repeated rows fare alike.
+    """
     return queries.quality_model(spark, sf_dir).keep(docs, queries.MIN_QUALITY)
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A to Z, keep the one with the largest id.
+
+    A null text equals an empty one, a null id is the smallest, and a repeated row stays once.
+    """
     return drop_copies(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
+    """Of each group of near copies, keep the one with the smallest id.
+
+    Rows with a null id or without words resemble nothing and stay. Rows of one id fare alike.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten consecutive words of a benchmark item, or a short item."""
+    """Drop documents that quote ten consecutive words of a benchmark item, or a short item.
+
+    Null and empty texts quote nothing and stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left, and return the pieces of the training sequences with their ids."""
+    """Tokenise what is left, and return the pieces of the training sequences with their ids.
+
+    A null or empty text gives the end id alone, and a repeated row is packed each time.
+    """
     return queries.pack(docs)
 
 
