@@ -28,6 +28,9 @@ from sortyard.llm.frames import without
 from sortyard.llm.parity import Similarity
 from sortyard.session import checkpointed
 
+# Meeting the leader replicates nobody else, so small tiles spread a crowd at almost no cost.
+_FOLLOWERS_PER_TILE = 64
+
 _LINKS = "leader bigint, doc_id bigint, root bigint"
 
 
@@ -73,7 +76,8 @@ def _link_circles(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     """Edges from ``doc_id`` to ``root`` that connect whatever is linked within a circle."""
     is_leader, settled = F.col("doc_id") == F.col("leader"), F.col("settled")
     spark, parts = members.sparkSession, F.col("parts")
-    sizes = checkpointed(members.groupBy("leader").agg(parts_for(spark, ~is_leader).alias("parts")))
+    needed = F.greatest(parts_for(spark, ~is_leader), F.ceil(F.count("*") / _FOLLOWERS_PER_TILE))
+    sizes = checkpointed(members.groupBy("leader").agg(needed.alias("parts")))
     sized = members.join(sizes, "leader")
     own_parts = F.when(is_leader, all_before(parts)).otherwise(F.array(part_among(parts)))
     seats = sized.withColumns({"tile": F.explode(own_parts), "settled": is_leader})

@@ -86,6 +86,13 @@ def test_groups_agree_with_brute_force_in_one_tile_or_many(spark, settings):
     assert bag(found) == bag(brute_force(corpus(), 4, 0.85))
 
 
+def test_a_crowd_of_near_copies_and_strays_is_spread_over_tiles(spark):
+    rows = [(seed, edited(prose(30, 150), seed, 1 if seed % 4 else 4)) for seed in range(300)]
+    found = near_copy_groups(documents_of(spark, rows), shingle_words=4, threshold=0.85).collect()
+    assert bag(found) == bag(brute_force(rows, 4, 0.85))
+    assert 1 < len({row.component_id for row in found}) < 100
+
+
 def test_the_least_id_of_each_group_stays(spark):
     documents = cluttered(documents_of(spark, corpus()))
     kept = drop_near_copies(documents)
