@@ -24,7 +24,7 @@ from sortyard.llm.circles import (
     parts_for,
 )
 from sortyard.llm.components import smallest_reachable
-from sortyard.llm.frames import without
+from sortyard.llm.frames import sieve, without
 from sortyard.llm.parity import Similarity
 from sortyard.session import checkpointed
 
@@ -98,11 +98,10 @@ def _link_circles(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
     own = F.when(settled, open_parts + part_among(closed_parts)).otherwise(part_among(open_parts))
     met = all_before(F.when(settled, open_parts).otherwise(open_parts + closed_parts))
-    seats = (
-        divided.join(checkpointed(sizes.where(open_parts > 0)), "leader")
-        .withColumn("met", F.explode(met))
-        .withColumn("tile", F.greatest(own, "met") * open_parts + F.least(own, "met"))
-    )
+    unfinished = checkpointed(divided.join(checkpointed(sizes.where(open_parts > 0)), "leader"))
+    tile = F.greatest(own, "met") * open_parts + F.least(own, "met")
+    seats = unfinished.withColumn("met", F.explode(met)).withColumn("tile", tile)
+    sets = sieve(sets, unfinished.select("doc_id")).where("sieved").drop("sieved")
     return links.union(_link_tiles(seats, sets, similarity)).select("doc_id", "root")
 
 
