@@ -86,9 +86,14 @@ def without(rows: DataFrame, keys: Mapping[str, Column], unwanted: DataFrame) ->
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Divide the rows of an Arrow column of texts into blocks of bounded size."""
+    """Divide the rows of an Arrow column of texts into blocks of bounded size.
+
+    After the last one, the memory that their work has freed goes back to the system. Arrow would
+    keep it, and Spark keeps idle workers, which together would starve the executor's later stages.
+    """
     sizes = pc.binary_length(column).fill_null(0).to_numpy()
-    return portions(sizes + _BYTES_PER_ROW, block_bytes)
+    yield from portions(sizes + _BYTES_PER_ROW, block_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

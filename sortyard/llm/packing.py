@@ -27,7 +27,7 @@ from sortyard.session import checkpointed, ship_package
 MAX_SLACK = 2
 
 _MIN_LANES = 16
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _PIECES = "doc_id bigint, start bigint, size bigint, doc_tokens bigint, number bigint, ids binary"
 
 
