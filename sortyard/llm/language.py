@@ -48,6 +48,9 @@ _CELLS = _GRAMS + len(_KINDS) + 1
 _SMOOTHING = 0.02
 _RULED_OUT = -1e4
 _SCORE_BYTES = 16 << 20
+# A long text is cut about once in so many words, at a place sought among the first few of them.
+_STRETCH_WORDS = 512
+_PROBED_WORDS = 48
 _LABELS = (
     "language string, confidence double, "
     "spans array<struct<start: int, end: int, language: string>>"
@@ -162,10 +165,10 @@ class LanguageModel:
 def best_paths(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
     """Viterbi: for each chain, the states with the highest sum of ``scores`` less penalties.
 
-    All chains take their n-th step together. They are laid out longest first, so that those
-    still running are always the leading ones.
+    Long chains are cut where that cannot change the path. All pieces then take their n-th step
+    together. They are laid out longest first, so that those still running are the leading ones.
     """
-    lengths = np.diff(offsets)
+    lengths = np.diff(np.union1d(offsets, _safe_cuts(scores, offsets, switch_penalty)))
     lanes = np.argsort(np.argsort(-lengths, kind="stable"))
     steps = expand(0, lengths)
     step_offsets = offsets_of(np.bincount(steps))
@@ -189,6 +192,27 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -
     return states[places]
 
 
+def _safe_cuts(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
+    """At most one place per stretch at which the best paths of both sides are sure to meet.
+
+    Such a place lies in a run of words that all favour one state, and the run's lead over all
+    rivals pays for a switch on either side. So one path ends in that state, and the other starts
+    in it, whatever the rest of the chain holds.
+    """
+    probed = np.flatnonzero(np.arange(len(scores)) % _STRETCH_WORDS < _PROBED_WORDS)
+    seen, stretches = scores[probed], probed // _STRETCH_WORDS
+    favourite = seen.argmax(axis=1)
+    rivals = np.where(np.arange(seen.shape[1]) == favourite[:, None], -np.inf, seen)
+    leads = np.minimum(seen.max(axis=1) - rivals.max(axis=1), switch_penalty + 1)
+    opens = changes(stretches, np.searchsorted(offsets, probed, "right"), favourite, leads > 0)
+    runs = np.cumsum(opens) - 1
+    before = np.cumsum(leads, dtype=float) - leads
+    before -= before[opens][runs]
+    after = np.bincount(runs, leads)[runs] - before
+    safe = np.minimum(before, after) > switch_penalty
+    return probed[safe][changes(stretches[safe])]
+
+
 class _Spelling:
     """The characters of distinct words. Each word is preceded by a separator, which it owns."""
 

@@ -52,6 +52,22 @@ def test_viterbi_finds_the_best_path_of_every_chain(lengths, penalty, seed):
         assert merits[0] == pytest.approx(merits.max())
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.integers(1, 4), st.sampled_from([0, 1, 4, 20]), st.integers(0, 8), st.integers(0, 99))
+def test_long_chains_with_ties_get_the_merit_of_a_plain_viterbi(states, penalty, clarity, seed):
+    chance = np.random.default_rng(seed)
+    offsets = offsets_of(np.array([530, 0, 3000, 70]))
+    scores = chance.integers(-3, 1, (offsets[-1], states)).astype(float)
+    scores[np.arange(len(scores)), chance.integers(states, size=120).repeat(30)] += clarity
+    paths = best_paths(scores, offsets, penalty)
+    for own, path in zip(np.split(scores, offsets[1:-1]), np.split(paths, offsets[1:-1])):
+        totals = np.zeros(states)
+        for word in own:
+            totals = word + np.maximum(totals, totals.max() - penalty)
+        switches = np.count_nonzero(np.diff(path))
+        assert own[np.arange(len(own)), path].sum() - penalty * switches == totals.max()
+
+
 def test_mixed_text_is_cut_into_spans_but_not_at_a_loanword(spark, model):
     parts = [
         ("aa", f"{speak('aa', 500, 30)} ung {speak('aa', 501, 30)} kalomi"),
