@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sortyard.limits import Limit
 from sortyard.llm.arrays import portions
 from sortyard.llm.texts import Texts
 from sortyard.operators.joins import fits_broadcast
@@ -27,7 +28,7 @@ _BYTES_PER_ROW = 16
 ROW_KEY = ["row_id", "row_tag"]
 
 # A sieve is a table of at most so many 64-bit words, which bounds its broadcast.
-_SIEVE_WORDS = 1 << 20
+SIEVE_WORDS = Limit("spark.sortyard.llm.sieveWords", 1 << 20)
 
 
 def fold_ascii(text: Column) -> Column:
@@ -63,11 +64,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``sieved``, which is false only if no ``wanted`` row has the same values.
 
-    This is a Bloom filter of fixed size, so ``rows`` are never shuffled. It lets more unwanted
-    rows through as ``wanted`` grows: one in a hundred for three million.
+    This is a Bloom filter of ``SIEVE_WORDS``, so ``rows`` are never shuffled. It lets more unwanted
+    rows through as ``wanted`` grows: one in a hundred at three wanted values per word.
     """
     digest = F.xxhash64(*wanted.columns)
-    word = F.shiftrightunsigned(digest, 12) % _SIEVE_WORDS
+    word = F.shiftrightunsigned(digest, 12) % SIEVE_WORDS.of(rows.sparkSession)
     places = (F.shiftright(digest, shift).bitwiseAND(63) for shift in (0, 6))
     first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places)
     bits = first.bitwiseOR(second)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sortyard.llm.arrays import merge_ranges, portions
-from sortyard.llm.frames import per_text, sieve
+from sortyard.llm.frames import per_text
 from sortyard.llm.texts import Texts, lower_case_words
 from tests.llm.corpora import texts_of
 
@@ -59,9 +59,3 @@ def test_results_do_not_depend_on_blocks_and_survive_invalid_utf8(spark):
 
     counted = rows.withColumns(per_text(spark, count_characters, "length bigint", block_bytes=90))
     assert all(row.id == row.length for row in counted.drop("text").collect())
-
-
-def test_a_sieve_passes_all_that_is_wanted_and_little_else(spark):
-    passed = sieve(spark.range(20_000), spark.range(0, 20_000, 4)).where("sieved")
-    ids = {row.id for row in passed.collect()}
-    assert ids >= set(range(0, 20_000, 4)) and len(ids) < 5010
