@@ -16,6 +16,7 @@ TOKEN = np.dtype("<u4")
 
 # The first bytes of the UTF-8 forms of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_PUNCTUATION = b".,;:!?"
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 100
 
@@ -23,9 +24,10 @@ _WORDS_PER_CALL = 100
 class Encoder:
     """Gives the same ids as a ``tokenizers`` definition, without adding special tokens.
 
-    A byte-level BPE starts afresh at every space that precedes a visible character. Texts are cut
-    there, and the ids of the resulting words are remembered, which is several times faster than
-    encoding running text. Other tokenizers are given whole texts.
+    A byte-level BPE starts afresh at every space or line break that precedes a visible character,
+    and at punctuation that follows a letter. Texts are cut there, and the ids of the resulting
+    words are remembered, which is several times faster than encoding running text. Other
+    tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -37,6 +39,8 @@ class Encoder:
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS + [content[0] for content in added.values()]] = False
+        self._ends_word = np.zeros(256, bool)
+        self._ends_word[list(set(_PUNCTUATION).difference(*added.values()))] = True
         spellings = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
         self._token_bytes = np.zeros(max(spellings) + 1, np.int64)
         self._token_bytes[list(spellings)] = [len(token) for token in spellings.values()]
@@ -49,7 +53,12 @@ class Encoder:
             return self._encode_each(texts.fill_null("").to_pylist())
         text_offsets, data = bytes_of(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == ord(" ")) & self._opens_word.take(data[1:])
+        places = np.flatnonzero(data[1:-1] <= max(_PUNCTUATION)) + 1
+        before, first, second = data[places - 1], data[places], data[places + 1]
+        follows_letter = (before | 32) - ord("a") < 26
+        cuts[places] = self._starts_afresh(first, second) | follows_letter & self._ends_word[first]
+        # What follows a text's last byte belongs to the next text, and must not decide a cut.
+        cuts[text_offsets - 1] = False
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         coded = binaries_of(word_offsets, data).dictionary_encode()
@@ -60,6 +69,10 @@ class Encoder:
         first_words = np.searchsorted(word_offsets, text_offsets)
         return offsets_of(counts)[first_words], ids[expand(starts[words], counts)]
 
+    def _starts_afresh(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether a word that begins with these two bytes is encoded alike after any text."""
+        return ((first == ord(" ")) | (first == ord("\n"))) & self._opens_word[second]
+
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The places of distinct ``words`` in the memory, to which new ones are added."""
         known, offsets, ids = self._memory
@@ -85,7 +98,7 @@ class Encoder:
         offsets, data = bytes_of(words)
         starts = offsets[:-1]
         second = data[np.minimum(starts + 1, offsets[1:] - 1)]
-        joins = (data[starts] == ord(" ")) & self._opens_word[second]
+        joins = self._starts_afresh(data[starts], second)
         joins[::_WORDS_PER_CALL] = False
         runs = binaries_of(np.append(starts[~joins], len(data)), data).cast(pa.large_string())
         _, ids = self._encode_each(runs.to_pylist())
@@ -115,7 +128,7 @@ def _splits_at_spaces(settings: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(" \n") & set(token["content"])
             for token in settings["added_tokens"]
         )
     )

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,7 +20,7 @@ from sortyard.llm.packing import MAX_SLACK, assemble_sequences, pack_documents
 from tests.llm.corpora import cluttered, documents_of, odd_documents, prose
 
 SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c"]
-FRAGMENTS = [*SPACES, "'s", "a", "é", "9", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, "'s", "'", "a", "Z", "é", "9", ".", ",", "?!", "\r", "<|endoftext|>"]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
@@ -38,6 +38,7 @@ def encoders(request):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | awkward_texts, min_size=1))
+@example(["ends in a blank line\n\n", "Next,\nand more."])
 def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
     offsets, ids = encoder.encode(pa.array(texts, pa.string()))
