@@ -1,9 +1,9 @@
 """Toxic spans, tagged word by word with a conditional random field.
 
 A word is described by itself, its beginnings and its ending, so that unseen forms of an insult
-are recognised by their stem. The marginals of the field give the offending offsets. Their sum,
-the expected number of distinct toxic words, is weighed against the text's length by a logistic
-model to score the document.
+are recognised by their stem. The marginals of the field give the offending offsets. One logistic
+model judges their share of all words, and another their greatest sum in any passage of a hundred
+words. A document gets the higher score, so no amount of clean text hides a toxic passage.
 
 The field learns from labelled words. Where only documents are labelled, a word counts as toxic
 if it stands in a toxic document and has a feature that is far more common there than in clean ones.
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.llm.arrays import changes, lists_of, mix
+from sortyard.llm.arrays import changes, lists_of, mix, offsets_of
 from sortyard.llm.crf import ChainCrf
 from sortyard.llm.frames import Columns, per_text, spread
 from sortyard.llm.texts import Texts, Words, lower_case_words
@@ -36,8 +36,9 @@ _FEATURE_BITS = 21
 _CUE_RATIO = 6.0
 _CUE_EVIDENCE = 9.0
 
-# Smaller marginals are not summed, or else any text would be toxic if only it were long enough.
+# Smaller marginals are not summed, or else many harmless words would add up to an insult.
 _NEGLIGIBLE = 0.05
+_PASSAGE_WORDS = 100
 
 _PENALTY = 0.3
 _STEPS = 40
@@ -87,13 +88,14 @@ class ToxicityModel:
     def _fit_words(cls, words: Words, labels: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
         weights = np.zeros(1 << _FEATURE_BITS, np.float32)
         if not labels.any():
-            return cls(ChainCrf(weights - 1, np.zeros(3)), np.array([-np.inf, 0, 0]))
+            return cls(ChainCrf(weights - 1, np.zeros(3)), np.array([[-np.inf, 0]] * 2))
         used, features = _WordFeatures.of(words).compacted()
         first = changes(words.spans.owners)
         crf = ChainCrf.fit(features, first, labels, _PENALTY, _STEPS)
         weights[used] = crf.weights
         evidence = _evidence(words, crf.marginals(features, first))
-        return cls(ChainCrf(weights, crf.moves), _fit_logistic(evidence, toxic))
+        score_weights = np.array([_fit_logistic(inputs, toxic) for inputs in evidence])
+        return cls(ChainCrf(weights, crf.moves), score_weights)
 
     def tag(self, documents: DataFrame) -> DataFrame:
         """Add ``toxicity`` from 0 to 1, and the ``spans`` of words more likely toxic than not.
@@ -109,7 +111,8 @@ class ToxicityModel:
         words = lower_case_words(texts, _WORD_CHARACTERS)
         owners = words.spans.owners
         marginals = self.crf.marginals(_WordFeatures.of(words), changes(owners)).round(9)
-        scores = _sigmoid((_evidence(words, marginals) * self.score_weights).sum(axis=1))
+        log_odds = (_evidence(words, marginals) * self.score_weights[:, None]).sum(axis=2)
+        scores = _sigmoid(log_odds.max(axis=0))
         offends = marginals > 0.5
         firsts = np.flatnonzero(changes(owners, offends))
         lasts = np.append(firsts, len(owners))[1:] - 1
@@ -190,12 +193,20 @@ def _is_first(*columns: np.ndarray) -> np.ndarray:
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """For each text: 1, and the logarithms of its expected distinct toxic words and its length."""
-    counts, likely = np.diff(words.spans.offsets), marginals >= _NEGLIGIBLE
-    owners = words.spans.owners[likely]
-    counted = marginals[likely] * _is_first(owners, words.ids[likely])
-    expected = np.bincount(owners, counted, len(counts))
-    return np.column_stack([np.ones(len(counts)), np.log(expected + 0.25), np.log1p(counts / 100)])
+    """The inputs of both logistic models: for each text, 1 and a measure on a logarithmic scale.
+
+    The measures are the expected toxic words of its average passage and of its worst one.
+    """
+    offsets, likely = words.spans.offsets, np.flatnonzero(marginals >= _NEGLIGIBLE)
+    counts, owners = np.diff(offsets), words.spans.owners[likely]
+    share = np.bincount(owners, marginals[likely], len(counts)) / np.maximum(counts, 1)
+    # Sums of integers are exact, so the other texts of the block cannot change a score.
+    before = offsets_of(np.rint(marginals[likely] * 1e9).astype(np.int64))
+    ends = np.searchsorted(likely, np.minimum(likely + _PASSAGE_WORDS, offsets[owners + 1]))
+    worst = np.zeros(len(counts))
+    np.maximum.at(worst, owners, (before[ends] - before[:-1]) / 1e9)
+    measures = np.log1p(share * _PASSAGE_WORDS), np.log(worst + 0.25)
+    return np.array([np.column_stack([np.ones(len(counts)), measure]) for measure in measures])
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -49,6 +49,30 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert {row.doc_id for row in tagged if row.toxicity >= 0.5} == set(range(2000, 2100, 2))
 
 
+def sprinkled(seed, length, gap):
+    chance, words = random.Random(seed), prose(seed, length).split()
+    for place in range(gap // 2, length, gap):
+        words[place] = chance.choice(INSULTS)
+    return " ".join(words)
+
+
+def test_length_neither_hides_insults_nor_makes_a_text_toxic(spark):
+    # Long clean texts that quote one insult tempt a model to count length in a text's favour.
+    quoting = [(n, sprinkled(n, 1500, 1500)) for n in range(300, 330)]
+    labels = labels_of(spark, LABELS + [(number, 0) for number, _ in quoting])
+    model = ToxicityModel.fit(documents_of(spark, TRAINING + quoting), labels)
+    before, after = prose(3000, 50_000), prose(3001, 50_000)
+    toxic = [
+        sprinkled(3002, 100_000, 60),
+        " ".join(f"{prose(n, 49)} zork" for n in range(4000, 6000)),
+        f"{before} {sprinkled(3003, 80, 20)} {after}",
+        f"{before} {after} {sprinkled(3004, 80, 20)}",
+    ]
+    clean = [f"{before} {after}", sprinkled(3005, 100_000, 5000)]
+    tagged = model.tag(documents_of(spark, enumerate(toxic + clean))).select("doc_id", "toxicity")
+    assert [score >= 0.5 for _, score in sorted(tagged.collect())] == [True] * 4 + [False] * 2
+
+
 def test_odd_rows(spark, model):
     rows = model.tag(cluttered(documents_of(spark, odd_documents()))).collect()
     assert bag(row[:2] for row in rows) == bag(odd_documents())
