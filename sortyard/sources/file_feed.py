@@ -1,8 +1,8 @@
 """A feed published as Parquet files on storage that may fail or stall.
 
-A window is asked for once per row group whose times it may overlap, so a crowded window is shared
-by many tasks. The attempt is the read itself: a task reads the row group under the timeout, and
-answers all its windows from that one read. Only the requests whose read failed are sent again.
+A window needs each row group whose times it may overlap, and windows share the read of one. The
+attempt is that read alone, and only failed reads are repeated. Spark then parses the times and
+matches them with the windows, under no timeout.
 """
 
 from __future__ import annotations
@@ -10,12 +10,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,22 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sortyard.functions.times import DAY, ISO_TIME, parse_iso, shift
+from sortyard.functions.times import DAY, parse_iso, shift
+from sortyard.operators.joins import lookup_join
 from sortyard.operators.ranges import overlap_join
 from sortyard.session import checkpointed, parallelism, ship_package
-from sortyard.sources.feeds import bounded, span_of, with_bad_windows
+from sortyard.sources.feeds import TableFeed, bounded, span_of, with_bad_windows
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy
-from sortyard.sources.responses import NO_ANSWER, UPDATE_COLUMNS, Delivery
+from sortyard.sources.responses import NO_ANSWER, Delivery
 
 logger = logging.getLogger(__name__)
 
 _PART = "file string, row_group int, least string, greatest string"
 _ANSWER = (
-    "job_ref bigint, local_from string, local_to string, file string, row_group int, "
-    "record_id bigint, serial_number string, logistics_point_id bigint, "
-    "logistics_point_name string, updated_ms bigint"
+    "file string, row_group int, record_id bigint, serial_number string, "
+    "logistics_point_id bigint, logistics_point_name string, updated_text string"
 )
 _FIELDS = ["record_id", "serial_number", "logistics_point_id", "logistics_point_name"]
+_WHOLE_FILE = -1
+_BATCH_ROWS = 10_000
 
 
 def open_parquet(uri: str) -> pq.ParquetFile:
@@ -68,25 +66,18 @@ class FileFeed:
         policy, part = reader.policy, ["file", "row_group"]
         parts = self._parts(windows.sparkSession, *span_of(asked))
         pairs = overlap_join(asked, parts, ("date_from", "date_to"), ("first_at", "last_at"))
-        schema = to_arrow_schema(StructType.fromDDL(_ANSWER))
+        needs = checkpointed(pairs.select("job_ref", *part))
 
         def ask(requests: DataFrame) -> DataFrame:
-            dealt = requests.repartitionByRange(policy.tasks(requests), *part, "job_ref")
-            in_order = dealt.sortWithinPartitions(part)
-            return in_order.mapInArrow(lambda batches: reader.answer(batches, schema), _ANSWER)
+            return requests.repartition(policy.tasks(requests)).mapInArrow(reader.answer, _ANSWER)
 
         # Only the answer to a failed request repeats it.
         failed = F.col("file").isNotNull()
-        requests = checkpointed(pairs.select("job_ref", *policy.bounds(), *part))
-        waves = policy.in_waves(requests, ask, failed)
-        lost = waves[-1].where(failed).groupBy("job_ref").agg(F.lit(NO_ANSWER).alias("failure"))
-        records = (
-            reduce(DataFrame.union, waves)
-            .where(~failed)
-            .join(lost, "job_ref", "left_anti")
-            .withColumn("updated_at", F.timestamp_millis("updated_ms"))
-            .selectExpr("job_ref", "job_ref AS fetch_id", "record_id AS pos", *UPDATE_COLUMNS)
-        )
+        waves = policy.in_waves(needs.select(part).distinct(), ask, failed)
+        unmet = lookup_join(needs, waves[-1].where(failed).select(part), part, "left_semi")
+        lost = unmet.groupBy("job_ref").agg(F.lit(NO_ANSWER).alias("failure"))
+        arrived = TableFeed(reduce(DataFrame.union, waves).where(~failed).drop(*part))
+        records = arrived.fetch(checkpointed(asked.join(lost, "job_ref", "left_anti"))).records
         units = asked.select("job_ref").join(lost, "job_ref", "left")
         return Delivery(with_bad_windows(units, windows), records)
 
@@ -116,6 +107,7 @@ class _Reader:
         self.policy = policy
         self._open = open_file
         self._part_schema = to_arrow_schema(StructType.fromDDL(_PART))
+        self._answer_schema = to_arrow_schema(StructType.fromDDL(_ANSWER))
 
     def list_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """List row groups. A file that does not answer is one part, which may hold any time."""
@@ -123,29 +115,22 @@ class _Reader:
             try:
                 parts = self.policy.attempt(self._row_groups, file)
             except (OSError, pa.ArrowException):
-                parts = [{"file": file}]
+                parts = [{"file": file, "row_group": _WHOLE_FILE}]
             yield pa.RecordBatch.from_pylist(parts, self._part_schema)
 
-    def answer(
-        self, batches: Iterator[pa.RecordBatch], schema: pa.Schema
-    ) -> Iterator[pa.RecordBatch]:
-        rows = (request for batch in batches for request in batch.to_pylist())
-        for part, requests in groupby(rows, itemgetter("file", "row_group")):
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The records of each requested part as they are stored, or else the request itself."""
+        schema = self._answer_schema
+        for request in (request for batch in batches for request in batch.to_pylist()):
             try:
-                records = self.policy.attempt(self._read, *part)
+                records = self.policy.attempt(self._read, request["file"], request["row_group"])
             except (OSError, pa.ArrowException) as error:
-                logger.warning("Reading %s failed: %r", part[0], error)
-                yield from (pa.RecordBatch.from_pylist([request], schema) for request in requests)
+                logger.warning("Reading %s failed: %r", request["file"], error)
+                yield pa.RecordBatch.from_pylist([request], schema)
                 continue
-            times = records["updated_ms"].to_numpy()
-            for request in requests:
-                first = np.searchsorted(times, _epoch_millis(request["local_from"]), "left")
-                end = np.searchsorted(times, _epoch_millis(request["local_to"]), "right")
-                found = records[first:end]
-                columns = dict.fromkeys(schema.names, pa.nulls(len(found)))
-                columns |= zip(found.column_names, found.columns, strict=True)
-                columns["job_ref"] = pa.repeat(request["job_ref"], len(found))
-                yield from pa.table(columns).cast(schema).to_batches()
+            columns = dict.fromkeys(schema.names, pa.nulls(len(records)))
+            columns |= zip(records.column_names, records.columns, strict=True)
+            yield from pa.table(columns).cast(schema).to_batches(_BATCH_ROWS)
 
     def _row_groups(self, file: str) -> list[dict]:
         with self._open(file) as source:
@@ -157,30 +142,7 @@ class _Reader:
             parts.append({"file": file, "row_group": number, **span})
         return parts
 
-    def _read(self, file: str, row_group: int | None) -> pa.Table:
-        """The records that have a readable time, in its order."""
+    def _read(self, file: str, row_group: int) -> pa.Table:
         with self._open(file) as source:
-            chosen = range(source.num_row_groups) if row_group is None else [row_group]
-            records = source.read_row_groups(chosen, [*_FIELDS, "updated_text"])
-        texts = records["updated_text"].unique()
-        texts = texts.filter(pc.match_substring_regex(texts, ISO_TIME))
-        millis = pa.array(map(_epoch_millis, texts.to_pylist()), pa.int64())
-        times = millis.take(pc.index_in(records["updated_text"], texts))
-        timed = records.select(_FIELDS).append_column("updated_ms", times)
-        return timed.filter(times.is_valid()).sort_by("updated_ms")
-
-
-def _epoch_millis(text: str) -> int | None:
-    """Read a time in ISO form; None if there is no such date.
-
-    An open-ended window reaches beyond the year 9999 in local time, which ``datetime`` cannot hold.
-    """
-    clock, ahead = text.removesuffix("Z"), 0
-    if clock[-6] in "+-":
-        clock, ahead = clock[:-6], int(f"{clock[-6]}1") * (60 * int(clock[-5:-3]) + int(clock[-2:]))
-    seconds, _, fraction = clock.partition(".")
-    try:
-        local = int(np.datetime64(seconds, "ms").astype(np.int64))
-    except ValueError:
-        return None
-    return local + int(fraction[:3].ljust(3, "0")) - 60_000 * ahead
+            chosen = range(source.num_row_groups) if row_group == _WHOLE_FILE else [row_group]
+            return source.read_row_groups(chosen, [*_FIELDS, "updated_text"])

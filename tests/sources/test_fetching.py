@@ -9,6 +9,8 @@ import urllib.error
 from datetime import timedelta
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from sortyard.jobs.landing import assess, report_failures
@@ -161,3 +163,15 @@ def test_a_file_that_cannot_be_opened_might_belong_to_any_window(spark, tmp_path
     files = [record_file(tmp_path / "sound", [day(0).isoformat()]), str(tmp_path / "missing")]
     delivery = FileFeed(files, ONE_QUICK_RETRY).fetch(frame(spark, WINDOWS, [(1, day(0), day(1))]))
     assert_rows(assess(delivery), [(1, "failed", "no_answer", 0)])
+
+
+def test_parsing_a_large_row_group_does_not_count_against_the_timeout(spark, tmp_path):
+    count, file = 2_000_000, str(tmp_path / "large")
+    times = np.datetime64("2024-01-01T00:00:00") + np.arange(count)
+    alike = arrow_table("feed_records", [(0, "A", 1, "101", None)]).take(np.zeros(count, int))
+    columns = dict(zip(alike.column_names, alike.columns))
+    columns |= {"record_id": np.arange(count), "updated_text": times.astype("U19")}
+    pq.write_table(pa.table(columns), file, row_group_size=count)
+    windows = frame(spark, WINDOWS, [(1, utc("2024-01-01T00:00"), utc("2024-01-01T00:01"))])
+    delivery = FileFeed([file], ONE_QUICK_RETRY).fetch(windows)
+    assert_rows(assess(delivery), [(1, "landed", None, 61)])
