@@ -15,6 +15,9 @@ from sortyard.llm.texts import Texts
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+# A text that takes more than this share of a sample's bytes would crowd out many others.
+_LONG_SHARE = 1 / 32
+
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-5
 
@@ -46,6 +49,9 @@ def labelled_sample(
     The sample depends on the rows only, not on their order or partitions. Equal texts count once,
     and rows with a null in any of these columns not at all.
 
+    Texts that take over 1/32 of the bytes come last, shortest first, and get the room that the
+    others leave. So a long text never displaces a shorter one, whether or not it fits.
+
     Args:
         documents: rows of ``doc_id`` and ``text``.
         labels: rows of ``doc_id`` and a ``label`` of 0 or 1.
@@ -62,7 +68,8 @@ def labelled_sample(
     for stratum in strata:
         chosen = chosen.union(stratum.orderBy(*draw).limit(places))
     draw.append(F.xxhash64("text"))
-    so_far = Window.partitionBy(label if balanced else label >= 0).orderBy(*draw)
+    long_last = F.greatest(size, F.lit(int(room * _LONG_SHARE)))
+    so_far = Window.partitionBy(label if balanced else label >= 0).orderBy(long_last, *draw)
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sortyard.llm.quality import QualityModel
 from sortyard.llm.training import SampleBound, labelled_sample
@@ -76,3 +77,14 @@ def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     assert texts.data.tobytes() == again.data.tobytes()
     good = labelled_sample(documents, labels, SampleBound(60, 10**6), balanced=True).labels
     assert (len(good), good.sum()) == (60, 30)
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_long_texts_get_only_the_room_that_the_others_leave(spark, balanced):
+    labels = labels_of(spark, [(number, 1) for number in range(100)])
+    drawn = [row.doc_id for row in labels.orderBy(F.xxhash64("doc_id")).collect()]
+    sizes = [50, 9990, 9000, 3000, *[50] * 96]
+    documents = documents_of(spark, [(n, str(n).ljust(size)) for n, size in zip(drawn, sizes)])
+    bound = SampleBound(documents=200, text_bytes=20_000 if balanced else 10_000)
+    texts = labelled_sample(documents, labels, bound, balanced=balanced).texts
+    assert sorted(texts.ends - texts.starts) == [*[50] * 97, 3000]
