@@ -6,6 +6,7 @@ Crawled pages are often malformed, so nothing here depends on tags being closed
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 # No character has so long a number, and Python refuses to convert those of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{16,};?")
+_UNFINISHED = re.compile(r"(?:<|&[#\w]*+)\Z", re.ASCII)
 
 
 class Page(NamedTuple):
@@ -62,6 +64,35 @@ def read_page(html: str) -> Page:
     return Page("\n".join(filter(None, shown)), title, metas, links)
 
 
+def read_parts(segments: Iterator[str]) -> Iterator[Page]:
+    """Take apart a page that comes in segments. The parts' texts add up to that of the page."""
+    held, lead = next(segments, None), ""
+    if held is None:
+        return
+    for segment in segments:
+        # A bar stands for the text beyond a cut, so that a space or line break there is kept.
+        cut = _safe_cut(held)
+        page = read_page(f"{lead}{held[:cut]}|")
+        text = page.text[bool(lead) : -1]
+        shown = text.rstrip()
+        if lead or shown:
+            lead = "|" + text[len(shown) :].replace("\n", "<p>")
+        yield page._replace(text=shown)
+        held = held[cut:] + segment
+    page = read_page(lead + held)
+    yield page._replace(text=page.text[bool(lead) :])
+
+
+def _safe_cut(html: str) -> int:
+    """The start of any markup or character reference that may go on after ``html``, or its end."""
+    end = 0
+    for markup in _MARKUP.finditer(html):
+        if (end := markup.end()) == len(html):
+            return markup.start()
+    unfinished = _UNFINISHED.search(html, end)
+    return unfinished.start() if unfinished else len(html)
+
+
 def _visible(text: str) -> str:
     return " ".join(unescape(text).split())
 

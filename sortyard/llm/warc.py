@@ -11,8 +11,8 @@ from __future__ import annotations
 import io
 import json
 import uuid
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortyard.llm.frames import arrow_schema, spread, text_blocks
-from sortyard.llm.markup import read_page
+from sortyard.llm.markup import read_parts
 from sortyard.llm.warc_records import (
     RECORD_END,
+    SEGMENT_BYTES,
     Malformed,
     Message,
     decode_payload,
@@ -61,6 +62,10 @@ def derive_records(records: DataFrame, *carried: str) -> DataFrame:
     ``problem``. A null or unreadable record gives one row with nothing but a ``problem``. Repeated
     records give equal rows, columns not carried are ignored, and an empty table gives no rows.
     A carried column with the name of a result is replaced by it.
+
+    A compressed payload that breaks off is converted up to there, with a ``problem``. One that
+    inflates beyond ``SEGMENT_BYTES`` gives several conversion rows: the segments of one WARC
+    record, whose later ones have the ``WARC-Type`` continuation.
     """
     schema = arrow_schema(_DERIVED)
     carried = [name for name in carried if name.lower() not in schema.names]
@@ -69,11 +74,10 @@ def derive_records(records: DataFrame, *carried: str) -> DataFrame:
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in (batch[rows] for rows in text_blocks(batch["record"])):
-                derived = [_derive(record) for record in block["record"].to_pylist()]
-                sources = [source for source, rows in enumerate(derived) for _ in rows]
-                kept = block.select(carried).take(pa.array(sources, pa.int32()))
-                made = pa.RecordBatch.from_pylist([row for rows in derived for row in rows], schema)
-                yield pa.record_batch(kept.columns + made.columns, [*carried, *schema.names])
+                for sources, rows in _derive_block(block["record"].to_pylist()):
+                    kept = block.select(carried).take(pa.array(sources, pa.int32()))
+                    made = pa.RecordBatch.from_pylist(rows, schema)
+                    yield pa.record_batch(kept.columns + made.columns, [*carried, *schema.names])
 
     inputs = spread(records.select(*carried, F.col("record").cast("binary")))
     fields = [*inputs.schema[:-1], *StructType.fromDDL(_DERIVED)]
@@ -107,7 +111,21 @@ def write_archives(derived: DataFrame, folder: str) -> None:
     rows.write.partitionBy("record_type").text(folder, "gzip", lineSep=RECORD_END.decode())
 
 
-def _derive(record: bytes | None) -> list[dict]:
+def _derive_block(records: list[bytes | None]) -> Iterator[tuple[list[int], list[dict]]]:
+    """The derived rows with the numbers of their sources, about a segment's bytes at a time."""
+    sources, rows, size = [], [], 0
+    for source, record in enumerate(records):
+        for row in _derive(record):
+            if size >= SEGMENT_BYTES:
+                yield sources, rows
+                sources, rows, size = [], [], 0
+            sources.append(source)
+            rows.append(row)
+            size += len(row.get("record", b""))
+    yield sources, rows
+
+
+def _derive(record: bytes | None) -> Iterable[dict]:
     try:
         source = parse_record(record)
     except Malformed as problem:
@@ -122,36 +140,72 @@ def _derive(record: bytes | None) -> list[dict]:
     }
     if not shared["refers_to"]:
         return [{"problem": "no WARC-Record-ID"}]
-    facts, text = {"warc": {"version": source.first_line, "headers": source.fields}}, None
+    return _derive_response(source, shared)
+
+
+def _derive_response(source: Message, shared: dict) -> Iterator[dict]:
+    facts, sibling = {"warc": {"version": source.first_line, "headers": source.fields}}, None
     try:
         response = parse_response(source.body)
         shared["source_digest"] = shared["source_digest"] or digest_of(response.body)
         facts["http"] = {"status_line": response.first_line, "headers": response.fields}
         facts["payload"] = {"length": len(response.body), "digest": shared["source_digest"]}
-        text, facts["html"] = _read_payload(response)
+        for row in _conversions(_read_payload(response, facts, shared), source, shared):
+            sibling = sibling or row["record_id"]
+            yield row
     except Malformed as problem:
         shared["problem"] = str(problem)
-    rows = [] if text is None else [_record(CONVERSION, text, source, shared)]
-    sibling = rows[0]["record_id"] if rows else None
-    description = json.dumps(facts, ensure_ascii=False)
-    return [_record(METADATA, description, source, shared, sibling), *rows]
+    yield _record(METADATA, json.dumps(facts, ensure_ascii=False).encode(), source, shared, sibling)
 
 
-def _read_payload(response: Message) -> tuple[str | None, dict | None]:
-    """The plain text of a payload that has one, and what it declares if it is a page."""
+def _read_payload(response: Message, facts: dict, shared: dict) -> Iterator[str]:
+    """The plain text of a payload that has one. What a page declares is added to ``facts``."""
     media_type = (response.get("Content-Type") or "text/html").partition(";")[0].strip().lower()
-    if media_type not in _HTML_TYPES:
-        return decode_payload(response) if media_type == "text/plain" else None, None
-    page = read_page(decode_payload(response))
-    return page.text, {"title": page.title, "metas": page.metas, "links": page.links}
+    segments = decode_payload(response, lambda problem: shared.update(problem=problem))
+    facts["html"] = None
+    if media_type == "text/plain":
+        yield from segments
+    elif media_type in _HTML_TYPES:
+        title, metas, links = None, [], []
+        for part in read_parts(segments):
+            title = part.title if title is None else title
+            metas += part.metas
+            links += part.links
+            facts["html"] = {"title": title, "metas": metas, "links": links}
+            yield part.text
+
+
+def _conversions(texts: Iterator[str], source: Message, shared: dict) -> Iterator[dict]:
+    """A conversion record, in one segment per text if there are several."""
+    origin, length = None, 0
+    blocks = pairwise(chain(map(str.encode, texts), [None]))
+    for number, (block, following) in enumerate(blocks, start=1):
+        length += len(block)
+        segment = {"WARC-Segment-Number": str(number)} if origin or following is not None else {}
+        if origin:
+            segment |= {
+                "WARC-Type": "continuation",
+                "Content-Type": None,
+                "WARC-Refers-To": None,
+                "WARC-Segment-Origin-ID": origin,
+                "WARC-Segment-Total-Length": str(length) if following is None else None,
+            }
+        row = _record(CONVERSION, block, source, shared, segment=segment)
+        origin = origin or row["record_id"]
+        yield row
 
 
 def _record(
-    kind: str, content: str, source: Message, shared: dict, sibling: str | None = None
+    kind: str,
+    block: bytes,
+    source: Message,
+    shared: dict,
+    sibling: str | None = None,
+    segment: dict | None = None,
 ) -> dict:
-    block = content.encode()
+    number = f" {segment['WARC-Segment-Number']}" if segment else ""
     digest, date = digest_of(block), source.get("WARC-Date")
-    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{shared['refers_to']} {kind} {digest}")
+    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{shared['refers_to']} {kind} {digest}{number}")
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": f"<{name.urn}>",
@@ -166,5 +220,5 @@ def _record(
         "record_type": kind,
         "record_id": fields["WARC-Record-ID"],
         "block_digest": digest,
-        "record": format_record(fields, block),
+        "record": format_record(fields | (segment or {}), block),
     }

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, pairwise
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
-MAX_INFLATED_BYTES = 64 << 20
+SEGMENT_BYTES = 64 << 20
+
+# Deflate expands about a thousand times at most, so one step gives a few megabytes.
+_STEP_BYTES = 4096
+_GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _LENGTH = re.compile(rb"\ncontent-length:\s*([0-9]{1,9})\s", re.IGNORECASE)
@@ -19,6 +25,10 @@ _LINE_BREAKS = re.compile(r"[\r\n]+")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:[; \t][^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_BYTE_ORDER_MARKS = {
+    "utf-16": (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE),
+    "utf-32": (codecs.BOM_UTF32_LE, codecs.BOM_UTF32_BE),
+}
 
 
 class Malformed(ValueError):
@@ -97,36 +107,88 @@ def parse_response(block: bytes) -> Message:
     return response._replace(body=b"".join(chunks))
 
 
-def decode_payload(response: Message) -> str:
-    """The payload as text, in the charset of the header, else of a meta tag, else in UTF-8."""
-    content = _inflate(response.body, (response.get("Content-Encoding") or "identity").lower())
-    for source in ((response.get("Content-Type") or "").encode(), content[:1024]):
+def decode_payload(response: Message, report: Callable[[str], None]) -> Iterator[str]:
+    """The payload as text, in the charset of the header, else of a meta tag, else in UTF-8.
+
+    A compressed one comes in segments of about ``SEGMENT_BYTES``. If it is damaged or cut off,
+    they end where it does, and ``report`` is told why.
+    """
+    coding = (response.get("Content-Encoding") or "identity").lower()
+    decoder = None
+    for segment, following in pairwise(chain(_segments(response.body, coding, report), [None])):
+        decoder = decoder or _decoder(response, segment[:1024])
+        yield decoder(segment, following is None)
+
+
+def _decoder(response: Message, opening: bytes) -> Callable[[bytes, bool], str]:
+    charset = _charset(response, opening)
+    if charset in ("utf-16", "utf-32") and not opening.startswith(_BYTE_ORDER_MARKS[charset]):
+        charset += "-le"
+    declared = codecs.getincrementaldecoder(charset)("replace")
+    unmarked = codecs.getincrementaldecoder("utf-8-sig")()
+
+    def decode(segment: bytes, is_last: bool) -> str:
+        try:
+            text = declared.decode(segment, is_last)
+        except UnicodeError:
+            text = segment.decode(errors="replace")
+        # Going through UTF-8 replaces the lone surrogates that a few codecs can produce.
+        return unmarked.decode(text.encode(errors="replace"), is_last)
+
+    return decode
+
+
+def _charset(response: Message, opening: bytes) -> str:
+    for source in ((response.get("Content-Type") or "").encode(), opening):
         if declared := _CHARSET.search(source):
             try:
-                return _decode(content, declared[1].decode())
+                opening.decode(declared[1].decode(), "replace")
+                return codecs.lookup(declared[1].decode()).name if opening else "utf-8"
             except (LookupError, UnicodeError):
                 continue
-    return _decode(content, "utf-8")
-
+    return "utf-8"
 
-def _decode(content: bytes, charset: str) -> str:
-    # Going through UTF-8 replaces the lone surrogates that a few codecs can produce.
-    return content.decode(charset, "replace").encode(errors="replace").decode("utf-8-sig")
 
-
-def _inflate(content: bytes, coding: str) -> bytes:
+def _segments(content: bytes, coding: str, report: Callable[[str], None]) -> Iterator[bytes]:
     if coding == "identity":
-        return content
-    if coding in ("gzip", "x-gzip", "deflate"):
-        for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        yield content
+        return
+    segment = bytearray()
+    try:
+        for chunk in filter(None, _inflate(content, coding)):
+            if len(segment) >= SEGMENT_BYTES:
+                yield bytes(segment)
+                segment.clear()
+            segment += chunk
+    except Malformed as problem:
+        report(str(problem))
+        if not segment:
+            return
+    yield bytes(segment)
+
+
+def _inflate(content: bytes, coding: str) -> Iterator[bytes]:
+    """The content of all members, in chunks. Padding after a member is skipped."""
+    unreadable = Malformed(f"the payload cannot be read as {coding}")
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        raise unreadable
+    inflater = zlib.decompressobj(_GZIP_OR_ZLIB)
+    try:
+        inflater.copy().decompress(content[:2])
+    except zlib.error:
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+    for start in range(0, len(content), _STEP_BYTES):
+        step = content[start : start + _STEP_BYTES]
+        while step := step.lstrip(b"\0\t\r\n ") if inflater.eof else step:
+            if inflater.eof:
+                inflater = zlib.decompressobj(_GZIP_OR_ZLIB)
             try:
-                inflated = zlib.decompressobj(framing).decompress(content, MAX_INFLATED_BYTES + 1)
-            except zlib.error:
-                continue
-            if len(inflated) > MAX_INFLATED_BYTES:
-                raise Malformed(f"the payload inflates beyond {MAX_INFLATED_BYTES} bytes")
-            return inflated
-    raise Malformed(f"the payload cannot be read as {coding}")
+                yield inflater.decompress(step)
+            except zlib.error as error:
+                raise unreadable from error
+            step = inflater.unused_data
+    if content and not inflater.eof:
+        raise Malformed(f"the {coding} payload is cut off")
 
 
 def _parse_message(content: bytes, protocol: str) -> Message:

@@ -7,13 +7,14 @@ import gzip
 import hashlib
 import io
 import json
+import zlib
 from http.client import parse_headers
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sortyard.llm.markup import read_page
+from sortyard.llm.markup import read_page, read_parts
 from sortyard.llm.warc import derive_records, read_archives, write_archives
 from tests.llm.corpora import bag, cluttered
 
@@ -126,6 +127,48 @@ def test_what_cannot_be_converted_is_accounted_for(spark):
     assert derive(spark, []).isEmpty()
 
 
+def test_every_member_is_inflated_and_an_early_end_is_reported(spark):
+    first, second = gzip.compress(b"<p>one"), gzip.compress(b"<p>two")
+    cases = [
+        ("gzip", first + second + b"\0\r\n", "one\ntwo", None),
+        ("gzip", first + second[:10], "one", "the gzip payload is cut off"),
+        ("gzip", first[:-4], "one", "the gzip payload is cut off"),
+        ("gzip", first + b"junk", "one", "the payload cannot be read as gzip"),
+        ("gzip", b"", "", None),
+        ("deflate", zlib.compress(b"one"), "one", None),
+        ("deflate", zlib.compress(b"one", wbits=-15), "one", None),
+    ]
+    records = [capture("a", f"{HTML}\r\nContent-Encoding: {case[0]}", case[1]) for case in cases]
+    rows = derive(spark, records).orderBy("number", "record_type").collect()
+    texts = [text for row in rows[::2] for _, text in read_records(row.record)]
+    assert list(zip(texts, (row.problem for row in rows[1::2]))) == [case[2:] for case in cases]
+
+
+def test_a_payload_that_inflates_to_70_megabytes_is_converted_in_segments(spark):
+    line = "é" * 4999 + "!"
+    page = f"<title>Long</title>{f'<p>{line}' * 7000}<a href=end>"
+    source = capture("a", f"{HTML}\r\nContent-Encoding: gzip", gzip.compress(page.encode(), 1))
+    rows = derive(spark, [source]).collect()
+    assert [row.problem for row in rows] == [None] * 3
+    (first, head), (last, tail), (_, facts) = read_records(b"".join(row.record for row in rows))
+    whole = "\n".join([line] * 7000).encode()
+    assert sha1((head + tail).encode()) == sha1(whole)
+    assert (first["WARC-Type"], first["WARC-Segment-Number"]) == ("conversion", "1")
+    assert (last["WARC-Type"], last["WARC-Segment-Number"]) == ("continuation", "2")
+    assert last["WARC-Segment-Origin-ID"] == first["WARC-Record-ID"]
+    assert last["WARC-Segment-Total-Length"] == str(len(whole))
+    assert json.loads(facts)["html"] == {"title": "Long", "metas": [], "links": [["a", "end"]]}
+
+
+def test_a_page_reads_the_same_wherever_it_is_cut():
+    html = f"{PAGE} a | b &nbsp; <p> <p> c <i> </i> d&#33; "
+    page = read_page(html)
+    for size in range(1, len(html)):
+        parts = list(read_parts(html[start : start + size] for start in range(0, len(html), size)))
+        assert "".join(part.text for part in parts) == page.text
+        assert [link for part in parts for link in part.links] == page.links
+
+
 @pytest.mark.parametrize(
     "opening", ["<", "<a ", '<a b="', "<!--", "<script>", "<a b= ", "&#9", "9"]
 )
