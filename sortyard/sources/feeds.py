@@ -26,7 +26,7 @@ from sortyard.sources.responses import UPDATE_COLUMNS, Delivery, job_delivery
 # The failure of a job whose window lacks a readable bound. No source is asked for it.
 BAD_WINDOW = "bad_window"
 
-# One task holds and parses a whole body. A larger one fails its window instead of the executor.
+# One task holds and parses a whole body. The window of a larger one is asked for in halves.
 MAX_BODY_BYTES = 256 << 20
 
 _LAST_ISO_DAY = datetime(9999, 12, 31, tzinfo=UTC)

@@ -10,12 +10,14 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from http import HTTPStatus
+from zoneinfo import ZoneInfo
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortyard.functions.times import format_iso
+from sortyard.functions.times import format_iso, from_epoch_micros
 from sortyard.rules import FEED_ZONE
 from sortyard.schemas import schema_of
 from sortyard.session import checkpointed, parallelism, ship_package
@@ -28,7 +30,7 @@ logger = logging.getLogger(__name__)
 Request = Callable[[str, str, float], tuple[int, str]]
 
 _ANSWER = (
-    "job_ref bigint, local_from string, local_to string, "
+    "job_ref bigint, fetch_id bigint, first_ms bigint, last_ms bigint, "
     "started double, elapsed_ms int, http_status int, body string"
 )
 
@@ -54,6 +56,11 @@ class FetchPolicy:
         ends = ("from", "to")
         return [format_iso(f"date_{end}", self.zone).alias(f"local_{end}") for end in ends]
 
+    def local_time(self, millis: int) -> str:
+        """A bound at which a task cuts a window, as the source wants it."""
+        moment = from_epoch_micros(1000 * millis).astimezone(ZoneInfo(self.zone))
+        return moment.isoformat(timespec="milliseconds").replace("+00:00", "Z")
+
     def tasks(self, requests: DataFrame) -> int:
         return self.concurrency or parallelism(requests.sparkSession)
 
@@ -97,35 +104,65 @@ DEFAULT_POLICY = FetchPolicy()
 def ask_windows(
     windows: DataFrame, request: Request, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Send one request per window, and return every attempt as a ``feed_responses`` row."""
+    """Send one request per window, and return every attempt as a ``feed_responses`` row.
+
+    A window whose answer is too large is replaced by its halves until they fit, which uses up no
+    retry. Each part is a fetch of its own, and their ids ascend with time.
+    """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for job_ref, *bounds in batch.itertuples(index=False):
-                started = time.time()
-                try:
-                    status, body = policy.attempt(request, *bounds, policy.timeout.total_seconds())
-                except Exception as error:
-                    status, body = None, repr(error)
-                elapsed_ms = int((time.time() - started) * 1000)
-                yield pd.DataFrame([(job_ref, *bounds, started, elapsed_ms, status, body)])
+            for job_ref, fetch_id, start, *rest in batch.itertuples(index=False):
+                for first, *answer in _ask_in_parts(request, policy, start, *rest):
+                    yield pd.DataFrame([(job_ref, fetch_id + (first - start), first, *answer)])
 
     def ask(requests: DataFrame) -> DataFrame:
-        return requests.repartition(policy.tasks(requests), "job_ref").mapInPandas(send, _ANSWER)
-
-    requests = windows.select("job_ref", *policy.bounds())
+        start, end = F.timestamp_millis("first_ms"), F.timestamp_millis("last_ms")
+        timed = requests.withColumns({"date_from": start, "date_to": end})
+        written = timed.select(*requests.columns, *policy.bounds())
+        dealt = written.repartition(policy.tasks(requests), "job_ref", "fetch_id")
+        return dealt.mapInPandas(send, _ANSWER)
+
+    requests = windows.select(
+        "job_ref",
+        F.col("job_ref").alias("fetch_id"),
+        F.unix_millis("date_from").alias("first_ms"),
+        F.unix_millis("date_to").alias("last_ms"),
+    )
     waves = policy.in_waves(requests, ask, response_failure().isNotNull())
     numbered = (wave.withColumn("attempt", F.lit(n)) for n, wave in enumerate(waves, start=1))
     attempts = reduce(DataFrame.unionByName, numbered).withColumns(
         {
-            "response_id": F.xxhash64("job_ref", "attempt", "started"),
-            "fetch_id": F.col("job_ref"),
+            "response_id": F.xxhash64("job_ref", "fetch_id", "attempt", "started"),
             "started_at": F.timestamp_seconds("started"),
         }
     )
     return conform(attempts, schema_of("feed_responses"))
 
 
+def _ask_in_parts(
+    request: Request, policy: FetchPolicy, start: int, end: int, local_from: str, local_to: str
+) -> Iterator[tuple]:
+    """Answers that cover each millisecond from ``start`` to ``end`` once, in order."""
+    written, waiting = {start: local_from, end: local_to}, [(start, end)]
+    while waiting:
+        first, last = waiting.pop()
+        started = time.time()
+        try:
+            bounds = [written.get(bound) or policy.local_time(bound) for bound in (first, last)]
+            status, body = policy.attempt(request, *bounds, policy.timeout.total_seconds())
+        except Exception as error:
+            status, body = None, repr(error)
+        if status == HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
+            if first < last:
+                middle = (first + last) // 2
+                waiting += [(middle + 1, last), (first, middle)]
+                continue
+            # The rest fails as one part, so a source that refuses everything is not flooded.
+            last, waiting = end, []
+        yield first, last, started, int((time.time() - started) * 1000), status, body
+
+
 def _wait(delay: timedelta) -> None:
     logger.warning("Some windows are unanswered; asking again in %s", delay)
     time.sleep(delay.total_seconds())
