@@ -146,20 +146,21 @@ class PeriodTable(AppendTable):
         self._period = period
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        return self._read_folders(self.commits() if commits is None else commits, "*")
+        return self._with_periods(self.commits() if commits is None else commits).drop("period")
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         return super().append(rows, label).drop("period")
 
     def read_periods(self, periods: Collection[int]) -> DataFrame:
         """The rows of some periods. No file of any other is opened."""
-        return self._read_folders(self.commits(), "{" + ",".join(map(str, periods)) + "}")
-
-    def _read_folders(self, commits: Sequence[Commit], periods: str) -> DataFrame:
-        finished = {commit.path for commit in commits}
-        folders = matching_paths(self.spark, f"{self.path}/*/period={periods}")
-        chosen = [folder for folder in folders if folder.rpartition("/")[0] in finished]
-        return read_parquet(self.spark, self.schema, chosen)
+        rows = self._with_periods(self.commits())
+        return rows.where(F.col("period").isin(list(periods))).drop("period")
+
+    def _with_periods(self, commits: Sequence[Commit]) -> DataFrame:
+        schema, paths = f"{self.schema}, period bigint", [commit.path for commit in commits]
+        # Without this option Spark refuses partitions that lie under several folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", "true")
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _writer(self, rows: DataFrame, number: int) -> DataFrameWriter:
         filed = conform(rows, self.schema).withColumn("period", self._period)

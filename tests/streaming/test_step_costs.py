@@ -6,6 +6,7 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from sortyard.functions.times import DAY, epoch_micros, micros
 from sortyard.queries import streams
@@ -27,11 +28,18 @@ def test_a_row_that_is_a_month_late_opens_only_its_own_days(spark, tmp_path, que
     deliver(inbox, "scan_log", numbered(*(("A", 1, day(number, 12)) for number in range(32))))
     query(spark, str(inbox), folder)
 
+    # The damage is made up for the test: a step that opens any other day fails.
+    for file in (tmp_path / "out").glob("*/*/period=*/*.parquet"):
+        period = int(file.parent.name.removeprefix("period="))
+        if period - epoch_micros(day(0)) // micros(DAY) not in days:
+            file.write_text("damaged")
+
     opened, read_periods = [], PeriodTable.read_periods
 
     def watched(table, periods):
         rows = read_periods(table, periods)
-        opened.extend(int(re.search(r"period=(\d+)", file)[1]) for file in rows.inputFiles())
+        files = rows.selectExpr("input_file_name()").collect()
+        opened.extend(int(re.search(r"period=(\d+)", file)[1]) for (file,) in files)
         return rows
 
     deliver(inbox, "scan_log", [(40, "A", 1, day(2, 12)), (41, "A", 1, day(32, 12))])
@@ -40,6 +48,23 @@ def test_a_row_that_is_a_month_late_opens_only_its_own_days(spark, tmp_path, que
     assert {period - epoch_micros(day(0)) // micros(DAY) for period in opened} == days
 
 
+def test_periods_are_pruned_by_the_scan_in_every_finished_commit(spark, tmp_path, capsys):
+    table = PeriodTable(spark, str(tmp_path), "id bigint", F.col("id") % 3)
+    assert table.read_periods([1]).isEmpty()
+    table.append(spark.range(0))
+    assert table.read_periods([1]).isEmpty()
+    table.append(spark.range(-2, 3))
+    table.append(spark.range(3, 6))
+    spark.range(7, 8).write.parquet(f"{tmp_path}/00000004_part__unfinished/period=1")
+
+    rows = table.read_periods([-1, 1])
+    assert_rows(rows, zip([-1, 1, 4]))
+    assert_rows(table.read(), zip(range(-2, 6)))
+    assert table.read_periods([]).isEmpty()
+    rows.explain()
+    assert "PartitionFilters: [period" in capsys.readouterr().out
+
+
 def test_the_rest_of_a_split_snapshot_reroutes_only_its_own_parcels(spark, tmp_path):
     inbox, folder, at = tmp_path / "inbox", str(tmp_path / "out"), day(0)
 
