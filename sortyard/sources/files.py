@@ -14,6 +14,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def mounted_folder(spark: SparkSession, location: str) -> str | None:
+    """The operating system's path for ``location``, or None if that is no folder of its own."""
+    system, path = _locate(spark.sparkContext, location)
+    uri = system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" and system.isDirectory(path) else None
+
+
 def write_file(context: SparkContext, location: str, content: bytes) -> str:
     """Write a small file that must not exist yet, and return its fully qualified path."""
     system, path = _locate(context, location)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.functions.numbers import parse_integer
@@ -11,6 +10,7 @@ from sortyard.operators.ranges import range_join
 from sortyard.session import checkpointed
 from sortyard.sources.feeds import all_answered, bounded
 from sortyard.sources.responses import Delivery, body_delivery
+from sortyard.sources.whole_files import whole_files
 
 
 class SavedResponses:
@@ -21,15 +21,16 @@ class SavedResponses:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        files = spark.read.format("binaryFile").load(folder)
-        # Spark lists files of no length but does not read them.
-        listed = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
-        self._listed = spark.createDataFrame(listed).select(_name("path"))
         stem = F.substring_index("file", ".", 1)
         number = F.coalesce(parse_integer(stem, "bigint"), F.xxhash64("file"))
-        bodies = files.select(_name("_metadata.file_path"), F.col("content").cast("string"))
-        bodies = bodies.withColumnRenamed("content", "body").withColumn("response_id", number)
-        self._files, self._elements = body_delivery(bodies, ["file", "response_id"])
+        bodies = whole_files(spark, folder).select(
+            "file",
+            number.alias("response_id"),
+            (F.length("content") == 0).alias("is_empty"),
+            F.col("content").cast("string").alias("body"),
+        )
+        self._files, elements = body_delivery(bodies, ["file", "response_id", "is_empty"])
+        self._elements = elements.drop("is_empty")
 
     def fetch(self, windows: DataFrame) -> Delivery:
         elements = self._elements.drop("file").withColumn("fetch_id", F.col("response_id"))
@@ -38,15 +39,8 @@ class SavedResponses:
 
     def problems(self) -> DataFrame:
         """Each ``file`` that is no JSON array, and the ``pos`` of each element without a time."""
-        problem = F.when(F.col("response_id").isNull(), "empty_file").otherwise("not_an_array")
-        unusable = (
-            self._listed.join(self._files, "file", "left")
-            .where(F.col("response_id").isNull() | F.col("failure").isNotNull())
-            .select("file", F.lit(None).alias("pos"), problem.alias("problem"))
-        )
+        problem = F.when(F.col("is_empty"), "empty_file").otherwise("not_an_array")
+        failed = self._files.where(F.col("failure").isNotNull())
+        unusable = failed.select("file", F.lit(None).alias("pos"), problem.alias("problem"))
         timeless = self._elements.where(F.col("updated_at").isNull())
         return unusable.union(timeless.select("file", "pos", F.lit("bad_updated_at")))
-
-
-def _name(uri: str) -> Column:
-    return F.substring_index(uri, "/", -1).alias("file")
