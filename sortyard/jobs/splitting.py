@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant, shift
-from sortyard.operators.joins import lookup_join
+from sortyard.operators.flags import with_flag
 from sortyard.operators.latest import high_water_mark, latest_per_key
 from sortyard.plans.maps import newest_version
 from sortyard.plans.state import PARCEL, UPDATE_ORDER, queue_time
@@ -61,10 +61,10 @@ def split_store(
         return table.append(rows, label)
 
     def split(name: str, needed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        log, needed = logs[name], checkpointed(needed)
-        rows, schema = log.read_with_provenance(), f"{log.own.schema}, only_referenced boolean"
-        kept = write_kept(name, schema, lookup_join(rows, needed, ["id"]))
-        archived = archive[name].append(lookup_join(rows, needed, ["id"], "left_anti"), label)
+        log, is_needed = logs[name], F.isnotnull("only_referenced")
+        rows = with_flag(log.read_with_provenance(), needed, "id", "only_referenced")
+        kept = write_kept(name, f"{log.own.schema}, only_referenced boolean", rows.where(is_needed))
+        archived = archive[name].append(rows.where(~is_needed), label)
         return kept, _receipts(log, archived)
 
     needs = _needed_rows(source, retention)
@@ -103,15 +103,17 @@ def _needed_rows(store: Store, retention: Retention) -> dict[str, DataFrame]:
         by_id = reduce(DataFrame.union, needs).groupBy("id")
         return by_id.agg(F.bool_and("only_referenced").alias("only_referenced"))
 
-    served = checkpointed(latest_per_key(store.route_log.read(), PARCEL, ["id"]))
+    routes = store.route_log.read().select(*PARCEL, "id", "acc_ref", "sortmap_ref")
+    served = checkpointed(latest_per_key(routes, PARCEL, ["id"]).drop(*PARCEL))
+    snapshots = store.snapshots.read().select(*PARCEL, "job_ref", "id")
+    stored = latest_per_key(snapshots, PARCEL, ["job_ref", "id"], last_id=F.max("id"))
     scans = store.scans.read()
     if clock := queue_time(store.jobs.read(), high_water_mark(store.updates.read(), "job_ref")):
         scans = scans.where(F.col("created_at") >= shift(instant(clock), -retention.scan_window))
     return {
         "ingest_raw": last(store.updates, *UPDATE_ORDER),
         "ingest_acc": either(
-            last(store.snapshots, "id"),
-            last(store.snapshots, "job_ref", "id"),
+            _needed(stored.select(F.explode(F.array("id", "last_id")).alias("id"))),
             _needed(served, "acc_ref", only_referenced=True),
         ),
         "sort_map": either(

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from sortyard.jobs import routing, runs
 from sortyard.jobs.splitting import BrokenReference, split_store
+from sortyard.limits import BROADCAST_BYTES
 from sortyard.queries import audits
 from sortyard.queries import routing as routing_queries
 from sortyard.schemas import STORE_TABLES
+from sortyard.sources.commits import AppendTable
 from sortyard.sources.store import Store
 from sortyard.sources.tables import read_table
 from tests.support.frames import assert_as_stated, assert_rows, rows_of, write_tables
-from tests.support.rows import batch, numbered
+from tests.support.plans import physical_plan
+from tests.support.rows import batch, numbered, update
+from tests.support.sessions import session_with
 from tests.support.sorter import day, feed_of, route_map
 from tests.support.stops import run_with_stops
 
@@ -56,6 +62,23 @@ def test_a_running_store_carries_on_from_its_kept_half(spark, store, tmp_path):
         split_store(store, kept.root, f"{tmp_path}/archive")
 
 
+def test_rows_are_not_shuffled_though_their_ids_are_too_many_to_broadcast(spark, tmp_path):
+    limits = {BROADCAST_BYTES.setting: 4096, "spark.sql.autoBroadcastJoinThreshold": -1}
+    updates = numbered(*(update(1, f"P{n % 500}", day(0)) for n in range(1500)))
+    folder = write_tables(tmp_path / "data", job_queue=numbered(batch(day(0))), ingest_raw=updates)
+    source = Store(session_with(spark, limits), folder)
+    append = AppendTable.append
+    with mock.patch.object(AppendTable, "append", autospec=True, side_effect=append) as writes:
+        split_store(source, f"{tmp_path}/kept", f"{tmp_path}/archive")
+
+    halves = [call.args[1] for call in writes.mock_calls if call.args[0].path.endswith("_raw")]
+    assert len(halves) == 2
+    assert not any("Exchange hashpartitioning" in physical_plan(rows) for rows in halves)
+    for half, ids in (("archive", range(1, 1001)), ("kept", range(1001, 1501))):
+        rows = read_table(spark, f"{tmp_path}/{half}", "ingest_raw")
+        assert_rows(rows, [(each,) for each in ids], "id")
+
+
 def test_a_store_with_a_broken_reference_is_not_published(spark, tmp_path):
     tables = {"job_queue": numbered(batch(day(0))), "derived_cache": [(1, 7, 7, "A", 0, day(0))]}
     source = Store(spark, write_tables(tmp_path / "source", **tables))
