ingest_requests: place records among the windows in one pass

Symptom: ingest_requests shuffled 131 MB for 7 MB of feed records and requests.
Evidence: counting a record's jobs sorted all full-width records among the window starts and again among the ends, 26 MB each, with one bound per job even where bounds were equal. Beyond 50,000 bounds, finding a record's newest job also sorted them twice.
Fix: starts and ends are summed into one signed step per instant, and records are placed on those steps once. The newest job is mapped back to its cell on the small side, so records are not renumbered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 550 s, shuffle 2.09 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 3868 -> 2140 s, shuffle 15.63 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.95 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1208 -> 306 MB; with hot keys, at 1 GB of input CPU 956 -> 633 s, shuffle 2.08 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -50,34 +50,45 @@ class Axis(ABC):
         """Add, under each name, the point at the position, or null if there is none."""
 
 
-def axis_of(rows: DataFrame, column: str, *, distinct: bool = True) -> Axis:
+def axis_of(
+    rows: DataFrame, column: str, *, distinct: bool = True, weight: str | None = None
+) -> Axis:
     """The axis of the non-null values of ``column``.
 
     Calendars of batches, map versions and refreshes are short even when the logs are huge. Up to
     ``INLINE_POINTS`` points become the splits of a ``Bucketizer``, which needs no shuffle or join.
     Any other axis stays distributed, and rows are placed on it by an as-of join.
+
+    With an integer ``weight`` column, equal values are always one point, and ``locate`` gives the
+    total weight at or before a value in place of a position. Weights may be negative.
     """
-    points = rows.select(F.col(column).alias("_point")).dropna()
-    if distinct:
+    point = F.col(column).alias("_point")
+    points = rows.select(point).dropna()
+    if weight:
+        points = rows.groupBy(point).agg(F.sum(weight).alias("_weight")).dropna()
+    elif distinct:
         points = points.distinct()
     limit = INLINE_POINTS.of(rows.sparkSession)
-    head = sorted(row[0] for row in points.select(as_integer(points, "_point")).take(limit + 1))
-    if len(head) > limit or any(abs(point) >= _EXACT_IN_DOUBLE for point in head):
+    head = sorted(points.withColumn("_point", as_integer(points, "_point")).take(limit + 1))
+    values = [row[0] for row in head]
+    if len(values) > limit or any(abs(value) >= _EXACT_IN_DOUBLE for value in values):
         return _DistributedAxis(checkpointed(points))
-    return _InlineAxis(head, isinstance(rows.schema[column].dataType, TimestampType))
+    weights = dict(head) if weight else Counter(values)
+    return _InlineAxis(values, weights, isinstance(rows.schema[column].dataType, TimestampType))
 
 
 class _InlineAxis(Axis):
-    def __init__(self, points: list[int], is_time: bool) -> None:
+    def __init__(self, points: list[int], weights: dict[int, int], is_time: bool) -> None:
         self.size = len(points)
         self._points = points
+        self._weights = weights
         self._is_time = is_time
 
     def locate(self, rows: DataFrame, **values: Column) -> DataFrame:
-        copies = Counter(self._points)
+        totals = list(accumulate(self._weights.values(), initial=0))
         # The extra split above all points keeps an empty axis valid.
-        splits = [-math.inf, *copies, _EXACT_IN_DOUBLE, math.inf]
-        positions = constant_array([0, *accumulate(copies.values()), self.size])
+        splits = [-math.inf, *self._weights, _EXACT_IN_DOUBLE, math.inf]
+        positions = constant_array([*totals, totals[-1]])
         search = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
         position = F.zeroifnull(F.get(positions, F.col("_bucket").cast("int")))
         for name, value in values.items():
@@ -99,8 +110,8 @@ class _DistributedAxis(Axis):
         self._points = points
 
     def locate(self, rows: DataFrame, **values: Column) -> DataFrame:
-        point = F.col("_point")
-        passed = running_sum(point.isNotNull().cast("int"))
+        point, is_weighted = F.col("_point"), "_weight" in self._points.columns
+        passed = running_sum("_weight" if is_weighted else point.isNotNull().cast("int"))
         for name, value in values.items():
             rows = checkpointed(asof_join(rows, self._points, [], value, point, **{name: passed}))
         return rows

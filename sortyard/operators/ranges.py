@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import HOUR, MICROSECOND, shift, slot_of, slot_start
-from sortyard.operators.axis import axis_of
+from sortyard.operators.axis import Axis, axis_of
 from sortyard.operators.joins import lookup_join
 from sortyard.operators.ordered import annotate, remaining_min, running_max, running_sum
 from sortyard.session import checkpointed, parallelism
@@ -58,7 +58,8 @@ def range_join(points: DataFrame, ranges: DataFrame, at: str, start: str, end: s
     cells that hold a point are numbered. That makes this an equi-join on the cell in which every
     row of a range gives a result, however long the ranges are and however much they overlap.
     """
-    _, points, ranges = _in_cells(points, ranges, at, start, end)
+    occupied, points, ranges = _in_cells(points, ranges, at, start, end)
+    points = occupied.locate(points, _cell=F.col("_place")).drop("_place")
     spread = ranges.repartition(parallelism(ranges.sparkSession))
     covered = spread.withColumn("_cell", F.explode(F.sequence("_first", "_last")))
     covered = checkpointed(covered.drop("_first", "_last"))
@@ -85,7 +86,8 @@ def with_greatest_range(
     No point meets its ranges. As in a segment tree, a range marks the two outermost aligned
     blocks of each size that it covers, and a cell looks up the one block of each size it lies in.
     """
-    cell_count, points, ranges = _in_cells(points, ranges, at, start, end)
+    occupied, points, ranges = _in_cells(points, ranges, at, start, end)
+    cell_count = occupied.size
     sizes = F.explode(F.lit([1 << level for level in range(cell_count.bit_length() or 1)]))
 
     def block_of(cell: Column) -> Column:
@@ -103,25 +105,30 @@ def with_greatest_range(
     cells = cells.withColumn("block", block_of(F.col("_cell")))
     marked = lookup_join(cells, marks, ["size", "block"])
     greatest = checkpointed(marked.groupBy("_cell").agg(F.max(key).alias(key)))
-    return lookup_join(points, greatest, ["_cell"]).drop("_cell")
+    # Finding each cell's place moves less than numbering the points, which are many and wide.
+    greatest = checkpointed(occupied.point_at(greatest, _place=F.col("_cell")).drop("_cell"))
+    return lookup_join(points, greatest, ["_place"]).drop("_place")
 
 
 def _in_cells(
     points: DataFrame, ranges: DataFrame, at: str, start: str, end: str
-) -> tuple[int, DataFrame, DataFrame]:
-    """The number of cells with a point, each point's, and each range's ``_first`` and ``_last``."""
+) -> tuple[Axis, DataFrame, DataFrame]:
+    """Cut time into cells at the bounds of all ranges, and number the cells that hold a point.
+
+    Returns the axis of those cells' places among all, the points with their cell's ``_place``, and
+    the ranges with the ``_first`` and ``_last`` position on that axis that they cover.
+    """
     ranges = checkpointed(ranges.where(F.col(start) <= F.col(end)))
     edges = ranges.select(F.explode(F.array(start, shift(end, MICROSECOND))).alias("edge"))
     cells = axis_of(edges, "edge")
-    points = checkpointed(cells.locate(points, _cell=F.col(at)))
-    occupied = axis_of(points, "_cell")
-    first, last, cell = F.col("_first"), F.col("_last"), F.col("_cell")
+    points = checkpointed(cells.locate(points, _place=F.col(at)))
+    occupied = axis_of(points, "_place")
+    first, last = F.col("_first"), F.col("_last")
     ranges = cells.locate(ranges, _start=F.col(start), _end=F.col(end))
     ranges = occupied.locate(ranges, _first=F.col("_start") - 1, _last=F.col("_end"))
-    points = occupied.locate(points.withColumnRenamed("_cell", "_among"), _cell=F.col("_among"))
     return (
-        occupied.size,
-        points.withColumn("_cell", cell.cast("bigint")).drop("_among"),
+        occupied,
+        points,
         ranges.withColumn("_first", first + 1)
         .withColumn("_last", last.cast("bigint"))
         .where(first <= last)
@@ -134,9 +141,9 @@ def with_range_count(
 ) -> DataFrame:
     """Add, under ``name``, how many closed ranges hold each point: those begun less those ended."""
     ranges = checkpointed(ranges.where(F.col(start) <= F.col(end)).select(start, end))
-    starts, ends = (axis_of(ranges, bound, distinct=False) for bound in (start, end))
-    placed = ends.locate(starts.locate(points, _begun=F.col(at)), _ended=shift(at, -MICROSECOND))
-    return placed.select(*points.columns, (F.col("_begun") - F.col("_ended")).alias(name))
+    steps = F.stack(F.lit(2), start, F.lit(1), shift(end, MICROSECOND), F.lit(-1))
+    edges = axis_of(ranges.select(steps.alias("edge", "step")), "edge", weight="step")
+    return edges.locate(points, **{name: F.col(at)})
 
 
 def range_totals(

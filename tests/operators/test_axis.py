@@ -30,6 +30,15 @@ def test_values_are_placed_at_the_last_point_not_after_them(either_spark, points
     assert_rows(found, [(value, at, [None, *points][at]) for value, at in positions.items()])
 
 
+def test_weights_are_added_up_to_each_value(either_spark):
+    weighted = [(1, 2), (1, 3), (4, -5), (6, 1), (6, -1), (8, 7), (9, None), (None, 4)]
+    listed = frame(either_spark, "point bigint, step int", weighted)
+    totals = {None: 0, 0: 0, 1: 5, 3: 5, 4: 0, 6: 0, 8: 7, 2**63 - 1: 7}
+    rows = frame(either_spark, "value bigint", zip(totals))
+    axis = axis_of(listed, "point", weight="step")
+    assert_rows(axis.locate(rows, total=F.col("value")), totals.items())
+
+
 def test_times_are_told_apart_by_the_microsecond(either_spark):
     noon, tick = utc("2024-10-01T12:00"), timedelta(microseconds=1)
     axis = axis_of(frame(either_spark, "at timestamp", zip([noon, noon, noon + tick])), "at")

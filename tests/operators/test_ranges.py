@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sortyard.functions.times import HOUR, MICROSECOND, truncate
-from sortyard.operators import ranges
+from sortyard.operators import axis, ranges
 from tests.support.frames import assert_rows, frame, records_of, utc
 
 RANGES = "id bigint, start timestamp, end timestamp"
@@ -90,6 +90,25 @@ def test_each_point_learns_the_greatest_range_that_holds_it(overlapping):
     assert_rows(found, greatest.items(), "point", "id")
 
 
+@pytest.mark.parametrize(
+    ("operator", "expected"),
+    [
+        (ranges.with_range_count, [(1, 2), (1, 2), (2, 3), (3, 1), (4, 0), (None, 0)]),
+        (ranges.with_greatest_range, [(1, 7), (1, 7), (2, 8), (3, 8)]),
+    ],
+)
+def test_points_are_sorted_among_many_ranges_only_once(tight_spark, operator, expected):
+    times = [(1, "10:00"), (1, "10:00"), (2, "11:00"), (3, "12:00"), (4, "12:01")]
+    timed = [*((point, at(clock)) for point, clock in times), (None, None)]
+    bounds = [(7, "10:00", "11:00"), (7, "10:00", "11:00"), (8, "11:00", "12:00")]
+    points = frame(tight_spark, "point bigint, at timestamp", timed)
+    spans = frame(tight_spark, RANGES, [(n, at(start), at(end)) for n, start, end in bounds])
+    with mock.patch.object(axis, "asof_join", wraps=axis.asof_join) as join:
+        found = operator(points, spans, "at", "start", "end", "id")
+    assert_rows(found, expected, "point", "id")
+    assert sum("point" in call.args[0].columns for call in join.call_args_list) == 1
+
+
 def test_overlapping_ranges_are_paired_once(overlapping):
     _, spans, _ = overlapping
     valid = [span for span in records_of(spans.dropna()) if span.start <= span.end]
