ingest_requests: judge each distinct window once

Symptom: ingest_requests still shuffled 78 MB for 7 MB of feed records and requests.
Evidence: overlapping backfills are cut into the same whole hours, yet all 390,409 jobs went through both running totals (26 MB), and the join that picks the accepted jobs ran five times (29 MB).
Fix: the newest job of a window is counted, validated and given the records, and one skew-safe shuffle join hands its outcome to every job of that window. The accepted windows are kept and reused, and requests are looked up only for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 550 s, shuffle 2.09 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 3868 -> 2140 s, shuffle 15.63 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.95 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1208 -> 306 MB; with hot keys, at 1 GB of input CPU 956 -> 633 s, shuffle 2.08 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -137,11 +137,22 @@ def _in_cells(
 
 
 def with_range_count(
-    points: DataFrame, ranges: DataFrame, at: str, start: str, end: str, name: str
+    points: DataFrame,
+    ranges: DataFrame,
+    at: str,
+    start: str,
+    end: str,
+    name: str,
+    *,
+    copies: str | None = None,
 ) -> DataFrame:
-    """Add, under ``name``, how many closed ranges hold each point: those begun less those ended."""
-    ranges = checkpointed(ranges.where(F.col(start) <= F.col(end)).select(start, end))
-    steps = F.stack(F.lit(2), start, F.lit(1), shift(end, MICROSECOND), F.lit(-1))
+    """Add, under ``name``, how many closed ranges hold each point: those begun less those ended.
+
+    A row of ``ranges`` counts once, or as often as its column ``copies`` says.
+    """
+    weight = (F.col(copies) if copies else F.lit(1)).alias("_copies")
+    ranges = checkpointed(ranges.where(F.col(start) <= F.col(end)).select(start, end, weight))
+    steps = F.stack(F.lit(2), start, "_copies", shift(end, MICROSECOND), -F.col("_copies"))
     edges = axis_of(ranges.select(steps.alias("edge", "step")), "edge", weight="step")
     return edges.locate(points, **{name: F.col(at)})
 

@@ -16,6 +16,7 @@ from sortyard.operators.ranges import with_range_count
 from sortyard.plans import feed, windows
 from sortyard.plans.state import PARCEL, last_updates
 from sortyard.queries.defaults import NOW
+from sortyard.session import checkpointed
 from sortyard.sources.feeds import TableFeed
 from sortyard.sources.fetching import DEFAULT_POLICY, FetchPolicy
 from sortyard.sources.file_feed import FileFeed
@@ -50,10 +51,18 @@ def ingest_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     source = TableFeed(read_table(spark, data_dir, "feed_records"))
     outcomes = runs.ingest_requests(store, source, read_table(spark, data_dir, "api_requests"), now)
     jobs = store.jobs.own.read().withColumnRenamed("id", "job_ref")
-    accepted = jobs.join(outcomes, "job_ref").where(F.col("status") == landing.ACCEPTED)
+    bounds = ("date_from", "date_to")
+    # Jobs with the same window have the same outcome, and only the newest of them has rows.
+    newest = jobs.groupBy(*bounds).agg(
+        F.max("job_ref").alias("job_ref"),
+        F.max_by("request_id", "job_ref").alias("request_id"),
+        F.count("*").alias("jobs"),
+    )
+    is_accepted = F.col("status") == landing.ACCEPTED
+    accepted = checkpointed(newest.join(outcomes.where(is_accepted), "job_ref", "left_semi"))
     landed = store.updates.own.read().selectExpr("pos AS record_id", "job_ref", *UPDATE_COLUMNS)
-    counted = with_range_count(landed, accepted, "updated_at", "date_from", "date_to", "job_count")
-    return lookup_join(counted, jobs.select("job_ref", "request_id"), ["job_ref"]).select(
+    counted = with_range_count(landed, accepted, "updated_at", *bounds, "job_count", copies="jobs")
+    return lookup_join(counted, accepted.select("job_ref", "request_id"), ["job_ref"]).select(
         "record_id", "job_ref", "request_id", F.col("job_count").cast("bigint"), *UPDATE_COLUMNS
     )
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import json
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from sortyard.jobs import landing, queueing, runs
+from sortyard.queries import ingest
 from sortyard.sources.responses import Delivery, job_delivery
 from sortyard.sources.store import Store
 from tests.support.frames import assert_rows, frame, write_tables
@@ -176,6 +178,36 @@ def test_a_record_under_overlapping_requests_lands_once_with_the_newest_valid_jo
     assert_rows(store.refused_requests.read(), [(6, "bad_days")])
 
 
+def test_a_window_that_several_jobs_share_is_judged_once_for_all(either_spark, tmp_path):
+    spark, store = either_spark, Store(either_spark, str(tmp_path))
+    first, second, third = (day(number).isoformat() for number in range(3))
+    verdicts = {
+        (first, second): ("accepted", None, 2),
+        (second, third): ("rejected", "bad_serial_number", 2),
+        (third, first): ("empty", None, 0),
+        (first, None): ("rejected", "bad_window", 0),
+        (None, "soon"): ("rejected", "bad_window", 0),
+    }
+    asked = list(verdicts) * 20
+    requests = numbered(*(("ingest", *bounds, 0, 0, day(9)) for bounds in asked))
+    feed = feed_of(spark, ("A", "101", day(0)), ("B", "101", day(1)), (None, "101", day(2)))
+    with mock.patch.object(landing, "range_totals", wraps=landing.range_totals) as totals:
+        outcomes = runs.ingest_requests(store, feed, frame(spark, "api_requests", requests), day(9))
+    assert_rows(outcomes, numbered(*(verdicts[bounds] for bounds in asked)))
+    assert_rows(store.updates.read(), [("A", 96), ("B", 96)], "serial_number", "job_ref")
+    assert {call.args[1].count() for call in totals.call_args_list} == {len(verdicts)}
+
+
+def test_every_job_of_a_shared_hour_counts_but_a_repeated_request_does_not(spark, tmp_path):
+    backfills = numbered(*(("preload", None, None, 1, 0, day(1, hour)) for hour in (0, 0, 1)))
+    times = [day(0, 0.5).isoformat(), day(0, 2).isoformat(), None]
+    records = numbered(*(("A", 1, "101", time) for time in times))
+    tables = {"api_requests": [*backfills, backfills[0]], "feed_records": [*records, records[0]]}
+    found = ingest.ingest_requests(spark, write_tables(tmp_path, **tables))
+    expected = [(1, 25, 2, 2), (1, 25, 2, 2), (2, 50, 3, 6)]
+    assert_rows(found, expected, "record_id", "job_ref", "request_id", "job_count")
+
+
 def test_saved_responses_work_off_the_jobs_that_have_no_rows(spark, tmp_path):
     jobs = numbered(*(window(day(n), day(n + 1)) for n in (0, -1, 0, 2, 5)))
     updates = numbered(update(3, "X", day(0)))
