@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant, parse_iso
 from sortyard.operators import bloom
 from sortyard.plans import lookups
-from sortyard.plans.audits import verified_profile
+from sortyard.plans.audits import fingerprint, verified_profile
 from sortyard.rules import ROUTE_TTL
 from sortyard.schemas import STORE_TABLES
 from sortyard.session import checkpointed
@@ -102,8 +102,9 @@ def export_table(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     if name not in STORE_TABLES:
         raise ValueError(f"{name!r} is no stored table; choose from {', '.join(STORE_TABLES)}")
     rows = read_table(spark, data_dir, name)
-    exports.write_rows(rows, folder)
-    return verified_profile(name, rows, exports.read_rows(spark, folder, STORE_TABLES[name]))
+    source = Observation()
+    exports.write_rows(rows.observe(source, fingerprint(rows)), folder)
+    return verified_profile(name, source, exports.read_rows(spark, folder, STORE_TABLES[name]))
 
 
 def export_feed_range(

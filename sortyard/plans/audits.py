@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sortyard.functions.times import instant
@@ -239,13 +239,23 @@ def integrity_report(
     return reduce(DataFrame.union, checks)
 
 
-def verified_profile(name: str, original: DataFrame, copy: DataFrame) -> DataFrame:
+def fingerprint(rows: DataFrame) -> Column:
+    """An aggregate of the number of ``rows`` and a checksum over all their values, in any order."""
+    checksum = F.bit_xor(F.xxhash64(*rows.columns))
+    return F.concat_ws(":", F.count("*"), checksum).alias("fingerprint")
+
+
+def verified_profile(name: str, original: DataFrame | Observation, copy: DataFrame) -> DataFrame:
     """One row of totals for the ``copy`` of a stored table.
 
     Computing it fails unless the copy has the row count of the ``original``, and the same checksum
-    over all values.
+    over all values. An observation of the original's ``fingerprint``, taken while it was copied,
+    saves reading it again.
     """
-    fingerprint = F.struct(F.count("*"), F.bit_xor(F.xxhash64(*original.columns)))
+    if isinstance(original, Observation):
+        expected = F.lit(original.get["fingerprint"])
+    else:
+        expected = original.agg(fingerprint(original)).scalar()
     text_columns = [column for column, data_type in copy.dtypes if data_type == "string"]
     characters = sum(F.length(column).cast("bigint") for column in text_columns)
     totals = copy.agg(
@@ -256,8 +266,8 @@ def verified_profile(name: str, original: DataFrame, copy: DataFrame) -> DataFra
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"),
         F.zeroifnull(F.sum(characters)).alias("text_chars"),
-        fingerprint.alias("fingerprint"),
+        fingerprint(copy),
     )
-    is_complete = F.col("fingerprint") == original.agg(fingerprint).scalar()
+    is_complete = F.col("fingerprint") == expected
     check = F.assert_true(is_complete, f"the copy of {name} differs from the table")
     return totals.where(check.isNull()).drop("fingerprint")

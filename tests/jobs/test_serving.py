@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,8 +15,9 @@ from sortyard.plans.lookups import with_freshness
 from sortyard.schemas import STORE_TABLES
 from sortyard.sources import exports
 from sortyard.sources.tables import read_table
-from tests.support.frames import assert_rows, frame, rows_of
+from tests.support.frames import assert_rows, frame, rows_of, write_tables
 from tests.support.odd_tables import BARCODES
+from tests.support.plans import physical_plan
 from tests.support.sorter import day
 
 ROUTES = "serial_number string, port int"
@@ -72,6 +74,46 @@ def test_a_table_dump_changes_no_value(spark, odd_dir, tmp_path, name):
     assert rows_of(dump) == rows_of(read_table(spark, odd_dir, name))
 
 
+@pytest.mark.parametrize(
+    ("scans", "totals"),
+    [
+        ([], (0, None, None, None, None, 0)),
+        ([(None, None, None, None)], (1, None, None, None, None, 0)),
+        ([(1, "Ж ", 0, day(0))] * 2 + [(2, None, 1, day(1))], (3, 1, 2, day(0), day(1), 4)),
+    ],
+    ids=["empty", "nulls", "repeated"],
+)
+def test_a_dump_is_proved_without_reading_its_table_again(spark, tmp_path, scans, totals):
+    data_dir = write_tables(tmp_path / "data", scan_log=scans)
+    profile = serving.export_table(spark, data_dir, "scan_log", f"{tmp_path}/out")
+    assert_rows(profile, [("scan_log", *totals)])
+    assert "FileScan parquet" not in physical_plan(profile)
+
+
+def test_a_table_without_files_is_dumped_as_empty(spark, tmp_path):
+    (tmp_path / "scan_log.parquet").mkdir()
+    profile = serving.export_table(spark, str(tmp_path), "scan_log", f"{tmp_path}/out")
+    assert_rows(profile, [(0, 0)], "row_count", "text_chars")
+
+
+@pytest.mark.parametrize("alter", [False, True], ids=["lost-row", "altered-value"])
+def test_files_that_differ_from_the_dumped_table_are_an_error(spark, tmp_path, alter):
+    data_dir = write_tables(tmp_path / "data", scan_log=[(1, "A", 0, day(0)), (2, "B", 0, day(0))])
+    write_rows = exports.write_rows
+
+    # The damage is made up for the test.
+    def write_badly(rows, folder):
+        write_rows(rows, f"{tmp_path}/whole")
+        first, second = json_lines(tmp_path / "whole")
+        lines = [first, {**second, "port": 1}] if alter else [first]
+        frame(spark, "line string", zip(map(json.dumps, lines))).write.text(folder)
+
+    with mock.patch.object(exports, "write_rows", write_badly):
+        profile = serving.export_table(spark, data_dir, "scan_log", f"{tmp_path}/out")
+    with pytest.raises(PySparkException, match="differs from the table"):
+        profile.collect()
+
+
 def test_a_copy_that_lacks_a_row_or_alters_a_value_is_an_error(spark, odd_dir):
     scans = read_table(spark, odd_dir, "scan_log")
     trimmed = scans.withColumn("serial_number", F.trim("serial_number"))
