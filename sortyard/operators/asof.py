@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ _ORDER = ["_at", "_turn", "_spread"]
 
 def asof_join(
     rows: DataFrame,
-    events: DataFrame,
+    events: DataFrame | Column,
     keys: Sequence[str],
     at: Column,
     event_at: Column,
@@ -30,7 +31,9 @@ def asof_join(
 
     Args:
         rows: the rows to annotate. Each comes back exactly once.
-        events: must share no column with ``rows`` except the keys.
+        events: must share no column with ``rows`` except the keys. Or, if they lie among
+            ``rows``, a condition that tells them and is never null. That table is then scanned
+            once for both, and ``columns`` must all be running or remaining columns.
         keys: the columns that rows and events are matched on; may be empty.
         at: the time of a row. A null sorts before every event.
         event_at: the time of an event.
@@ -38,17 +41,22 @@ def asof_join(
             columns see it. With ``forward`` it comes after, where remaining columns do.
         columns: window columns over the event columns, which are null in ``rows``.
     """
+    is_event = events if isinstance(events, Column) else None
+    if is_event is None:
+        sides = [(rows, at, F.lit(not forward)), (events, event_at, F.lit(forward))]
+    else:
+        sides = [(rows, F.when(is_event, event_at).otherwise(at), is_event == forward)]
 
     def sequence(spread: Callable[[DataFrame], Column]) -> DataFrame:
-        sides = (rows, at, not forward), (events, event_at, forward)
         placed = (
-            side.withColumns({"_at": time, "_turn": F.lit(turn), "_spread": spread(side)})
+            side.withColumns({"_at": time, "_turn": turn, "_spread": spread(side)})
             for side, time, turn in sides
         )
-        return DataFrame.unionByName(*placed, allowMissingColumns=True)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
 
     # A hash of the row lets even a single crowded instant be cut into slices. Any hash is spread
     # alike, so the cuts can be chosen without reading more than the keys and the times.
     order = KeyOrder(sequence(lambda _: F.xxhash64(F.monotonically_increasing_id())), keys, _ORDER)
-    annotated = order.annotate(sequence(lambda side: F.xxhash64(*side.columns)), **columns)
+    merged = sequence(lambda side: F.xxhash64(*side.columns))
+    annotated = order.annotate(merged, is_event, **columns)
     return annotated.where(F.col("_turn") != forward).select(*rows.columns, *columns)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sortyard.functions.numbers import count_at_most
+from sortyard.functions.numbers import constant_array, count_at_most
 from sortyard.limits import SLICE_ROWS
 from sortyard.operators.skew import key_hash, sample_cuts, sort_point
 
@@ -155,15 +155,21 @@ class KeyOrder:
         all_fit = longest is not None and longest <= SLICE_ROWS.of(rows.sparkSession)
         self._cuts = [] if all_fit else sample_cuts(rows, keys, order)
 
-    def annotate(self, rows: DataFrame, /, **columns: WindowColumn) -> DataFrame:
-        """Add the named window columns to ``rows``."""
+    def annotate(
+        self, rows: DataFrame, has_value: Column | None = None, /, **columns: WindowColumn
+    ) -> DataFrame:
+        """Add the named window columns to ``rows``.
+
+        If they are all running or remaining columns, ``has_value`` may tell the rows whose values
+        are not all null. What is carried across the cuts is then read from those rows alone.
+        """
         window = Window.partitionBy(*self._keys, _SLICE)
         local = {name: column.local(window, self._order) for name, column in columns.items()}
         result = self.with_slices(rows).withColumns(local)
         carried = dict.fromkeys(columns, F.lit(None))
         if self._cuts:
             # One row per slice of a cut key, so the size is bounded by the number of cuts.
-            carries = F.broadcast(self._carries(rows, columns))
+            carries = F.broadcast(self._carries(rows, has_value, columns))
             result = result.join(carries, F.struct(*self._keys, _SLICE) == F.col("_to"), "left")
             carried = {name: F.col("_carry")[name] for name in columns}
         result = result.withColumns(
@@ -189,19 +195,40 @@ class KeyOrder:
             return F.lit(True)
         return key_hash(self._keys).isin(sorted({cut[0] for cut in self._cuts}))
 
-    def _carries(self, rows: DataFrame, columns: dict[str, WindowColumn]) -> DataFrame:
+    def _carries(
+        self, rows: DataFrame, has_value: Column | None, columns: dict[str, WindowColumn]
+    ) -> DataFrame:
         # A filter on the key alone passes through earlier windows, down to the scan.
+        is_needed = self._is_cut() if has_value is None else self._is_cut() & has_value
         summaries = (
-            self.with_slices(rows.where(self._is_cut()))
+            self.with_slices(rows.where(is_needed))
             .groupBy(_SLICE, *self._keys)
             .agg(*(column.summary(self._order).alias(name) for name, column in columns.items()))
         )
+        if has_value is not None:
+            summaries = self._with_empty_slices(summaries, list(columns))
         slices = Window.partitionBy(*self._keys)
         carry = [column.carry(F.col(name), slices).alias(name) for name, column in columns.items()]
         return summaries.select(
             F.struct(*self._keys, _SLICE).alias("_to"), F.struct(*carry).alias("_carry")
         )
 
+    def _with_empty_slices(self, summaries: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add a summary of nulls for each slice that its key lacks, so that it gets a carry too."""
+        hashes, key = [cut[0] for cut in self._cuts], key_hash(self._keys)
+        first, last = F.array_position(constant_array(hashes), key) - 1, count_at_most(hashes, key)
+        own, each = F.col(_SLICE), F.col("_each")
+        slices = Window.partitionBy(*self._keys).orderBy(own)
+        # A summary brings the missing slices after it, and a key's first also those before it.
+        since = F.when(F.lag(own).over(slices).isNull(), first.cast("int")).otherwise(own)
+        until = F.coalesce(F.lead(own).over(slices) - 1, last)
+        values = (F.when(each == own, F.col(name)).alias(name) for name in names)
+        return (
+            summaries.withColumn("_slices", F.sequence(since, until))
+            .withColumn("_each", F.explode("_slices"))
+            .select(each.alias(_SLICE), *self._keys, *values)
+        )
+
 
 def annotate(
     rows: DataFrame,

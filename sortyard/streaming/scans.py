@@ -121,9 +121,16 @@ class UpdateScanMatch(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         events = self._affected_by(self._events.append(batch, label))
         is_scan, at, scan = F.col("port").isNotNull(), F.col("at"), F.col("next_scan")
+        updates_and_scans = events.where(is_scan | F.col("may_change")).select(
+            *PARCEL,
+            "port",
+            F.when(~is_scan, F.col("id")).alias("id"),
+            F.when(~is_scan, at).alias("at"),
+            F.when(is_scan, F.struct(at, "id", "port")).alias("scan"),
+        )
         matched = asof_join(
-            events.where(~is_scan & F.col("may_change")).select("id", *PARCEL, at),
-            events.where(is_scan).select(*PARCEL, F.struct(at, "id", "port").alias("scan")),
+            updates_and_scans,
+            is_scan,
             PARCEL,
             at,
             F.col("scan.at"),

@@ -90,3 +90,18 @@ def test_asof_join_finds_the_nearest_event_including_one_at_the_same_time(either
         nearest=(ordered.remaining_min if forward else ordered.running_max)("time"),
     )
     assert_rows(joined, [(key, at, nearest(key, at)) for key, at in asked])
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["per-key", "whole-table"])
+@pytest.mark.parametrize("forward", [False, True], ids=["backward", "forward"])
+def test_rare_events_among_the_rows_reach_the_slices_that_have_none(tight_spark, keys, forward):
+    asked = [(key, at, None) for key in ("busy", "eventless", None) for at in [None, *range(150)]]
+    happened = [("busy", 40, 1), ("busy", 40, 1), ("busy", 110, 2), (None, 70, 3), ("rare", 5, 4)]
+    table = frame(tight_spark, "key string, at bigint, value bigint", asked + happened)
+    is_event, at = F.col("value").isNotNull(), F.col("at")
+    columns = {"passed": ordered.running_sum("value"), "ahead": ordered.remaining_min("value")}
+    rows = table.where(~is_event).drop("value")
+    events = table.where(is_event).withColumnRenamed("at", "time")
+    apart = asof_join(rows, events, keys, at, F.col("time"), forward=forward, **columns)
+    together = asof_join(table, is_event, keys, at, at, forward=forward, **columns)
+    assert rows_of(together.drop("value")) == rows_of(apart)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from sortyard.functions.times import DAY, epoch_micros, micros
 from sortyard.queries import streams
-from sortyard.sources.commits import PeriodTable
+from sortyard.sources.commits import KeyedTable, PeriodTable
 from sortyard.sources.store import Store
 from tests.support.arrivals import deliver
 from tests.support.frames import assert_rows
+from tests.support.plans import physical_plan
 from tests.support.rows import numbered
 from tests.support.sorter import day
 
@@ -48,6 +49,23 @@ def test_a_row_that_is_a_month_late_opens_only_its_own_days(spark, tmp_path, que
     assert {period - epoch_micros(day(0)) // micros(DAY) for period in opened} == days
 
 
+def test_updates_and_scans_are_matched_in_one_scan_of_their_log(tight_spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
+    busy = [(hour, "A", day(0, hour)) for hour in range(100)]
+    odd = [(100, None, day(0)), (100, None, day(0)), (101, "A", None), (102, "", day(0))]
+    deliver(inbox, "ingest_raw", [(n, 1, code, 1, "101", at, at) for n, code, at in busy + odd])
+    deliver(inbox, "scan_log", numbered(("A", 0, day(2)), ("A", 1, None), (None, 2, day(0))))
+    upsert = KeyedTable.upsert
+    with mock.patch.object(KeyedTable, "upsert", autospec=True, side_effect=upsert) as written:
+        matches = streams.stream_update_scan_match(tight_spark, str(inbox), folder)
+
+    found = {hour: (1, 0, (48 - hour) * 3_600_000) for hour in range(24, 49)} | {100: (3, 2, 0)}
+    assert_rows(matches, [(n, code, *found.get(n, [None] * 3)) for n, code, _ in busy + odd])
+    # The busy barcode is cut into slices, and what crosses the cuts is read from the scans alone.
+    reads = re.findall("FileScan parquet.*", physical_plan(written.call_args.args[1]))
+    assert sorted("IsNotNull(port)" in read for read in reads) == [False, True]
+
+
 def test_periods_are_pruned_by_the_scan_in_every_finished_commit(spark, tmp_path, capsys):
     table = PeriodTable(spark, str(tmp_path), "id bigint", F.col("id") % 3)
     assert table.read_periods([1]).isEmpty()
